@@ -1,0 +1,18 @@
+"""Splitting timestamped rows by calendar day."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def days_in(rows: DataFrame, time_column: str) -> list[date]:
+    """The distinct days of a timestamp column, ascending."""
+    days = rows.select(F.col(time_column).cast("date")).distinct()
+    return sorted(day for (day,) in days.collect())
+
+
+def rows_of_day(rows: DataFrame, time_column: str, day: date) -> DataFrame:
+    """The rows of one day, chosen by a range that the Parquet reader can use."""
+    start, end = (F.lit(bound).cast("timestamp_ntz") for bound in (day, day + timedelta(days=1)))
+    return rows.where((F.col(time_column) >= start) & (F.col(time_column) < end))
