@@ -45,6 +45,11 @@ def price_file_name(scheme_code: Column, is_live: Column, day: Column) -> Column
     return F.concat(F.lit("nav_history_"), _file_stem(scheme_code, is_live, day), F.lit(".csv"))
 
 
+def is_live_name(file_name: Column) -> Column:
+    """Whether a landed file is named as holding the latest price."""
+    return file_name.endswith(".live.json")
+
+
 def landed_name_parts(file_name: Column) -> dict[str, Column]:
     """The ``scheme_code``, ``is_live`` and ``run_date`` that a landed file's name states.
 
@@ -52,7 +57,7 @@ def landed_name_parts(file_name: Column) -> dict[str, Column]:
     """
     code = F.regexp_extract(file_name, _LANDED_NAME, 1).try_cast("bigint")
     day = F.regexp_extract(file_name, _LANDED_NAME, 2).try_cast("date")
-    is_live = file_name.endswith(".live.json")
+    is_live = is_live_name(file_name)
     return {
         "scheme_code": F.when(~is_live | day.isNotNull(), code),
         "is_live": is_live,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 CODE_PATTERN = "[0-9]{1,18}"
 ISO_DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-DAY_FIRST_DATE_PATTERN = "[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}"
+DAY_FIRST_DATE_PATTERN = "([0-9]{1,2})-([0-9]{1,2})-(?!0000)([0-9]{4})"
 FLAG_PATTERN = "(?i:true|false)"
 DECIMAL_PATTERN = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
@@ -37,8 +37,9 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_day_first_date(text: Column) -> Column:
     """A ``d-M-yyyy`` day that exists, padded or not, as the price service writes it."""
-    year_first = F.concat_ws("-", F.reverse(F.split(text, "-")))
-    return F.when(_is_spelled(text, DAY_FIRST_DATE_PATTERN), year_first.try_cast("date"))
+    # Any other text matches the second branch and becomes "--", which is no date.
+    year_first = F.regexp_replace(text, rf"(?s)\A(?:{DAY_FIRST_DATE_PATTERN}|.*)\z", "$3-$2-$1")
+    return year_first.try_cast("date")
 
 
 def parse_price(text: Column) -> Column:

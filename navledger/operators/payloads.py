@@ -10,7 +10,7 @@ from navledger.functions.json_documents import (
     price_document,
     typed_points,
 )
-from navledger.functions.names import landed_name_parts
+from navledger.functions.names import is_live_name, landed_name_parts
 from navledger.functions.values import parse_code
 from navledger.operators.ranks import first_per_group
 from navledger.schemas import FILE_KEY, METADATA_FIELDS
@@ -27,14 +27,19 @@ def _count_present(values: str) -> Column:
     return F.size(F.array_compact(values))
 
 
+def json_files(files: DataFrame) -> DataFrame:
+    """The landed files whose name ends in ``.json``; no load looks at the others."""
+    return files.where(_is_json_name())
+
+
 def live_files(files: DataFrame) -> DataFrame:
     """The landed files that are named as a latest price, chosen before any body is parsed."""
-    return files.where(landed_name_parts(F.col("file_name"))["is_live"])
+    return files.where(is_live_name(F.col("file_name")))
 
 
 def history_files(files: DataFrame) -> DataFrame:
     """The other landed files, chosen before any body is parsed."""
-    return files.where(~landed_name_parts(F.col("file_name"))["is_live"])
+    return files.where(~is_live_name(F.col("file_name")))
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def rejected_files(checked: DataFrame) -> DataFrame:
 
 
 def verdict_report(checked: DataFrame) -> DataFrame:
-    """Each file's verdict and, if it is valid, its kind and its counts of points."""
+    """Each file's verdict, with its kind and counts if it is valid and its body if it is not."""
     is_valid = F.col("verdict") == VALID
     points = F.size("points").cast("bigint")
     return checked.select(
@@ -92,6 +97,8 @@ def verdict_report(checked: DataFrame) -> DataFrame:
         F.when(is_valid, F.col("is_live")).alias("is_live"),
         F.when(is_valid, points).alias("points"),
         F.when(is_valid, points - _count_present("points.nav")).alias("null_prices"),
+        "landed_at",
+        F.when(~is_valid, F.col("body")).alias("body"),
     )
 
 

@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from navledger.functions.values import finite
 from navledger.operators.prices import by_date, dated_rows
+from navledger.session import materialize
 
 
 def restated_days(nav_history: DataFrame) -> DataFrame:
-    """The days on which a scheme has several different finite prices, with the first and last."""
+    """The days on which a scheme has several different finite prices, with the first and last.
+
+    A light aggregate finds the few such days; only their rows are then looked at in detail.
+    """
+    day = ["scheme_code", "nav_date"]
+    rows = dated_rows(nav_history).where(F.col("nav").isNotNull())
+    disputed = rows.groupBy(*day).agg((F.min("nav") < F.max("nav")).alias("differs")).where("differs")
     versions = (
-        dated_rows(nav_history)
-        .where(F.col("nav").isNotNull())
-        .groupBy("scheme_code", "nav_date", "nav")
+        rows.join(materialize(disputed, "disputed-days"), day, "left_semi")
+        .groupBy(*day, "nav")
         .agg(F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
     )
     return (
-        versions.groupBy("scheme_code", "nav_date")
+        versions.groupBy(*day)
         .agg(
             F.count("*").alias("versions"),
             F.min("first_load").alias("first_load"),

@@ -2,9 +2,9 @@
 
 Where a scheme has several rows for a day, the latest load wins, then the greatest price.
 
-One scheme may hold a large share of the raw rows, so they are only ever combined by aggregates
-with a map-side step. After :func:`daily_prices` a scheme has at most one row per calendar day,
-which bounds every window and array over a scheme in this package.
+One scheme may hold a large share of the raw rows, and those of such a scheme are only ever
+combined by aggregates with a map-side step. After :func:`daily_prices` a scheme has at most one
+row per calendar day, which bounds every window and array over a scheme in this package.
 """
 
 import math
@@ -18,6 +18,11 @@ from navledger.functions.values import finite
 # A change counts as a daily return across a long weekend, but not across a week.
 MAX_DAILY_GAP_DAYS = 5
 
+# A scheme with more rows than fifty years have days consists mostly of repeats.
+HOT_SCHEME_ROWS = 20_000
+# Up to this many hot schemes are singled out by code. If there are more, all count as hot.
+MAX_HOT_SCHEMES = 10_000
+
 
 def _has_key() -> Column:
     return F.col("scheme_code").isNotNull() & F.col("nav_date").isNotNull()
@@ -75,9 +80,34 @@ def one_per_day(rows: DataFrame) -> DataFrame:
     )
 
 
+def hot_scheme_test(nav_history: DataFrame) -> Column:
+    """A condition that holds for every scheme with too many rows to send to one task.
+
+    Finding them takes one count over the code column.
+    """
+    counts = nav_history.select("scheme_code").dropna().groupBy("scheme_code").count()
+    hot = counts.where(F.col("count") > HOT_SCHEME_ROWS).take(MAX_HOT_SCHEMES + 1)
+    if not 0 < len(hot) <= MAX_HOT_SCHEMES:
+        return F.lit(bool(hot))
+    return F.expr(f"scheme_code IN ({', '.join(f'{row.scheme_code}L' for row in hot)})")
+
+
 def daily_prices(nav_history: DataFrame) -> DataFrame:
-    """One usable price per scheme and day: ``scheme_code, nav_date, nav``."""
-    return one_per_day(usable_rows(nav_history)).select("scheme_code", "nav_date", "nav")
+    """One usable price per scheme and day: ``scheme_code, nav_date, nav``.
+
+    The result is partitioned by scheme and sorted by date, so the windows and aggregates per
+    scheme that follow need no shuffle or sort of their own. Hot schemes are first reduced day by
+    day across the cluster; all other rows are shuffled just once.
+    """
+    rows = usable_rows(nav_history).select("scheme_code", "nav_date", "nav", "load_date")
+    is_hot = hot_scheme_test(nav_history)
+    thinned = rows.where(~is_hot).unionByName(one_per_day(rows.where(is_hot)).drop("copies"))
+    winner_last = Window.partitionBy("scheme_code").orderBy("nav_date", "load_date", "nav")
+    return (
+        thinned.withColumn("next_date", F.lead("nav_date").over(winner_last))
+        .where(~F.col("next_date").eqNullSafe(F.col("nav_date")))
+        .select("scheme_code", "nav_date", "nav")
+    )
 
 
 def by_date() -> WindowSpec:

@@ -5,11 +5,16 @@ All functions take one price per scheme and day, so a scheme's rows are bounded
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navledger.functions.finance import DAYS_PER_YEAR, TRADING_DAYS_PER_YEAR
 from navledger.operators.prices import by_date
+from navledger.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 NEGLIGIBLE_VOLATILITY = 1e-9
 
@@ -44,21 +49,33 @@ def forward_fill(prices: DataFrame, max_age_days: int) -> DataFrame:
 
 
 def with_trend_lines(prices: DataFrame) -> DataFrame:
-    """Add ``mean_50`` and ``mean_200`` over the last prices, and ``year_high`` and ``year_low``."""
-    year = (
-        Window.partitionBy("scheme_code")
-        .orderBy("day")
-        .rangeBetween(1 - DAYS_PER_YEAR, 0)
+    """Add ``mean_50`` and ``mean_200`` over the last prices, and ``year_high`` and ``year_low``.
+
+    Spark evaluates a sliding frame afresh for every row, some 770 steps a price for these four.
+    Doing that arithmetic on whole arrays, one scheme at a time, is several times faster.
+    """
+    added = "mean_50 DOUBLE, mean_200 DOUBLE, year_high DOUBLE, year_low DOUBLE"
+    schema = f"{prices.schema.toDDL()}, {added}"
+    return prices.groupBy("scheme_code").applyInArrow(_add_trend_lines, schema)
+
+
+def _add_trend_lines(series: pa.Table) -> pa.Table:
+    series = series.sort_by("nav_date")
+    navs, days = series["nav"].to_numpy(), series["nav_date"].cast(pa.int32()).to_numpy()
+
+    def mean_of_last(count: int) -> pa.Array:
+        sums = np.convolve(navs, np.ones(count))[: len(navs)]
+        return pa.array(sums / count, mask=np.arange(len(navs)) < count - 1)
+
+    # Each price's year as a start and an end index; every other slice between them is unused.
+    starts = np.searchsorted(days, days - DAYS_PER_YEAR, side="right")
+    bounds = np.column_stack([starts, np.arange(1, len(navs) + 1)]).ravel()[:-1]
+    return (
+        series.append_column("mean_50", mean_of_last(50))
+        .append_column("mean_200", mean_of_last(200))
+        .append_column("year_high", pa.array(np.maximum.reduceat(navs, bounds)[::2]))
+        .append_column("year_low", pa.array(np.minimum.reduceat(navs, bounds)[::2]))
     )
-    w = Window.partitionBy("scheme_code").orderBy("day")
-    m = F.col("mean_50")
-    return prices.withColumn("day", F.unix_date("nav_date")).withColumns(
-        {
-            "mean_50": F.when(F.row_number().over(w) >= 50, F.sum("nav").over(w.rowsBetween(-49, 0)) / 50),
-            "year_high": F.max("nav").over(year),
-            "year_low": F.min("nav").over(year),
-        }
-    ).withColumn("mean_200", (m + F.lag(m, 50).over(w)+ F.lag(m, 100).over(w)+ F.lag(m, 150).over(w))/4).select("scheme_code","nav_date","nav","mean_50","mean_200","year_high","year_low")
 
 
 def risk_figures(returns: DataFrame, min_returns: int) -> DataFrame:

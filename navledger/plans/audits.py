@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from navledger.defaults import AS_OF, LOOKBACK_DAYS
 from navledger.operators import coverage, payloads, price_checks, replies
 from navledger.operators.prices import daily_prices, lookback_start
-from navledger.session import materialize
+from navledger.session import materialize, spread
 from navledger.sources.tables import read_table
 
 
@@ -63,7 +63,7 @@ def nav_jumps(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFr
 
 def history_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before histories are replaced, count the days that each reload adds, removes or changes."""
-    files = payloads.history_files(read_table(spark, data_dir, "landed_files"))
+    files = spread(payloads.history_files(read_table(spark, data_dir, "landed_files")))
     newest = payloads.newest_files(payloads.valid_files(payloads.check_files(files)), "scheme_code")
     reloads = materialize(newest.select("scheme_code", "file_id", "points"), "reloads")
     return price_checks.history_differences(reloads, read_table(spark, data_dir, "nav_history"))
@@ -71,14 +71,14 @@ def history_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored metadata that the newest live file contradicts; only histories refresh it."""
-    files = payloads.live_files(read_table(spark, data_dir, "landed_files"))
+    files = spread(payloads.live_files(read_table(spark, data_dir, "landed_files")))
     live = payloads.metadata_rows(payloads.valid_files(payloads.check_files(files)))
     return payloads.metadata_differences(read_table(spark, data_dir, "scheme_metadata"), live)
 
 
 def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys that landed documents carry, to notice when the service changes its schema."""
-    return payloads.key_census(read_table(spark, data_dir, "landed_files"))
+    return payloads.key_census(spread(read_table(spark, data_dir, "landed_files")))
 
 
 def failing_fetch_streaks(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:

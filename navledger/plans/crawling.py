@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from navledger.defaults import RUN_DATE
 from navledger.operators.tasks import decode_messages, most_urgent, plan_tasks, with_messages
+from navledger.operators.time_spans import TimeSpan
 from navledger.plans.lists import apply_newest_list
 from navledger.session import materialize
 from navledger.sources.http_client import HttpSettings
@@ -21,12 +22,6 @@ def queue_tasks(store: Store, schemes: DataFrame, status: DataFrame, run_date: d
     store.tasks.write(tasks, str(run_date))
 
 
-def land_replies(store: Store, tasks: DataFrame, service: PriceService, batch: str) -> None:
-    """Fetch what some routed tasks ask for, each path once a day, and store the answers."""
-    requests = tasks.select("scheme_code", "fetch_date", "url_path", "file_name").dropna().distinct()
-    store.replies.write(service.fetch(requests), batch)
-
-
 def with_answers(store: Store, tasks: DataFrame, batch: str) -> DataFrame:
     """Add to each task its ``response_id`` if it landed, or else the ``reason`` why not."""
     answers = store.replies.read_batch(batch).select(*REQUEST_KEY, "response_id", "failure")
@@ -42,13 +37,18 @@ def handle_messages(store: Store, messages: DataFrame, service: PriceService) ->
     A message counts as handled, whatever its outcome, once the last write is done. A run that
     stops earlier is redone under the same batch number, so nothing is lost or doubled.
     """
-    tasks = materialize(
-        decode_messages(store.handled.unseen(messages, ["message_id"], "sent_at")), "tasks"
-    )
+    span = TimeSpan.of(messages, "sent_at")
+    if span is None:
+        return
+    new = store.handled.unseen(messages, ["message_id"], span.holds("sent_at"))
+    tasks = materialize(decode_messages(new), "tasks")
     if tasks.isEmpty():
         return
+
+    # Tasks that ask for the same path on the same day share one request.
     batch = store.handled.next_batch()
-    land_replies(store, tasks, service, batch)
+    requests = tasks.select("scheme_code", "file_name", *REQUEST_KEY).dropna().distinct()
+    store.replies.write(service.fetch(requests, span.whole_days()), batch)
 
     answered = with_answers(store, tasks, batch)
     reason = F.col("reason")

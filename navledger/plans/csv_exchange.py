@@ -11,7 +11,7 @@ from navledger.functions.values import finite, non_empty
 from navledger.operators.coverage import column_fill, stack
 from navledger.operators.prices import lookback_start
 from navledger.operators.returns import listed_returns
-from navledger.session import fresh_folder
+from navledger.session import fresh_folder, spread
 from navledger.sources import catalog, text_store
 from navledger.sources.batch_table import CSV, PARQUET, SPLITTABLE_CSV, publish
 from navledger.sources.tables import read_table
@@ -55,7 +55,7 @@ def export_nav_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     The name is a column and not a file of its own, since most of those files hold one price.
     """
     name = price_file_name(F.col("scheme_code"), F.col("is_live"), F.col("load_date"))
-    rows = read_table(spark, data_dir, "nav_history").select(
+    rows = spread(read_table(spark, data_dir, "nav_history")).select(
         "scheme_code", "nav_date", finite(F.col("nav")).alias("nav"), name.alias("source_name")
     )
     return publish(rows, output_dir or fresh_folder(spark, "price-export"), SPLITTABLE_CSV)

@@ -5,14 +5,15 @@ table is the only state that this needs.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.defaults import RUN_DATE
-from navledger.operators.calendar import days_in
 from navledger.operators.tasks import with_requests
-from navledger.plans.crawling import land_replies, queue_tasks, with_answers
+from navledger.operators.time_spans import TimeSpan, days_in
+from navledger.plans.crawling import queue_tasks, with_answers
 from navledger.plans.lists import apply_newest_list
 from navledger.plans.loading import load_files
 from navledger.session import concurrently
@@ -34,18 +35,21 @@ def crawl_day(store: Store, run_date: date, service: PriceService) -> None:
         queue_tasks(store, store.scheme_list.read(), store.status(), run_date)
     tasks = with_requests(store.tasks.read_batch(day), "run_date")
     if day not in store.replies.finished():
-        land_replies(store, tasks, service, day)
+        store.replies.write(service.fetch(tasks, TimeSpan.of_day(run_date)), day)
 
     answered = with_answers(store, tasks, day).withColumn("message_id", F.lit(None).cast("bigint"))
-    landed = store.landed_files(day)
     concurrently(
         store.spark,
-        lambda: store.rejects.write_once(answered.where(F.col("reason").isNotNull()), day),
-        lambda: load_files(store, landed),
+        partial(store.rejects.write_once, answered.where(F.col("reason").isNotNull()), day),
+        partial(load_files, store, store.landed_files(day)),
     )
 
-    archived = store.archive.during(landed, "landed_at")
-    loaded = archived.select(F.col("file_id").alias("response_id"), "file_name", "points")
+    first_reply = store.replies.read_batch(day).select(F.min("requested_at")).scalar()
+    loaded = (
+        store.archive.read()
+        .where(F.col("landed_at") >= first_reply)
+        .select(F.col("file_id").alias("response_id"), "file_name", "points")
+    )
     outcome = (
         F.when(F.col("reason").isNotNull(), "failed")
         .when(F.col("points").isNull(), "rejected")

@@ -5,86 +5,89 @@ Every step skips the files it has already recorded. A load that stops anywhere i
 running it again, and a status row never exists without its prices.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.operators import payloads
-from navledger.operators.calendar import days_in, rows_of_day
 from navledger.operators.coverage import stored_row_counts
 from navledger.operators.prices import dated_rows, one_per_day
+from navledger.operators.time_spans import TimeSpan, days_in
 from navledger.schemas import FILE_KEY
-from navledger.session import cached, concurrently, fresh_folder
-from navledger.sources.batch_table import PARQUET, publish
+from navledger.session import cached, concurrently, fresh_folder, materialize, spread
+from navledger.sources.batch_table import PARQUET, BatchTable, publish
 from navledger.sources.catalog import PartitionedStatus, database_for
 from navledger.sources.landing_folder import read_landing_folder
 from navledger.sources.store import Store
 from navledger.sources.tables import open_store, read_table
 
 
-def write_prices(store: Store, valid: DataFrame) -> None:
-    """Store the points of the newest valid file of each name, then the list of those files."""
-    new = store.price_files.unseen(payloads.newest_files(valid, "file_name"), FILE_KEY, "landed_at")
-    batch = store.price_files.next_batch()
-    store.price_rows.write(payloads.price_rows(new), batch)
-    store.price_files.write(store.price_rows.read_batch(batch).drop("nav_date", "nav").distinct(), batch)
+class Load:
+    """Some checked files, which landed within ``span``, and the writes that take them in."""
 
+    def __init__(self, store: Store, checked: DataFrame, span: TimeSpan):
+        self.store = store
+        self.checked = checked
+        self.valid = payloads.valid_files(checked)
+        self._same_span = span.holds("landed_at")
 
-def write_metadata(store: Store, valid: DataFrame) -> None:
-    """Store each scheme's metadata from its newest valid history file."""
-    rows = payloads.metadata_rows(valid.where(~F.col("is_live")))
-    store.metadata_rows.append(store.metadata_rows.unseen(rows, FILE_KEY, "landed_at"))
+    def write_prices(self) -> None:
+        """Store the points of the newest valid file of each name, and the list of those files."""
+        files = payloads.newest_files(self.valid, "file_name")
+        if self.store.price_files.finished():
+            stored = self.store.stored_price_files().where(self._same_span)
+            files = files.join(stored, list(FILE_KEY), "left_anti")
+        self.store.add_prices(files, payloads.price_rows(files))
 
+    def write_metadata(self) -> None:
+        """Store each scheme's metadata from its newest valid history file."""
+        histories = self.valid.where(~F.col("is_live"))
+        self._append_new(self.store.metadata_rows, payloads.metadata_rows(histories))
 
-def write_quarantine(store: Store, checked: DataFrame) -> None:
-    """Set each invalid ``.json`` file aside whole, with its reason."""
-    rejected = payloads.rejected_files(checked)
-    store.quarantine.append(store.quarantine.unseen(rejected, FILE_KEY, "landed_at"))
+    def write_quarantine(self) -> None:
+        """Set each invalid ``.json`` file aside whole, with its reason."""
+        self._append_new(self.store.quarantine, payloads.rejected_files(self.checked))
 
+    def write_data(self) -> None:
+        """All writes that come before status. They are independent, so they run side by side."""
+        concurrently(self.store.spark, self.write_prices, self.write_metadata, self.write_quarantine)
 
-def write_status(store: Store, valid: DataFrame) -> None:
-    """Append one true status row for each valid file that has none yet."""
-    rows = valid.select("scheme_code", F.lit(True).alias("crawled_historical_data"), *FILE_KEY)
-    store.status_rows.append(store.status_rows.unseen(rows, FILE_KEY, "landed_at"))
+    def write_status(self) -> None:
+        """Append one true status row for each valid file that has none yet."""
+        rows = self.valid.withColumn("crawled_historical_data", F.lit(True))
+        self._append_new(self.store.status_rows, rows)
 
+    def write_archive(self) -> None:
+        """Keep the loaded files with their bodies. An archived file is no longer pending."""
+        self.store.archive.append(self.valid.withColumn("points", F.size("points").cast("bigint")))
 
-def write_archive(store: Store, valid: DataFrame) -> None:
-    """Keep the loaded files with their bodies. An archived file is no longer pending."""
-    store.archive.append(valid.withColumn("points", F.size("points").cast("bigint")))
+    def _append_new(self, table: BatchTable, rows: DataFrame) -> None:
+        table.append(table.unseen(rows, FILE_KEY, self._same_span))
 
 
-def write_data(store: Store, checked: DataFrame) -> None:
-    """The writes that come before status. They are independent, so they run side by side."""
-    valid = payloads.valid_files(checked)
-    concurrently(
-        checked.sparkSession,
-        lambda: write_prices(store, valid),
-        lambda: write_metadata(store, valid),
-        lambda: write_quarantine(store, checked),
-    )
-
+WHOLE_LOAD = (Load.write_data, Load.write_status, Load.write_archive)
 
-@contextmanager
-def pending_files(store: Store, files: DataFrame) -> Iterator[DataFrame]:
-    """The files that are not archived yet, parsed once for all the writes of a load."""
-    with cached(payloads.check_files(store.archive.unseen(files, FILE_KEY, "landed_at"))) as checked:
-        yield checked
 
+def load_files(
+    store: Store, files: DataFrame, steps: Sequence[Callable[[Load], None]] = WHOLE_LOAD
+) -> None:
+    """Run the steps of a load on those files that are neither archived nor quarantined yet.
 
-def load_files(store: Store, files: DataFrame) -> None:
-    """Load whatever is pending among some landed files."""
-    with pending_files(store, files) as checked:
-        valid = payloads.valid_files(checked)
-        if valid.count() == 0:
-            rejected = payloads.rejected_files(checked)
-            if not store.quarantine.unseen(rejected, FILE_KEY, "landed_at").isEmpty():
-                write_quarantine(store, checked)
-            return
-        write_data(store, checked)
-        write_status(store, valid)
-        write_archive(store, valid)
+    The files are parsed once for all steps. If none is pending, nothing is written.
+    """
+    files = payloads.json_files(files)
+    span = TimeSpan.of(files, "landed_at")
+    if span is None:
+        return
+    pending = spread(files)
+    for done in (store.archive, store.quarantine):
+        pending = done.unseen(pending, FILE_KEY, span.holds("landed_at"))
+    with cached(payloads.check_files(pending)) as checked:
+        if checked.count():
+            load = Load(store, checked, span)
+            for step in steps:
+                step(load)
 
 
 def loaded_prices(store: Store) -> DataFrame:
@@ -121,12 +124,10 @@ def resume_interrupted_ingest(
     """
     store = Store(spark, store_dir)
     files = read_table(spark, data_dir, "landed_files")
-    batches = [rows_of_day(files, "landed_at", day) for day in days_in(files, "landed_at")]
-    for batch in batches[:-1]:
-        load_files(store, batch)
-    if batches:
-        with pending_files(store, batches[-1]) as checked:
-            write_data(store, checked)
+    days = days_in(files, "landed_at")
+    for day in days:
+        steps = [Load.write_data] if day == days[-1] else WHOLE_LOAD
+        load_files(store, files.where(TimeSpan.of_day(day).holds("landed_at")), steps)
 
     # The restart knows nothing but the store's location and the landed files.
     restarted = Store(spark, store.root)
@@ -138,9 +139,12 @@ def validate_landed_files(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Give every landed file a verdict and quarantine the bad ones, without loading anything."""
-    checked = payloads.check_files(read_table(spark, data_dir, "landed_files"))
-    write_quarantine(Store(spark, store_dir), checked)
-    return payloads.verdict_report(checked)
+    checked = payloads.check_files(spread(read_table(spark, data_dir, "landed_files")))
+    verdicts = materialize(payloads.verdict_report(checked), "verdicts")
+    span = TimeSpan.of(payloads.rejected_files(verdicts), "landed_at")
+    if span:
+        Load(Store(spark, store_dir), verdicts, span).write_quarantine()
+    return verdicts.drop("landed_at", "body")
 
 
 def replace_nav_history(
@@ -152,7 +156,7 @@ def replace_nav_history(
     """
     store = open_store(spark, data_dir, store_dir, "nav_history")
     files = payloads.history_files(read_table(spark, data_dir, "landed_files"))
-    write_prices(store, payloads.valid_files(payloads.check_files(files)))
+    load_files(store, files, [Load.write_prices])
     return store.prices()
 
 
@@ -163,7 +167,7 @@ def append_live_prices(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     store = open_store(spark, data_dir, store_dir, "nav_history")
     files = payloads.live_files(read_table(spark, data_dir, "landed_files"))
-    write_prices(store, payloads.valid_files(payloads.check_files(files)))
+    load_files(store, files, [Load.write_prices])
     return store.prices().where("is_live").drop("is_live")
 
 
@@ -174,7 +178,7 @@ def upsert_scheme_metadata(
     store = open_store(spark, data_dir, store_dir, "scheme_metadata")
     before = store.metadata()
     files = payloads.history_files(read_table(spark, data_dir, "landed_files"))
-    write_metadata(store, payloads.valid_files(payloads.check_files(files)))
+    load_files(store, files, [Load.write_metadata])
     return payloads.with_change_kind(store.metadata(), before)
 
 
@@ -183,8 +187,7 @@ def append_crawl_status(
 ) -> DataFrame:
     """Record each valid landed file in the status table, once; return the table's row counts."""
     store = open_store(spark, data_dir, store_dir, "historical_data_status")
-    files = read_table(spark, data_dir, "landed_files")
-    write_status(store, payloads.valid_files(payloads.check_files(files)))
+    load_files(store, read_table(spark, data_dir, "landed_files"), [Load.write_status])
     status = store.status()
     return status.groupBy(*status.columns).agg(F.count("*").alias("row_count"))
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from navledger.operators import replies
 from navledger.operators.prices import in_period
-from navledger.session import fresh_folder
+from navledger.session import fresh_folder, spread
 from navledger.sources.batch_table import PARQUET, publish
 from navledger.sources.tables import read_table
 
 
 def _history_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replies.history_replies(read_table(spark, data_dir, "nav_responses"))
+    return replies.history_replies(spread(read_table(spark, data_dir, "nav_responses")))
 
 
 def _pricing_frame(spark: SparkSession, data_dir: str) -> DataFrame:

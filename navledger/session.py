@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The least compressed input that Spark gives a scan task, and the least worth a parsing task.
+_SCAN_BYTES_PER_TASK = 4 << 20
+_TEXT_BYTES_PER_TASK = 128 << 10
+
 
 def build_session(app_name: str = "navledger") -> SparkSession:
     """A session for the command line. Master and sizing come from the usual Spark settings."""
@@ -56,6 +60,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Share out an input that Spark would read with too few tasks, before heavy work on text.
+
+    Spark sizes tasks by compressed bytes, and a megabyte of compressed JSON takes about a second
+    to parse. An input that is large enough to occupy every core is left as it is, unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
+    return df.repartition(tasks) if tasks > 2 * (size // _SCAN_BYTES_PER_TASK + 1) else df
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a ``with`` block. Lost blocks are recomputed."""

@@ -7,10 +7,10 @@ keeps the files it started with, also on object stores. Nothing is ever deleted;
 :meth:`BatchTable.superseded_folders`. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,9 +104,10 @@ class BatchTable:
         folders = {"/".join([self.path, *marker.split("/")[-3:-1]]) for marker in markers}
         return sorted(folders - set(self.current().values()))
 
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not change the result."""
-        return self.read_folders(list(self.current().values()))
+    def read(self, only: Container[str] | None = None) -> DataFrame:
+        """The table as it stands now, or ``only`` some batches. Later writes don't change it."""
+        current = self.current().items()
+        return self.read_folders([path for batch, path in current if only is None or batch in only])
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows of one finished batch."""
@@ -126,16 +127,16 @@ class BatchTable:
             .selectExpr(*column_names(self.schema))
         )
 
-    def during(self, rows: DataFrame, time_column: str) -> DataFrame:
-        """The part of the table within the time span of ``rows``. Other files are skipped."""
-        first, last = (rows.select(bound(time_column)).scalar() for bound in (F.min, F.max))
-        return self.read().where(F.col(time_column).between(first, last))
+    def unseen(self, rows: DataFrame, key: Sequence[str], among: Column) -> DataFrame:
+        """Those of ``rows`` whose key the table does not hold yet.
 
-    def unseen(self, rows: DataFrame, key: Sequence[str], time_column: str) -> DataFrame:
-        """Those of ``rows`` whose key the table does not hold yet. Equal keys have equal times."""
-        if not self.finished():
+        Only the stored rows that satisfy ``among`` are looked at, usually those of the same span
+        of time, so that the check does not slow down as the table grows.
+        """
+        folders = list(self.current().values())
+        if not folders:
             return rows
-        return rows.join(self.during(rows, time_column), list(key), "left_anti")
+        return rows.join(self.read_folders(folders).where(among), list(key), "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as the next numbered batch."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from navledger.functions.names import LIST_PATH
 from navledger.operators.ranks import first_per_group
 from navledger.operators.replies import attempt_failure
+from navledger.operators.time_spans import TimeSpan
 from navledger.session import materialize
 from navledger.sources.http_client import ATTEMPT_COLUMNS, HttpSettings, answer_requests
 from navledger.sources.tables import read_table
@@ -24,8 +25,8 @@ class PriceService(Protocol):
     def fetch_list(self, spark: SparkSession, day: date) -> DataFrame:
         """The pages of the day's scheme list, in the layout of ``list_responses``."""
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Answer requests that are distinct in ``url_path`` and ``fetch_date``.
+    def fetch(self, requests: DataFrame, days: TimeSpan) -> DataFrame:
+        """Answer requests that are distinct in ``url_path`` and a ``fetch_date`` within ``days``.
 
         Returns each request once, with ``response_id``, ``requested_at``, ``failure`` (null on
         success) and ``body`` (null on failure). Evaluating the result may send the requests, so
@@ -46,13 +47,10 @@ class RecordedService:
     def fetch_list(self, spark: SparkSession, day: date) -> DataFrame:
         return read_table(spark, self.data_dir, "list_responses").where(F.col("fetch_date") == day)
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        # Bounds on the stored column let the scan skip the recordings of other days.
-        start = requests.select(F.min("fetch_date").cast("timestamp_ntz")).scalar()
-        end = requests.select(F.date_add(F.max("fetch_date"), 1).cast("timestamp_ntz")).scalar()
+    def fetch(self, requests: DataFrame, days: TimeSpan) -> DataFrame:
         attempts = (
             read_table(requests.sparkSession, self.data_dir, "nav_responses")
-            .where((F.col("requested_at") >= start) & (F.col("requested_at") < end))
+            .where(days.holds("requested_at"))
             .withColumn("fetch_date", F.col("requested_at").cast("date"))
             .withColumn("failure", attempt_failure())
         )
@@ -80,7 +78,7 @@ class HttpService:
         )
         return materialize(page, "fetched-list")
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, days: TimeSpan) -> DataFrame:
         judged = self._send(requests).withColumn("failure", attempt_failure())
         body = F.when(F.col("failure").isNull(), F.col("body")).alias("body")
         return judged.select(*requests.columns, "response_id", "requested_at", "failure", body)

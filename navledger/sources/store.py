@@ -1,5 +1,7 @@
 """The crawler's store: its four tables, and the records that make every step safe to repeat."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ class Store:
             if not targets[name].finished():
                 targets[name].write(rows, FIRST_BATCH)
 
-        concurrently(self.spark, *[lambda name=name: copy_in(name) for name in tables])
+        concurrently(self.spark, *[partial(copy_in, name) for name in tables])
 
     def read(self, name: str) -> DataFrame:
         """The current content of one of the four stored tables."""
@@ -130,15 +132,32 @@ class Store:
             .agg(*[F.max_by(column, recency).alias(column) for column in columns])
         )
 
+    def stored_price_files(self) -> DataFrame:
+        """One row per file whose prices are in the price table, replaced or not."""
+        return self.price_files.read(only=self._complete_price_batches())
+
+    def add_prices(self, files: DataFrame, rows: DataFrame) -> None:
+        """Add a batch of price rows and the list of the files they came from.
+
+        The batch counts once both are written, so readers see a scheme's old history or its new
+        one and never both. Half a batch stays invisible, and its number is not used again.
+        """
+        batch = max(self.price_rows.next_batch(), self.price_files.next_batch())
+        concurrently(
+            self.spark,
+            partial(self.price_rows.write, rows, batch),
+            partial(self.price_files.write, files, batch),
+        )
+
     def compact(self) -> None:
         """Rewrite the price, metadata and status tables as one batch each, without replaced rows.
 
         Results do not change, and reads get faster. Run it between loads.
         """
-        last_price_batch = self.price_files.last_batch()
+        last_price_batch = max(self._complete_price_batches() - {FIRST_BATCH}, default=None)
         for table, rows, batch in (
             (self.price_rows, self._current_prices(per_file_name=False), last_price_batch),
-            (self.price_files, self.price_files.read(), last_price_batch),
+            (self.price_files, self.stored_price_files(), last_price_batch),
             (self.metadata_rows, self._current_metadata(), self.metadata_rows.last_batch()),
             (self.status_rows, self.status_rows.read(), self.status_rows.last_batch()),
         ):
@@ -155,22 +174,21 @@ class Store:
             .select("scheme_code", "newest.*")
         )
 
+    def _complete_price_batches(self) -> set[str]:
+        both = self.price_rows.finished().keys() & self.price_files.finished().keys()
+        return both | {FIRST_BATCH}
+
     def _current_prices(self, per_file_name: bool) -> DataFrame:
-        # A batch of prices counts only once the list of its files has followed it, so readers
-        # see a scheme's old history or its new one and never both.
-        is_settled = self.price_files.is_compact()
-        listed = self.price_files.current()
-        last_batch = max(listed, default=FIRST_BATCH)
-        folders = [path for batch, path in self.price_rows.current().items() if batch <= last_batch]
-        rows = self.price_rows.read_folders(folders)
-        if len(folders) == 1 and (is_settled or per_file_name):
+        complete = self._complete_price_batches()
+        rows = self.price_rows.read(only=complete)
+        if self.price_files.is_compact():
             return rows
 
         live_day = F.when(F.col("is_live"), F.col("load_date"))
         slot = F.col("file_name") if per_file_name else live_day
         version = F.struct("landed_at", "file_id")
         newest = (
-            self.price_files.read_folders(list(listed.values()))
+            self.price_files.read(only=complete)
             .groupBy(F.col("scheme_code").alias("code"), slot.alias("slot"))
             .agg(F.max(version).alias("newest"))
         )

@@ -14,7 +14,7 @@ from navledger.functions.values import (
     parse_iso_date,
     parse_price,
 )
-from navledger.session import concurrently
+from navledger.session import concurrently, spread
 from navledger.sources.batch_table import CSV, FIRST_BATCH, BatchTable
 
 # The columns of each table in file order, with their types.
@@ -51,7 +51,7 @@ def text_records(csv_files: DataFrame, table: str) -> DataFrame:
     A missing field is null, and extra fields are dropped.
     """
     return (
-        csv_files.where(F.col("file_path").startswith(f"{table}/"))
+        spread(csv_files.where(F.col("file_path").startswith(f"{table}/")))
         .select("file_path", F.explode(csv_records(F.col("content"))).alias("record"))
         .select("file_path", csv_fields(F.col("record")).alias("fields"))
         .select(

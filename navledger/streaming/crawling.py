@@ -64,7 +64,8 @@ def stream_plan_on_new_list(
         spoiled.write_once(bad_days.distinct(), numbered_batch(number))
         listed = entries(pages).withColumnRenamed("fetch_date", "run_date")
         planned = plan_tasks(listed, status, "run_date").join(spoiled.read(), "run_date", "left_anti")
-        new = tasks.unseen(planned, ["run_date", "scheme_code"], "run_date")
+        recent = F.col("run_date") >= pages.select(F.min("fetch_date")).scalar()
+        new = tasks.unseen(planned, ["run_date", "scheme_code"], recent)
         tasks.write_once(new, numbered_batch(number))
 
     pages = stream_table(spark, data_dir, "list_responses", files_per_batch)

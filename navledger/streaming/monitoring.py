@@ -1,6 +1,7 @@
 """Streams that watch the crawler: how its requests fare and how long its tasks wait."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from navledger.operators.latency import first_replies
 from navledger.operators.ranks import first_per_group
 from navledger.operators.replies import hourly_health
 from navledger.operators.tasks import decode_messages
+from navledger.operators.time_spans import TimeSpan
 from navledger.session import concurrently
 from navledger.sources.batch_table import numbered_batch
 from navledger.sources.store import Store
@@ -59,20 +61,20 @@ def stream_task_latency(
     matches = UpsertTable(store.table("task_latency", MATCHES), _earliest_match)
 
     def match(events: DataFrame, number: int) -> None:
+        span = TimeSpan.of(events.select(F.coalesce("sent_at", "requested_at").alias("at")), "at")
+        if span is None:
+            return
         batch = numbered_batch(number)
-        messages = events.where(F.col("message_id").isNotNull()).select("message_id", "sent_at", "body")
+        messages = events.select("message_id", "sent_at", "body").dropna(subset="message_id")
+        new = queued.unseen(messages, ["message_id"], span.holds("sent_at"))
         concurrently(
-            events.sparkSession,
-            lambda: queued.write_once(decode_messages(messages).dropna(subset="url_path"), batch),
-            lambda: served.write_once(events.where(F.col("response_id").isNotNull()), batch),
+            spark,
+            partial(queued.write_once, decode_messages(new).dropna(subset="url_path"), batch),
+            partial(served.write_once, events.dropna(subset="response_id"), batch),
         )
-        times = queued.read_batch(batch).select("sent_at").union(
-            served.read_batch(batch).select("requested_at")
-        )
-        first = times.select(F.min("sent_at") - F.lit(QUEUE_RETENTION)).scalar()
-        last = times.select(F.max("sent_at") + F.lit(QUEUE_RETENTION)).scalar()
-        tasks = queued.read().where(F.col("sent_at").between(first, last)).distinct()
-        replies = served.read().where(F.col("requested_at").between(first, last))
+        affected = span.widened(QUEUE_RETENTION)
+        tasks = queued.read().where(affected.holds("sent_at"))
+        replies = served.read().where(affected.holds("requested_at"))
         matches.upsert(first_replies(tasks, replies, QUEUE_RETENTION), number)
 
     successes = (

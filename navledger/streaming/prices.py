@@ -9,6 +9,7 @@ from navledger.operators.prices import dated_rows, lookback_start
 from navledger.operators.replies import latest_quotes, quotes
 from navledger.operators.returns import endpoint_returns
 from navledger.plans.loading import load_files, loaded_prices
+from navledger.session import spread
 from navledger.sources.store import Store
 from navledger.sources.tables import FILES_PER_BATCH, stream_table
 from navledger.streaming.sinks import UpsertTable, drain, keep_current
@@ -49,7 +50,7 @@ def stream_upsert_prices(
     drain(
         stream_table(spark, data_dir, "nav_responses", files_per_batch),
         store.checkpoint_folder("quoted_prices"),
-        lambda batch, number: table.upsert(latest_quotes(quotes(batch)), number),
+        lambda batch, number: table.upsert(latest_quotes(quotes(spread(batch))), number),
     )
     return table.read().drop("requested_at")
 
