@@ -8,3 +8,6 @@ RUN_DATE = date(2025, 1, 6)
 # "Five years" is five times 365 days, leap days not counted.
 LOOKBACK_DAYS = 5 * 365
 TOP_COUNT = 5
+
+# No fund really doubles or halves from one priced day to the next.
+JUMP_FACTOR = 2.0

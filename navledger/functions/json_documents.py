@@ -12,12 +12,14 @@ from navledger.functions.values import parse_code, parse_day_first_date, parse_p
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "navledger:end-of-document"
+_MISFIT = "navledger_misfit"
 
 _META = (
     "STRUCT<fund_house: STRING, scheme_type: STRING, scheme_category: STRING, "
     "scheme_code: STRING, scheme_name: STRING>"
 )
 _POINT = "STRUCT<date: STRING, nav: STRING>"
+_ANY_OBJECT = "MAP<STRING, STRING>"
 
 
 def is_json(body: Column) -> Column:
@@ -48,34 +50,38 @@ def _member(body: Column, key: str, data_type: str, opener: str) -> Column:
     return F.when(text.startswith(opener), F.from_json(body, f"{key} {data_type}", _STRICT)[key])
 
 
-def _data_elements(body: Column) -> Column:
-    return _member(body, "data", "ARRAY<STRING>", "[")
+def _document(body: Column, meta_type: str, element_type: str) -> Column:
+    """``STRUCT<meta, data>`` in the given types, or null unless ``body`` is a JSON object.
 
-
-def price_document(body: Column) -> Column:
-    """A price document as ``STRUCT<meta, data>``, or null unless ``body`` is a JSON object.
-
-    ``meta`` is null unless it is an object and ``data`` null unless it is an array; an element
-    that is no object has a null date and price. Nearly all documents fit the declared schema
-    and are typed in one pass. Only the misfits are taken apart member by member.
+    Nearly all documents fit the types and are read in one pass. Only the misfits are taken apart
+    member by member, so that one odd member does not cost the others.
     """
     declared = F.from_json(
         body,
-        f"meta {_META}, data ARRAY<{_POINT}>, misfit STRING",
-        {**_STRICT, "columnNameOfCorruptRecord": "misfit"},
+        f"meta {meta_type}, data ARRAY<{element_type}>, `{_MISFIT}` STRING",
+        {**_STRICT, "columnNameOfCorruptRecord": _MISFIT},
     )
+    elements = _member(body, "data", "ARRAY<STRING>", "[")
     piecemeal = F.struct(
-        _member(body, "meta", _META, "{").alias("meta"),
-        F.transform(_data_elements(body), lambda e: F.from_json(e, _POINT, _STRICT)).alias("data"),
+        _member(body, "meta", meta_type, "{").alias("meta"),
+        F.transform(elements, lambda text: F.from_json(text, element_type, _STRICT)).alias("data"),
     )
 
     def choose(document: Column) -> Column:
-        fits = document["misfit"].isNull()
-        return F.when(fits, document.dropFields("misfit")).otherwise(piecemeal)
+        return F.when(document[_MISFIT].isNull(), document.dropFields(_MISFIT)).otherwise(piecemeal)
 
     return F.when(is_json_object(body), let(declared, choose))
 
 
+def price_document(body: Column) -> Column:
+    """A price document as ``STRUCT<meta, data>``, or null unless ``body`` is a JSON object.
+
+    ``meta`` is null unless it is an object and ``data`` null unless it is an array. An element
+    that is no object has a null date and price.
+    """
+    return _document(body, _META, _POINT)
+
+
 def typed_points(data: Column) -> Column:
     """A document's ``data`` as ``ARRAY<STRUCT<nav_date, nav>>``; unreadable values are null."""
     return F.transform(
@@ -88,16 +94,24 @@ def typed_points(data: Column) -> Column:
 
 
 def document_keys(body: Column) -> Column:
-    """The distinct keys of a well-formed object by place: ``top``, ``meta`` and ``data``."""
-    element_keys = F.transform(_data_elements(body), lambda e: F.json_object_keys(e))
-    return F.create_map(
-        F.lit("top"),
-        F.array_distinct(F.json_object_keys(body)),
-        F.lit("meta"),
-        F.array_distinct(F.map_keys(_member(body, "meta", "MAP<STRING, STRING>", "{"))),
-        F.lit("data"),
-        F.array_distinct(F.flatten(F.array_compact(element_keys))),
-    )
+    """A map from ``top``, ``meta`` and ``data`` to the distinct keys that a document has there.
+
+    Null unless ``body`` is a JSON object.
+    """
+
+    def by_place(document: Column) -> Column:
+        element_keys = F.transform(F.array_compact(document["data"]), lambda e: F.map_keys(e))
+        keys = F.create_map(
+            F.lit("top"),
+            F.array_distinct(F.json_object_keys(body)),
+            F.lit("meta"),
+            F.array_distinct(F.map_keys(document["meta"])),
+            F.lit("data"),
+            F.array_distinct(F.flatten(element_keys)),
+        )
+        return F.when(document.isNotNull(), keys)
+
+    return let(_document(body, _ANY_OBJECT, _ANY_OBJECT), by_place)
 
 
 def list_entries(body: Column) -> Column:

@@ -9,8 +9,13 @@ unit or a payout shows as one that is not undone.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navledger.operators.prices import MAX_DAILY_GAP_DAYS, by_date, with_previous_price
-from navledger.session import materialize
+from navledger.operators.peers import CATEGORY_DAY, category_sizes
+from navledger.operators.prices import (
+    MAX_DAILY_GAP_DAYS,
+    by_date,
+    daily_prices,
+    with_previous_price,
+)
 
 MIN_PEERS = 3
 # A surprise of this many noise levels scores one half.
@@ -32,13 +37,13 @@ def peer_levels(moves: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("scheme_category").orderBy("nav_date")
     return (
         moves.where(F.col("scheme_category") != "")
-        .groupBy("scheme_category", "nav_date")
+        .groupBy(*CATEGORY_DAY)
         .agg(F.when(F.count(daily_move) >= MIN_PEERS, median).otherwise(0.0).alias("peer_move"))
-        .select("scheme_category", "nav_date", F.sum("peer_move").over(so_far).alias("peer_level"))
+        .select(*CATEGORY_DAY, F.sum("peer_move").over(so_far).alias("peer_level"))
     )
 
 
-def anomaly_scores(prices: DataFrame, metadata: DataFrame) -> DataFrame:
+def anomaly_scores(nav_history: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per price: the ``expected_nav``, an ``anomaly_score`` from 0 to 1 and a ``finding``.
 
     The finding is ``normal`` below a score of one half. Above it, it is ``slip`` if the next
@@ -46,13 +51,13 @@ def anomaly_scores(prices: DataFrame, metadata: DataFrame) -> DataFrame:
     yet. Schemes without peers are judged by their own history alone.
     """
     moves = (
-        with_previous_price(prices)
+        with_previous_price(daily_prices(nav_history))
         .withColumn("move", F.log("nav") - F.log("previous_nav"))
         .join(metadata.select("scheme_code", "scheme_category"), "scheme_code", "left")
     )
-    with_peers = moves.join(
-        materialize(peer_levels(moves), "peer-levels"), ["scheme_category", "nav_date"], "left"
-    ).withColumn(
+    days = nav_history.agg(F.datediff(F.max("nav_date"), F.min("nav_date")) + 1).first()[0] or 0
+    levels = category_sizes(metadata).broadcast_if_small(peer_levels(moves), days)
+    with_peers = moves.join(levels, CATEGORY_DAY, "left").withColumn(
         "peer_move", F.coalesce(F.col("peer_level") - F.lag("peer_level").over(by_date()), F.lit(0))
     )
     return _judged(_with_surprises(with_peers))

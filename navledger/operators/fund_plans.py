@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from navledger.functions.evaluation import once
 from navledger.functions.names import name_words
+from navledger.session import materialize
 
 FUND = ["fund_house", "stem"]
 PLAN_WORDS = ("direct", "regular")
@@ -15,11 +16,12 @@ PLANS_PER_SHARE = 64
 
 def named_plans(metadata: DataFrame) -> DataFrame:
     """The schemes named as one kind of plan, with ``is_direct`` and the ``stem`` of the name."""
-    words = name_words(F.col("scheme_name"))
+    words = F.col("words")
     is_direct, is_regular = (F.array_contains(words, word) for word in PLAN_WORDS)
     stem = F.array_join(F.filter(words, lambda word: ~word.isin(*PLAN_WORDS)), " ")
     return (
-        metadata.where(F.col("fund_house").isNotNull() & (is_direct != is_regular))
+        metadata.withColumn("words", once(name_words(F.col("scheme_name"))))
+        .where(F.col("fund_house").isNotNull() & (is_direct != is_regular))
         .select("scheme_code", "fund_house", stem.alias("stem"), is_direct.alias("is_direct"))
         .where(F.col("stem") != "")
     )
@@ -39,10 +41,11 @@ def plan_growth_gaps(
         F.ceil(F.count_if(~F.col("is_direct")) / plans_per_share).alias("regular_shares"),
     )
     paired = plans.join(funds.where("direct_shares > 0 AND regular_shares > 0"), FUND)
-    series = (
+    series = materialize(
         prices.groupBy("scheme_code")
         .agg(F.collect_list(F.struct("nav_date", "nav")).alias("series"))
-        .join(paired, "scheme_code")
+        .join(paired, "scheme_code"),
+        "plan-series",
     )
 
     def side(kind: str, other: str) -> DataFrame:

@@ -60,7 +60,7 @@ def nearest_neighbours(
 
 
 def _best(matches: DataFrame, neighbours: int) -> DataFrame:
-    distinct = matches.repartition("scheme_code").distinct()
+    distinct = matches.repartition("scheme_code").dropDuplicates(["scheme_code", "neighbour_code"])
     ranked = first_per_group(distinct, ["scheme_code"], ["distance", "neighbour_code"], neighbours)
     return ranked.select("scheme_code", "place", "neighbour_code", "distance")
 

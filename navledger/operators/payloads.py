@@ -4,12 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navledger.functions.evaluation import once
-from navledger.functions.json_documents import (
-    document_keys,
-    is_json_object,
-    price_document,
-    typed_points,
-)
+from navledger.functions.json_documents import document_keys, price_document, typed_points
 from navledger.functions.names import is_live_name, landed_name_parts
 from navledger.functions.values import parse_code
 from navledger.operators.ranks import first_per_group
@@ -152,12 +147,11 @@ def metadata_differences(stored: DataFrame, live: DataFrame) -> DataFrame:
 
 def key_census(files: DataFrame) -> DataFrame:
     """Per place and key name, how many landed documents hold it and when it was seen."""
-    body = F.col("body")
     return (
-        files.where(_is_json_name())
+        json_files(files)
         .select(
             F.col("landed_at").cast("date").alias("day"),
-            F.explode(F.when(is_json_object(body), document_keys(body))).alias("place", "keys"),
+            F.explode(document_keys(F.col("body"))).alias("place", "keys"),
         )
         .select("place", F.explode("keys").alias("key_name"), "day")
         .groupBy("place", "key_name")

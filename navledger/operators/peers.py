@@ -17,8 +17,6 @@ from navledger.operators.ranks import exact_medians, is_middle, with_positions
 
 CATEGORY_DAY = ["scheme_category", "nav_date"]
 INDEX_BASE = 100
-
-# A benchmark has one row per category and day. Up to this many rows it is broadcast.
 MAX_BROADCAST_BENCHMARK_ROWS = 250_000
 
 
@@ -28,6 +26,11 @@ class CategorySizes(NamedTuple):
     categories: int
     largest: int
 
+    def broadcast_if_small(self, benchmark: DataFrame, days: int) -> DataFrame:
+        """Mark a table of one row per category and day for broadcast, if it is sure to be small."""
+        is_small = self.categories * days <= MAX_BROADCAST_BENCHMARK_ROWS
+        return F.broadcast(benchmark) if is_small else benchmark
+
 
 def categorised(metadata: DataFrame) -> DataFrame:
     """``scheme_code, scheme_category`` of the schemes that have a category."""
@@ -63,12 +66,10 @@ def category_betas(
     sizes = category_sizes(metadata)
     members = returns.join(categorised(metadata), "scheme_code")
     benchmark = exact_medians(members, CATEGORY_DAY, "day_return", sizes.largest)
-    if sizes.categories * period_days <= MAX_BROADCAST_BENCHMARK_ROWS:
-        benchmark = F.broadcast(benchmark)
     beta = F.try_divide(F.covar_samp("day_return", "median"), F.var_samp("median"))
     spread = F.stddev_samp(F.col("day_return") - F.col("median"))
     return (
-        members.join(benchmark, CATEGORY_DAY)
+        members.join(sizes.broadcast_if_small(benchmark, period_days), CATEGORY_DAY)
         .groupBy("scheme_code", "scheme_category")
         .agg(
             F.count("*").alias("return_days"),

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navledger.functions.finance import return_percentage
 from navledger.functions.values import finite
-from navledger.operators.prices import by_date, dated_rows
+from navledger.operators.prices import by_date, dated_rows, with_previous_price
 from navledger.session import materialize
 
 
@@ -36,15 +37,15 @@ def restated_days(nav_history: DataFrame) -> DataFrame:
     )
 
 
+def _far_apart(one: str, other: str, factor: float) -> Column:
+    return (F.col(one) > factor * F.col(other)) | (F.col(other) > factor * F.col(one))
+
+
 def price_jumps(prices: DataFrame, factor: float) -> DataFrame:
     """Prices more than ``factor`` times above or below the one before.
 
     ``reverts`` marks a one-day slip: the next price is back in range of the previous one.
     """
-
-    def far_apart(one: str, other: str) -> Column:
-        return (F.col(one) > factor * F.col(other)) | (F.col(other) > factor * F.col(one))
-
     return (
         prices.select(
             "scheme_code",
@@ -53,8 +54,28 @@ def price_jumps(prices: DataFrame, factor: float) -> DataFrame:
             "nav",
             F.lead("nav").over(by_date()).alias("next_nav"),
         )
-        .where(far_apart("nav", "previous_nav"))
-        .withColumn("reverts", far_apart("next_nav", "previous_nav").eqNullSafe(False))
+        .where(_far_apart("nav", "previous_nav", factor))
+        .withColumn("reverts", _far_apart("next_nav", "previous_nav", factor).eqNullSafe(False))
+    )
+
+
+def returns_without_jumps(prices: DataFrame, factor: float) -> DataFrame:
+    """Each scheme's return from first to last price, with shifted decimal points put back.
+
+    A jump of more than ``factor`` is divided by the nearest power of ten. That undoes a change of
+    unit and both halves of a slip, and keeps the true move of the day.
+    """
+    is_jump = _far_apart("nav", "previous_nav", factor)
+    places = F.when(is_jump, F.round(F.log10(F.col("nav") / F.col("previous_nav")))).otherwise(0.0)
+    start, end = F.min_by("nav", "nav_date"), F.max_by("nav", "nav_date")
+    return (
+        with_previous_price(prices)
+        .groupBy("scheme_code")
+        .agg(
+            return_percentage(start, end / F.pow(10.0, F.sum(places))).alias("return_percentage"),
+            return_percentage(start, end).alias("stored_percentage"),
+            F.count_if(places != 0).alias("corrections"),
+        )
     )
 
 

@@ -33,7 +33,7 @@ def monthly_profiles(nav_history: DataFrame, year: int) -> DataFrame:
     log_returns = F.zip_with(
         F.slice("closes", 2, MONTHS),
         F.slice("closes", 1, MONTHS),
-        lambda close, previous: F.log(close) - F.log(previous),
+        lambda close, previous: F.log(close / previous),
     )
     return closes.select("scheme_code", log_returns.alias("profile"))
 

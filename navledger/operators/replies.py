@@ -21,6 +21,13 @@ def attempt_failure() -> Column:
     )
 
 
+def as_landed_files(answers: DataFrame) -> DataFrame:
+    """The successful ones of a service's answers, as writes to the landing area."""
+    return answers.where("failure IS NULL").selectExpr(
+        "response_id AS file_id", "file_name", "requested_at AS landed_at", "body"
+    )
+
+
 def _with_documents(responses: DataFrame) -> DataFrame:
     document = F.when(F.col("http_status") == 200, price_document(F.col("body")))
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from navledger.functions.json_documents import decode_task, encode_task
 from navledger.functions.names import landed_file_name, url_path
+from navledger.operators.coverage import price_gaps
 
 
 def plan_tasks(listed: DataFrame, status: DataFrame, *per: str) -> DataFrame:
@@ -32,6 +33,28 @@ def most_urgent(tasks: DataFrame, budget: int) -> DataFrame:
     return tasks.orderBy(F.desc("crawl_historical"), "scheme_code").limit(budget)
 
 
+def repair_tasks(tasks: DataFrame, nav_history: DataFrame, max_gap_days: int) -> DataFrame:
+    """History tasks in place of the latest-price tasks of schemes with ``no_history`` or ``holes``."""
+    holes = (
+        price_gaps(nav_history, max_gap_days)
+        .groupBy("scheme_code")
+        .agg(F.sum("missing_weekdays").alias("missing_weekdays"))
+    )
+    histories = nav_history.where(~F.col("is_live")).groupBy("scheme_code").count()
+    reason = (
+        F.when(F.col("count").isNull(), "no_history")
+        .when(F.col("missing_weekdays").isNotNull(), "holes")
+        .alias("reason")
+    )
+    return (
+        tasks.where(~F.col("crawl_historical"))
+        .join(histories, "scheme_code", "left")
+        .join(holes, "scheme_code", "left")
+        .select("scheme_code", F.lit(True).alias("crawl_historical"), reason, "missing_weekdays")
+        .dropna(subset="reason")
+    )
+
+
 def with_messages(tasks: DataFrame) -> DataFrame:
     """Add each task's JSON ``message``."""
     return tasks.withColumn("message", encode_task(F.col("scheme_code"), F.col("crawl_historical")))

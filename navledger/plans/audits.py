@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navledger.defaults import AS_OF, LOOKBACK_DAYS
+from navledger.defaults import AS_OF, JUMP_FACTOR, LOOKBACK_DAYS
 from navledger.operators import coverage, payloads, price_checks, replies
 from navledger.operators.prices import daily_prices, lookback_start
 from navledger.session import materialize, spread
@@ -56,7 +56,7 @@ def nav_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_checks.restated_days(read_table(spark, data_dir, "nav_history"))
 
 
-def nav_jumps(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+def nav_jumps(spark: SparkSession, data_dir: str, factor: float = JUMP_FACTOR) -> DataFrame:
     """Flag implausible price moves, and tell one-day slips from lasting changes of unit."""
     return price_checks.price_jumps(daily_prices(read_table(spark, data_dir, "nav_history")), factor)
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.defaults import RUN_DATE
-from navledger.operators.tasks import decode_messages, most_urgent, plan_tasks, with_messages
+from navledger.operators.tasks import (
+    decode_messages,
+    most_urgent,
+    plan_tasks,
+    repair_tasks,
+    with_messages,
+)
 from navledger.operators.time_spans import TimeSpan
 from navledger.plans.lists import apply_newest_list
 from navledger.session import materialize
@@ -85,6 +91,23 @@ def limit_crawl_tasks(spark: SparkSession, data_dir: str, budget: int = 50) -> D
     return most_urgent(plan_tasks(read_table(spark, data_dir, "schemes"), status), budget)
 
 
+def plan_repair_crawl(spark: SparkSession, data_dir: str, max_gap_days: int = 14) -> DataFrame:
+    """Plan history fetches for loaded schemes whose history is missing or has holes.
+
+    The daily plan never asks for these again. Each task comes as a message that can be queued.
+    """
+    nav_history = read_table(spark, data_dir, "nav_history")
+    status = read_table(spark, data_dir, "historical_data_status")
+    tasks = plan_tasks(read_table(spark, data_dir, "schemes"), status)
+    return with_messages(repair_tasks(tasks, nav_history, max_gap_days)).drop("crawl_historical")
+
+
+def decode_crawl_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each queued message would fetch and where it would land, without fetching."""
+    tasks = decode_messages(read_table(spark, data_dir, "crawl_messages"))
+    return tasks.select("message_id", "scheme_code", "fetch_date", "url_path", "file_name")
+
+
 def crawl_and_land(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Work off the queued tasks against the recorded service, and return each message's outcome.
 

@@ -1,6 +1,6 @@
 """The results of :mod:`navledger.plans.crawling` at their default options, in DuckDB SQL."""
 
-from navledger.plans.shared_sql import GOOD_REPLIES, LOADED_CODES, QUEUED_TASKS
+from navledger.plans.shared_sql import GOOD_REPLIES, LOADED_CODES, PRICES, QUEUED_TASKS
 
 _TASKS = f"""{LOADED_CODES},
 tasks AS (
@@ -20,6 +20,23 @@ LIMIT_CRAWL_TASKS = f"""
 WITH {_TASKS} SELECT * FROM tasks ORDER BY crawl_historical DESC, scheme_code LIMIT 50
 """
 
+PLAN_REPAIR_CRAWL = f"""
+WITH {_TASKS}, {PRICES}, holes AS (
+    SELECT scheme_code, count(*) FILTER (isodow(nav_date - back::INT) <= 5) AS missing_weekdays
+    FROM (SELECT *, unnest(range(1, gap_days)) AS back FROM steps WHERE gap_days > 14) GROUP BY 1
+), histories AS (
+    SELECT DISTINCT scheme_code, true AS has_history FROM nav_history WHERE NOT is_live
+)
+SELECT scheme_code, if(has_history, 'holes', 'no_history') AS reason, missing_weekdays,
+       '{{"scheme_code":"' || scheme_code || '","crawl_historical":true}}' AS message
+FROM tasks LEFT JOIN holes USING (scheme_code) LEFT JOIN histories USING (scheme_code)
+WHERE NOT crawl_historical AND (has_history IS NULL OR missing_weekdays IS NOT NULL)
+"""
+
+DECODE_CRAWL_TASKS = f"""
+WITH {QUEUED_TASKS} SELECT message_id, scheme_code, fetch_date, url_path, file_name FROM queued
+"""
+
 CRAWL_AND_LAND = f"""
 WITH {QUEUED_TASKS}, {GOOD_REPLIES}
 SELECT message_id, scheme_code, url_path, file_name,

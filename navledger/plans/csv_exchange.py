@@ -14,8 +14,19 @@ from navledger.operators.returns import listed_returns
 from navledger.session import fresh_folder, spread
 from navledger.sources import catalog, text_store
 from navledger.sources.batch_table import CSV, PARQUET, SPLITTABLE_CSV, publish
+from navledger.sources.store import STORED_TABLES
 from navledger.sources.tables import read_table
 
+PRICES_PER_HOUSE = """
+SELECT fund_house, count(*) AS scheme_count, sum(price_rows) AS price_rows,
+       max(last_date) AS last_date
+FROM (SELECT scheme_code, count(*) AS price_rows, max(nav_date) AS last_date
+      FROM nav_history GROUP BY scheme_code)
+JOIN scheme_metadata USING (scheme_code)
+WHERE fund_house <> ''
+GROUP BY fund_house
+"""
+
 
 def register_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
@@ -75,3 +86,18 @@ def export_scheme_returns(
         lookback_start(as_of, lookback_days),
     ).withColumn("scheme_name", non_empty(F.col("scheme_name")))
     return publish(report, output_dir or fresh_folder(spark, "returns-report"), CSV)
+
+
+def export_query_result(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sql: str = PRICES_PER_HOUSE
+) -> DataFrame:
+    """Run any Spark SQL query over the four stored tables, and write its result as CSV.
+
+    The default query shows how many schemes and prices the store holds for each fund house.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in STORED_TABLES}
+    # The tables are named for this one statement, so no view of the session is touched.
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    result = spark.sql(f"WITH {names} ({query}\n)", **tables)
+    return publish(result, output_dir or fresh_folder(spark, "query-result"), CSV)

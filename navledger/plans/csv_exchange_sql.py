@@ -59,6 +59,12 @@ SELECT scheme_code, nav_date, {FINITE_NAV} AS nav,
 FROM nav_history
 """
 
+EXPORT_QUERY_RESULT = """
+SELECT fund_house, count(DISTINCT scheme_code) AS scheme_count, count(*) AS price_rows,
+       max(nav_date) AS last_date
+FROM nav_history JOIN scheme_metadata USING (scheme_code) WHERE fund_house <> '' GROUP BY 1
+"""
+
 EXPORT_SCHEME_RETURNS = f"""
 WITH {SCHEME_RETURNS} SELECT * REPLACE (nullif(scheme_name, '') AS scheme_name) FROM listed_returns
 """

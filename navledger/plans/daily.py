@@ -4,61 +4,73 @@ A scheme's first load takes its full history and later loads only its latest pri
 table is the only state that this needs.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.defaults import RUN_DATE
+from navledger.functions.names import asks_latest
+from navledger.operators.replies import as_landed_files
 from navledger.operators.tasks import with_requests
 from navledger.operators.time_spans import TimeSpan, days_in
-from navledger.plans.crawling import queue_tasks, with_answers
+from navledger.plans.crawling import queue_tasks
 from navledger.plans.lists import apply_newest_list
 from navledger.plans.loading import load_files
 from navledger.session import concurrently
-from navledger.sources.service import PriceService, RecordedService, choose_service
+from navledger.sources.http_client import HttpSettings
+from navledger.sources.service import HttpService, PriceService, RecordedService
 from navledger.sources.store import STORED_TABLES, Store
 from navledger.sources.tables import open_store, read_table
 
 
 def crawl_day(store: Store, run_date: date, service: PriceService) -> None:
-    """Plan, fetch, land and load one day, and record each scheme's outcome in ``runs``.
+    """Plan, fetch, land and load one day, or whatever is left of that.
 
-    A finished day is skipped. An unfinished one keeps its tasks and replies: its own load may
-    have changed the status table since, and planning again would ask for something else.
+    A day keeps the tasks and replies it already has: its own load may have changed the status
+    table since, and planning again would ask for something else.
     """
     day = str(run_date)
-    if day in store.runs.finished():
-        return
     if day not in store.tasks.finished():
         queue_tasks(store, store.scheme_list.read(), store.status(), run_date)
-    tasks = with_requests(store.tasks.read_batch(day), "run_date")
     if day not in store.replies.finished():
-        store.replies.write(service.fetch(tasks, TimeSpan.of_day(run_date)), day)
+        requests = with_requests(store.tasks.read_batch(day), "run_date")
+        store.replies.write(service.fetch(requests, TimeSpan.of_day(run_date)), day)
 
-    answered = with_answers(store, tasks, day).withColumn("message_id", F.lit(None).cast("bigint"))
+    replies = store.replies.read_batch(day)
+    failed = replies.where("failure IS NOT NULL").selectExpr(
+        "*", "failure AS reason", "bigint(NULL) AS message_id", "string(NULL) AS message"
+    )
     concurrently(
         store.spark,
-        partial(store.rejects.write_once, answered.where(F.col("reason").isNotNull()), day),
-        partial(load_files, store, store.landed_files(day)),
+        partial(load_files, store, as_landed_files(replies)),
+        partial(store.rejects.write_once, failed, day),
     )
 
-    first_reply = store.replies.read_batch(day).select(F.min("requested_at")).scalar()
+
+def day_outcomes(store: Store, run_dates: Sequence[date]) -> DataFrame:
+    """Whether each task of some crawled days ``failed``, was ``rejected`` or was ``loaded``."""
+    replies = store.replies.read(only={str(run_date) for run_date in run_dates})
     loaded = (
         store.archive.read()
-        .where(F.col("landed_at") >= first_reply)
-        .select(F.col("file_id").alias("response_id"), "file_name", "points")
+        .where(F.col("landed_at") >= replies.select(F.min("requested_at")).scalar())
+        .selectExpr("file_id AS response_id", "file_name", "landed_at AS requested_at", "points")
     )
     outcome = (
-        F.when(F.col("reason").isNotNull(), "failed")
+        F.when(F.col("failure").isNotNull(), "failed")
         .when(F.col("points").isNull(), "rejected")
         .otherwise("loaded")
     )
-    outcomes = answered.join(loaded, ["response_id", "file_name"], "left").withColumns(
-        {"outcome": outcome, "points": F.coalesce("points", F.lit(0))}
+    return replies.join(loaded, ["response_id", "file_name", "requested_at"], "left").select(
+        "scheme_code",
+        F.col("fetch_date").alias("run_date"),
+        (~asks_latest(F.col("url_path"))).alias("crawl_historical"),
+        outcome.alias("outcome"),
+        F.coalesce("points", F.lit(0)).alias("points"),
     )
-    store.runs.write(outcomes, day)
 
 
 def refresh_store(store: Store, run_date: date, service: PriceService) -> DataFrame:
@@ -73,7 +85,7 @@ def refresh_store(store: Store, run_date: date, service: PriceService) -> DataFr
         .agg(F.count("*").alias("stored_rows"), F.max("nav_date").alias("last_date"))
     )
     return (
-        store.runs.read_batch(str(run_date))
+        day_outcomes(store, [run_date])
         .select("scheme_code", "crawl_historical", "outcome")
         .join(stored, "scheme_code", "left")
         .fillna(0, "stored_rows")
@@ -81,19 +93,26 @@ def refresh_store(store: Store, run_date: date, service: PriceService) -> DataFr
 
 
 def daily_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    run_date: date = RUN_DATE,
-    service_url: str | None = None,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Run one whole day on the store: refresh the list, plan, fetch, land and load.
 
-    An empty store starts from the tables in ``data_dir``. Replies come from ``service_url`` or,
-    without one, from the recordings in ``data_dir``. Running a day again changes nothing.
+    An empty store starts from the tables in ``data_dir``. The list and the prices come from the
+    replies recorded there. Running a day again changes nothing.
     """
     store = open_store(spark, data_dir, store_dir, *STORED_TABLES)
-    return refresh_store(store, run_date, choose_service(data_dir, service_url))
+    return refresh_store(store, run_date, RecordedService(data_dir))
+
+
+def refresh_from_service(
+    spark: SparkSession, data_dir: str, service_url: str, run_date: date | None = None
+) -> DataFrame:
+    """Run today's crawl against the web service, on the store whose root is ``data_dir``.
+
+    This is the job to schedule. The folder may be empty or absent on the first day.
+    """
+    service = HttpService(HttpSettings(service_url))
+    return refresh_store(Store(spark, data_dir), run_date or datetime.now(UTC).date(), service)
 
 
 def backfill_then_incremental(
@@ -105,6 +124,10 @@ def backfill_then_incremental(
     goes on with the first unfinished day.
     """
     store = open_store(spark, data_dir, store_dir, "schemes", "historical_data_status")
-    for run_date in days_in(read_table(spark, data_dir, "nav_responses"), "requested_at"):
+    days = days_in(read_table(spark, data_dir, "nav_responses"), "requested_at")
+    # A day is fetched only when the one before is loaded, so only the last fetched can be open.
+    fetched = store.replies.finished()
+    begun = len(list(takewhile(lambda day: str(day) in fetched, days)))
+    for run_date in days[max(begun - 1, 0) :]:
         crawl_day(store, run_date, RecordedService(data_dir))
-    return store.runs.read()
+    return day_outcomes(store, days)

@@ -206,6 +206,16 @@ def write_partitioned_status(
     return table.read()
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the batches of the store at ``data_dir`` together, and list the folders left unused.
+
+    Nothing is deleted. The listed folders can be expired once running queries have finished.
+    """
+    store = Store(spark, data_dir)
+    store.compact()
+    return spark.createDataFrame([(path,) for path in store.superseded_folders()], "folder STRING")
+
+
 def compact_nav_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -55,5 +55,5 @@ def predict_scheme_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every price by how likely it is to be wrong, given how its scheme follows its peers."""
-    prices = daily_prices(read_table(spark, data_dir, "nav_history"))
-    return anomaly_scores(prices, read_table(spark, data_dir, "scheme_metadata"))
+    nav_history = read_table(spark, data_dir, "nav_history")
+    return anomaly_scores(nav_history, read_table(spark, data_dir, "scheme_metadata"))

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navledger.defaults import AS_OF, LOOKBACK_DAYS, TOP_COUNT
+from navledger.defaults import AS_OF, JUMP_FACTOR, LOOKBACK_DAYS, TOP_COUNT
 from navledger.operators import returns
-from navledger.operators.prices import dated_rows, in_period, lookback_start
+from navledger.operators.price_checks import returns_without_jumps
+from navledger.operators.prices import daily_prices, dated_rows, in_period, lookback_start
 from navledger.operators.ranks import first_per_group
 from navledger.sources.tables import read_table
 
@@ -51,6 +52,24 @@ def top_returns_keep_ties(
     )
 
 
+def top_returns_adjusted(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    lookback_days: int = LOOKBACK_DAYS,
+    count: int = TOP_COUNT,
+) -> DataFrame:
+    """Rank listed schemes on prices up to ``as_of``, corrected for slips and changes of unit.
+
+    One misplaced decimal point at either end would otherwise win the ranking with 900 percent.
+    """
+    nav_history = read_table(spark, data_dir, "nav_history")
+    prices = daily_prices(in_period(nav_history, lookback_start(as_of, lookback_days), as_of))
+    names = returns.listed_names(read_table(spark, data_dir, "schemes"))
+    adjusted = names.join(returns_without_jumps(prices, JUMP_FACTOR), "scheme_code")
+    return adjusted.orderBy(*returns.best_first()).limit(count)
+
+
 def top_returns_by_category(
     spark: SparkSession,
     data_dir: str,

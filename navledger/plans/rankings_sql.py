@@ -25,6 +25,21 @@ FROM start_rows JOIN latest_rows USING (scheme_code) JOIN schemes USING (scheme_
 ORDER BY return_percentage DESC NULLS LAST, scheme_code, scheme_name NULLS LAST LIMIT 5
 """
 
+TOP_RETURNS_ADJUSTED = f"""
+WITH {PRICES}, moves AS (
+    SELECT *, nav / lag(nav) OVER (PARTITION BY scheme_code ORDER BY nav_date) AS ratio,
+           if(ratio > 2 OR ratio < 0.5, round(log10(ratio)), 0) AS places
+    FROM prices WHERE nav_date BETWEEN {CUTOFF} AND DATE '2024-12-31'
+)
+SELECT scheme_code, scheme_name,
+       (product(coalesce(ratio / pow(10, places), 1)) - 1) * 100 AS return_percentage,
+       (product(coalesce(ratio, 1)) - 1) * 100 AS stored_percentage,
+       count(*) FILTER (places <> 0) AS corrections
+FROM moves JOIN (SELECT scheme_code, max(scheme_name) AS scheme_name FROM schemes GROUP BY 1)
+    USING (scheme_code)
+GROUP BY ALL ORDER BY return_percentage DESC, scheme_code LIMIT 5
+"""
+
 TOP_RETURNS_BY_CATEGORY = f"""
 WITH {SCHEME_RETURNS}
 SELECT scheme_category,

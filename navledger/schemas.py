@@ -36,8 +36,3 @@ FILE_KEY = ("file_id", "file_name", "landed_at")
 
 # What the ``meta`` object of a price document says about its scheme, besides the code.
 METADATA_FIELDS = ("fund_house", "scheme_type", "scheme_category", "scheme_name")
-
-
-def column_names(schema: str) -> list[str]:
-    """The column names of a flat schema such as the ones above."""
-    return [column.split()[0] for column in schema.split(",")]

@@ -1,6 +1,6 @@
 """A folder of Parquet or CSV files that is written in batches and never changed in place.
 
-Every write goes to a new folder ``batch=NAME/version=N`` and counts once Spark has put its
+Every write goes to a new folder ``write_batch=NAME/write_version=N`` and counts once Spark has put its
 ``_SUCCESS`` marker there. Readers take the newest finished version of each batch. So a write that
 stops halfway is invisible, a retry replaces its own batch and nothing else, and a running query
 keeps the files it started with, also on object stores. Nothing is ever deleted; see
@@ -9,12 +9,12 @@ keeps the files it started with, also on object stores. Nothing is ever deleted;
 
 from collections.abc import Container, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from navledger.schemas import column_names
 from navledger.sources.folders import find_paths
 
 _WHOLE_TABLE = "-whole"
@@ -50,9 +50,9 @@ def numbered_batch(number: int) -> str:
 FIRST_BATCH = numbered_batch(0)
 
 
-def flat_schema(rows: DataFrame) -> str:
-    """The schema of a DataFrame of simple columns, in the form that a table is declared with."""
-    return ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+@cache
+def _quoted_columns(schema: str) -> list[str]:
+    return [f"`{name}`" for name in StructType.fromDDL(schema).names]
 
 
 def _folder_value(folder: str) -> str:
@@ -71,7 +71,7 @@ class BatchTable:
 
     def finished(self) -> dict[str, str]:
         """The folder of each batch's newest finished version, by batch name in order."""
-        markers = find_paths(self.spark, self.path, "batch=*/version=*/_SUCCESS")
+        markers = find_paths(self.spark, self.path, "write_batch=*/write_version=*/_SUCCESS")
         versions = sorted(marker.split("/")[-3:-1] for marker in markers)
         return {
             _folder_value(batch): f"{self.path}/{batch}/{version}" for batch, version in versions
@@ -100,7 +100,7 @@ class BatchTable:
 
     def superseded_folders(self) -> list[str]:
         """Finished folders that no new reader will open, for a retention policy to expire."""
-        markers = find_paths(self.spark, self.path, "batch=*/version=*/_SUCCESS")
+        markers = find_paths(self.spark, self.path, "write_batch=*/write_version=*/_SUCCESS")
         folders = {"/".join([self.path, *marker.split("/")[-3:-1]]) for marker in markers}
         return sorted(folders - set(self.current().values()))
 
@@ -122,9 +122,9 @@ class BatchTable:
         return (
             self.spark.read.format(self.file_format.name)
             .options(**self.file_format.options, basePath=self.path)
-            .schema(f"{self.schema}, batch STRING, version STRING")
+            .schema(f"{self.schema}, write_batch STRING, write_version STRING")
             .load(folders)
-            .selectExpr(*column_names(self.schema))
+            .selectExpr(*_quoted_columns(self.schema))
         )
 
     def unseen(self, rows: DataFrame, key: Sequence[str], among: Column) -> DataFrame:
@@ -156,21 +156,21 @@ class BatchTable:
         self._write(rows, batch, _WHOLE_TABLE)
 
     def _write(self, rows: DataFrame, batch: str, suffix: str) -> None:
-        batch_folder = f"{self.path}/batch={batch}"
-        earlier = find_paths(self.spark, batch_folder, "version=*")
+        batch_folder = f"{self.path}/write_batch={batch}"
+        earlier = find_paths(self.spark, batch_folder, "write_version=*")
         version = int(_folder_value(earlier[-1]).removesuffix(_WHOLE_TABLE)) + 1 if earlier else 1
         (
-            rows.selectExpr(*column_names(self.schema))
+            rows.selectExpr(*_quoted_columns(self.schema))
             .write.format(self.file_format.name)
             .options(**self.file_format.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
-            .save(f"{batch_folder}/version={version:06d}{suffix}")
+            .save(f"{batch_folder}/write_version={version:06d}{suffix}")
         )
 
 
 def publish(rows: DataFrame, path: str, file_format: FileFormat) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return them as read back."""
-    table = BatchTable(rows.sparkSession, path, flat_schema(rows), file_format)
+    table = BatchTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), file_format)
     table.replace(rows)
     return table.read()

@@ -24,7 +24,6 @@ _HANDLED = (
     f"message_id BIGINT, sent_at TIMESTAMP_NTZ, {_REQUEST}, outcome STRING, response_id BIGINT"
 )
 _PRICE_FILES = f"scheme_code BIGINT, is_live BOOLEAN, load_date DATE, {_FILE}"
-_RUNS = "scheme_code BIGINT, run_date DATE, crawl_historical BOOLEAN, outcome STRING, points BIGINT"
 
 
 class Store:
@@ -51,7 +50,6 @@ class Store:
         self.handled = self.table("handled_messages", _HANDLED)
         self.quarantine = self.table("quarantine", f"{schemas.LANDED_FILES}, reason STRING")
         self.archive = self.table("archive", f"{schemas.LANDED_FILES}, points BIGINT")
-        self.runs = self.table("runs", _RUNS)
 
     def table(self, name: str, schema: str, **layout) -> BatchTable:
         """The table called ``name`` in this store."""
@@ -111,16 +109,6 @@ class Store:
         """
         return self._current_prices(per_file_name).drop(*FILE_KEY)
 
-    def landed_files(self, batch: str | None = None) -> DataFrame:
-        """Every successful reply, or those of one batch, as a write to the landing area."""
-        replies = self.replies.read_batch(batch) if batch else self.replies.read()
-        return replies.where(F.col("failure").isNull()).select(
-            F.col("response_id").alias("file_id"),
-            "file_name",
-            F.col("requested_at").alias("landed_at"),
-            "body",
-        )
-
     def landing(self) -> DataFrame:
         """The document now stored under each file name: that of the latest fetch."""
         recency = F.struct("fetch_date", "requested_at", "response_id")
@@ -165,6 +153,11 @@ class Store:
                 by_scheme = rows.hint("rebalance", "scheme_code")
                 table.replace(by_scheme.sortWithinPartitions("scheme_code"), batch)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables that no new reader will open."""
+        tables = [table for table in vars(self).values() if isinstance(table, BatchTable)]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def _current_metadata(self) -> DataFrame:
         row = F.struct(*schemas.METADATA_FIELDS, *FILE_KEY)
         return (

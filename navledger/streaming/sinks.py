@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navledger.operators.ranks import first_per_group
-from navledger.sources.batch_table import BatchTable, flat_schema, numbered_batch
+from navledger.sources.batch_table import BatchTable, numbered_batch
 from navledger.sources.store import Store
 
 
@@ -75,7 +75,7 @@ def keep_current(aggregate: DataFrame, key: Sequence[str], store: Store, name: s
     def newest(rows: DataFrame) -> DataFrame:
         return first_per_group(rows, key, [F.desc("batch_number")], 1).drop("place")
 
-    schema = f"{flat_schema(aggregate)}, batch_number BIGINT"
+    schema = f"{aggregate.schema.toNullable().toDDL()}, batch_number BIGINT"
     table = UpsertTable(store.table(name, schema), newest)
 
     def write(changed: DataFrame, number: int) -> None:
