@@ -19,6 +19,7 @@ _META = (
     "scheme_code: STRING, scheme_name: STRING>"
 )
 _POINT = "STRUCT<date: STRING, nav: STRING>"
+_ENTRY = "STRUCT<schemeCode: STRING, schemeName: STRING>"
 _ANY_OBJECT = "MAP<STRING, STRING>"
 
 
@@ -44,33 +45,46 @@ def is_json_array(body: Column) -> Column:
     return body.rlike(r"\A\s*\[") & is_json(body)
 
 
-def _member(body: Column, key: str, data_type: str, opener: str) -> Column:
-    """One member of a well-formed object, or null if its value does not start with ``opener``."""
-    text = F.from_json(body, f"{key} STRING", _STRICT)[key]
-    return F.when(text.startswith(opener), F.from_json(body, f"{key} {data_type}", _STRICT)[key])
-
-
-def _document(body: Column, meta_type: str, element_type: str) -> Column:
-    """``STRUCT<meta, data>`` in the given types, or null unless ``body`` is a JSON object.
+def _read_object(text: Column, schema: str, piecemeal: Column) -> Column:
+    """A well-formed object in the given schema, or else ``piecemeal``.
 
-    Nearly all documents fit the types and are read in one pass. Only the misfits are taken apart
-    member by member, so that one odd member does not cost the others.
+    Nearly all documents fit their schema and are read in one pass. Only the misfits are taken
+    apart value by value, so that one odd value does not cost its neighbours.
     """
-    declared = F.from_json(
-        body,
-        f"meta {meta_type}, data ARRAY<{element_type}>, `{_MISFIT}` STRING",
-        {**_STRICT, "columnNameOfCorruptRecord": _MISFIT},
+    options = {**_STRICT, "columnNameOfCorruptRecord": _MISFIT}
+    return let(
+        F.from_json(text, f"{schema}, {_MISFIT} STRING", options),
+        lambda read: F.when(read[_MISFIT].isNull(), read.dropFields(_MISFIT)).otherwise(piecemeal),
     )
-    elements = _member(body, "data", "ARRAY<STRING>", "[")
-    piecemeal = F.struct(
-        _member(body, "meta", meta_type, "{").alias("meta"),
-        F.transform(elements, lambda text: F.from_json(text, element_type, _STRICT)).alias("data"),
+
+
+def _elements(array_text: Column, element_type: str) -> Column:
+    """The elements of a well-formed array, read one by one. All but objects are null."""
+    # As text, an object looks like a string that spells one out. Once escapes are blanked out,
+    # only the real object still has quotes in it.
+    without_escapes = F.regexp_replace(array_text, r"\\.", "_")
+    return F.zip_with(
+        F.from_json(array_text, "ARRAY<STRING>", _STRICT),
+        F.from_json(without_escapes, "ARRAY<STRING>", _STRICT),
+        lambda text, plain: F.when(plain.contains('"'), F.from_json(text, element_type, _STRICT)),
     )
 
-    def choose(document: Column) -> Column:
-        return F.when(document[_MISFIT].isNull(), document.dropFields(_MISFIT)).otherwise(piecemeal)
 
-    return F.when(is_json_object(body), let(declared, choose))
+def _member(body: Column, key: str, container: str, opener: str) -> Column:
+    """The text of a well-formed object's member, if its last value is of a container type."""
+    text = F.from_json(body, f"{key} STRING", _STRICT)[key]
+    is_container = F.from_json(body, f"{key} {container}", _STRICT)[key].isNotNull()
+    return F.when(text.startswith(opener) & is_container, text)
+
+
+def _document(body: Column, meta_type: str, element_type: str) -> Column:
+    """``STRUCT<meta, data>`` in the given types, or null unless ``body`` is a JSON object."""
+    piecemeal = F.struct(
+        F.from_json(_member(body, "meta", _ANY_OBJECT, "{"), meta_type, _STRICT).alias("meta"),
+        _elements(_member(body, "data", "ARRAY<STRING>", "["), element_type).alias("data"),
+    )
+    schema = f"meta {meta_type}, data ARRAY<{element_type}>"
+    return F.when(is_json_object(body), _read_object(body, schema, piecemeal))
 
 
 def price_document(body: Column) -> Column:
@@ -126,11 +140,12 @@ def list_entries(body: Column) -> Column:
             entry["schemeName"].alias("scheme_name"),
         )
 
-    elements = F.when(is_json_array(body), F.from_json(body, "ARRAY<STRING>", _STRICT))
-    entries = F.transform(
-        elements, lambda e: F.from_json(e, "schemeCode STRING, schemeName STRING", _STRICT)
+    page = _read_object(
+        F.concat(F.lit('{"entries":'), body, F.lit("}")),
+        f"entries ARRAY<{_ENTRY}>",
+        F.struct(_elements(body, _ENTRY).alias("entries")),
     )
-    return F.transform(entries, typed)
+    return F.when(is_json_array(body), F.transform(page["entries"], typed))
 
 
 def encode_task(scheme_code: Column, crawl_historical: Column) -> Column:

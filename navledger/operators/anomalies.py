@@ -6,9 +6,12 @@ price shows as two large surprises in opposite directions, into the day and out
 unit or a payout shows as one that is not undone.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navledger.defaults import JUMP_FACTOR
 from navledger.operators.peers import CATEGORY_DAY, category_sizes
 from navledger.operators.prices import (
     MAX_DAILY_GAP_DAYS,
@@ -18,8 +21,10 @@ from navledger.operators.prices import (
 )
 
 MIN_PEERS = 3
-# A surprise of this many noise levels scores one half.
+# A surprise of this many noise levels scores one half. One that lasts may be a payout or real
+# news, so it has to be larger.
 ALARM_LEVEL = 10.0
+SHIFT_ALARM_LEVEL = 50.0
 
 # Moves beyond this multiple of a scheme's typical move are left out of the fit.
 _OUTLIER_MULTIPLE = 12.0
@@ -27,6 +32,8 @@ _OUTLIER_MULTIPLE = 12.0
 _MIN_NOISE = 1e-4
 # The daily noise assumed of a scheme with few prices; its weight fades as prices come.
 _PRIOR_NOISE = 0.01
+# The mean of sqrt(|z|) for a standard normal z.
+_MEAN_ROOT_OF_NORMAL = 0.822
 _PEER_MEDIAN_ACCURACY = 200
 
 
@@ -47,8 +54,8 @@ def anomaly_scores(nav_history: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per price: the ``expected_nav``, an ``anomaly_score`` from 0 to 1 and a ``finding``.
 
     The finding is ``normal`` below a score of one half. Above it, it is ``slip`` if the next
-    price undoes the move, ``shift`` if it does not, and ``unconfirmed`` if there is no next price
-    yet. Schemes without peers are judged by their own history alone.
+    price undoes the move, ``shift`` if it does not, and ``unconfirmed`` at either end of a
+    series. Schemes without peers are judged by their own history alone.
     """
     moves = (
         with_previous_price(daily_prices(nav_history))
@@ -71,40 +78,61 @@ def _with_surprises(moves: DataFrame) -> DataFrame:
     def fitted_sum(value: Column) -> Column:
         return F.sum(F.when(F.col("is_ordinary"), value).otherwise(0.0)).over(scheme)
 
-    def or_zero(value: Column) -> Column:
-        return F.coalesce(value, F.lit(0.0))
-
     log_size = F.log(F.abs(move) / F.sqrt(days) + _MIN_NOISE)
     is_ordinary = F.exp(log_size - F.avg(log_size).over(scheme)) <= _OUTLIER_MULTIPLE
     beta = F.try_divide(fitted_sum(move * peer_move), fitted_sum(peer_move * peer_move))
-    own_move, residual = F.col("own_move"), F.col("residual")
-    drift = F.try_divide(fitted_sum(own_move), fitted_sum(days) + MAX_DAILY_GAP_DAYS)
+    drift = fitted_sum(F.col("own_move")) / (fitted_sum(days) + 1)
+
+    # Averaging roots and not squares keeps the errors that are still in from inflating the noise.
     weight = fitted_sum(F.lit(1.0)) + 1
-    daily_noise = F.sqrt(fitted_sum(residual * residual / days) / weight) + _PRIOR_NOISE / weight
+    mean_root = fitted_sum(F.sqrt(F.abs("residual") / F.sqrt(days))) / weight
+    daily_noise = F.pow(mean_root / _MEAN_ROOT_OF_NORMAL, 2) + _PRIOR_NOISE / weight
     return (
-        moves.withColumn("is_ordinary", is_ordinary & (F.abs(move) < F.log(F.lit(2.0))))
-        .withColumn("own_move", move - or_zero(beta) * peer_move)
-        .withColumn("residual", own_move - drift * days)
+        moves.withColumn("is_ordinary", is_ordinary & (F.abs(move) < math.log(JUMP_FACTOR)))
+        .withColumn("own_move", move - F.coalesce(beta, F.lit(0.0)) * peer_move)
+        .withColumn("residual", F.col("own_move") - drift * days)
         .withColumn("noise", F.greatest(daily_noise, F.lit(_MIN_NOISE)) * F.sqrt(days))
     )
 
 
 def _judged(surprises: DataFrame) -> DataFrame:
-    residual = F.col("residual")
-    before, after = F.lag(residual).over(by_date()), F.lead(residual).over(by_date())
-
-    def cancels(other: Column) -> Column:
-        return F.coalesce(F.abs(residual + other) < F.abs(residual) / 2, F.lit(False))
-
-    # The price after a slip is right again, so only what the slip leaves unexplained counts.
-    unexplained = F.when(cancels(before), residual + before).otherwise(residual)
-    odds = F.pow(F.coalesce(unexplained / F.col("noise"), F.lit(0.0)) / ALARM_LEVEL, 4)
-    kind = F.when(after.isNull(), "unconfirmed").when(cancels(after), "slip").otherwise("shift")
-    return surprises.withColumns({"odds": odds, "kind": kind}).select(
-        "scheme_code",
-        "nav_date",
-        "nav",
-        (F.col("nav") * F.exp(-residual)).alias("expected_nav"),
-        (F.col("odds") / (1 + F.col("odds"))).alias("anomaly_score"),
-        F.when(F.col("odds") >= 1, F.col("kind")).otherwise("normal").alias("finding"),
+    """Decide from the residuals around each price how much of a surprise it answers for."""
+    into, before, after = F.col("residual"), F.col("before"), F.col("after")
+
+    def undoes(other: Column) -> Column:
+        return F.abs(into + other) < F.abs(into) / 2
+
+    # A first price has no move into it and answers for the move out of it, unless the second
+    # price is a slip. The price after a slip is right again.
+    is_first, is_second = into.isNull(), before.isNull() & into.isNotNull()
+    second_slips = F.lead("is_slip").over(by_date()).eqNullSafe(True)
+    error = (
+        F.when(is_first, F.when(~second_slips, -after))
+        .when(is_second & ~F.col("is_slip"), 0.0)
+        .when(undoes(before), into + before)
+        .otherwise(into)
+    )
+    finding = (
+        F.when(is_first | after.isNull(), "unconfirmed")
+        .when(F.col("is_slip"), "slip")
+        .otherwise("shift")
+    )
+    noise = F.coalesce("noise", F.lead("noise").over(by_date()))
+    alarm_level = F.when(finding == "shift", SHIFT_ALARM_LEVEL).otherwise(ALARM_LEVEL)
+    odds = F.col("odds")
+    return (
+        surprises.withColumns(
+            {"before": F.lag(into).over(by_date()), "after": F.lead(into).over(by_date())}
+        )
+        .withColumn("is_slip", undoes(after).eqNullSafe(True))
+        .withColumns({"error": F.coalesce(error, F.lit(0.0)), "alarm": noise * alarm_level})
+        .withColumn("odds", F.pow(F.coalesce(F.col("error") / F.col("alarm"), F.lit(0.0)), 4))
+        .select(
+            "scheme_code",
+            "nav_date",
+            "nav",
+            (F.col("nav") * F.exp(-F.col("error"))).alias("expected_nav"),
+            (odds / (1 + odds)).alias("anomaly_score"),
+            F.when(odds >= 1, finding).otherwise("normal").alias("finding"),
+        )
     )

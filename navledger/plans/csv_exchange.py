@@ -28,21 +28,34 @@ GROUP BY fund_house
 """
 
 
+def _declare_and_count(
+    spark: SparkSession, database: str | None, location: str, folders: dict[str, str]
+) -> DataFrame:
+    database = database or catalog.database_for(location)
+    catalog.declare_database(spark, database, location)
+    catalog.declare_text_tables(spark, database, folders)
+    return stack(
+        *[column_fill(catalog.declared_table(spark, database, name), name) for name in folders]
+    )
+
+
 def register_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Declare a database of four typed tables over the CSV files, and check that all columns read.
+    """Unpack ``csv_files`` into folders, and declare a database of four typed tables over them.
 
-    Returns each column's number of rows and of values. A second run changes nothing.
+    Returns each column's number of rows and of values, to show that all of them read. A second
+    run changes nothing.
     """
     output_dir = output_dir or fresh_folder(spark, "text-store")
-    database = database or catalog.database_for(output_dir)
     folders = text_store.unpack(read_table(spark, data_dir, "csv_files"), output_dir)
-    catalog.declare_database(spark, database, output_dir)
-    catalog.declare_text_tables(spark, database, folders)
-    return stack(
-        *[column_fill(catalog.declared_table(spark, database, name), name) for name in folders]
-    )
+    return _declare_and_count(spark, database, output_dir, folders)
+
+
+def register_folders(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Declare the same four tables over CSV folders that already lie in ``data_dir``."""
+    folders = {name: f"{data_dir}/{name}" for name in text_store.LAYOUTS}
+    return _declare_and_count(spark, database, data_dir, folders)
 
 
 def import_nav_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from navledger.sources.folders import find_paths
+from navledger.sources.folders import escape_glob, find_paths
 
 _WHOLE_TABLE = "-whole"
 
@@ -123,7 +123,7 @@ class BatchTable:
             self.spark.read.format(self.file_format.name)
             .options(**self.file_format.options, basePath=self.path)
             .schema(f"{self.schema}, write_batch STRING, write_version STRING")
-            .load(folders)
+            .load([escape_glob(folder) for folder in folders])
             .selectExpr(*_quoted_columns(self.schema))
         )
 

@@ -55,7 +55,8 @@ def declare_text_tables(spark: SparkSession, database: str, folders: dict[str, s
     """Declare each of the four tables over its folder of CSV files, unless it exists.
 
     Each is an external table of text, ``NAME_text``, and a typed view ``NAME`` over it. The CSV
-    reader's own typing would let ``NaN`` pass as a price and ``-5`` as a code.
+    reader's own typing would let ``NaN`` pass as a price and ``-5`` as a code. In a file whose
+    lines end in CRLF, that reader gives a quoted line break as LF.
     """
     for table, layout in LAYOUTS.items():
         raw = _name(database, f"{table}_text")

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
     if name in STORED_TABLES and find_paths(spark, data_dir, _STORE_CONTENT):
         return Store(spark, data_dir).read(name)
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
 def stream_table(

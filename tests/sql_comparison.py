@@ -1,14 +1,26 @@
 """Comparing a job's result with its plain-SQL statement, run by DuckDB over the same files."""
 
+import importlib
+import importlib.util
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from navledger.plans.shared_sql import PRICES
 from navledger.schemas import TABLES
 
 
+def statement_for(job: Callable) -> str | None:
+    """The constant of the job's name in the ``_sql`` module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -19,6 +31,20 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def exact_profiles(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
+    """The codes, ascending, and the twelve monthly log returns of 2024 of the schemes with all."""
+    schemes = run_sql(
+        f"""WITH {PRICES}, closes AS (
+            SELECT scheme_code, date_trunc('month', nav_date) AS month, arg_max(nav, nav_date) AS nav
+            FROM prices WHERE nav_date BETWEEN DATE '2023-12-01' AND DATE '2024-12-31' GROUP BY ALL)
+        SELECT scheme_code, list(nav ORDER BY month) AS closes FROM closes
+        GROUP BY 1 HAVING count(*) = 13 ORDER BY 1""",
+        data_dir,
+    )
+    closes = np.array(schemes["closes"].to_pylist()).reshape(-1, 13)
+    return schemes["scheme_code"].to_numpy(), np.log(closes[:, 1:] / closes[:, :-1])
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
     return table.sort_by([(column.name, "ascending") for column in exact_first])
