@@ -6,6 +6,7 @@ Every job is a subcommand, and its keyword parameters are the subcommand's optio
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -59,8 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="navledger", description="Fund price jobs on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        doc = inspect.getdoc(job)
+        command = commands.add_parser(name, help=doc.split("\n")[0], description=doc)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables, or the root of a store")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -73,6 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or print its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("navledger").setLevel(logging.INFO)
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     result = job(build_session(f"navledger {job.__name__}"), **options)
     if save:

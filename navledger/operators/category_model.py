@@ -4,10 +4,12 @@ Training is one count by feature and label, and scoring is one join. Counts are
 model does not depend on partitioning or row order.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navledger.functions.finance import DAYS_PER_YEAR
+from navledger.defaults import JUMP_FACTOR
 from navledger.functions.names import name_words
 from navledger.operators.prices import with_previous_price
 from navledger.session import materialize
@@ -15,8 +17,8 @@ from navledger.session import materialize
 HELD_OUT_EVERY = 5
 SMOOTHING = 0.05
 
-# A log move above this is a slip or a change of unit, and says nothing about the holdings.
-_MAX_PLAUSIBLE_MOVE = 0.3
+# Stands in for no move at all, which has no logarithm.
+_SMALLEST_MOVE = 1e-5
 # Every scheme has this feature, so every label is scored even for a scheme with no other.
 _CONSTANT_FEATURE = "scheme"
 
@@ -33,29 +35,33 @@ def with_data_split(metadata: DataFrame) -> DataFrame:
 
 
 def price_behaviour(prices: DataFrame) -> DataFrame:
-    """Per scheme: typical daily ``swing``, share of ``falls``, yearly ``drift`` and price ``level``."""
-    move = F.log("nav") - F.log("previous_nav")
+    """Per scheme: the log of its typical daily move, its share of falls and its price level."""
     return (
         with_previous_price(prices)
-        .withColumn("move", move)
-        .where(F.abs("move") < _MAX_PLAUSIBLE_MOVE)
+        .withColumn("move", F.log(F.col("nav") / F.col("previous_nav")))
+        .where(F.abs("move") < math.log(JUMP_FACTOR))
         .groupBy("scheme_code")
         .agg(
-            F.avg(F.log(F.abs("move") / F.sqrt("gap_days") + 1e-5)).alias("swing"),
+            F.avg(F.log(F.abs("move") / F.sqrt("gap_days") + _SMALLEST_MOVE)).alias("swing"),
             F.avg((F.col("move") < 0).cast("int")).alias("falls"),
-            (F.sum("move") / F.sum("gap_days") * DAYS_PER_YEAR).alias("drift"),
             F.log10(F.min_by("nav", "nav_date")).alias("level"),
         )
     )
 
 
 def scheme_features() -> Column:
-    """The distinct features of a row that has metadata and :func:`price_behaviour` columns."""
+    """The distinct features of a row that has metadata and :func:`price_behaviour` columns.
+
+    Numbers are binned. The swing, the most telling of them, goes into three overlapping bins.
+    """
 
     def feature(kind: str, value: Column) -> Column:
         return F.concat(F.lit(f"{kind}:"), value.cast("string"))
 
-    words = F.filter(name_words(F.coalesce("scheme_name", F.lit(""))), lambda w: w.rlike("[a-z]"))
+    words = F.transform(
+        name_words(F.coalesce("scheme_name", F.lit(""))),
+        lambda word: F.when(word.rlike("[a-z]"), feature("word", word)),
+    )
     traits = F.array(
         F.lit(_CONSTANT_FEATURE),
         feature("type", F.col("scheme_type")),
@@ -65,42 +71,50 @@ def scheme_features() -> Column:
         feature("falls", F.floor(F.col("falls") * 10)),
         feature("level", F.floor(F.col("level") + 0.5)),
     )
-    return F.array_distinct(F.array_compact(F.concat(traits, F.transform(words, lambda w: feature("word", w)))))
+    return F.array_distinct(F.array_compact(F.concat(traits, words)))
 
 
-def predict_categories(prices: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Every scheme's ``predicted_category``, learnt from the ``train`` split alone."""
-    schemes = materialize(
-        with_data_split(metadata)
-        .join(price_behaviour(prices), "scheme_code", "left")
-        .select("scheme_code", "scheme_category", "data_split", scheme_features().alias("features")),
-        "scheme-features",
-    )
-    occurrences = schemes.withColumn("feature", F.explode("features"))
-    counts = (
-        occurrences.where(F.col("data_split") == "train")
-        .groupBy("feature", F.col("scheme_category").alias("label"))
-        .count()
+def _train(examples: DataFrame) -> DataFrame:
+    """How many train schemes have each ``feature`` and ``label``."""
+    pairs = examples.select(
+        F.explode("features").alias("feature"), F.col("scheme_category").alias("label")
     )
-    counts = materialize(counts, "feature-counts")
+    return materialize(pairs.groupBy("feature", "label").count(), "feature-counts")
+
+
+def _most_likely_labels(schemes: DataFrame, counts: DataFrame) -> DataFrame:
+    """A score starts as if the label had seen none of the features, and gains for those it has."""
     vocabulary = counts.select(F.count_distinct("feature")).scalar()
-    labels = counts.groupBy("label").agg(F.sum("count").alias("total"), F.max("count").alias("schemes"))
-    labels = labels.select(
-        "label",
-        F.log("schemes").alias("prior"),
-        F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary)).alias("unseen"),
+    labels = (
+        counts.groupBy("label")
+        .agg(F.log(F.max("count")).alias("prior"), F.sum("count").alias("total"))
+        .withColumn("unseen", F.log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary)))
     )
-
-    # A score starts as if the label had seen none of the features, and gains for those it has.
     # Decimals add up to the same total in any order.
-    gain = F.log(1 + F.col("count") / SMOOTHING).cast("decimal(12, 9)")
+    gains = counts.withColumn("gain", F.log(1 + F.col("count") / SMOOTHING).cast("decimal(8, 6)"))
     score = F.col("prior") + F.col("feature_count") * F.col("unseen") + F.col("gain")
-    predictions = (
-        occurrences.join(counts.withColumn("gain", gain), "feature")
-        .groupBy("scheme_code", F.size("features").alias("feature_count"), "label")
+    return (
+        schemes.select(
+            "scheme_code",
+            F.size("features").alias("feature_count"),
+            F.explode("features").alias("feature"),
+        )
+        .join(gains, "feature")
+        .groupBy("scheme_code", "feature_count", "label")
         .agg(F.sum("gain").alias("gain"))
-        .join(labels, "label")
+        .join(materialize(labels, "labels"), "label")
         .groupBy("scheme_code")
         .agg(F.max(F.struct(score, "label"))["label"].alias("predicted_category"))
     )
+
+
+def predict_categories(prices: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Every scheme's ``predicted_category``, learnt from the ``train`` split alone."""
+    described = with_data_split(metadata).join(price_behaviour(prices), "scheme_code", "left")
+    features = scheme_features().alias("features")
+    schemes = materialize(
+        described.select("scheme_code", "scheme_category", "data_split", features), "features"
+    )
+    counts = _train(schemes.where(F.col("data_split") == "train"))
+    predictions = _most_likely_labels(schemes, counts)
     return schemes.drop("features").join(predictions, "scheme_code", "left")

@@ -159,7 +159,8 @@ def survival_by_launch_year(nav_history: DataFrame, as_of: date) -> DataFrame:
 
 def column_fill(table: DataFrame, table_name: str) -> DataFrame:
     """One row per column of a table: its ``row_count`` and how many values are ``non_null``."""
-    counts = table.agg(F.count("*").alias("row_count"), *[F.count(c).alias(c) for c in table.columns])
+    filled = [F.count(column).alias(column) for column in table.columns]
+    counts = table.agg(F.count("*").alias("row_count"), *filled)
     return counts.unpivot("row_count", table.columns, "column_name", "non_null").select(
         F.lit(table_name).alias("table_name"), "column_name", "row_count", "non_null"
     )

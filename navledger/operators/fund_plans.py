@@ -67,12 +67,10 @@ def plan_growth_gaps(
 
     return (
         side("direct", "regular")
-        .join(side("regular", "direct"), [*FUND, "direct_share", "regular_share"])
+        .join(side("regular", "direct").hint("merge"), [*FUND, "direct_share", "regular_share"])
         .withColumn("common", once(F.array_intersect("direct_dates", "regular_dates")))
         .where(F.size("common") >= 2)
         .withColumns({"start_date": F.array_min("common"), "end_date": F.array_max("common")})
-        .select(
-            "direct_code", "regular_code", "start_date", "end_date", growth("direct"), growth("regular")
-        )
+        .select("direct_code", "regular_code", "start_date", "end_date", *map(growth, PLAN_WORDS))
         .withColumn("growth_ratio", F.try_divide("direct_growth", "regular_growth"))
     )

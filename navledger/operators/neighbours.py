@@ -8,7 +8,6 @@ small audit sample measures the recall, and curves are added until it is high en
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,17 @@ ship_with_tasks(__name__)
 BLOCK_SIZE = 1_024
 BLOCKS_PER_TASK = 16
 CURVES_PER_SWEEP = 8
+MAX_SWEEPS = 64
 AUDIT_SIZE = 512
 TARGET_RECALL = 0.96
 
+# Scheme codes, and a matrix with the profile of each in a row.
+Vectors = tuple[np.ndarray, np.ndarray]
+
 _MATCHES = "scheme_code BIGINT, neighbour_code BIGINT, distance DOUBLE"
-# Curves cover log returns within this distance of zero, at 32 bits a coordinate.
-_REACH = 8_192.0
+# Curves cover log returns within this distance of zero, at 48 bits a coordinate.
+_EXTENT = 8_192.0
+_SAME_DISTANCE = 5e-10
 
 
 def nearest_neighbours(
@@ -45,18 +49,20 @@ def nearest_neighbours(
     if total <= block_size:
         return _best(profiles.coalesce(1).mapInArrow(search, _MATCHES), neighbours)
 
-    true_reach = _audit_sample(profiles, neighbours, block_size)
+    audit = _audit_sample(profiles, neighbours, block_size)
     tasks = math.ceil(total * CURVES_PER_SWEEP / (block_size * BLOCKS_PER_TASK))
     best = None
-    for first_curve in count(step=CURVES_PER_SWEEP):
-        curves = range(first_curve, first_curve + CURVES_PER_SWEEP)
+    for sweep in range(MAX_SWEEPS):
+        curves = range(sweep * CURVES_PER_SWEEP, (sweep + 1) * CURVES_PER_SWEEP)
         found = _along_curves(profiles, curves, tasks).mapInArrow(search, _MATCHES)
         if best is not None:
             found = found.unionByName(best.drop("place"))
         best = materialize(_best(found, neighbours), "neighbours")
-        hit = (F.col("distance") <= F.col("reach")).cast("int")
-        if best.join(true_reach, "scheme_code").agg(F.avg(hit)).first()[0] >= TARGET_RECALL:
+        is_hit = F.col("distance") <= F.col("reach") + _SAME_DISTANCE
+        recall = best.join(audit, "scheme_code").agg(F.avg(is_hit.cast("int"))).first()[0]
+        if recall >= TARGET_RECALL:
             return best
+    raise RuntimeError(f"recall is still {recall:.2f} after {MAX_SWEEPS} sweeps; use larger blocks")
 
 
 def _best(matches: DataFrame, neighbours: int) -> DataFrame:
@@ -100,31 +106,30 @@ def _curve_keys(points: np.ndarray, curve: int) -> pa.Array:
     size, dimensions = points.shape
     random = np.random.default_rng(curve)
     rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-    unit = (points @ rotation / _REACH + 1 + random.random(dimensions)) / 3
-    cells = (np.clip(unit, 0, 1) * (2**32 - 1)).astype(">u4")
-    bits = np.unpackbits(cells.view(np.uint8).reshape(size, dimensions, 4), axis=2)
+    unit = (points @ rotation / _EXTENT + 1 + random.random(dimensions)) / 3
+    cells = (np.clip(unit, 0, 1) * (2**48 - 1)).astype(">u8")
+    bits = np.unpackbits(cells.view(np.uint8).reshape(size, dimensions, 8), axis=2)[:, :, -48:]
     keys = np.packbits(bits.transpose(0, 2, 1).reshape(size, -1), axis=1)
     return pa.array([curve.to_bytes(4) + key.tobytes() for key in keys], pa.binary())
 
 
-def _vectors(profiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _vectors(profiles: pa.Table) -> Vectors:
     values = profiles["profile"].combine_chunks().flatten().to_numpy()
     return profiles["scheme_code"].to_numpy(), values.reshape(len(profiles), -1)
 
 
-def _blocks(
-    batches: Iterable[pa.RecordBatch], size: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Vectors]:
     """Consecutive runs of ``size`` profiles. The last takes in the remainder, so none is tiny."""
 
-    def distinct(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def distinct(rows: pa.Table) -> Vectors:
         codes, points = _vectors(rows)
         codes, first = np.unique(codes, return_index=True)
         return codes, points[first]
 
     waiting = None
     for batch in batches:
-        waiting = pa.table(batch) if waiting is None else pa.concat_tables([waiting, pa.table(batch)])
+        arrived = pa.table(batch)
+        waiting = arrived if waiting is None else pa.concat_tables([waiting, arrived])
         while len(waiting) >= 2 * size:
             yield distinct(waiting[:size])
             waiting = waiting[size:]
@@ -132,9 +137,7 @@ def _blocks(
         yield distinct(waiting)
 
 
-def _closest(
-    queries: tuple[np.ndarray, np.ndarray], block: tuple[np.ndarray, np.ndarray], neighbours: int
-) -> pa.RecordBatch:
+def _closest(queries: Vectors, block: Vectors, neighbours: int) -> pa.RecordBatch:
     """The nearest other members of ``block`` for each query."""
     (query_codes, query_points), (codes, points) = queries, block
     centre = np.median(points, axis=0)

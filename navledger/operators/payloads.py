@@ -1,5 +1,8 @@
 """Landed price documents: judging them and flattening them into table rows."""
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,37 +40,43 @@ def history_files(files: DataFrame) -> DataFrame:
     return files.where(~is_live_name(F.col("file_name")))
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Parse landed files and give each a ``verdict``: ``valid`` or the first fault found.
+@lru_cache(maxsize=1)
+def _check_stages(context: SparkContext) -> list[dict[str, Column]]:
+    """The columns that checking adds, stage by stage.
 
-    Adds what the name says (``scheme_code``, ``is_live``, ``run_date``), the ``load_date`` of
-    its prices, the document's ``meta``, and its ``points`` as typed dates and prices. A file
-    stands or falls whole. An unreadable price is null and no fault; an unreadable date is one.
+    They take longer to build than a small batch takes to parse, so a context builds them once.
     """
     code = F.col("scheme_code")
-    stated_code = parse_code(F.col("document.meta.scheme_code"))
     verdict = (
         F.when(~_is_json_name(), IGNORED)
         .when(code.isNull(), "bad_name")
         .when(F.col("document").isNull(), "bad_json")
-        .when(~stated_code.eqNullSafe(code), "bad_code")
+        .when(~parse_code(F.col("document.meta.scheme_code")).eqNullSafe(code), "bad_code")
         .when(F.col("points").isNull() | (F.size("points") == 0), "no_data")
         .when(_count_present("points.nav_date") < _count_present("document.data.date"), "bad_date")
         .otherwise(VALID)
     )
-    return (
-        files.withColumns(landed_name_parts(F.col("file_name")))
-        .withColumn("document", once(price_document(F.col("body"))))
-        .withColumn("points", once(typed_points(F.col("document.data"))))
-        .withColumns(
-            {
-                "load_date": F.coalesce("run_date", F.col("landed_at").cast("date")),
-                "meta": F.col("document.meta"),
-                "verdict": verdict,
-            }
-        )
-        .drop("document")
-    )
+    return [
+        {**landed_name_parts(F.col("file_name")), "document": once(price_document(F.col("body")))},
+        {"points": once(typed_points(F.col("document.data")))},
+        {
+            "load_date": F.coalesce("run_date", F.col("landed_at").cast("date")),
+            "meta": F.col("document.meta"),
+            "verdict": verdict,
+        },
+    ]
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """Parse landed files and give each a ``verdict``: ``valid`` or the first fault found.
+
+    Adds what the name says (``scheme_code``, ``is_live``, ``run_date``), the ``load_date`` of
+    its prices, the document's ``meta``, and its ``points`` as typed dates and prices. A file
+    stands or falls whole. An unreadable price is null and no fault; an unreadable date is one.
+    """
+    for columns in _check_stages(files.sparkSession.sparkContext):
+        files = files.withColumns(columns)
+    return files.drop("document")
 
 
 def valid_files(checked: DataFrame) -> DataFrame:

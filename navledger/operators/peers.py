@@ -85,9 +85,8 @@ def quartile_moves(nav_history: DataFrame, metadata: DataFrame) -> DataFrame:
     growth = (
         yearly_prices(nav_history)
         .where(F.col("year_before").isNotNull())
-        .select(
-            "scheme_code", "nav_year", (F.col("last.nav") / F.col("year_before.nav")).alias("growth")
-        )
+        .withColumn("growth", F.col("last.nav") / F.col("year_before.nav"))
+        .select("scheme_code", "nav_year", "growth")
         .join(categorised(metadata), "scheme_code")
     )
     ranked = with_positions(

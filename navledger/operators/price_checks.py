@@ -16,7 +16,8 @@ def restated_days(nav_history: DataFrame) -> DataFrame:
     """
     day = ["scheme_code", "nav_date"]
     rows = dated_rows(nav_history).where(F.col("nav").isNotNull())
-    disputed = rows.groupBy(*day).agg((F.min("nav") < F.max("nav")).alias("differs")).where("differs")
+    differs = (F.min("nav") < F.max("nav")).alias("differs")
+    disputed = rows.groupBy(*day).agg(differs).where("differs")
     versions = (
         rows.join(materialize(disputed, "disputed-days"), day, "left_semi")
         .groupBy(*day, "nav")

@@ -18,10 +18,13 @@ MONTHS = 12
 
 # k-means stops once at most this share of the schemes is nearer to another cluster's mean.
 SETTLED_SHARE = 0.01
+# The mean of an empty cluster, which no profile is near.
+_NOWHERE = 1e9
+_ROUNDING_ERROR = 1e-24
 
 
 def monthly_profiles(nav_history: DataFrame, year: int) -> DataFrame:
-    """``scheme_code, profile`` of the schemes priced in each month of a year and the one before."""
+    """``scheme_code, profile`` of the schemes priced in every month from the December before."""
     closes = (
         in_period(usable_rows(nav_history), date(year - 1, 12, 1), date(year, 12, 31))
         .groupBy("scheme_code", F.trunc("nav_date", "month"))
@@ -50,49 +53,45 @@ def _squared_distances(means: np.ndarray) -> Column:
     return F.transform(_matrix(means), squared_distance)
 
 
-def _index_of_least(values: str) -> Column:
-    return (F.array_position(F.col(values), F.array_min(values)) - 1).cast("int")
-
-
-def _month_means() -> Column:
-    return F.expr(f"array({', '.join(f'avg(profile[{m}])' for m in range(MONTHS))})")
+def _cluster_means(members: DataFrame, clusters: int) -> tuple[np.ndarray, int]:
+    """The mean profile of each ``cluster_id``, and how many members have ``moved``."""
+    mean = F.expr(f"array({', '.join(f'avg(profile[{m}])' for m in range(MONTHS))})")
+    found = members.groupBy("cluster_id").agg(mean, F.count_if("moved")).collect()
+    means = np.full((clusters, MONTHS), _NOWHERE)
+    for cluster_id, profile, _ in found:
+        means[cluster_id] = profile
+    return means, sum(moved for _, _, moved in found)
 
 
 def k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     """Each scheme's ``cluster_id`` and its ``distance`` from the mean of that cluster's members.
 
     Lloyd's algorithm, started from equal bands of the year's total return. No step can raise the
-    squared error, so the result is never worse than those bands. It is also repeatable, and
-    spends no cluster on a lone outlier, as a distance-weighted random start would.
+    squared error, so the result is never worse than those bands. It is also repeatable, and is
+    not drawn to lone outliers as a distance-weighted random start would be.
     """
     profiles = materialize(profiles, "profiles")
     total = profiles.count()
     by_return = with_positions(profiles, [], [array_sum(F.col("profile")), "scheme_code"])
-    assigned = by_return.withColumn("cluster_id", F.expr(f"int({clusters} * position div group_size)"))
-    found = assigned.groupBy("cluster_id").agg(_month_means().alias("mean")).collect()
-    if not found:
-        return assigned.select("scheme_code", "cluster_id", F.lit(0.0).alias("distance"))
-
+    band = F.expr(f"int({clusters} * position div group_size)")
+    members = by_return.withColumns({"cluster_id": band, "moved": F.lit(False)})
+    means, _ = _cluster_means(members, clusters)
+
+    own, least = F.get("distances", "cluster_id"), F.array_min("distances")
+    to_nearest = {
+        "cluster_id": (F.array_position(F.col("distances"), least) - 1).cast("int"),
+        "moved": own - least > _ROUNDING_ERROR,
+    }
     while True:
-        found.sort(key=lambda cluster: cluster.cluster_id)
-        distances = _squared_distances(np.array([cluster.mean for cluster in found]))
-        ids = F.lit(np.array([cluster.cluster_id for cluster in found], dtype=np.int32))
-        own = F.element_at("distances", F.array_position(ids, F.col("cluster_id")).cast("int"))
-        judged = assigned.withColumn("distances", distances).withColumn("own", own)
-
-        # One pass both judges this assignment and finds the means of the next.
-        would_move = F.col("own") - F.array_min("distances") > 1e-24
-        following = (
-            judged.groupBy(_index_of_least("distances").alias("cluster_id"))
-            .agg(_month_means().alias("mean"), F.count_if(would_move).alias("moves"))
-            .collect()
-        )
-        if sum(cluster.moves for cluster in following) <= SETTLED_SHARE * total:
-            return judged.select("scheme_code", "cluster_id", F.sqrt("own").alias("distance"))
-        found = following
-        assigned = profiles.withColumn("distances", distances).withColumn(
-            "cluster_id", _index_of_least("distances")
-        )
+        # One pass both judges the present clusters and finds the means of the next.
+        distances = _squared_distances(means)
+        judged = members.withColumn("distances", distances)
+        means, moved = _cluster_means(judged.withColumns(to_nearest), clusters)
+        if moved <= SETTLED_SHARE * total:
+            return judged.select("scheme_code", "cluster_id", F.sqrt(own).alias("distance"))
+        # Members follow from the profiles and one set of means, so the plan does not grow.
+        measured = profiles.withColumn("distances", distances)
+        members = measured.withColumn("cluster_id", to_nearest["cluster_id"])
 
 
 def principal_factors(profiles: DataFrame, factors: int) -> DataFrame:
@@ -108,7 +107,8 @@ def principal_factors(profiles: DataFrame, factors: int) -> DataFrame:
     variances, vectors = np.linalg.eigh(covariance)
     shares = np.maximum(variances[::-1][:factors], 0) / np.trace(covariance)
     components = vectors.T[::-1][:factors]
-    components *= np.sign(components[np.arange(factors), np.abs(components).argmax(axis=1)])[:, None]
+    greatest = components[np.arange(factors), np.abs(components).argmax(axis=1)]
+    components *= np.sign(greatest)[:, None]
 
     centred = F.zip_with("profile", F.lit(mean), lambda value, centre: value - centre)
     exposure = array_sum(F.zip_with(centred, "component", lambda a, b: a * b))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navledger.functions.evaluation import once
-from navledger.functions.json_documents import is_json, price_document
+from navledger.functions.json_documents import is_json, price_document, typed_points
 from navledger.functions.names import asks_latest, code_in_path
-from navledger.functions.values import parse_code, parse_day_first_date, parse_price
+from navledger.functions.values import parse_code
 from navledger.operators.ranks import first_per_group
 from navledger.schemas import METADATA_FIELDS
 
@@ -37,13 +37,6 @@ def _with_documents(responses: DataFrame) -> DataFrame:
     )
 
 
-def _typed_point() -> list[Column]:
-    return [
-        parse_day_first_date(F.col("point.date")).alias("nav_date"),
-        parse_price(F.col("point.nav")).alias("nav"),
-    ]
-
-
 def history_replies(responses: DataFrame) -> DataFrame:
     """The attempts at a full history, with the ``scheme_code`` asked for and the ``document``."""
     return _with_documents(responses.where(~asks_latest(F.col("url_path"))))
@@ -71,18 +64,18 @@ def wide_prices(histories: DataFrame) -> DataFrame:
     points = histories.select(
         "scheme_code",
         *[f"document.meta.{name}" for name in METADATA_FIELDS],
-        F.posexplode("document.data").alias("point_index", "point"),
+        F.posexplode(typed_points(F.col("document.data"))).alias("point_index", "point"),
     )
-    return points.select(*_typed_point(), "scheme_code", *METADATA_FIELDS, "point_index")
+    return points.select("point.*", "scheme_code", *METADATA_FIELDS, "point_index")
 
 
 def quotes(responses: DataFrame) -> DataFrame:
     """Every dated, positive price in a reply that is about the scheme it was asked for."""
+    points = typed_points(F.col("document.data"))
     return (
         _with_documents(responses.where(F.col("http_status") == 200))
         .where(parse_code(F.col("document.meta.scheme_code")) == F.col("scheme_code"))
-        .select("scheme_code", "requested_at", "response_id", F.explode("document.data").alias("point"))
-        .select("scheme_code", "requested_at", "response_id", F.inline(F.array(F.struct(*_typed_point()))))
+        .select("scheme_code", "requested_at", "response_id", F.inline(points))
         .where(F.col("nav_date").isNotNull() & (F.col("nav") > 0))
     )
 

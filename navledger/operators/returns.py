@@ -13,6 +13,7 @@ from navledger.functions.finance import (
     equal_payments_growth,
     return_percentage,
 )
+from navledger.operators.coverage import stack
 from navledger.operators.prices import (
     daily_prices,
     dated_rows,
@@ -81,19 +82,28 @@ def best_returns(returns: DataFrame, count: int) -> DataFrame:
     return ranked.select("scheme_code", "scheme_name", "return_percentage")
 
 
-def rows_on_days(rows: DataFrame, **days: Column) -> DataFrame:
-    """Every row on the days that the given aggregates pick for its scheme, repeats included.
+def endpoint_rows(rows: DataFrame, *endpoints: str) -> DataFrame:
+    """Every row on a scheme's first day (``start``) or last day (``latest``), repeats included.
 
-    The name of the aggregate is returned as ``endpoint``. The picked days are written down
-    first: if they are few Spark broadcasts them and the prices are not shuffled at all, and if
-    not it can split a skewed partition of the join.
+    The ``endpoint`` column says which. Each input partition first keeps only its own candidates,
+    which Spark does before the shuffle, so the table itself is never shuffled. The candidates are
+    then joined with the true days, a join that Spark can broadcast or split by size.
     """
-    picked = (
-        rows.groupBy("scheme_code")
-        .agg(*[day.alias(name) for name, day in days.items()])
-        .unpivot("scheme_code", list(days), "endpoint", "nav_date")
-    )
-    return rows.join(materialize(picked, "endpoint-days"), ["scheme_code", "nav_date"])
+
+    def candidates_for(endpoint: str) -> DataFrame:
+        distance = F.unix_date("nav_date") * {"start": 1, "latest": -1}[endpoint]
+        in_partition = Window.partitionBy("scheme_code", "partition").orderBy("distance")
+        return (
+            rows.select("scheme_code", "nav_date", "nav", distance.alias("distance"))
+            .withColumn("partition", F.spark_partition_id())
+            .withColumn("rank", F.rank().over(in_partition))
+            .where(F.col("rank") == 1)
+            .select("scheme_code", F.lit(endpoint).alias("endpoint"), "distance", "nav_date", "nav")
+        )
+
+    candidates = materialize(stack(*map(candidates_for, endpoints)), "candidates")
+    days = candidates.groupBy("scheme_code", "endpoint").agg(F.min("distance").alias("distance"))
+    return candidates.join(days, days.columns, "left_semi").drop("distance")
 
 
 def best_returns_with_repeats(
@@ -101,20 +111,38 @@ def best_returns_with_repeats(
 ) -> DataFrame:
     """The ``count`` best combinations of a start row, a latest row and a row of the list.
 
-    Repeats multiply, but the product is never built. Among prices of one sign a return is
-    monotonic in either price, so only the ``count`` lowest and highest of each sign can place,
-    and only a scheme's first ``count`` names. Equal rows travel as one with a multiplicity.
+    Repeats multiply, but the product is never built. Equal rows travel as one with their number
+    of ``copies``, and a scheme keeps only the prices and names that could place.
     """
-    endpoints = rows_on_days(
-        in_period(dated_rows(nav_history), cutoff), start=F.min("nav_date"), latest=F.max("nav_date")
-    )
     copies = F.least(F.count("*"), F.lit(count)).alias("copies")
-    from_both_ends = (
-        endpoints.groupBy("scheme_code", "endpoint", "nav")
-        .agg(copies)
-        .select("*", F.signum("nav").alias("sign"), F.explode(F.lit([1, -1])).alias("direction"))
+    endpoints = endpoint_rows(in_period(dated_rows(nav_history), cutoff), "start", "latest")
+    prices = _extreme_prices(endpoints.groupBy("scheme_code", "endpoint", "nav").agg(copies), count)
+
+    name_order = F.asc_nulls_last("scheme_name")
+    names = schemes.groupBy("scheme_code", "scheme_name").agg(copies)
+    repeats = F.col("start.copies") * F.col("latest.copies") * F.col("copies")
+    return (
+        prices.join(first_per_group(names, ["scheme_code"], [name_order], count), "scheme_code")
+        .withColumn("start", F.explode("start"))
+        .withColumn("latest", F.explode("latest"))
+        .withColumn("return_percentage", return_percentage(F.col("start.nav"), F.col("latest.nav")))
+        .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.least(repeats, F.lit(count)))))
+        .orderBy(*best_first(), name_order)
+        .limit(count)
+        .select("scheme_code", "scheme_name", "return_percentage")
     )
-    contenders = first_per_group(
+
+
+def _extreme_prices(prices: DataFrame, count: int) -> DataFrame:
+    """Per scheme, arrays of the ``start`` and ``latest`` prices that can give its best returns.
+
+    Among prices of one sign a return is monotonic in either price, so the ``count`` best come
+    from the ``count`` lowest and highest of each sign.
+    """
+    from_both_ends = prices.select(
+        "*", F.signum("nav").alias("sign"), F.explode(F.lit([1, -1])).alias("direction")
+    )
+    extremes = first_per_group(
         from_both_ends,
         ["scheme_code", "endpoint", "sign", "direction"],
         [F.col("nav") * F.col("direction")],
@@ -125,23 +153,7 @@ def best_returns_with_repeats(
         price = F.when(F.col("endpoint") == endpoint, F.struct("nav", "copies"))
         return F.collect_set(price).alias(endpoint)
 
-    name_order = F.asc_nulls_last("scheme_name")
-    names = first_per_group(
-        schemes.groupBy("scheme_code", "scheme_name").agg(copies), ["scheme_code"], [name_order], count
-    )
-    repeats = F.least(F.col("start.copies") * F.col("latest.copies") * F.col("copies"), F.lit(count))
-    return (
-        contenders.groupBy("scheme_code")
-        .agg(prices_at("start"), prices_at("latest"))
-        .join(names, "scheme_code")
-        .withColumn("start", F.explode("start"))
-        .withColumn("latest", F.explode("latest"))
-        .withColumn("return_percentage", return_percentage(F.col("start.nav"), F.col("latest.nav")))
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), repeats)))
-        .orderBy(*best_first(), name_order)
-        .limit(count)
-        .select("scheme_code", "scheme_name", "return_percentage")
-    )
+    return extremes.groupBy("scheme_code").agg(prices_at("start"), prices_at("latest"))
 
 
 def year_end_returns(nav_history: DataFrame, lookback_days: int) -> DataFrame:
@@ -150,10 +162,11 @@ def year_end_returns(nav_history: DataFrame, lookback_days: int) -> DataFrame:
     Days are first condensed into stretches that belong to the same lookbacks, about two a year.
     Only these stretches, not the prices, are copied to every year end that sees them.
     """
-    last_year_seeing = F.year(F.date_add("nav_date", lookback_days + 1)) - 1
+    own_year = F.year("nav_date").alias("own_year")
+    seen_until = (F.year(F.date_add("nav_date", lookback_days + 1)) - 1).alias("until")
     stretches = (
         usable_rows(nav_history)
-        .groupBy("scheme_code", F.year("nav_date").alias("own_year"), last_year_seeing.alias("until"))
+        .groupBy("scheme_code", own_year, seen_until)
         .agg(first_price().alias("first"), last_price().alias("last"))
         .where(F.col("own_year") <= F.col("until"))
     )
@@ -172,18 +185,15 @@ def year_end_returns(nav_history: DataFrame, lookback_days: int) -> DataFrame:
 
 def returns_by_calendar_year(nav_history: DataFrame) -> DataFrame:
     """Each scheme's return per calendar year, from the close of the year before if it has one."""
-    base = F.coalesce(
-        F.when(F.col("year_before").isNotNull(), F.struct("year_before.nav_date", "year_before.nav")),
-        F.struct("first.nav_date", "first.nav"),
-    )
+    base_nav = F.coalesce("year_before.nav", "first.nav")
     return yearly_prices(nav_history).select(
         "scheme_code",
         "nav_year",
-        base["nav_date"].alias("base_date"),
-        base["nav"].alias("base_nav"),
+        F.coalesce("year_before.nav_date", "first.nav_date").alias("base_date"),
+        base_nav.alias("base_nav"),
         F.col("last.nav_date").alias("end_date"),
         F.col("last.nav").alias("end_nav"),
-        return_percentage(base["nav"], F.col("last.nav")).alias("return_percentage"),
+        return_percentage(base_nav, F.col("last.nav")).alias("return_percentage"),
     )
 
 

@@ -43,7 +43,8 @@ def entries(pages: DataFrame) -> DataFrame:
 
 def snapshot_rows(pages: DataFrame) -> DataFrame:
     """The pages of one list as rows of the ``schemes`` table. An empty name is null."""
-    return entries(pages).select("scheme_code", non_empty(F.col("scheme_name")).alias("scheme_name"))
+    name = non_empty(F.col("scheme_name")).alias("scheme_name")
+    return entries(pages).select("scheme_code", name)
 
 
 def entries_at(pages: DataFrame, positions: Sequence[int]) -> DataFrame:

@@ -7,11 +7,9 @@ overlap long enough, and one task settles a tile with a few matrix products. A t
 fixed by the block size and the calendar, however large the family.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from navledger.operators.components import lowest_connected
@@ -31,9 +29,7 @@ def family_correlations(
     returns: DataFrame, metadata: DataFrame, min_days: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The Pearson correlation of siblings that have at least ``min_days`` returns in common."""
-    return _per_tile(
-        _blocks(returns, metadata, min_days, block_size),
-        min_days,
+    return _tiles(returns, metadata, min_days, block_size).applyInArrow(
         lambda tile: _correlate(tile, min_days),
         "code_a BIGINT, code_b BIGINT, common_days BIGINT, correlation DOUBLE",
     )
@@ -50,9 +46,7 @@ def correlated_groups(
 
     Pairs never leave their task: a tile reports at most one link per series.
     """
-    links = _per_tile(
-        _blocks(returns, metadata, min_days, block_size),
-        min_days,
+    links = _tiles(returns, metadata, min_days, block_size).applyInArrow(
         lambda tile: _spanning_links(_correlate(tile, min_days), min_correlation),
         "node BIGINT, lower BIGINT",
     )
@@ -61,17 +55,18 @@ def correlated_groups(
     return (
         metadata.join(members, "scheme_code", "left")
         .select("scheme_code", F.coalesce("group_code", "scheme_code").alias("group_code"))
-        .join(sizes, "group_code", "left")
+        .join(materialize(sizes, "group-sizes"), "group_code", "left")
         .select("scheme_code", "group_code", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
 
 
-def _blocks(returns: DataFrame, metadata: DataFrame, min_days: int, block_size: int) -> DataFrame:
-    """One row per scheme with enough returns: its series, its ``block`` and the family's last."""
-    members = metadata.select("scheme_code", *FAMILY).dropna()
-    largest_family = members.groupBy(*FAMILY).count().agg(F.max("count")).first()[0] or 0
+def _tiles(returns: DataFrame, metadata: DataFrame, min_days: int, block_size: int) -> GroupedData:
+    """The series of each block, and of each two blocks that can share enough days, as groups.
+
+    Tiles are laid out on narrow rows, and the series join them by scheme, which spreads evenly.
+    """
     day = F.unix_date("nav_date")
-    series = (
+    series = materialize(
         returns.groupBy("scheme_code")
         .agg(
             F.collect_list(F.struct(day.alias("day"), "day_return")).alias("series"),
@@ -79,23 +74,36 @@ def _blocks(returns: DataFrame, metadata: DataFrame, min_days: int, block_size:
             F.max(day).alias("last_day"),
         )
         .where(F.size("series") >= min_days)
-        .select("scheme_code", "series.day", "series.day_return", "first_day", "last_day")
-        .join(members, "scheme_code")
+        .select("scheme_code", "series.day", "series.day_return", "first_day", "last_day"),
+        "return-series",
+    )
+    blocks = _blocks(series.select("scheme_code", "first_day", "last_day"), metadata, block_size)
+    return (
+        blocks.join(_overlapping_blocks(blocks, min_days), [*FAMILY, "block"])
+        .select("scheme_code", *FAMILY, "earlier", "later", "block")
+        .join(series.select("scheme_code", "day", "day_return").hint("merge"), "scheme_code")
+        .groupBy(*FAMILY, "earlier", "later")
+    )
+
+
+def _blocks(lives: DataFrame, metadata: DataFrame, block_size: int) -> DataFrame:
+    """Each scheme that has siblings, with its family, its ``block`` and the ``last_block``."""
+    members = metadata.select("scheme_code", *FAMILY).dropna()
+    largest_family = members.groupBy(*FAMILY).count().agg(F.max("count")).first()[0] or 0
+    numbered = with_positions(
+        lives.join(members, "scheme_code"), FAMILY, ["first_day", "scheme_code"], largest_family
     )
-    numbered = with_positions(series, FAMILY, ["first_day", "scheme_code"], largest_family)
-    blocks = numbered.withColumns(
+    blocks = numbered.where(F.col("group_size") > 1).withColumns(
         {
             "block": F.floor(F.col("position") / block_size),
             "last_block": F.floor((F.col("group_size") - 1) / block_size),
         }
     )
-    return materialize(blocks.where(F.col("group_size") > 1), "sibling-series")
+    return materialize(blocks, "sibling-blocks")
 
 
-def _per_tile(
-    blocks: DataFrame, min_days: int, settle: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``settle`` to the series of each block, and of each two that can share enough days."""
+def _overlapping_blocks(blocks: DataFrame, min_days: int) -> DataFrame:
+    """One row per tile, named by its ``earlier`` and ``later`` block, and ``block`` in it."""
     lives = blocks.groupBy(*FAMILY, "block", "last_block").agg(
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
@@ -105,18 +113,12 @@ def _per_tile(
         "last_day",
         F.explode(F.sequence("block", "last_block")).alias("later"),
     )
-    tiles = (
+    return (
         earlier.join(lives.selectExpr(*FAMILY, "block AS later", "first_day"), [*FAMILY, "later"])
         .where(F.col("last_day") - F.col("first_day") + 1 >= min_days)
         .withColumn("block", F.explode(F.array_distinct(F.array("earlier", "later"))))
         .select(*FAMILY, "earlier", "later", "block")
     )
-    return (
-        blocks.select(*FAMILY, "block", "scheme_code", "day", "day_return")
-        .join(tiles, [*FAMILY, "block"])
-        .groupBy(*FAMILY, "earlier", "later")
-        .applyInArrow(settle, schema)
-    )
 
 
 def _return_matrix(tile: pa.Table) -> np.ndarray:

@@ -34,7 +34,7 @@ def most_urgent(tasks: DataFrame, budget: int) -> DataFrame:
 
 
 def repair_tasks(tasks: DataFrame, nav_history: DataFrame, max_gap_days: int) -> DataFrame:
-    """History tasks in place of the latest-price tasks of schemes with ``no_history`` or ``holes``."""
+    """History tasks for the schemes that count as loaded but have ``no_history`` or ``holes``."""
     holes = (
         price_gaps(nav_history, max_gap_days)
         .groupBy("scheme_code")
@@ -75,10 +75,10 @@ def with_requests(tasks: DataFrame, day: str) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One routed task per distinct message; code, path and name are null if it is undecodable."""
-    tasks = messages.distinct().select(
+    tasks = messages.select(
         "message_id",
         "sent_at",
         F.col("body").alias("message"),
         F.inline(F.array(decode_task(F.col("body")))),
     )
-    return with_requests(tasks, "sent_at")
+    return with_requests(tasks.distinct(), "sent_at")

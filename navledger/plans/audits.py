@@ -58,7 +58,8 @@ def nav_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nav_jumps(spark: SparkSession, data_dir: str, factor: float = JUMP_FACTOR) -> DataFrame:
     """Flag implausible price moves, and tell one-day slips from lasting changes of unit."""
-    return price_checks.price_jumps(daily_prices(read_table(spark, data_dir, "nav_history")), factor)
+    prices = daily_prices(read_table(spark, data_dir, "nav_history"))
+    return price_checks.price_jumps(prices, factor)
 
 
 def history_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +83,5 @@ def payload_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failing_fetch_streaks(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
-    """Find requests that fail day after day, so that dead schemes and stuck backfills are noticed."""
+    """Find requests that fail day after day: dead schemes and stuck backfills."""
     return replies.failure_streaks(read_table(spark, data_dir, "nav_responses"), min_days)

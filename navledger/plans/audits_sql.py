@@ -99,7 +99,8 @@ WITH {LANDED_FILES}, reloads AS (
 )
 SELECT scheme_code, file_id, count(*) FILTER (kind = 'added') AS days_added,
        count(*) FILTER (kind = 'removed') AS days_removed,
-       count(*) FILTER (kind = 'changed') AS days_changed, count(*) FILTER (kind = 'same') AS days_same
+       count(*) FILTER (kind = 'changed') AS days_changed,
+       count(*) FILTER (kind = 'same') AS days_same
 FROM reloads LEFT JOIN days USING (scheme_code) GROUP BY ALL
 """
 
@@ -133,9 +134,11 @@ FAILING_FETCH_STREAKS = """
 WITH failing AS (
     SELECT url_path, requested_at::DATE AS day, count(*) AS attempts,
            last(http_status ORDER BY requested_at, response_id) AS last_status
-    FROM nav_responses GROUP BY 1, 2 HAVING count(*) FILTER (http_status = 200 AND json_valid(body)) = 0
+    FROM nav_responses GROUP BY 1, 2
+    HAVING count(*) FILTER (http_status = 200 AND json_valid(body)) = 0
 ), streaks AS (
-    SELECT *, day - row_number() OVER (PARTITION BY url_path ORDER BY day)::INT AS streak FROM failing
+    SELECT *, day - row_number() OVER (PARTITION BY url_path ORDER BY day)::INT AS streak
+    FROM failing
 )
 SELECT url_path, min(day) AS first_day, max(day) AS last_day, sum(attempts)::BIGINT AS attempts,
        last(last_status ORDER BY day) AS last_status

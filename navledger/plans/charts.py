@@ -13,7 +13,8 @@ def scheme_nav_series(spark: SparkSession, data_dir: str, scheme_code: int = 100
     """Number one scheme's stored rows in date order, repeats included, as the points of a chart."""
     rows = dated_rows(read_table(spark, data_dir, "nav_history"))
     own = rows.where(F.col("scheme_code") == scheme_code).select("scheme_code", "nav_date", "nav")
-    numbered = with_positions(own, ["scheme_code"], ["nav_date", F.asc_nulls_last("nav")], own.count())
+    order = ["nav_date", F.asc_nulls_last("nav")]
+    numbered = with_positions(own, ["scheme_code"], order, largest_group=own.count())
     return numbered.select((F.col("position") + 1).alias("point_number"), "nav_date", "nav")
 
 

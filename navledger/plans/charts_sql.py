@@ -30,7 +30,8 @@ WINDOW short AS (PARTITION BY scheme_code ORDER BY nav_date ROWS 49 PRECEDING),
 FORWARD_FILLED_NAV = f"""
 WITH {PRICES}, calendar AS (
     SELECT scheme_code,
-           unnest(generate_series(min(nav_date), max(nav_date), INTERVAL 1 DAY))::DATE AS calendar_date
+           unnest(generate_series(min(nav_date), max(nav_date), INTERVAL 1 DAY))::DATE
+               AS calendar_date
     FROM prices GROUP BY 1
 )
 SELECT c.scheme_code, calendar_date, nav_date, nav, nav_date < calendar_date AS is_filled

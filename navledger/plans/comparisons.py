@@ -12,7 +12,8 @@ from navledger.sources.tables import read_table
 
 
 def _prices_and_metadata(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "nav_history"), read_table(spark, data_dir, "scheme_metadata")
+    nav_history = read_table(spark, data_dir, "nav_history")
+    return nav_history, read_table(spark, data_dir, "scheme_metadata")
 
 
 def fund_house_returns(
@@ -37,7 +38,7 @@ def beta_to_category(
     lookback_days: int = LOOKBACK_DAYS,
     min_returns: int = 60,
 ) -> DataFrame:
-    """Measure how strongly (beta) and how closely (tracking error) schemes follow their category."""
+    """Measure how strongly (beta) and closely (tracking error) schemes follow their category."""
     nav_history, metadata = _prices_and_metadata(spark, data_dir)
     returns = one_day_returns(nav_history, lookback_start(as_of, lookback_days), as_of)
     return peers.category_betas(returns, metadata, lookback_days + 1, min_returns)
@@ -49,7 +50,7 @@ def quartile_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direct_regular_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each fund's direct and regular plans by name, and show how much more the direct earned."""
+    """Pair each fund's direct and regular plans by name, and show what the direct one gained."""
     nav_history, metadata = _prices_and_metadata(spark, data_dir)
     return fund_plans.plan_growth_gaps(daily_prices(nav_history), metadata)
 

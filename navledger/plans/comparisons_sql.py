@@ -33,7 +33,9 @@ WITH {_CATEGORY_RETURNS}, days AS (
     SELECT scheme_category, nav_date, count(*) AS scheme_count, 1 + median(r) AS day_growth
     FROM members GROUP BY ALL
 )
-SELECT *, 100 * product(day_growth) OVER (PARTITION BY scheme_category ORDER BY nav_date) AS index_level
+SELECT *,
+       100 * product(day_growth) OVER (PARTITION BY scheme_category ORDER BY nav_date)
+           AS index_level
 FROM days
 """
 
@@ -43,7 +45,8 @@ WITH {_CATEGORY_RETURNS}, against AS (
     FROM members WHERE nav_date BETWEEN {CUTOFF} AND DATE '2024-12-31'
 )
 SELECT scheme_code, scheme_category, count(*) AS return_days,
-       if(min(benchmark) < max(benchmark), covar_samp(r, benchmark) / var_samp(benchmark), NULL) AS beta,
+       if(min(benchmark) < max(benchmark),
+          covar_samp(r, benchmark) / var_samp(benchmark), NULL) AS beta,
        stddev_samp(r - benchmark) * sqrt(252) AS tracking_error
 FROM against GROUP BY ALL HAVING count(*) >= 60
 """
@@ -51,7 +54,8 @@ FROM against GROUP BY ALL HAVING count(*) >= 60
 QUARTILE_PERSISTENCE = f"""
 WITH {PRICES}, closes AS (
     SELECT scheme_code, scheme_category, year(nav_date) AS nav_year, arg_max(nav, nav_date) AS nav
-    FROM prices JOIN scheme_metadata USING (scheme_code) WHERE scheme_category IS NOT NULL GROUP BY ALL
+    FROM prices JOIN scheme_metadata USING (scheme_code) WHERE scheme_category IS NOT NULL
+    GROUP BY ALL
 ), growths AS (
     SELECT y.scheme_code, y.scheme_category, y.nav_year, y.nav / b.nav AS growth
     FROM closes y JOIN closes b ON b.scheme_code = y.scheme_code AND b.nav_year = y.nav_year - 1
@@ -69,8 +73,10 @@ GROUP BY 1, 2, 3
 DIRECT_REGULAR_GAP = f"""
 WITH {PRICES}, plans AS (
     SELECT scheme_code, fund_house,
-           list_transform(regexp_extract_all(scheme_name, '[A-Za-z0-9]+'), lambda w: lower(w)) AS words,
-           list_contains(words, 'direct') AS is_direct, list_contains(words, 'regular') AS is_regular,
+           list_transform(regexp_extract_all(scheme_name, '[A-Za-z0-9]+'), lambda w: lower(w))
+               AS words,
+           list_contains(words, 'direct') AS is_direct,
+           list_contains(words, 'regular') AS is_regular,
            list_filter(words, lambda w: w NOT IN ('direct', 'regular')) AS stem
     FROM scheme_metadata
 ), pairs AS MATERIALIZED (

@@ -15,7 +15,7 @@ from navledger.operators.tasks import (
 )
 from navledger.operators.time_spans import TimeSpan
 from navledger.plans.lists import apply_newest_list
-from navledger.session import materialize
+from navledger.session import materialize, spread
 from navledger.sources.http_client import HttpSettings
 from navledger.sources.service import REQUEST_KEY, HttpService, PriceService, RecordedService
 from navledger.sources.store import Store
@@ -28,12 +28,16 @@ def queue_tasks(store: Store, schemes: DataFrame, status: DataFrame, run_date: d
     store.tasks.write(tasks, str(run_date))
 
 
-def with_answers(store: Store, tasks: DataFrame, batch: str) -> DataFrame:
-    """Add to each task its ``response_id`` if it landed, or else the ``reason`` why not."""
-    answers = store.replies.read_batch(batch).select(*REQUEST_KEY, "response_id", "failure")
-    reason = F.when(F.col("url_path").isNull(), "bad_task").otherwise(F.col("failure"))
+def _with_outcomes(tasks: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add each task's ``outcome``, and its ``response_id`` or else the ``reason`` for none."""
+    bad_task, has_landed = F.when(F.col("url_path").isNull(), "bad_task"), F.col("failure").isNull()
+    answers = answers.select(*REQUEST_KEY, "response_id", "failure")
     return tasks.join(answers, REQUEST_KEY, "left").withColumns(
-        {"reason": reason, "response_id": F.when(reason.isNull(), F.col("response_id"))}
+        {
+            "outcome": bad_task.when(has_landed, "landed").otherwise("failed"),
+            "response_id": F.when(has_landed, F.col("response_id")),
+            "reason": bad_task.otherwise(F.col("failure")),
+        }
     )
 
 
@@ -46,7 +50,7 @@ def handle_messages(store: Store, messages: DataFrame, service: PriceService) ->
     span = TimeSpan.of(messages, "sent_at")
     if span is None:
         return
-    new = store.handled.unseen(messages, ["message_id"], span.holds("sent_at"))
+    new = store.handled.unseen(spread(messages), ["message_id"], span.holds("sent_at"))
     tasks = materialize(decode_messages(new), "tasks")
     if tasks.isEmpty():
         return
@@ -56,11 +60,9 @@ def handle_messages(store: Store, messages: DataFrame, service: PriceService) ->
     requests = tasks.select("scheme_code", "file_name", *REQUEST_KEY).dropna().distinct()
     store.replies.write(service.fetch(requests, span.whole_days()), batch)
 
-    answered = with_answers(store, tasks, batch)
-    reason = F.col("reason")
-    outcome = F.when(reason.isNull(), "landed").when(reason == "bad_task", reason).otherwise("failed")
-    store.rejects.write(answered.where(reason.isNotNull()), batch)
-    store.handled.write(answered.withColumn("outcome", outcome), batch)
+    outcomes = _with_outcomes(tasks, store.replies.read_batch(batch))
+    store.rejects.write(outcomes.dropna(subset="reason"), batch)
+    store.handled.write(outcomes, batch)
 
 
 def message_outcomes(store: Store) -> DataFrame:
@@ -104,7 +106,7 @@ def plan_repair_crawl(spark: SparkSession, data_dir: str, max_gap_days: int = 14
 
 def decode_crawl_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each queued message would fetch and where it would land, without fetching."""
-    tasks = decode_messages(read_table(spark, data_dir, "crawl_messages"))
+    tasks = decode_messages(spread(read_table(spark, data_dir, "crawl_messages")))
     return tasks.select("message_id", "scheme_code", "fetch_date", "url_path", "file_name")
 
 

@@ -11,8 +11,8 @@ tasks AS (
 PLAN_CRAWL = f"""
 WITH {_TASKS}
 SELECT scheme_code, DATE '2025-01-06' AS run_date, crawl_historical,
-       json_object('scheme_code', scheme_code::VARCHAR, 'crawl_historical', crawl_historical)::VARCHAR
-           AS message
+       json_object('scheme_code', scheme_code::VARCHAR,
+                   'crawl_historical', crawl_historical)::VARCHAR AS message
 FROM tasks
 """
 

@@ -80,7 +80,7 @@ def refresh_store(store: Store, run_date: date, service: PriceService) -> DataFr
     crawl_day(store, run_date, service)
 
     stored = (
-        store.prices()
+        store.prices.read()
         .groupBy("scheme_code")
         .agg(F.count("*").alias("stored_rows"), F.max("nav_date").alias("last_date"))
     )

@@ -44,7 +44,8 @@ FROM outcomes o LEFT JOIN afterwards a ON a.scheme_code = o.scheme_code GROUP BY
 
 BACKFILL_THEN_INCREMENTAL = f"""
 WITH {LOADED_CODES}, {GOOD_REPLIES}, scheme_days AS (
-    SELECT scheme_code, unnest((SELECT list(DISTINCT requested_at::DATE) FROM nav_responses)) AS run_date
+    SELECT scheme_code,
+           unnest((SELECT list(DISTINCT requested_at::DATE) FROM nav_responses)) AS run_date
     FROM (SELECT DISTINCT scheme_code FROM schemes WHERE scheme_code IS NOT NULL)
 ), tasks AS (
     SELECT *, unnest([true, false]) AS crawl_historical FROM scheme_days

@@ -1,5 +1,6 @@
 """Keeping the scheme list current, and following how it changes."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from navledger.operators import scheme_lists
 from navledger.sources.store import Store
 from navledger.sources.tables import open_store, read_table
 
+log = logging.getLogger(__name__)
+
 NAME_PERIODS = "scheme_code BIGINT, valid_from DATE, valid_to DATE, scheme_name STRING"
 
 # The first ten schemes and one from further down make a quick trial crawl.
@@ -16,11 +19,13 @@ TRIAL_POSITIONS = (0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 245)
 
 
 def apply_newest_list(store: Store, pages: DataFrame) -> None:
-    """Make the newest good list among ``pages`` the snapshot, if it is newer than the stored one."""
-    newest = scheme_lists.good_list_dates(pages)[-1:]
-    if newest and str(newest[0]) > (store.scheme_list.last_batch() or ""):
-        rows = scheme_lists.snapshot_rows(scheme_lists.pages_of(pages, newest))
-        store.scheme_list.replace(rows, str(newest[0]))
+    """Make the newest good list among ``pages`` the snapshot, unless the stored one is as new."""
+    newest = max(scheme_lists.good_list_dates(pages), default=None)
+    if newest is None:
+        log.warning("no scheme list arrived whole; the stored one stays")
+    elif str(newest) > (store.scheme_list.last_batch() or ""):
+        rows = scheme_lists.snapshot_rows(scheme_lists.pages_of(pages, [newest]))
+        store.scheme_list.replace(rows, str(newest))
 
 
 def refresh_scheme_list(

@@ -21,7 +21,8 @@ SELECT scheme_code, nullif(scheme_name, '') FROM schemes WHERE NOT EXISTS (FROM
 
 SCHEMES_BY_POSITION = f"""
 WITH {LIST_ENTRIES}
-SELECT row_number() OVER (ORDER BY response_id, place) - 1 AS list_position, scheme_code, scheme_name
+SELECT row_number() OVER (ORDER BY response_id, place) - 1 AS list_position,
+       scheme_code, scheme_name
 FROM entries WHERE fetch_date = (SELECT max(fetch_date) FROM good_lists)
 QUALIFY list_position <= 9 OR list_position = 245
 """

@@ -5,6 +5,7 @@ Every step skips the files it has already recorded. A load that stops anywhere i
 running it again, and a status row never exists without its prices.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from navledger.operators import payloads
 from navledger.operators.coverage import stored_row_counts
 from navledger.operators.prices import dated_rows, one_per_day
+from navledger.operators.replies import as_landed_files
 from navledger.operators.time_spans import TimeSpan, days_in
 from navledger.schemas import FILE_KEY
 from navledger.session import cached, concurrently, fresh_folder, materialize, spread
@@ -22,6 +24,8 @@ from navledger.sources.landing_folder import read_landing_folder
 from navledger.sources.store import Store
 from navledger.sources.tables import open_store, read_table
 
+log = logging.getLogger(__name__)
+
 
 class Load:
     """Some checked files, which landed within ``span``, and the writes that take them in."""
@@ -33,12 +37,10 @@ class Load:
         self._same_span = span.holds("landed_at")
 
     def write_prices(self) -> None:
-        """Store the points of the newest valid file of each name, and the list of those files."""
-        files = payloads.newest_files(self.valid, "file_name")
-        if self.store.price_files.finished():
-            stored = self.store.stored_price_files().where(self._same_span)
-            files = files.join(stored, list(FILE_KEY), "left_anti")
-        self.store.add_prices(files, payloads.price_rows(files))
+        """Store the points of the newest valid file of each name."""
+        newest = payloads.newest_files(self.valid, "file_name")
+        files = self.store.prices.unseen(newest, self._same_span)
+        self.store.prices.add(files, payloads.price_rows(files))
 
     def write_metadata(self) -> None:
         """Store each scheme's metadata from its newest valid history file."""
@@ -51,7 +53,8 @@ class Load:
 
     def write_data(self) -> None:
         """All writes that come before status. They are independent, so they run side by side."""
-        concurrently(self.store.spark, self.write_prices, self.write_metadata, self.write_quarantine)
+        writes = (self.write_prices, self.write_metadata, self.write_quarantine)
+        concurrently(self.store.spark, *writes)
 
     def write_status(self) -> None:
         """Append one true status row for each valid file that has none yet."""
@@ -84,20 +87,14 @@ def load_files(
     for done in (store.archive, store.quarantine):
         pending = done.unseen(pending, FILE_KEY, span.holds("landed_at"))
     with cached(payloads.check_files(pending)) as checked:
-        if checked.count():
+        verdicts = dict(checked.groupBy("verdict").count().collect())
+        log.info("pending files by verdict: %s", verdicts)
+        if verdicts:
             load = Load(store, checked, span)
             for step in steps:
                 step(load)
 
 
-def loaded_prices(store: Store) -> DataFrame:
-    """The points of the newest file of each name; ``run_date`` is a live file's fetch day."""
-    run_date = F.when(F.col("is_live"), F.col("load_date")).alias("run_date")
-    return store.prices(per_file_name=True).select(
-        "scheme_code", "nav_date", "nav", "is_live", run_date
-    )
-
-
 def ingest_payloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Flatten the landed files into the store's tables, and return its prices.
 
@@ -105,14 +102,21 @@ def ingest_payloads(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store = Store(spark, store_dir)
     load_files(store, read_table(spark, data_dir, "landed_files"))
-    return loaded_prices(store)
+    return store.prices.read_by_file()
 
 
 def ingest_folder(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load the ``.json`` files that lie in ``data_dir`` itself, and return the store's prices."""
     store = Store(spark, store_dir)
     load_files(store, read_landing_folder(spark, data_dir))
-    return loaded_prices(store)
+    return store.prices.read_by_file()
+
+
+def ingest_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what a crawl of the queue has landed in the store at ``data_dir``; return its prices."""
+    store = Store(spark, data_dir)
+    load_files(store, as_landed_files(store.replies.read()))
+    return store.prices.read_by_file()
 
 
 def resume_interrupted_ingest(
@@ -132,7 +136,8 @@ def resume_interrupted_ingest(
     # The restart knows nothing but the store's location and the landed files.
     restarted = Store(spark, store.root)
     load_files(restarted, files)
-    return stored_row_counts(loaded_prices(restarted), restarted.metadata(), restarted.status())
+    prices = restarted.prices.read_by_file()
+    return stored_row_counts(prices, restarted.metadata(), restarted.status())
 
 
 def validate_landed_files(
@@ -157,10 +162,12 @@ def replace_nav_history(
     store = open_store(spark, data_dir, store_dir, "nav_history")
     files = payloads.history_files(read_table(spark, data_dir, "landed_files"))
     load_files(store, files, [Load.write_prices])
-    return store.prices()
+    return store.prices.read()
 
 
-def append_live_prices(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def append_live_prices(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Add the landed latest prices to the price table, and return its live rows.
 
     A second file for the same scheme and fetch day replaces the first.
@@ -168,7 +175,7 @@ def append_live_prices(spark: SparkSession, data_dir: str, store_dir: str | None
     store = open_store(spark, data_dir, store_dir, "nav_history")
     files = payloads.live_files(read_table(spark, data_dir, "landed_files"))
     load_files(store, files, [Load.write_prices])
-    return store.prices().where("is_live").drop("is_live")
+    return store.prices.read().where("is_live").drop("is_live")
 
 
 def upsert_scheme_metadata(
@@ -211,9 +218,8 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is deleted. The listed folders can be expired once running queries have finished.
     """
-    store = Store(spark, data_dir)
-    store.compact()
-    return spark.createDataFrame([(path,) for path in store.superseded_folders()], "folder STRING")
+    unused = Store(spark, data_dir).compact()
+    return spark.createDataFrame([(folder,) for folder in unused], "folder STRING")
 
 
 def compact_nav_history(

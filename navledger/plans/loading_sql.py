@@ -35,7 +35,8 @@ WITH {LANDED_FILES}, reloads AS (FROM newest_per_slot WHERE NOT is_live)
 SELECT scheme_code, nav_date, {FINITE_NAV} AS nav, is_live, load_date FROM nav_history h
 WHERE is_live OR NOT EXISTS (FROM reloads r WHERE r.scheme_code = h.scheme_code)
 UNION ALL
-SELECT scheme_code, nav_date, nav, false, landed_at::DATE FROM reloads JOIN file_points USING (file_id)
+SELECT scheme_code, nav_date, nav, false, landed_at::DATE
+FROM reloads JOIN file_points USING (file_id)
 """
 
 APPEND_LIVE_PRICES = f"""

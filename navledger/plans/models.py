@@ -16,7 +16,7 @@ from navledger.sources.tables import read_table
 def cluster_schemes(
     spark: SparkSession, data_dir: str, year: int = AS_OF.year, clusters: int = 8
 ) -> DataFrame:
-    """Learn peer groups from schemes' monthly returns in a year, whatever their declared category."""
+    """Learn peer groups from a year's monthly returns, whatever the declared categories."""
     return k_means(monthly_profiles(read_table(spark, data_dir, "nav_history"), year), clusters)
 
 

@@ -12,5 +12,6 @@ WITH {PRICES}, timed AS (
 )
 SELECT scheme_code, nav_date, nav, exp(a + b * t) AS forecast_nav, exp(365 * b) AS annual_growth,
        train_days
-FROM timed JOIN fits USING (scheme_code) WHERE nav_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'
+FROM timed JOIN fits USING (scheme_code)
+WHERE nav_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'
 """

@@ -40,7 +40,8 @@ def trailing_returns(
 
     A period of under 360 days is not annualised.
     """
-    return returns.returns_over_lookbacks(read_table(spark, data_dir, "nav_history"), as_of, lookbacks)
+    nav_history = read_table(spark, data_dir, "nav_history")
+    return returns.returns_over_lookbacks(nav_history, as_of, lookbacks)
 
 
 def rolling_year_returns(spark: SparkSession, data_dir: str) -> DataFrame:

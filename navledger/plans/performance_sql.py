@@ -38,7 +38,8 @@ FROM spans
 ROLLING_YEAR_RETURNS = f"""
 WITH {PRICES}, periods AS (
     SELECT e.scheme_code, e.nav < s.nav AS is_loss, (e.nav - s.nav) / s.nav * 100 AS r
-    FROM prices e ASOF JOIN prices s ON e.scheme_code = s.scheme_code AND e.nav_date - 365 <= s.nav_date
+    FROM prices e
+    ASOF JOIN prices s ON e.scheme_code = s.scheme_code AND e.nav_date - 365 <= s.nav_date
     WHERE s.nav_date <= e.nav_date - 358
 )
 SELECT scheme_code, count(*) AS periods, count(*) FILTER (is_loss) AS losing_periods,

@@ -24,7 +24,8 @@ histories AS (
 FAILED_HISTORY_REQUESTS = f"""
 WITH {_FRAME}
 SELECT response_id, scheme_code, http_status,
-       CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status <> 200 THEN 'http_' || http_status
+       CASE WHEN http_status IS NULL THEN 'timeout'
+            WHEN http_status <> 200 THEN 'http_' || http_status
             WHEN doc IS NULL THEN 'bad_json' ELSE 'no_data' END AS reason
 FROM histories WHERE NOT is_usable
 """

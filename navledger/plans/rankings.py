@@ -83,11 +83,11 @@ def top_returns_by_category(
         read_table(spark, data_dir, "schemes"),
         lookback_start(as_of, lookback_days),
     ).where(F.col("return_percentage").isNotNull())
-    categories = read_table(spark, data_dir, "scheme_metadata").select("scheme_code", "scheme_category")
-    leaders = first_per_group(
-        listed.join(categories, "scheme_code", "left"), ["scheme_category"], returns.best_first(), count
+    metadata = read_table(spark, data_dir, "scheme_metadata")
+    entrants = listed.join(metadata.select("scheme_code", "scheme_category"), "scheme_code", "left")
+    return first_per_group(entrants, ["scheme_category"], returns.best_first(), count).select(
+        "scheme_category", "place", "scheme_code", "scheme_name", "return_percentage"
     )
-    return leaders.select("scheme_category", "place", "scheme_code", "scheme_name", "return_percentage")
 
 
 def top_returns_each_year(
@@ -105,12 +105,12 @@ def nav_on_or_after(
     """Look up each scheme's rows at the start of the lookback, or on its next day with any."""
     rows = dated_rows(read_table(spark, data_dir, "nav_history"))
     recent = in_period(rows, lookback_start(as_of, lookback_days))
-    found = returns.rows_on_days(recent, start=F.min("nav_date"))
+    found = returns.endpoint_rows(recent, "start")
     return found.select("scheme_code", "nav_date", F.col("nav").alias("start_nav"))
 
 
 def latest_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each scheme's rows on its last day, repeated and conflicting ones included."""
     rows = dated_rows(read_table(spark, data_dir, "nav_history"))
-    found = returns.rows_on_days(rows, latest=F.max("nav_date"))
+    found = returns.endpoint_rows(rows, "latest")
     return found.select("scheme_code", "nav_date", F.col("nav").alias("latest_nav"))

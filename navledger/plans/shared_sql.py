@@ -32,7 +32,7 @@ def price(text: str) -> str:
     """SQL for a finite decimal number spelled in ``text``."""
     number = f"try_cast({text} AS DOUBLE)"
     pattern = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
-    return f"CASE WHEN regexp_full_match({text}, {pattern}) AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, {pattern}) AND isfinite({number}), {number}, NULL)"
 
 
 DOCUMENT = "CASE WHEN json_valid(body) THEN body::JSON END"
@@ -58,7 +58,8 @@ dated AS (
 SCHEME_RETURNS = f"""{DATED_PRICES},
 starts AS (
     SELECT * FROM winners w WHERE nav_date = (
-        SELECT min(nav_date) FROM winners WHERE scheme_code = w.scheme_code AND nav_date >= {CUTOFF})
+        SELECT min(nav_date) FROM winners
+        WHERE scheme_code = w.scheme_code AND nav_date >= {CUTOFF})
 ), ends AS (
     SELECT * FROM winners QUALIFY nav_date = max(nav_date) OVER (PARTITION BY scheme_code)
 ), scheme_returns AS (
@@ -89,7 +90,8 @@ usable AS (
 LANDED_FILES = rf"""
 named AS (
     SELECT *, {DOCUMENT} AS doc, file_name LIKE '%.live.json' AS is_live,
-           regexp_extract(file_name, '^([0-9]+)(?:_([0-9-]+)\.live)?\.json$', ['code', 'day']) AS part
+           regexp_extract(file_name, '^([0-9]+)(?:_([0-9-]+)\.live)?\.json$',
+                          ['code', 'day']) AS part
     FROM landed_files
 ), checked AS (
     SELECT *, {code("part.code")} AS scheme_code, {iso_date("part.day")} AS run_date,
@@ -145,8 +147,10 @@ QUEUED_TASKS = f"""
 queued AS (
     SELECT message_id, sent_at, sent_at::DATE AS fetch_date,
            {code("(doc ->> '$.scheme_code')")} AS scheme_code,
-           coalesce(json_extract(doc, '$.crawl_historical')::VARCHAR = 'true', false) AS wants_history,
+           coalesce(json_extract(doc, '$.crawl_historical')::VARCHAR = 'true', false)
+               AS wants_history,
            '/mf/' || scheme_code || if(wants_history, '', '/latest') AS url_path,
-           scheme_code || if(wants_history, '', '_' || fetch_date || '.live') || '.json' AS file_name
+           scheme_code || if(wants_history, '', '_' || fetch_date || '.live') || '.json'
+               AS file_name
     FROM (SELECT DISTINCT message_id, sent_at, {DOCUMENT} AS doc FROM crawl_messages)
 )"""

@@ -32,6 +32,7 @@ TABLES = {
 }
 
 # What identifies one write to the landing area. A name comes again when a file is overwritten.
+SOURCE_FILE = "file_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ"
 FILE_KEY = ("file_id", "file_name", "landed_at")
 
 # What the ``meta`` object of a price document says about its scheme, besides the code.

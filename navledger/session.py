@@ -1,5 +1,6 @@
 """Sessions, the cluster's shared scratch folder, and running actions side by side."""
 
+import logging
 import sys
 import tempfile
 import uuid
@@ -10,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The least compressed input that Spark gives a scan task, and the least worth a parsing task.
@@ -46,7 +49,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that does not exist yet, inside the shared scratch folder."""
-    return f"{shared_folder(spark).rstrip('/')}/navledger/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/navledger/{label}-{uuid.uuid4().hex}"
+    log.info("using scratch folder %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

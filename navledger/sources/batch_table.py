@@ -1,9 +1,9 @@
 """A folder of Parquet or CSV files that is written in batches and never changed in place.
 
-Every write goes to a new folder ``write_batch=NAME/write_version=N`` and counts once Spark has put its
-``_SUCCESS`` marker there. Readers take the newest finished version of each batch. So a write that
-stops halfway is invisible, a retry replaces its own batch and nothing else, and a running query
-keeps the files it started with, also on object stores. Nothing is ever deleted; see
+Every write goes to a new folder ``write_batch=NAME/write_version=N`` and counts once Spark has
+put its ``_SUCCESS`` marker there. Readers take the newest finished version of each batch. So a
+write that stops halfway is invisible, a retry replaces its own batch and nothing else, and a
+running query keeps the files it started with, also on object stores. Nothing is ever deleted; see
 :meth:`BatchTable.superseded_folders`. A table has one writer at a time.
 """
 

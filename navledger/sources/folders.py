@@ -7,11 +7,11 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """``path`` as a Hadoop glob pattern that matches only itself."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", str(path))
 
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern, sorted. None if it doesn't exist."""
+    """The paths below ``folder`` that match a glob pattern, sorted; the folder need not exist."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(found[i].getPath().toString() for i in range(len(found or ())))

@@ -119,7 +119,8 @@ def answer_requests(
     for batch in batches:
         for start in range(0, len(batch), _REPLIES_PER_BATCH):
             requests = batch.slice(start, _REPLIES_PER_BATCH)
-            times, replies = zip(*map(client.request, requests["url_path"].to_pylist()), strict=True)
+            attempts = [client.request(path) for path in requests["url_path"].to_pylist()]
+            times, replies = zip(*attempts, strict=True)
             yield (
                 requests.append_column("requested_at", pa.array(times, pa.timestamp("us")))
                 .append_column("http_status", pa.array([r.status for r in replies], pa.int32()))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger import schemas
-from navledger.functions.values import finite
-from navledger.schemas import FILE_KEY
+from navledger.schemas import FILE_KEY, SOURCE_FILE
 from navledger.session import concurrently, fresh_folder
-from navledger.sources.batch_table import CSV, FIRST_BATCH, BatchTable
+from navledger.sources.batch_table import CSV, BatchTable
+from navledger.sources.price_table import PriceTable
 
 STORED_TABLES = ("schemes", "nav_history", "scheme_metadata", "historical_data_status")
 
-_FILE = "file_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ"
 _REQUEST = "scheme_code BIGINT, fetch_date DATE, url_path STRING, file_name STRING"
 _TASKS = "scheme_code BIGINT, run_date DATE, crawl_historical BOOLEAN, message STRING"
 _REPLIES = (
@@ -23,26 +22,21 @@ _REJECTS = f"message_id BIGINT, message STRING, {_REQUEST}, reason STRING"
 _HANDLED = (
     f"message_id BIGINT, sent_at TIMESTAMP_NTZ, {_REQUEST}, outcome STRING, response_id BIGINT"
 )
-_PRICE_FILES = f"scheme_code BIGINT, is_live BOOLEAN, load_date DATE, {_FILE}"
+_METADATA = f"{schemas.SCHEME_METADATA}, {SOURCE_FILE}"
+_STATUS = f"{schemas.STATUS}, {SOURCE_FILE}"
 
 
 class Store:
-    """The store in folder ``root``, or a new one in the shared scratch folder.
-
-    A load only adds batches, so its cost follows the new files and not the size of the store.
-    Which rows have been replaced is settled when a table is read, and for good by
-    :meth:`compact`.
-    """
+    """The store in folder ``root``, or a new one in the shared scratch folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or fresh_folder(spark, "store")
 
         self.scheme_list = self.table("schemes", schemas.SCHEMES, file_format=CSV)
-        self.price_rows = self.table("nav_history", f"{schemas.NAV_HISTORY}, {_FILE}")
-        self.price_files = self.table("nav_history_files", _PRICE_FILES)
-        self.metadata_rows = self.table("scheme_metadata", f"{schemas.SCHEME_METADATA}, {_FILE}")
-        self.status_rows = self.table("historical_data_status", f"{schemas.STATUS}, {_FILE}")
+        self.prices = PriceTable(spark, f"{self.root}/nav_history")
+        self.metadata_rows = self.table("scheme_metadata", _METADATA)
+        self.status_rows = self.table("historical_data_status", _STATUS)
 
         self.tasks = self.table("tasks", _TASKS)
         self.replies = self.table("replies", _REPLIES)
@@ -59,11 +53,11 @@ class Store:
         """Where a stream that feeds this store keeps its progress."""
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def initialize(self, **tables: DataFrame) -> None:
-        """Give stored tables their opening content. Tables that have content are left alone."""
-        targets = {
+    def initialize(self, **contents: DataFrame) -> None:
+        """Give stored tables their opening content. Tables already written are left alone."""
+        tables = {
             "schemes": self.scheme_list,
-            "nav_history": self.price_rows,
+            "nav_history": self.prices,
             "scheme_metadata": self.metadata_rows,
             "historical_data_status": self.status_rows,
         }
@@ -74,19 +68,16 @@ class Store:
         }
 
         def copy_in(name: str) -> None:
-            rows = tables[name].withColumns(no_source_file)
-            if name == "nav_history":
-                rows = rows.withColumn("nav", finite(F.col("nav")))
-            if not targets[name].finished():
-                targets[name].write(rows, FIRST_BATCH)
+            if not tables[name].finished():
+                tables[name].append(contents[name].withColumns(no_source_file))
 
-        concurrently(self.spark, *[partial(copy_in, name) for name in tables])
+        concurrently(self.spark, *[partial(copy_in, name) for name in contents])
 
     def read(self, name: str) -> DataFrame:
         """The current content of one of the four stored tables."""
         readers = {
             "schemes": self.scheme_list.read,
-            "nav_history": self.prices,
+            "nav_history": self.prices.read,
             "scheme_metadata": self.metadata,
             "historical_data_status": self.status,
         }
@@ -98,16 +89,7 @@ class Store:
 
     def metadata(self) -> DataFrame:
         """One row per scheme, from its newest history file or else from the opening content."""
-        return self._current_metadata().drop(*FILE_KEY)
-
-    def prices(self, per_file_name: bool = False) -> DataFrame:
-        """History and live rows together, without those that a newer file has replaced.
-
-        A history file replaces its scheme's history, and a live file the scheme's live rows of
-        its day. With ``per_file_name`` a file replaces only files of the very same name, which
-        keeps ``7.json`` and ``007.json`` apart.
-        """
-        return self._current_prices(per_file_name).drop(*FILE_KEY)
+        return self._newest_metadata().drop(*FILE_KEY)
 
     def landing(self) -> DataFrame:
         """The document now stored under each file name: that of the latest fetch."""
@@ -120,45 +102,27 @@ class Store:
             .agg(*[F.max_by(column, recency).alias(column) for column in columns])
         )
 
-    def stored_price_files(self) -> DataFrame:
-        """One row per file whose prices are in the price table, replaced or not."""
-        return self.price_files.read(only=self._complete_price_batches())
-
-    def add_prices(self, files: DataFrame, rows: DataFrame) -> None:
-        """Add a batch of price rows and the list of the files they came from.
-
-        The batch counts once both are written, so readers see a scheme's old history or its new
-        one and never both. Half a batch stays invisible, and its number is not used again.
-        """
-        batch = max(self.price_rows.next_batch(), self.price_files.next_batch())
-        concurrently(
-            self.spark,
-            partial(self.price_rows.write, rows, batch),
-            partial(self.price_files.write, files, batch),
-        )
-
-    def compact(self) -> None:
-        """Rewrite the price, metadata and status tables as one batch each, without replaced rows.
+    def compact(self) -> list[str]:
+        """Rewrite the price, metadata and status tables as one batch each, between loads.
 
-        Results do not change, and reads get faster. Run it between loads.
+        Results do not change, and reads get faster. Returns the folders that are no longer read.
         """
-        last_price_batch = max(self._complete_price_batches() - {FIRST_BATCH}, default=None)
-        for table, rows, batch in (
-            (self.price_rows, self._current_prices(per_file_name=False), last_price_batch),
-            (self.price_files, self.stored_price_files(), last_price_batch),
-            (self.metadata_rows, self._current_metadata(), self.metadata_rows.last_batch()),
-            (self.status_rows, self.status_rows.read(), self.status_rows.last_batch()),
+        self.prices.compact()
+        for table, rows in (
+            (self.metadata_rows, self._newest_metadata()),
+            (self.status_rows, self.status_rows.read()),
         ):
-            if batch and not table.is_compact():
-                by_scheme = rows.hint("rebalance", "scheme_code")
-                table.replace(by_scheme.sortWithinPartitions("scheme_code"), batch)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of all tables that no new reader will open."""
-        tables = [table for table in vars(self).values() if isinstance(table, BatchTable)]
-        return [folder for table in tables for folder in table.superseded_folders()]
-
-    def _current_metadata(self) -> DataFrame:
+            if len(table.current()) > 1:
+                table.replace(rows.hint("rebalance"), table.last_batch())
+        return [
+            *self.scheme_list.superseded_folders(),
+            *self.prices.rows.superseded_folders(),
+            *self.prices.files.superseded_folders(),
+            *self.metadata_rows.superseded_folders(),
+            *self.status_rows.superseded_folders(),
+        ]
+
+    def _newest_metadata(self) -> DataFrame:
         row = F.struct(*schemas.METADATA_FIELDS, *FILE_KEY)
         return (
             self.metadata_rows.read()
@@ -166,28 +130,3 @@ class Store:
             .agg(F.max_by(row, F.struct("landed_at", "file_id")).alias("newest"))
             .select("scheme_code", "newest.*")
         )
-
-    def _complete_price_batches(self) -> set[str]:
-        both = self.price_rows.finished().keys() & self.price_files.finished().keys()
-        return both | {FIRST_BATCH}
-
-    def _current_prices(self, per_file_name: bool) -> DataFrame:
-        complete = self._complete_price_batches()
-        rows = self.price_rows.read(only=complete)
-        if self.price_files.is_compact():
-            return rows
-
-        live_day = F.when(F.col("is_live"), F.col("load_date"))
-        slot = F.col("file_name") if per_file_name else live_day
-        version = F.struct("landed_at", "file_id")
-        newest = (
-            self.price_files.read(only=complete)
-            .groupBy(F.col("scheme_code").alias("code"), slot.alias("slot"))
-            .agg(F.max(version).alias("newest"))
-        )
-        replaced = (
-            (F.col("scheme_code") == F.col("code"))
-            & slot.eqNullSafe(F.col("slot"))
-            & (version < F.col("newest"))
-        )
-        return rows.join(newest, replaced, "left_anti")

@@ -59,15 +59,18 @@ def stream_plan_on_new_list(
     spoiled = store.table("spoiled_lists", "run_date DATE")
     status = read_table(spark, data_dir, "historical_data_status")
 
+    def unspoiled(rows: DataFrame) -> DataFrame:
+        return rows.join(spoiled.read(), "run_date", "left_anti")
+
     def plan(pages: DataFrame, number: int) -> None:
         bad_days = pages.where(~is_good_page()).select(F.col("fetch_date").alias("run_date"))
         spoiled.write_once(bad_days.distinct(), numbered_batch(number))
         listed = entries(pages).withColumnRenamed("fetch_date", "run_date")
-        planned = plan_tasks(listed, status, "run_date").join(spoiled.read(), "run_date", "left_anti")
+        planned = unspoiled(plan_tasks(listed, status, "run_date"))
         recent = F.col("run_date") >= pages.select(F.min("fetch_date")).scalar()
         new = tasks.unseen(planned, ["run_date", "scheme_code"], recent)
         tasks.write_once(new, numbered_batch(number))
 
     pages = stream_table(spark, data_dir, "list_responses", files_per_batch)
     drain(pages, store.checkpoint_folder("list_tasks"), plan)
-    return tasks.read().join(spoiled.read(), "run_date", "left_anti")
+    return unspoiled(tasks.read())

@@ -11,7 +11,7 @@ from navledger.operators.ranks import first_per_group
 from navledger.operators.replies import hourly_health
 from navledger.operators.tasks import decode_messages
 from navledger.operators.time_spans import TimeSpan
-from navledger.session import concurrently
+from navledger.session import concurrently, spread
 from navledger.sources.batch_table import numbered_batch
 from navledger.sources.store import Store
 from navledger.sources.tables import FILES_PER_BATCH, stream_table
@@ -66,7 +66,7 @@ def stream_task_latency(
             return
         batch = numbered_batch(number)
         messages = events.select("message_id", "sent_at", "body").dropna(subset="message_id")
-        new = queued.unseen(messages, ["message_id"], span.holds("sent_at"))
+        new = queued.unseen(spread(messages), ["message_id"], span.holds("sent_at"))
         concurrently(
             spark,
             partial(queued.write_once, decode_messages(new).dropna(subset="url_path"), batch),
@@ -88,4 +88,4 @@ def stream_task_latency(
     drain(both, store.checkpoint_folder("task_latency"), match)
 
     wait = (F.col("requested_at") - F.col("sent_at")).cast("interval second").cast("bigint")
-    return matches.read().select("message_id", "url_path", "response_id", wait.alias("wait_seconds"))
+    return matches.read().withColumn("wait_seconds", wait).drop("sent_at", "requested_at")

@@ -8,7 +8,7 @@ from navledger.defaults import AS_OF, LOOKBACK_DAYS
 from navledger.operators.prices import dated_rows, lookback_start
 from navledger.operators.replies import latest_quotes, quotes
 from navledger.operators.returns import endpoint_returns
-from navledger.plans.loading import load_files, loaded_prices
+from navledger.plans.loading import load_files
 from navledger.session import spread
 from navledger.sources.store import Store
 from navledger.sources.tables import FILES_PER_BATCH, stream_table
@@ -32,7 +32,7 @@ def stream_ingest_and_archive(
     store = Store(spark, store_dir)
     files = stream_table(spark, data_dir, "landed_files", files_per_batch)
     drain(files, store.checkpoint_folder("ingest"), lambda batch, _: load_files(store, batch))
-    return loaded_prices(store)
+    return store.prices.read_by_file()
 
 
 def stream_upsert_prices(
@@ -69,5 +69,5 @@ def stream_scheme_returns(
     """
     cutoff = lookback_start(as_of, lookback_days)
     rows = dated_rows(stream_table(spark, data_dir, "nav_history", files_per_batch))
-    returns = endpoint_returns(rows, cutoff)
-    return keep_current(returns, ["scheme_code"], Store(spark, store_dir), f"returns_since_{cutoff}")
+    store, table_name = Store(spark, store_dir), f"returns_since_{cutoff}"
+    return keep_current(endpoint_returns(rows, cutoff), ["scheme_code"], store, table_name)

@@ -16,7 +16,8 @@ STREAM_INGEST_AND_ARCHIVE = INGEST_PAYLOADS
 
 STREAM_UPSERT_PRICES = f"""
 WITH replies AS (
-    SELECT *, {DOCUMENT} AS doc, {_PATH_CODE} AS scheme_code FROM nav_responses WHERE http_status = 200
+    SELECT *, {DOCUMENT} AS doc, {_PATH_CODE} AS scheme_code
+    FROM nav_responses WHERE http_status = 200
 ), points AS (
     SELECT scheme_code, requested_at, response_id, unnest(json_extract(doc, '$.data[*]')) AS point
     FROM replies WHERE {STATED_CODE} = scheme_code

@@ -120,7 +120,8 @@ def _list_responses(rng: random.Random) -> list[tuple]:
     def entry():
         code = rng.choice(CODES)
         spelled = rng.choice([code] * 5 + [str(code), "n/a", None, -1])
-        usual = {"schemeName": rng.choice(NAMES[:2] + NAMES[3:4] * 6 + NAMES), "schemeCode": spelled}
+        name = rng.choice(NAMES[:2] + NAMES[3:4] * 6 + NAMES)
+        usual = {"schemeName": name, "schemeCode": spelled}
         return rng.choice([usual] * 20 + [{"schemeCode": code}, None, 3])
 
     bad_pages = {4: (200, "[]"), 7: (None, None), 11: (200, '[{"schemeCode": 5}] x')}

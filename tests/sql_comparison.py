@@ -35,7 +35,8 @@ def exact_profiles(data_dir: str) -> tuple[np.ndarray, np.ndarray]:
     """The codes, ascending, and the twelve monthly log returns of 2024 of the schemes with all."""
     schemes = run_sql(
         f"""WITH {PRICES}, closes AS (
-            SELECT scheme_code, date_trunc('month', nav_date) AS month, arg_max(nav, nav_date) AS nav
+            SELECT scheme_code, date_trunc('month', nav_date) AS month,
+                   arg_max(nav, nav_date) AS nav
             FROM prices WHERE nav_date BETWEEN DATE '2023-12-01' AND DATE '2024-12-31' GROUP BY ALL)
         SELECT scheme_code, list(nav ORDER BY month) AS closes FROM closes
         GROUP BY 1 HAVING count(*) = 13 ORDER BY 1""",
@@ -50,26 +51,24 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([(column.name, "ascending") for column in exact_first])
 
 
+def _agreement(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(got.type):
+        close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
+        return close & (got.is_null().to_numpy() == wanted.is_null().to_numpy())
+    return np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist(), strict=True)])
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    columns = [[(c.name, c.type) for c in table.schema] for table in (actual, expected)]
+    assert columns[0] == columns[1], f"columns {columns[0]}, expected {columns[1]}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
-        got, wanted = actual[name], expected[name]
-        if got.equals(wanted):
-            continue
-        if pa.types.is_floating(got.type):
-            same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
-            same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
-        else:
-            same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist(), strict=True)])
-        wrong = np.flatnonzero(~same)
-        assert not len(wrong), (
-            f"{name} differs in {len(wrong)} rows, first: "
-            f"{actual.take(wrong[:1]).to_pylist()} instead of {expected.take(wrong[:1]).to_pylist()}"
-        )
+        if not actual[name].equals(expected[name]):
+            wrong = np.flatnonzero(~_agreement(actual[name], expected[name]))
+            got, wanted = (table.take(wrong[:1]).to_pylist() for table in (actual, expected))
+            assert not len(wrong), f"{name} differs in {len(wrong)} rows: {got}, expected {wanted}"
 
 
 def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:

@@ -72,7 +72,9 @@ def test_a_folder_may_have_any_name(spark, tmp_path):
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.none() | st.text("a,\"'\r\n\t \\#é😀\ufeff", min_size=1), min_size=40))
-@example(["\r", "a\r", "\r\n", "\n", '"', '""', '"a', 'a"', "\\", '\\"', " ", "#", "null", "x" * 50_000])
+@example(["\r", "a\r", "\r\n", "\n", '"', '""', '"a', 'a"', "\\", '\\"'])
+@example([" ", "#", "null", "x" * 50_000])
 def test_any_text_survives_a_csv_table(spark, tmp_path_factory, texts):
-    rows = spark.createDataFrame(list(zip(texts, reversed(texts), strict=True)), "a STRING, b STRING")
+    pairs = list(zip(texts, reversed(texts), strict=True))
+    rows = spark.createDataFrame(pairs, "a STRING, b STRING")
     assert rows_of(publish(rows, str(tmp_path_factory.mktemp("csv")), CSV)) == rows_of(rows)

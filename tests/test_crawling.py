@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from navledger.plans import crawling, daily, lists
+from navledger.plans import crawling, daily, lists, loading
 from navledger.plans.lists_sql import SCHEME_NAME_HISTORY
 from navledger.sources.service import RecordedService
 from navledger.sources.store import Store
@@ -29,9 +29,10 @@ def task(code: int, history: bool) -> str:
 
 
 # Made-up traffic: scheme 1 is served at once, 2 only on the second day, and 3 with a wrong code.
+HISTORY = document(1, ("2-1-2025", 9), ("3-1-2025", 10), fund_house="A")
 RESPONSES = [
     (1, noon(MONDAY), "/mf/1", 200, 5, '{"meta": {'),
-    (2, noon(MONDAY), "/mf/1", 200, 5, document(1, ("2-1-2025", 9), ("3-1-2025", 10), fund_house="A")),
+    (2, noon(MONDAY), "/mf/1", 200, 5, HISTORY),
     (3, noon(MONDAY), "/mf/2", None, 5, None),
     (4, noon(MONDAY), "/mf/3/latest", 200, 5, document(4, ("3-1-2025", 30))),
     (5, noon(TUESDAY), "/mf/1", 200, 5, document(1, ("6-1-2025", 99))),
@@ -84,8 +85,8 @@ def test_planning_a_date_again_replaces_only_its_own_tasks(spark, tables, store_
     crawling.plan_crawl(spark, data_dir, store_dir, MONDAY)
     crawling.plan_crawl(spark, data_dir, store_dir, TUESDAY)
     crawling.plan_crawl(spark, tables(historical_data_status=[(1, False)]), store_dir, TUESDAY)
-    tasks = Store(spark, store_dir).tasks.read()
-    assert rows_of(tasks, "run_date", "crawl_historical") == {(MONDAY, True): 1, (TUESDAY, False): 1}
+    tasks = Store(spark, store_dir).tasks.read().select("run_date", "crawl_historical")
+    assert rows_of(tasks) == {(MONDAY, True): 1, (TUESDAY, False): 1}
 
 
 @pytest.mark.parametrize("stop", ["replies", "rejects", "handled_messages"])
@@ -112,6 +113,12 @@ def test_a_handled_message_is_never_fetched_again(spark, tables, store_dir):
     assert rows_of(again) == first
 
 
+def test_what_the_queue_landed_can_be_loaded(spark, tables, store_dir):
+    data_dir = tables(crawl_messages=MESSAGES, nav_responses=RESPONSES)
+    crawling.crawl_and_land(spark, data_dir, store_dir)
+    assert rows_of(loading.ingest_replies(spark, store_dir)) == {(1, MONDAY, 99, False, None): 1}
+
+
 def test_a_whole_day_updates_every_table_and_a_rerun_touches_no_file(spark, tables, store_dir):
     data_dir = tables(
         **CRAWL_TABLES,
@@ -155,5 +162,5 @@ def test_a_backfill_goes_on_where_it_stopped(spark, tables, store_dir, stop):
         ]
     )
     store = Store(spark, store_dir)
-    assert rows_of(store.prices(), "nav") == Counter([(9,), (10,), (11,), (20,)])
+    assert rows_of(store.prices.read(), "nav") == Counter([(9,), (10,), (11,), (20,)])
     assert rows_of(store.status()) == {(1, True): 2, (2, True): 1, (2, None): 1, (3, False): 1}

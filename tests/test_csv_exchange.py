@@ -40,7 +40,7 @@ def test_registering_again_changes_neither_tables_nor_files(spark, awkward_dir,
     assert (files_under(folder), spark.catalog.listTables(database.name)) == (written, declared)
 
 
-def test_an_export_has_headers_and_empty_fields_and_is_replaced_by_a_rerun(spark, tables, store_dir):
+def test_an_export_has_headers_and_empty_fields_and_a_rerun_replaces_it(spark, tables, store_dir):
     data_dir = tables(nav_history=[price(7, "2024-01-02", 1.5), price(None, None, float("nan"))])
     csv_exchange.export_nav_csv(spark, data_dir, store_dir)
     tables(nav_history=[price(7, "2024-01-03", None, "2024-01-04", live=True)])

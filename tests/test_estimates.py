@@ -39,7 +39,8 @@ def test_active_schemes_are_within_five_percent(spark, any_dir):
                    list(DISTINCT scheme_code) AS codes
             FROM usable GROUP BY 1)
         SELECT month_start, row_count, len(codes) AS month_schemes, list_unique(flatten(
-            list(codes) OVER (ORDER BY month_start RANGE INTERVAL 11 MONTHS PRECEDING))) AS year_schemes
+            list(codes) OVER (ORDER BY month_start RANGE INTERVAL 11 MONTHS PRECEDING)))
+            AS year_schemes
         FROM months ORDER BY 1""",
         any_dir,
     ).to_pylist()
@@ -86,7 +87,8 @@ def assert_near_neighbours(result, codes: np.ndarray, points: np.ndarray) -> Non
 
 
 def test_similar_schemes_are_the_nearest(spark, any_dir):
-    assert_near_neighbours(estimates.approx_similar_schemes(spark, any_dir), *exact_profiles(any_dir))
+    result = estimates.approx_similar_schemes(spark, any_dir)
+    assert_near_neighbours(result, *exact_profiles(any_dir))
 
 
 @pytest.mark.parametrize("size", [1, 2, 6, 33, 6000])

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -28,7 +29,7 @@ FILES = [
 
 
 def assert_all_loaded(store: Store) -> None:
-    assert rows_of(store.prices()) == {
+    assert rows_of(store.prices.read()) == {
         (1, date(2009, 6, 1), None, False, TUESDAY.date()): 1,
         (1, date(2025, 1, 3), 12.0, True, date(2025, 1, 5)): 1,
     }
@@ -74,7 +75,7 @@ def test_a_load_that_stopped_is_finished_by_the_next(spark, tables, store_dir, t
         loading.ingest_payloads(spark, tables(landed_files=FILES[::2]), store_dir)
     assert store.archive.read().isEmpty()
     assert store.status().isEmpty() == (table != "archive")
-    assert store.prices().count() == (0 if table.startswith("nav_history") else 2)
+    assert store.prices.read().count() == (0 if table.startswith("nav_history") else 2)
 
     loading.ingest_payloads(spark, tables(landed_files=FILES[1::2]), store_dir)
     assert_all_loaded(store)
@@ -84,7 +85,7 @@ def test_the_recovery_rehearsal_ends_like_an_unbroken_load(spark, tables, store_
     counts = loading.resume_interrupted_ingest(spark, tables(landed_files=FILES), store_dir)
     assert rows_of(counts) == {(1, 1, 1, 1, 3): 1}
     assert_all_loaded(Store(spark, store_dir))
-    assert Store(spark, store_dir).superseded_folders() == []
+    assert Store(spark, store_dir).prices.rows.read().count() == 4
 
 
 def test_compaction_changes_no_result_and_loads_go_on_after_it(spark, tables, store_dir):
@@ -93,13 +94,15 @@ def test_compaction_changes_no_result_and_loads_go_on_after_it(spark, tables, st
     data_dir = tables(nav_history=stored, landed_files=FILES[1:3])
     loading.replace_nav_history(spark, data_dir, store_dir)
     loading.ingest_payloads(spark, data_dir, store_dir)
-    before = rows_of(store.prices())
+    before = rows_of(store.prices.read())
 
     unused = loading.compact_store(spark, store_dir)
-    assert rows_of(store.prices()) == before
-    assert store.price_rows.read().count() == 2
+    assert rows_of(store.prices.read()) == before
+    assert store.prices.rows.read().count() == 2
     assert unused.count() > 0
-    assert not any(row.folder in path for row in unused.collect() for path in store.prices().inputFiles())
+    for row in unused.collect():
+        shutil.rmtree(row.folder)
+    assert rows_of(store.prices.read()) == before
 
     loading.ingest_payloads(spark, tables(landed_files=FILES[:1] + FILES[3:]), store_dir)
     assert_all_loaded(store)
@@ -135,7 +138,7 @@ def test_validation_quarantines_each_bad_file_once_and_loads_nothing(spark, tabl
         loading.validate_landed_files(spark, data_dir, store_dir)
     store = Store(spark, store_dir)
     assert rows_of(store.quarantine.read().drop("reason")) == Counter([FILES[2], *FILES[4:8]])
-    assert store.prices().isEmpty()
+    assert store.prices.read().isEmpty()
 
 
 def test_files_in_a_real_folder_are_loaded_and_left_in_place(spark, tmp_path, store_dir):
@@ -148,7 +151,8 @@ def test_files_in_a_real_folder_are_loaded_and_left_in_place(spark, tmp_path, st
     assert files_under(str(inbox)) == landed
 
     (inbox / "1.json").write_text(FILES[1][3])
-    assert rows_of(loading.ingest_folder(spark, str(inbox), store_dir), "nav") == {(None,): 1, (12,): 1}
+    reloaded = loading.ingest_folder(spark, str(inbox), store_dir)
+    assert rows_of(reloaded, "nav") == {(None,): 1, (12,): 1}
     assert rows_of(Store(spark, store_dir).status()) == {(1, True): 3}
 
 

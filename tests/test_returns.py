@@ -66,9 +66,10 @@ def test_the_latest_load_wins_a_day_and_then_the_greatest_price(spark, tables):
 
 
 @pytest.mark.parametrize(("start_sign", "latest_sign"), [(1, 1), (1, -1), (-1, 1), (-1, -1)])
-def test_keeping_ties_agrees_with_building_every_combination(spark, tables, start_sign, latest_sign):
+def test_keeping_ties_agrees_with_trying_every_combination(spark, tables, start_sign, latest_sign):
     rng = random.Random(2)
-    starts, latests = ([sign * rng.randint(1, 900) / 8 for _ in range(40)] for sign in (start_sign, latest_sign))
+    starts = [start_sign * rng.randint(1, 900) / 8 for _ in range(40)]
+    latests = [latest_sign * rng.randint(1, 900) / 8 for _ in range(40)]
     data_dir = tables(
         nav_history=[price(1, "2020-01-02", nav) for nav in [*starts, 0.0, None]]
         + [price(1, "2024-12-31", nav) for nav in latests],
@@ -115,6 +116,6 @@ def test_the_yield_of_a_monthly_plan_agrees_with_bisection(spark, any_dir):
         FROM prices WHERE year(nav_date) BETWEEN 2020 AND 2024 GROUP BY 1""",
         any_dir,
     )
-    plans = {row["scheme_code"]: monthly_plan(row["days"], row["navs"]) for row in series.to_pylist()}
+    plans = {s["scheme_code"]: monthly_plan(s["days"], s["navs"]) for s in series.to_pylist()}
     result = {row[0]: row[1:] for row in monthly_investment_yield(spark, any_dir).collect()}
     assert result == {code: plan for code, plan in plans.items() if plan[0] >= 12}

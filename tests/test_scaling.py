@@ -11,6 +11,7 @@ from navledger.operators import fund_plans, peers, prices, siblings
 from navledger.operators.components import lowest_connected
 from navledger.operators.ranks import MAX_GROUP_ROWS_SETTING, with_positions
 from navledger.plans import charts, comparisons, comparisons_sql, loading, performance, rankings
+from navledger.sources import price_table
 from navledger.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
 from tests.sql_comparison import assert_matches_sql, statement_for
@@ -81,7 +82,8 @@ def test_the_ranking_scans_the_lookback_once_and_aggregates_before_it_shuffles(
 
 
 @pytest.mark.parametrize("job", [rankings.latest_nav, loading.replace_nav_history])
-def test_a_join_on_raw_prices_splits_a_hot_key(spark, settings, tables, job):
+def test_a_join_on_raw_prices_splits_a_hot_key(spark, settings, tables, monkeypatch, job):
+    monkeypatch.setattr(price_table, "MAX_BROADCAST_REPLACEMENTS", 0)
     content = awkward_tables()
     rng = random.Random(1)
     content["nav_history"] += [price(5, "2025-02-01", rng.random()) for _ in range(60_000)]

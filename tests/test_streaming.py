@@ -87,7 +87,7 @@ def test_a_bad_page_that_comes_last_withdraws_the_tasks_of_its_list(spark, table
     assert stream_plan_on_new_list(spark, data_dir, store_dir).isEmpty()
 
 
-def test_a_match_survives_later_batches_and_yields_only_to_an_earlier_reply(spark, tables, store_dir):
+def test_a_match_from_an_earlier_batch_yields_only_to_an_earlier_reply(spark, tables, store_dir):
     sent = datetime(2025, 3, 9, 1, 59, 59, 900_000)
 
     def wait_after(reply_id: int, seconds: float):
