@@ -96,14 +96,11 @@ def price_document(body: Column) -> Column:
     return _document(body, _META, _POINT)
 
 
-def typed_points(data: Column) -> Column:
-    """A document's ``data`` as ``ARRAY<STRUCT<nav_date, nav>>``; unreadable values are null."""
-    return F.transform(
-        data,
-        lambda point: F.struct(
-            parse_day_first_date(point["date"]).alias("nav_date"),
-            parse_price(point["nav"]).alias("nav"),
-        ),
+def typed_point(point: Column) -> Column:
+    """An element of ``data`` as ``STRUCT<nav_date, nav>``; an unreadable value is null."""
+    return F.struct(
+        parse_day_first_date(point["date"]).alias("nav_date"),
+        parse_price(point["nav"]).alias("nav"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navledger.functions.evaluation import once
-from navledger.functions.json_documents import document_keys, price_document, typed_points
+from navledger.functions.json_documents import document_keys, price_document, typed_point
 from navledger.functions.names import is_live_name, landed_name_parts
 from navledger.functions.values import parse_code
 from navledger.operators.ranks import first_per_group
@@ -58,7 +58,7 @@ def _check_stages(context: SparkContext) -> list[dict[str, Column]]:
     )
     return [
         {**landed_name_parts(F.col("file_name")), "document": once(price_document(F.col("body")))},
-        {"points": once(typed_points(F.col("document.data")))},
+        {"points": once(F.transform("document.data", typed_point))},
         {
             "load_date": F.coalesce("run_date", F.col("landed_at").cast("date")),
             "meta": F.col("document.meta"),

@@ -17,8 +17,8 @@ def first_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
-    Spark applies the limit in every partition before the shuffle, so the size of a group does
-    not matter.
+    Spark applies a limit of up to 1,000 in every partition before the shuffle, so the size of a
+    group does not matter.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

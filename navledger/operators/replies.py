@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navledger.functions.evaluation import once
-from navledger.functions.json_documents import is_json, price_document, typed_points
+from navledger.functions.json_documents import is_json, price_document, typed_point
 from navledger.functions.names import asks_latest, code_in_path
 from navledger.functions.values import parse_code
 from navledger.operators.ranks import first_per_group
@@ -64,18 +64,20 @@ def wide_prices(histories: DataFrame) -> DataFrame:
     points = histories.select(
         "scheme_code",
         *[f"document.meta.{name}" for name in METADATA_FIELDS],
-        F.posexplode(typed_points(F.col("document.data"))).alias("point_index", "point"),
+        F.posexplode("document.data").alias("point_index", "point"),
     )
-    return points.select("point.*", "scheme_code", *METADATA_FIELDS, "point_index")
+    typed = points.withColumn("point", once(typed_point(F.col("point"))))
+    return typed.select("point.*", "scheme_code", *METADATA_FIELDS, "point_index")
 
 
 def quotes(responses: DataFrame) -> DataFrame:
     """Every dated, positive price in a reply that is about the scheme it was asked for."""
-    points = typed_points(F.col("document.data"))
     return (
         _with_documents(responses.where(F.col("http_status") == 200))
         .where(parse_code(F.col("document.meta.scheme_code")) == F.col("scheme_code"))
-        .select("scheme_code", "requested_at", "response_id", F.inline(points))
+        .withColumn("point", F.explode("document.data"))
+        .withColumn("point", once(typed_point(F.col("point"))))
+        .select("scheme_code", "requested_at", "response_id", "point.*")
         .where(F.col("nav_date").isNotNull() & (F.col("nav") > 0))
     )
 

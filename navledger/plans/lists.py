@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.operators import scheme_lists
+from navledger.sources.batch_table import BatchTable
 from navledger.sources.store import Store
 from navledger.sources.tables import open_store, read_table
 
@@ -18,14 +19,20 @@ NAME_PERIODS = "scheme_code BIGINT, valid_from DATE, valid_to DATE, scheme_name
 TRIAL_POSITIONS = (0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 245)
 
 
+def _newer_than(table: BatchTable, pages: DataFrame) -> DataFrame:
+    """The pages fetched after the last list applied to a table, whose batch bears its date."""
+    applied = [batch for batch in table.finished() if not batch.isdecimal()]
+    return pages.where(F.col("fetch_date") > date.fromisoformat(applied[-1])) if applied else pages
+
+
 def apply_newest_list(store: Store, pages: DataFrame) -> None:
     """Make the newest good list among ``pages`` the snapshot, unless the stored one is as new."""
-    newest = max(scheme_lists.good_list_dates(pages), default=None)
+    newest = max(scheme_lists.good_list_dates(_newer_than(store.scheme_list, pages)), default=None)
     if newest is None:
-        log.warning("no scheme list arrived whole; the stored one stays")
-    elif str(newest) > (store.scheme_list.last_batch() or ""):
-        rows = scheme_lists.snapshot_rows(scheme_lists.pages_of(pages, [newest]))
-        store.scheme_list.replace(rows, str(newest))
+        log.warning("no newer scheme list arrived whole; the stored one stays")
+        return
+    rows = scheme_lists.snapshot_rows(scheme_lists.pages_of(pages, [newest]))
+    store.scheme_list.replace(rows, str(newest))
 
 
 def refresh_scheme_list(
@@ -66,10 +73,7 @@ def scheme_name_history(
     Only lists newer than the last one applied are read, and they continue the stored periods.
     """
     table = Store(spark, store_dir).table("scheme_name_periods", NAME_PERIODS)
-    pages = read_table(spark, data_dir, "list_responses")
-    applied_up_to = table.last_batch()
-    if applied_up_to:
-        pages = pages.where(F.col("fetch_date") > date.fromisoformat(applied_up_to))
+    pages = _newer_than(table, read_table(spark, data_dir, "list_responses"))
     dates = scheme_lists.good_list_dates(pages)
     if dates:
         listed = scheme_lists.listings(scheme_lists.pages_of(pages, dates))

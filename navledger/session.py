@@ -74,7 +74,8 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
-    return df.repartition(tasks) if tasks > 2 * (size // _SCAN_BYTES_PER_TASK + 1) else df
+    scan_tasks = size // _SCAN_BYTES_PER_TASK + 1
+    return df.repartition(tasks) if tasks >= 2 * scan_tasks else df
 
 
 @contextmanager

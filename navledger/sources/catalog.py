@@ -95,7 +95,8 @@ class PartitionedStatus:
         """Write ``status`` beside the present content, then point the declared table at it."""
         bucketed = status.withColumn("scheme_bucket", self._bucket(F.col("scheme_code")))
         # Unlike repartitioning, rebalancing splits the bucket of a very frequent scheme.
-        self.files.replace(bucketed.hint("rebalance", "scheme_bucket"))
+        balanced = bucketed.hint("rebalance", "scheme_bucket")
+        self.files.replace(balanced.sortWithinPartitions("scheme_bucket", "scheme_code"))
 
         table = _name(self.database, self.NAME)
         location = _text(self.files.current()[FIRST_BATCH])

@@ -56,7 +56,8 @@ class RecordedService:
         )
         failure = F.col("failure")
         chosen = first_per_group(attempts, REQUEST_KEY, [failure.isNotNull(), "response_id"], 1)
-        return requests.join(chosen, REQUEST_KEY, "left").select(
+        # Bodies are far larger than their files suggest, so they must not be broadcast.
+        return requests.join(chosen.hint("merge"), REQUEST_KEY, "left").select(
             *requests.columns,
             "response_id",
             "requested_at",
