@@ -19,6 +19,16 @@ from navledger.session import build_session
 
 Job = Callable[..., DataFrame]
 
+# Help for the options that have no default value to show.
+_OPTION_HELP = {
+    "store_dir": "root of the store; default: a new one in the scratch folder",
+    "output_dir": "where to write; default: a new folder in the scratch folder",
+    "failures_dir": "where to report failures; default: a new folder in the scratch folder",
+    "database": "default: a name derived from the location",
+    "service_url": "address of the price service, without the path",
+    "run_date": "default: today",
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """The public functions of ``(spark, data_dir, ...)`` in the job packages, by name."""
@@ -45,13 +55,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     # Of "str | None" and "tuple[int, ...]" alike, the first argument is the type of a value.
     kind = (*get_args(parameter.annotation), parameter.annotation)[0]
     is_required = parameter.default is parameter.empty
+    has_value = not is_required and parameter.default is not None
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=day if kind is date else kind,
         nargs="+" if get_origin(parameter.annotation) is tuple else None,
         required=is_required,
         default=argparse.SUPPRESS,
-        help=None if is_required or parameter.default is None else f"default: {parameter.default}",
+        help=f"default: {parameter.default}" if has_value else _OPTION_HELP[parameter.name],
     )
 
 
@@ -81,4 +92,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(show, truncate=80)
+        result.show(show, truncate=False)

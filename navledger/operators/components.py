@@ -33,7 +33,9 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("node").alias("centre")).agg(F.min("lower").alias("lowest"))
+    # Spark splits the skewed partition of a hub only in a join of two plain tables.
+    lowest = links.groupBy(F.col("node").alias("centre")).agg(F.min("lower").alias("lowest"))
+    return materialize(lowest, "lowest-neighbours")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

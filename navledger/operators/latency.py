@@ -1,76 +1,56 @@
-"""A forward as-of join of queued tasks with the replies that served them."""
+"""A forward as-of join of queued tasks with the replies that served them.
+
+A range join would pair every task of a busy path with all its replies. Instead both go on one time
+line of distinct instants per path, which is searched on two levels: the instants within each
+minute, and one summary per minute. A busy path thus spreads over many small groups, and the clock
+bounds the number of its summaries.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _second_of_day(moment: str) -> Column:
-    return F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
-
-
-def _earliest_from_here(partition: list[str], order: str) -> Column:
-    """The earliest ``reply`` among the rows at or after this one."""
-    return F.min("reply").over(Window.partitionBy(*partition).orderBy(F.desc(order)))
-
-
 def first_replies(tasks: DataFrame, replies: DataFrame, patience: timedelta) -> DataFrame:
     """Add to each task the first reply for its path from ``sent_at`` to ``patience`` later.
 
-    ``tasks`` has ``message_id, url_path, sent_at`` and ``replies`` has ``url_path, requested_at,
-    response_id``. An unserved task gets nulls.
-
-    A range join would pair every task of a busy path with all its replies. Instead both are put
-    on one time line per path, which is searched on two levels: rows within each second, and one
-    summary per second within each day. A path's rows thus spread over as many groups as it has
-    busy seconds, and a day has at most 86,400 summaries.
+    ``tasks`` has ``url_path`` and ``sent_at``. ``replies`` has ``url_path`` and the two columns
+    that are added, ``requested_at`` and ``response_id``. An unserved task gets nulls.
     """
-    reply = F.struct("requested_at", "response_id").alias("reply")
-    time_line = (
-        tasks.select("url_path", F.col("sent_at").alias("at"), "message_id")
-        .unionByName(
-            replies.select("url_path", F.col("requested_at").alias("at"), reply),
-            allowMissingColumns=True,
-        )
-        .withColumns({"day": F.col("at").cast("date"), "second": _second_of_day("at")})
+    rest_of_minute = Window.partitionBy("url_path", "minute").orderBy(F.desc("at"))
+    later_minutes = (
+        Window.partitionBy("url_path")
+        .orderBy(F.desc("minute"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    second_key = ["url_path", "day", "second"]
-    seconds = time_line.groupBy(*second_key).agg(F.min("reply").alias("reply"))
-
-    # A day's first reply is also listed after the last second of each day that can wait for it.
-    days_back = F.explode(F.sequence(F.lit(1), F.lit(patience.days + 1)))
-    overnight = (
-        seconds.groupBy("url_path", "day")
+    instants = _time_line(tasks, replies)
+    minutes = (
+        instants.groupBy("url_path", "minute")
         .agg(F.min("reply").alias("reply"))
-        .withColumn("days_back", days_back)
-        .select(
-            "url_path",
-            F.date_sub("day", F.col("days_back")).alias("day"),
-            F.lit(86_400).alias("second"),
-            "reply",
-        )
-    )
-    later_seconds = (
-        Window.partitionBy("url_path", "day")
-        .orderBy(F.desc("second"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .select("url_path", "minute", F.min("reply").over(later_minutes).alias("later_reply"))
     )
-    after_each_second = seconds.unionByName(overnight).select(
-        *second_key, F.min("reply").over(later_seconds).alias("later_reply")
+    served = (
+        instants.withColumn("reply", F.min("reply").over(rest_of_minute))
+        .where("has_task")
+        .join(minutes, ["url_path", "minute"])
+        .withColumn("reply", F.coalesce("reply", "later_reply"))
+        .select("url_path", F.col("at").alias("sent_at"), "reply.*")
+        .where(F.col("requested_at") <= F.col("sent_at") + F.lit(patience))
     )
+    return tasks.join(served, ["url_path", "sent_at"], "left")
 
-    found = F.coalesce("reply", "later_reply")
-    in_time = F.when(found["requested_at"] <= F.col("at") + F.lit(patience), found)
+
+def _time_line(tasks: DataFrame, replies: DataFrame) -> DataFrame:
+    """One row per path and instant ``at``: whether it ``has_task``, and its first ``reply``."""
+    reply = F.struct("requested_at", "response_id").alias("reply")
+    events = tasks.select("url_path", F.col("sent_at").alias("at")).unionByName(
+        replies.select("url_path", F.col("requested_at").alias("at"), reply),
+        allowMissingColumns=True,
+    )
+    hours = F.unix_date(F.col("at").cast("date")).cast("bigint") * 24 + F.hour("at")
     return (
-        time_line.withColumn("reply", _earliest_from_here(second_key, "at"))
-        .where(F.col("message_id").isNotNull())
-        .join(after_each_second, second_key)
-        .select(
-            "message_id",
-            "url_path",
-            F.col("at").alias("sent_at"),
-            in_time["requested_at"].alias("requested_at"),
-            in_time["response_id"].alias("response_id"),
-        )
+        events.groupBy("url_path", "at")
+        .agg(F.bool_or(F.col("reply").isNull()).alias("has_task"), F.min("reply").alias("reply"))
+        .withColumn("minute", hours * 60 + F.minute("at"))
     )

@@ -52,11 +52,12 @@ def with_positions(
 def _positions_by_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    # The tie-breaker lets even identical rows spread over several ranges. Range bounds are
-    # sampled, so the numbering is written down once before two branches read it.
+    # Identical rows spread over several ranges by the partition they come from, which stays the
+    # same if a task has to run again. Range bounds are sampled, so the numbering is written down
+    # once before two branches read it.
     numbered = materialize(
-        rows.withColumn("tie_breaker", F.monotonically_increasing_id())
-        .repartitionByRange(*keys, *order, "tie_breaker")
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*keys, *order, "origin")
         .sortWithinPartitions(*keys, *order)
         .select(
             *rows.columns,
