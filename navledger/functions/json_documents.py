@@ -11,8 +11,8 @@ from navledger.functions.evaluation import let
 from navledger.functions.values import parse_code, parse_day_first_date, parse_price
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "navledger:end-of-document"
-_MISFIT = "navledger_misfit"
+# A word that no document is expected to hold.
+_END_MARK = "navledger_end_of_document"
 
 _META = (
     "STRUCT<fund_house: STRING, scheme_type: STRING, scheme_category: STRING, "
@@ -45,18 +45,26 @@ def is_json_array(body: Column) -> Column:
     return body.rlike(r"\A\s*\[") & is_json(body)
 
 
-def _read_object(text: Column, schema: str, piecemeal: Column) -> Column:
-    """A well-formed object in the given schema, or else ``piecemeal``.
+def _fitting_object(body: Column, fields: str) -> Column:
+    """``body`` as a struct of the given fields, checked and typed in a single pass.
 
-    Nearly all documents fit their schema and are read in one pass. Only the misfits are taken
-    apart value by value, so that one odd value does not cost its neighbours.
+    Null unless it is exactly one well-formed object whose values all fit their types. As in
+    :func:`is_json`, it is read as the first of a pair.
     """
-    options = {**_STRICT, "columnNameOfCorruptRecord": _MISFIT}
-    return let(
-        F.from_json(text, f"{schema}, {_MISFIT} STRING", options),
-        lambda read: F.when(read[_MISFIT].isNull(), read.dropFields(_MISFIT)).otherwise(piecemeal),
+    before, after = f'{{"{_END_MARK}":[', f',{{"{_END_MARK}":true}}]}}'
+    read = F.from_json(
+        F.concat(F.lit(before), body, F.lit(after)),
+        f"{_END_MARK} ARRAY<STRUCT<{fields}, {_END_MARK}: BOOLEAN>>, misfit STRING",
+        {**_STRICT, "columnNameOfCorruptRecord": "misfit"},
     )
 
+    def first_if_sound(wrapper: Column) -> Column:
+        pair = wrapper[_END_MARK]
+        is_sound = wrapper["misfit"].isNull() & F.get(pair, 1)[_END_MARK]
+        return F.when(is_sound, pair[0].dropFields(_END_MARK))
+
+    return let(read, first_if_sound)
+
 
 def _elements(array_text: Column, element_type: str) -> Column:
     """The elements of a well-formed array, read one by one. All but objects are null."""
@@ -78,13 +86,17 @@ def _member(body: Column, key: str, container: str, opener: str) -> Column:
 
 
 def _document(body: Column, meta_type: str, element_type: str) -> Column:
-    """``STRUCT<meta, data>`` in the given types, or null unless ``body`` is a JSON object."""
+    """``STRUCT<meta, data>`` in the given types, or null unless ``body`` is a JSON object.
+
+    Nearly all documents fit. The others are taken apart value by value, so that one odd value
+    does not cost its neighbours.
+    """
     piecemeal = F.struct(
         F.from_json(_member(body, "meta", _ANY_OBJECT, "{"), meta_type, _STRICT).alias("meta"),
         _elements(_member(body, "data", "ARRAY<STRING>", "["), element_type).alias("data"),
     )
-    schema = f"meta {meta_type}, data ARRAY<{element_type}>"
-    return F.when(is_json_object(body), _read_object(body, schema, piecemeal))
+    fitting = _fitting_object(body, f"meta: {meta_type}, data: ARRAY<{element_type}>")
+    return F.coalesce(fitting, F.when(is_json_object(body), piecemeal))
 
 
 def price_document(body: Column) -> Column:
@@ -137,12 +149,10 @@ def list_entries(body: Column) -> Column:
             entry["schemeName"].alias("scheme_name"),
         )
 
-    page = _read_object(
-        F.concat(F.lit('{"entries":'), body, F.lit("}")),
-        f"entries ARRAY<{_ENTRY}>",
-        F.struct(_elements(body, _ENTRY).alias("entries")),
-    )
-    return F.when(is_json_array(body), F.transform(page["entries"], typed))
+    as_member = F.concat(F.lit('{"entries":'), body, F.lit("}"))
+    fitting = _fitting_object(as_member, f"entries: ARRAY<{_ENTRY}>")["entries"]
+    entries = F.coalesce(fitting, _elements(body, _ENTRY))
+    return F.when(is_json_array(body), F.transform(entries, typed))
 
 
 def encode_task(scheme_code: Column, crawl_historical: Column) -> Column:
@@ -161,7 +171,7 @@ def decode_task(body: Column) -> Column:
     The code is null if the message cannot be understood. Only JSON ``true`` asks for a history:
     the text ``"true"``, any other value and no value all ask for the latest price.
     """
-    as_text = F.from_json(body, "scheme_code STRING, crawl_historical STRING", _STRICT)
+    as_text = _fitting_object(body, "scheme_code: STRING, crawl_historical: STRING")
     as_boolean = F.from_json(body, "crawl_historical BOOLEAN", _STRICT)["crawl_historical"]
 
     def typed(task: Column) -> Column:
@@ -170,4 +180,4 @@ def decode_task(body: Column) -> Column:
             parse_code(task["scheme_code"]).alias("scheme_code"), is_true.alias("crawl_historical")
         )
 
-    return let(F.when(is_json_object(body), as_text), typed)
+    return let(as_text, typed)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from navledger.functions.json_documents import is_json_array, list_entries
 from navledger.functions.values import non_empty
 from navledger.operators.ranks import with_positions
+from navledger.session import spread
 
 
 def is_good_page() -> Column:
@@ -34,11 +35,12 @@ def pages_of(pages: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 def entries(pages: DataFrame) -> DataFrame:
     """One row per element of each page, faulty and repeated ones included."""
-    return pages.select(
-        "fetch_date",
-        "response_id",
-        F.posexplode(list_entries(F.col("body"))).alias("place_on_page", "entry"),
-    ).select("fetch_date", "response_id", "place_on_page", "entry.*")
+    elements = F.posexplode(list_entries(F.col("body"))).alias("place_on_page", "entry")
+    return (
+        spread(pages)
+        .select("fetch_date", "response_id", elements)
+        .select("fetch_date", "response_id", "place_on_page", "entry.*")
+    )
 
 
 def snapshot_rows(pages: DataFrame) -> DataFrame:
