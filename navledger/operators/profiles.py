@@ -72,7 +72,7 @@ def k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     """
     profiles = materialize(profiles, "profiles")
     total = profiles.count()
-    by_return = with_positions(profiles, [], [array_sum(F.col("profile")), "scheme_code"])
+    by_return = with_positions(profiles, [], [array_sum(F.col("profile")), "scheme_code"], total)
     band = F.expr(f"int({clusters} * position div group_size)")
     members = by_return.withColumns({"cluster_id": band, "moved": F.lit(False)})
     means, _ = _cluster_means(members, clusters)

@@ -25,10 +25,7 @@ def first_per_group(
 
 
 def with_positions(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    largest_group: int | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], largest_group: int
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
@@ -37,7 +34,7 @@ def with_positions(
     that different tasks number, and each range is shifted by the size of those before it.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    if largest_group is None or largest_group > limit:
+    if largest_group > limit:
         return _positions_by_ranges(rows, keys, order)
     in_order = Window.partitionBy(*keys).orderBy(*order)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -89,7 +86,7 @@ def is_middle() -> Column:
 
 
 def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, largest_group: int | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, largest_group: int
 ) -> DataFrame:
     """Each group's ``median`` of a non-null column, and its ``group_size``."""
     return (

@@ -50,8 +50,10 @@ def snapshot_rows(pages: DataFrame) -> DataFrame:
 
 
 def entries_at(pages: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """The elements at some positions of one list, counted from 0 across its pages."""
-    numbered = with_positions(entries(pages), ["fetch_date"], ["response_id", "place_on_page"])
+    """The elements at some positions of one good list, counted from 0 across its pages."""
+    length = pages.agg(F.sum(F.json_array_length("body"))).first()[0] or 0
+    order = ["response_id", "place_on_page"]
+    numbered = with_positions(entries(pages), ["fetch_date"], order, length)
     return numbered.where(F.col("position").isin(list(positions))).select(
         F.col("position").alias("list_position"), "scheme_code", "scheme_name"
     )

@@ -40,6 +40,12 @@ class TimeSpan:
         return F.expr(f"{time_column} BETWEEN {bounds}")
 
 
+def within_span_of(rows: DataFrame, time_column: str) -> Column:
+    """Like :meth:`TimeSpan.holds` for the span of ``rows``, which is found only if it is used."""
+    first, last = (rows.select(bound(time_column)).scalar() for bound in (F.min, F.max))
+    return F.col(time_column).between(first, last)
+
+
 def days_in(rows: DataFrame, time_column: str) -> list[date]:
     """The distinct days of a timestamp column, ascending."""
     days = rows.select(F.col(time_column).cast("date")).distinct()

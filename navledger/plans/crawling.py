@@ -13,7 +13,7 @@ from navledger.operators.tasks import (
     repair_tasks,
     with_messages,
 )
-from navledger.operators.time_spans import TimeSpan
+from navledger.operators.time_spans import TimeSpan, within_span_of
 from navledger.plans.lists import apply_newest_list
 from navledger.session import materialize, spread
 from navledger.sources.http_client import HttpSettings
@@ -47,12 +47,11 @@ def handle_messages(store: Store, messages: DataFrame, service: PriceService) ->
     A message counts as handled, whatever its outcome, once the last write is done. A run that
     stops earlier is redone under the same batch number, so nothing is lost or doubled.
     """
-    span = TimeSpan.of(messages, "sent_at")
-    if span is None:
-        return
-    new = store.handled.unseen(spread(messages), ["message_id"], span.holds("sent_at"))
+    same_span = within_span_of(messages, "sent_at")
+    new = store.handled.unseen(spread(messages), ["message_id"], same_span)
     tasks = materialize(decode_messages(new), "tasks")
-    if tasks.isEmpty():
+    span = TimeSpan.of(tasks, "sent_at")
+    if span is None:
         return
 
     # Tasks that ask for the same path on the same day share one request.

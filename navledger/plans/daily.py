@@ -16,7 +16,7 @@ from navledger.defaults import RUN_DATE
 from navledger.functions.names import asks_latest
 from navledger.operators.replies import as_landed_files
 from navledger.operators.tasks import with_requests
-from navledger.operators.time_spans import TimeSpan, days_in
+from navledger.operators.time_spans import TimeSpan, days_in, within_span_of
 from navledger.plans.crawling import queue_tasks
 from navledger.plans.lists import apply_newest_list
 from navledger.plans.loading import load_files
@@ -56,8 +56,8 @@ def day_outcomes(store: Store, run_dates: Sequence[date]) -> DataFrame:
     replies = store.replies.read(only={str(run_date) for run_date in run_dates})
     loaded = (
         store.archive.read()
-        .where(F.col("landed_at") >= replies.select(F.min("requested_at")).scalar())
         .selectExpr("file_id AS response_id", "file_name", "landed_at AS requested_at", "points")
+        .where(within_span_of(replies, "requested_at"))
     )
     outcome = (
         F.when(F.col("failure").isNotNull(), "failed")

@@ -15,7 +15,7 @@ from navledger.operators import payloads
 from navledger.operators.coverage import stored_row_counts
 from navledger.operators.prices import dated_rows, one_per_day
 from navledger.operators.replies import as_landed_files
-from navledger.operators.time_spans import TimeSpan, days_in
+from navledger.operators.time_spans import TimeSpan, days_in, within_span_of
 from navledger.schemas import FILE_KEY
 from navledger.session import cached, concurrently, fresh_folder, materialize, spread
 from navledger.sources.batch_table import PARQUET, BatchTable, publish
@@ -80,19 +80,19 @@ def load_files(
     The files are parsed once for all steps. If none is pending, nothing is written.
     """
     files = payloads.json_files(files)
-    span = TimeSpan.of(files, "landed_at")
-    if span is None:
-        return
-    pending = spread(files)
+    pending, same_span = spread(files), within_span_of(files, "landed_at")
     for done in (store.archive, store.quarantine):
-        pending = done.unseen(pending, FILE_KEY, span.holds("landed_at"))
+        pending = done.unseen(pending, FILE_KEY, same_span)
     with cached(payloads.check_files(pending)) as checked:
-        verdicts = dict(checked.groupBy("verdict").count().collect())
-        log.info("pending files by verdict: %s", verdicts)
-        if verdicts:
-            load = Load(store, checked, span)
-            for step in steps:
-                step(load)
+        times = F.min("landed_at"), F.max("landed_at")
+        summary = checked.groupBy("verdict").agg(F.count("*"), *times).collect()
+        if not summary:
+            return
+        verdicts, counts, firsts, lasts = zip(*summary, strict=True)
+        log.info("pending files by verdict: %s", dict(zip(verdicts, counts, strict=True)))
+        load = Load(store, checked, TimeSpan(min(firsts), max(lasts)))
+        for step in steps:
+            step(load)
 
 
 def ingest_payloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

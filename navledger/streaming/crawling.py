@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from navledger.operators.scheme_lists import entries, is_good_page
 from navledger.operators.tasks import plan_tasks
+from navledger.operators.time_spans import within_span_of
 from navledger.plans.crawling import handle_messages
 from navledger.sources.batch_table import numbered_batch
 from navledger.sources.service import choose_service
@@ -63,13 +64,14 @@ def stream_plan_on_new_list(
         return rows.join(spoiled.read(), "run_date", "left_anti")
 
     def plan(pages: DataFrame, number: int) -> None:
-        bad_days = pages.where(~is_good_page()).select(F.col("fetch_date").alias("run_date"))
-        spoiled.write_once(bad_days.distinct(), numbered_batch(number))
+        batch = numbered_batch(number)
+        dated = pages.withColumn("run_date", F.col("fetch_date"))
+        spoiled.write_once(dated.where(~is_good_page()).select("run_date").distinct(), batch)
+
         listed = entries(pages).withColumnRenamed("fetch_date", "run_date")
         planned = unspoiled(plan_tasks(listed, status, "run_date"))
-        recent = F.col("run_date") >= pages.select(F.min("fetch_date")).scalar()
-        new = tasks.unseen(planned, ["run_date", "scheme_code"], recent)
-        tasks.write_once(new, numbered_batch(number))
+        new = tasks.unseen(planned, ["run_date", "scheme_code"], within_span_of(dated, "run_date"))
+        tasks.write_once(new, batch)
 
     pages = stream_table(spark, data_dir, "list_responses", files_per_batch)
     drain(pages, store.checkpoint_folder("list_tasks"), plan)

@@ -22,7 +22,8 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, awkward_dir, store
 
 def test_a_list_option_is_read_and_the_result_is_printed(awkward_dir, capsys):
     cli.main(["trailing_returns", awkward_dir, "--lookbacks", "777", "888", "--show", "99"])
-    assert "777|" in capsys.readouterr().out
+    rows = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert {row[2].strip() for row in rows} == {"lookback_days", "777", "888"}
 
 
 def test_a_required_option_cannot_be_left_out(capsys):

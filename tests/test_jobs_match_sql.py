@@ -1,18 +1,38 @@
 """Every job whose result plain SQL can state returns what DuckDB returns for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from navledger.cli import find_jobs
 from tests.sql_comparison import assert_matches_sql, statement_for
 
 
-@pytest.mark.parametrize("job", [job for job in find_jobs().values() if statement_for(job)])
-def test_job_matches_its_sql(spark, any_dir, empty_dir, job):
-    result = job(spark, any_dir)
-    rows = result.toArrow()
-    assert_matches_sql(rows, statement_for(job), any_dir)
-    assert len(rows) > 0 or any_dir == empty_dir, "the comparison should not be an empty one"
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The run of each selected test's job, by test name.
+
+    A job on small tables leaves most cores idle, so several are started side by side.
+    """
+
+    def run(job, data_dir):
+        result = job(spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            job, data = test.callspec.params["job"], test.callspec.params["data"]
+            started[test.name] = pool.submit(run, job, request.getfixturevalue(data))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", [job for job in find_jobs().values() if statement_for(job)])
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_job_matches_its_sql(runs, request, data, job):
+    rows, plan = runs[request.node.name].result()
+    assert_matches_sql(rows, statement_for(job), request.getfixturevalue(data))
+    assert len(rows) > 0 or data == "empty_dir", "the comparison should not be an empty one"
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in plan

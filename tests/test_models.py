@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from navledger.operators.category_model import predict_categories
 from navledger.operators.prices import daily_prices
 from navledger.operators.profiles import k_means, principal_factors
+from navledger.operators.ranks import MAX_GROUP_ROWS_SETTING
 from navledger.plans import models
 from navledger.sources.tables import read_table
 from tests.sql_comparison import exact_profiles
@@ -48,7 +49,8 @@ def test_clusters_are_settled_and_beat_bands_of_return(spark, any_dir):
 
 
 @pytest.mark.parametrize(("size", "kinds"), [(1, 1), (5, 5), (40, 1), (40, 3), (400, 400)])
-def test_clusters_of_few_or_identical_profiles(spark, size, kinds):
+def test_clusters_of_few_or_identical_profiles(spark, settings, size, kinds):
+    settings({MAX_GROUP_ROWS_SETTING: 10})
     points = np.random.default_rng(4).normal(0, 0.03, (kinds, 12))[np.arange(size) % kinds]
     assert_good_clusters(k_means(as_profiles(spark, points), 8), np.arange(size), points)
 

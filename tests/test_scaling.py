@@ -4,13 +4,20 @@ import random
 from unittest import mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from navledger import session
 from navledger.operators import fund_plans, peers, prices, siblings
 from navledger.operators.components import lowest_connected
 from navledger.operators.ranks import MAX_GROUP_ROWS_SETTING, with_positions
-from navledger.plans import charts, comparisons, comparisons_sql, loading, performance, rankings
+from navledger.plans import (
+    charts,
+    comparisons,
+    comparisons_sql,
+    lists,
+    loading,
+    performance,
+    rankings,
+)
 from navledger.sources import price_table
 from navledger.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
@@ -37,6 +44,7 @@ def final_plan(df) -> str:
         comparisons.fund_house_returns,
         comparisons.quartile_persistence,
         charts.scheme_nav_series,
+        lists.schemes_by_position,
     ],
 )
 def test_groups_split_over_tasks_give_the_same_result(spark, settings, awkward_dir, job):
@@ -49,8 +57,8 @@ def test_groups_split_over_tasks_give_the_same_result(spark, settings, awkward_d
 
 def test_identical_rows_are_numbered_by_several_tasks(spark, settings):
     settings(NOTHING_IS_SMALL)
-    rows = spark.range(8000).select(F.lit(None).cast("int").alias("key"), F.lit(1).alias("value"))
-    numbered = with_positions(rows, ["key"], ["value"])
+    rows = spark.range(8000, numPartitions=16).selectExpr("int(NULL) AS key", "1 AS value")
+    numbered = with_positions(rows, ["key"], ["value"], largest_group=8000)
     assert sorted(row.position for row in numbered.collect()) == list(range(8000))
     assert sum("positions" in path for path in numbered.inputFiles()) == 8
 
