@@ -4,6 +4,7 @@ All functions take one price per scheme and day, so a scheme's rows are bounded
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,26 +53,44 @@ def with_trend_lines(prices: DataFrame) -> DataFrame:
     """Add ``mean_50`` and ``mean_200`` over the last prices, and ``year_high`` and ``year_low``.
 
     Spark evaluates a sliding frame afresh for every row, some 770 steps a price for these four.
-    Doing that arithmetic on whole arrays, one scheme at a time, is several times faster.
+    Doing that arithmetic on the arrays of a sorted partition is several times faster.
     """
     added = "mean_50 DOUBLE, mean_200 DOUBLE, year_high DOUBLE, year_low DOUBLE"
-    schema = f"{prices.schema.toDDL()}, {added}"
-    return prices.groupBy("scheme_code").applyInArrow(_add_trend_lines, schema)
+    in_order = prices.repartition("scheme_code").sortWithinPartitions("scheme_code", "nav_date")
+    return in_order.mapInArrow(
+        lambda batches: map(_add_trend_lines, _whole_schemes(batches)),
+        f"{prices.schema.toDDL()}, {added}",
+    )
+
+
+def _whole_schemes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut sorted batches so that no scheme is split between two."""
+    held_back = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held_back, batch])
+        codes = rows["scheme_code"].to_numpy()
+        last_scheme = int(np.searchsorted(codes, codes[-1]))
+        if last_scheme:
+            yield rows[:last_scheme]
+        held_back = [rows[last_scheme:]]
+    yield from held_back
 
 
-def _add_trend_lines(series: pa.Table) -> pa.Table:
-    series = series.sort_by("nav_date")
-    navs, days = series["nav"].to_numpy(), series["nav_date"].cast(pa.int32()).to_numpy()
+def _add_trend_lines(rows: pa.RecordBatch) -> pa.RecordBatch:
+    codes, navs = rows["scheme_code"].to_numpy(), rows["nav"].to_numpy()
+    index, scheme_start = np.arange(len(rows)), np.searchsorted(codes, codes)
 
     def mean_of_last(count: int) -> pa.Array:
-        sums = np.convolve(navs, np.ones(count))[: len(navs)]
-        return pa.array(sums / count, mask=np.arange(len(navs)) < count - 1)
+        sums = np.convolve(navs, np.ones(count))[: len(rows)]
+        return pa.array(sums / count, mask=index - scheme_start < count - 1)
 
+    # One ascending clock for all rows, on which each scheme begins long after the one before.
+    clock = (scheme_start << 33) + rows["nav_date"].cast(pa.int32()).to_numpy()
+    year_start = np.searchsorted(clock, clock - DAYS_PER_YEAR, side="right")
     # Each price's year as a start and an end index; every other slice between them is unused.
-    starts = np.searchsorted(days, days - DAYS_PER_YEAR, side="right")
-    bounds = np.column_stack([starts, np.arange(1, len(navs) + 1)]).ravel()[:-1]
+    bounds = np.column_stack([year_start, index + 1]).ravel()[:-1]
     return (
-        series.append_column("mean_50", mean_of_last(50))
+        rows.append_column("mean_50", mean_of_last(50))
         .append_column("mean_200", mean_of_last(200))
         .append_column("year_high", pa.array(np.maximum.reduceat(navs, bounds)[::2]))
         .append_column("year_low", pa.array(np.minimum.reduceat(navs, bounds)[::2]))

@@ -121,13 +121,17 @@ def _overlapping_blocks(blocks: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def _return_matrix(tile: pa.Table) -> np.ndarray:
-    """A tile as a matrix of schemes by dates, NaN where a scheme has no return."""
-    days = tile["day"].combine_chunks()
-    rows = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
-    calendar, columns = np.unique(days.flatten().to_numpy(), return_inverse=True)
-    matrix = np.full((len(days), len(calendar)), np.nan)
-    matrix[rows, columns] = tile["day_return"].combine_chunks().flatten().to_numpy()
+def _return_matrix(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A tile as schemes by the days that both sides have, NaN where a scheme has no return."""
+    series = tile["day"].combine_chunks()
+    rows = np.repeat(np.arange(len(tile)), series.value_lengths().to_numpy())
+    days = series.flatten().to_numpy()
+    returns = tile["day_return"].combine_chunks().flatten().to_numpy()
+
+    calendar = np.intersect1d(days[np.isin(rows, left)], days[np.isin(rows, right)])
+    shared = np.isin(days, calendar)
+    matrix = np.full((len(tile), len(calendar)), np.nan)
+    matrix[rows[shared], np.searchsorted(calendar, days[shared])] = returns[shared]
     return matrix
 
 
@@ -145,9 +149,10 @@ def _correlate(tile: pa.Table, min_days: int) -> pa.Table:
     left = np.flatnonzero(block == block.min())
     right = np.flatnonzero(block == block.max())
 
-    matrix = _return_matrix(tile)
+    matrix = _return_matrix(tile, left, right)
     present = ~np.isnan(matrix)
-    centred = np.where(present, matrix - np.nanmean(matrix, axis=1, keepdims=True), 0.0)
+    means = np.nansum(matrix, axis=1) / np.maximum(present.sum(axis=1), 1)
+    centred = np.where(present, matrix - means[:, None], 0.0)
     x, y = centred[left], centred[right]
     has_x, has_y = present[left].astype(float), present[right].astype(float)
 

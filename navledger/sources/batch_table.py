@@ -7,6 +7,7 @@ running query keeps the files it started with, also on object stores. Nothing is
 :meth:`BatchTable.superseded_folders`. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Container, Sequence
 from dataclasses import dataclass, field
 from functools import cache
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from navledger.sources.folders import escape_glob, find_paths
 
+log = logging.getLogger(__name__)
+
 _WHOLE_TABLE = "-whole"
 
 
@@ -159,14 +162,16 @@ class BatchTable:
         batch_folder = f"{self.path}/write_batch={batch}"
         earlier = find_paths(self.spark, batch_folder, "write_version=*")
         version = int(_folder_value(earlier[-1]).removesuffix(_WHOLE_TABLE)) + 1 if earlier else 1
+        folder = f"{batch_folder}/write_version={version:06d}{suffix}"
         (
             rows.selectExpr(*_quoted_columns(self.schema))
             .write.format(self.file_format.name)
             .options(**self.file_format.options)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.partition_by)
-            .save(f"{batch_folder}/write_version={version:06d}{suffix}")
+            .save(folder)
         )
+        log.info("wrote %s", folder)
 
 
 def publish(rows: DataFrame, path: str, file_format: FileFormat) -> DataFrame:

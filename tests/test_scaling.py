@@ -72,6 +72,13 @@ def test_hot_schemes_give_the_same_prices(spark, awkward_dir, monkeypatch, max_h
     assert "partial_max" in final_plan(result)
 
 
+def test_trend_lines_do_not_depend_on_where_arrow_batches_end(spark, settings, awkward_dir):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
+    result = charts.moving_averages(spark, awkward_dir)
+    assert_matches_sql(result.toArrow(), statement_for(charts.moving_averages), awkward_dir)
+    assert final_plan(result).count("Exchange ") == 1
+
+
 def test_ordinary_schemes_are_shuffled_and_sorted_once(spark, awkward_dir):
     plan = final_plan(performance.max_drawdown(spark, awkward_dir))
     assert (plan.count("Exchange "), plan.count(" Sort ")) == (1, 1)
