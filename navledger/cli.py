@@ -9,12 +9,13 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
 from navledger import plans, streaming
+from navledger.operators.time_spans import today
 from navledger.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -26,7 +27,6 @@ _OPTION_HELP = {
     "failures_dir": "where to report failures; default: a new folder in the scratch folder",
     "database": "default: a name derived from the location",
     "service_url": "address of the price service, without the path",
-    "run_date": "default: today",
 }
 
 
@@ -48,7 +48,7 @@ def _takes_data_dir(function: Callable) -> bool:
 
 def day(text: str) -> date:
     """A ``yyyy-MM-dd`` date, or ``today`` in UTC."""
-    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+    return today() if text == "today" else date.fromisoformat(text)
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

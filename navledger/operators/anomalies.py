@@ -67,7 +67,7 @@ def anomaly_scores(nav_history: DataFrame, metadata: DataFrame) -> DataFrame:
     with_peers = moves.join(levels, CATEGORY_DAY, "left").withColumn(
         "peer_move", F.coalesce(F.col("peer_level") - F.lag("peer_level").over(by_date()), F.lit(0))
     )
-    return _judged(_with_surprises(with_peers))
+    return _scored(_with_surprises(with_peers))
 
 
 def _with_surprises(moves: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def _with_surprises(moves: DataFrame) -> DataFrame:
     )
 
 
-def _judged(surprises: DataFrame) -> DataFrame:
+def _scored(surprises: DataFrame) -> DataFrame:
     """Decide from the residuals around each price how much of a surprise it answers for."""
     into, before, after = F.col("residual"), F.col("before"), F.col("after")
 

@@ -80,31 +80,42 @@ def one_per_day(rows: DataFrame) -> DataFrame:
     )
 
 
-def hot_scheme_test(nav_history: DataFrame) -> Column:
-    """A condition that holds for every scheme with too many rows to send to one task.
+def _thinned_rows(nav_history: DataFrame) -> DataFrame:
+    """The usable rows, with those of hot schemes already reduced to one a day across the cluster.
 
-    Finding them takes one count over the code column.
+    Finding the hot schemes takes one count over the code column.
     """
     counts = nav_history.select("scheme_code").dropna().groupBy("scheme_code").count()
     hot = counts.where(F.col("count") > HOT_SCHEME_ROWS).take(MAX_HOT_SCHEMES + 1)
-    if not 0 < len(hot) <= MAX_HOT_SCHEMES:
-        return F.lit(bool(hot))
-    return F.expr(f"scheme_code IN ({', '.join(f'{row.scheme_code}L' for row in hot)})")
+    rows = usable_rows(nav_history).select("scheme_code", "nav_date", "nav", "load_date")
+    if not hot:
+        return rows
+    if len(hot) > MAX_HOT_SCHEMES:
+        return one_per_day(rows)
+
+    # On mostly repeated rows, two hash aggregates beat the one sort that one_per_day needs.
+    is_hot = F.expr(f"scheme_code IN ({', '.join(f'{row.scheme_code}L' for row in hot)})")
+    reduced = (
+        rows.where(is_hot)
+        .groupBy("scheme_code", "nav_date", "load_date")
+        .agg(F.max("nav").alias("nav"))
+        .groupBy("scheme_code", "nav_date")
+        .agg(F.max_by("nav", "load_date").alias("nav"), F.max("load_date").alias("load_date"))
+    )
+    return rows.where(~is_hot).unionByName(reduced)
 
 
 def daily_prices(nav_history: DataFrame) -> DataFrame:
     """One usable price per scheme and day: ``scheme_code, nav_date, nav``.
 
     The result is partitioned by scheme and sorted by date, so the windows and aggregates per
-    scheme that follow need no shuffle or sort of their own. Hot schemes are first reduced day by
-    day across the cluster; all other rows are shuffled just once.
+    scheme that follow need no shuffle or sort of their own. Only the rows of hot schemes are
+    shuffled more than once. Calling this runs the count that finds them.
     """
-    rows = usable_rows(nav_history).select("scheme_code", "nav_date", "nav", "load_date")
-    is_hot = hot_scheme_test(nav_history)
-    thinned = rows.where(~is_hot).unionByName(one_per_day(rows.where(is_hot)).drop("copies"))
     winner_last = Window.partitionBy("scheme_code").orderBy("nav_date", "load_date", "nav")
     return (
-        thinned.withColumn("next_date", F.lead("nav_date").over(winner_last))
+        _thinned_rows(nav_history)
+        .withColumn("next_date", F.lead("nav_date").over(winner_last))
         .where(~F.col("next_date").eqNullSafe(F.col("nav_date")))
         .select("scheme_code", "nav_date", "nav")
     )

@@ -1,7 +1,7 @@
 """Spans of time, for reading only the part of a table that some rows can concern."""
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,11 @@ class TimeSpan:
         return F.expr(f"{time_column} BETWEEN {bounds}")
 
 
+def today() -> date:
+    """The present day in UTC, the zone of all stored times."""
+    return datetime.now(UTC).date()
+
+
 def within_span_of(rows: DataFrame, time_column: str) -> Column:
     """Like :meth:`TimeSpan.holds` for the span of ``rows``, which is found only if it is used."""
     first, last = (rows.select(bound(time_column)).scalar() for bound in (F.min, F.max))

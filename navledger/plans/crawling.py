@@ -1,6 +1,6 @@
 """Planning crawl tasks, fetching them and landing the replies."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from navledger.operators.tasks import (
     repair_tasks,
     with_messages,
 )
-from navledger.operators.time_spans import TimeSpan, within_span_of
+from navledger.operators.time_spans import TimeSpan, today, within_span_of
 from navledger.plans.lists import apply_newest_list
 from navledger.session import materialize, spread
 from navledger.sources.http_client import HttpSettings
@@ -71,7 +71,7 @@ def message_outcomes(store: Store) -> DataFrame:
 
 def crawl_list_and_queue(store: Store, messages: DataFrame, service: PriceService) -> DataFrame:
     """Refresh the scheme list from a service, work off the queue and return the outcomes."""
-    apply_newest_list(store, service.fetch_list(store.spark, datetime.now(UTC).date()))
+    apply_newest_list(store, service.fetch_list(store.spark, today()))
     handle_messages(store, messages, service)
     return message_outcomes(store)
 

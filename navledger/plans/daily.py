@@ -5,9 +5,8 @@ table is the only state that this needs.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from navledger.defaults import RUN_DATE
 from navledger.functions.names import asks_latest
 from navledger.operators.replies import as_landed_files
 from navledger.operators.tasks import with_requests
-from navledger.operators.time_spans import TimeSpan, days_in, within_span_of
+from navledger.operators.time_spans import TimeSpan, days_in, today, within_span_of
 from navledger.plans.crawling import queue_tasks
 from navledger.plans.lists import apply_newest_list
 from navledger.plans.loading import load_files
@@ -27,30 +26,46 @@ from navledger.sources.store import STORED_TABLES, Store
 from navledger.sources.tables import open_store, read_table
 
 
-def crawl_day(store: Store, run_date: date, service: PriceService) -> None:
-    """Plan, fetch, land and load one day, or whatever is left of that.
+def _fetched_days(store: Store) -> list[date]:
+    """The days whose replies have landed, ascending. Batches from the queue have numbers."""
+    return [date.fromisoformat(name) for name in store.replies.finished() if not name.isdecimal()]
 
-    A day keeps the tasks and replies it already has: its own load may have changed the status
-    table since, and planning again would ask for something else.
-    """
-    day = str(run_date)
-    if day not in store.tasks.finished():
-        queue_tasks(store, store.scheme_list.read(), store.status(), run_date)
-    if day not in store.replies.finished():
-        requests = with_requests(store.tasks.read_batch(day), "run_date")
-        store.replies.write(service.fetch(requests, TimeSpan.of_day(run_date)), day)
-
-    replies = store.replies.read_batch(day)
+
+def _fetch_day(store: Store, run_date: date, service: PriceService) -> None:
+    """Plan a day from the present status, and land the service's replies to its tasks."""
+    queue_tasks(store, store.scheme_list.read(), store.status(), run_date)
+    requests = with_requests(store.tasks.read_batch(str(run_date)), "run_date")
+    store.replies.write(service.fetch(requests, TimeSpan.of_day(run_date)), str(run_date))
+
+
+def _load_day(store: Store, run_date: date) -> None:
+    """Load a day's replies and record its failures, as far as that is still to do."""
+    replies = store.replies.read_batch(str(run_date))
     failed = replies.where("failure IS NOT NULL").selectExpr(
         "*", "failure AS reason", "bigint(NULL) AS message_id", "string(NULL) AS message"
     )
     concurrently(
         store.spark,
         partial(load_files, store, as_landed_files(replies)),
-        partial(store.rejects.write_once, failed, day),
+        partial(store.rejects.write_once, failed, str(run_date)),
     )
 
 
+def crawl_days(store: Store, run_dates: Sequence[date], service: PriceService) -> None:
+    """Plan, fetch, land and load each of some days that has not been fetched yet.
+
+    A day is fetched only once the one before is loaded, so a stop can leave only the last fetched
+    day open. That one is finished first, whichever days are asked for.
+    """
+    fetched = _fetched_days(store)
+    # An earlier day that is crawled out of turn is finished by asking for it again.
+    for run_date in sorted({*fetched[-1:], *run_dates[-1:]} & set(fetched)):
+        _load_day(store, run_date)
+    for run_date in sorted(set(run_dates) - set(fetched)):
+        _fetch_day(store, run_date, service)
+        _load_day(store, run_date)
+
+
 def day_outcomes(store: Store, run_dates: Sequence[date]) -> DataFrame:
     """Whether each task of some crawled days ``failed``, was ``rejected`` or was ``loaded``."""
     replies = store.replies.read(only={str(run_date) for run_date in run_dates})
@@ -75,9 +90,9 @@ def day_outcomes(store: Store, run_dates: Sequence[date]) -> DataFrame:
 
 def refresh_store(store: Store, run_date: date, service: PriceService) -> DataFrame:
     """Refresh the scheme list, crawl the day, and return how each of its schemes now stands."""
-    if str(run_date) not in store.tasks.finished():
+    if run_date not in _fetched_days(store):
         apply_newest_list(store, service.fetch_list(store.spark, run_date))
-    crawl_day(store, run_date, service)
+    crawl_days(store, [run_date], service)
 
     stored = (
         store.prices.read()
@@ -105,14 +120,20 @@ def daily_refresh(
 
 
 def refresh_from_service(
-    spark: SparkSession, data_dir: str, service_url: str, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    service_url: str,
+    requests_per_second: float = HttpSettings.requests_per_second,
+    connections: int = HttpSettings.connections,
 ) -> DataFrame:
     """Run today's crawl against the web service, on the store whose root is ``data_dir``.
 
     This is the job to schedule. The folder may be empty or absent on the first day.
     """
-    service = HttpService(HttpSettings(service_url))
-    return refresh_store(Store(spark, data_dir), run_date or datetime.now(UTC).date(), service)
+    settings = HttpSettings(
+        service_url, requests_per_second=requests_per_second, connections=connections
+    )
+    return refresh_store(Store(spark, data_dir), today(), HttpService(settings))
 
 
 def backfill_then_incremental(
@@ -125,9 +146,5 @@ def backfill_then_incremental(
     """
     store = open_store(spark, data_dir, store_dir, "schemes", "historical_data_status")
     days = days_in(read_table(spark, data_dir, "nav_responses"), "requested_at")
-    # A day is fetched only when the one before is loaded, so only the last fetched can be open.
-    fetched = store.replies.finished()
-    begun = len(list(takewhile(lambda day: str(day) in fetched, days)))
-    for run_date in days[max(begun - 1, 0) :]:
-        crawl_day(store, run_date, RecordedService(data_dir))
+    crawl_days(store, days, RecordedService(data_dir))
     return day_outcomes(store, days)

@@ -80,9 +80,9 @@ class HttpService:
         return materialize(page, "fetched-list")
 
     def fetch(self, requests: DataFrame, days: TimeSpan) -> DataFrame:
-        judged = self._send(requests).withColumn("failure", attempt_failure())
+        attempts = self._send(requests).withColumn("failure", attempt_failure())
         body = F.when(F.col("failure").isNull(), F.col("body")).alias("body")
-        return judged.select(*requests.columns, "response_id", "requested_at", "failure", body)
+        return attempts.select(*requests.columns, "response_id", "requested_at", "failure", body)
 
     def _send(self, requests: DataFrame) -> DataFrame:
         schema = f"{requests.schema.toDDL()}, {ATTEMPT_COLUMNS}"

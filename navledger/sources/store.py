@@ -37,6 +37,12 @@ class Store:
         self.prices = PriceTable(spark, f"{self.root}/nav_history")
         self.metadata_rows = self.table("scheme_metadata", _METADATA)
         self.status_rows = self.table("historical_data_status", _STATUS)
+        self._stored_tables = {
+            "schemes": self.scheme_list,
+            "nav_history": self.prices,
+            "scheme_metadata": self.metadata_rows,
+            "historical_data_status": self.status_rows,
+        }
 
         self.tasks = self.table("tasks", _TASKS)
         self.replies = self.table("replies", _REPLIES)
@@ -53,14 +59,12 @@ class Store:
         """Where a stream that feeds this store keeps its progress."""
         return f"{self.root}/checkpoints/{stream_name}"
 
+    def exists(self) -> bool:
+        """Whether any of the four stored tables has been written."""
+        return any(table.finished() for table in self._stored_tables.values())
+
     def initialize(self, **contents: DataFrame) -> None:
         """Give stored tables their opening content. Tables already written are left alone."""
-        tables = {
-            "schemes": self.scheme_list,
-            "nav_history": self.prices,
-            "scheme_metadata": self.metadata_rows,
-            "historical_data_status": self.status_rows,
-        }
         no_source_file = {
             "file_id": F.lit(None).cast("bigint"),
             "file_name": F.lit(None).cast("string"),
@@ -68,8 +72,9 @@ class Store:
         }
 
         def copy_in(name: str) -> None:
-            if not tables[name].finished():
-                tables[name].append(contents[name].withColumns(no_source_file))
+            table = self._stored_tables[name]
+            if not table.finished():
+                table.append(contents[name].withColumns(no_source_file))
 
         concurrently(self.spark, *[partial(copy_in, name) for name in contents])
 

@@ -12,13 +12,13 @@ from navledger.sources.store import STORED_TABLES, Store
 
 FILES_PER_BATCH = 512
 
-_STORE_CONTENT = f"{{{','.join(STORED_TABLES)}}}/write_batch=*"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
-    if name in STORED_TABLES and find_paths(spark, data_dir, _STORE_CONTENT):
-        return Store(spark, data_dir).read(name)
+    if name in STORED_TABLES and not find_paths(spark, data_dir, f"{name}.parquet"):
+        store = Store(spark, data_dir)
+        if store.exists():
+            return store.read(name)
     return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 

@@ -145,6 +145,14 @@ def test_a_whole_day_updates_every_table_and_a_rerun_touches_no_file(spark, tabl
     assert files_under(store_dir) == written
 
 
+def test_the_next_day_first_finishes_a_day_that_stopped(spark, tables, store_dir):
+    data_dir = tables(**CRAWL_TABLES)
+    with stopping_at("nav_history", after_writes=1):
+        daily.daily_refresh(spark, data_dir, store_dir, MONDAY)
+    result = daily.daily_refresh(spark, data_dir, store_dir, TUESDAY)
+    assert rows_of(result.where("scheme_code = 1")) == {(1, False, "loaded", 3, MONDAY): 1}
+
+
 @pytest.mark.parametrize("stop", [("archive", 0), ("replies", 1)], ids=["after status", "next day"])
 def test_a_backfill_goes_on_where_it_stopped(spark, tables, store_dir, stop):
     data_dir = tables(**CRAWL_TABLES)
