@@ -1,12 +1,12 @@
 """Which schemes the store covers and for how long: spans, holes, staleness and cross-checks."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navledger.functions.finance import weekdays_between
+from navledger.operators.frames import stack
 from navledger.operators.prices import in_period, usable_rows
 
 
@@ -90,11 +90,6 @@ def stale_listings(
     )
 
 
-def stack(*tables: DataFrame) -> DataFrame:
-    """All rows of some tables, repeats kept. Columns match by name, and missing ones are null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
 def stored_row_counts(nav_history: DataFrame, metadata: DataFrame, status: DataFrame) -> DataFrame:
     """Per scheme, its number of history, live, metadata and status rows."""
     kind = F.when(F.col("is_live"), "live").otherwise("history")
@@ -155,12 +150,3 @@ def survival_by_launch_year(nav_history: DataFrame, as_of: date) -> DataFrame:
         .agg(F.sum("count").alias("launched"), F.sum(survivors).alias("surviving"))
         .withColumn("survival_share", F.col("surviving") / F.col("launched"))
     )
-
-
-def column_fill(table: DataFrame, table_name: str) -> DataFrame:
-    """One row per column of a table: its ``row_count`` and how many values are ``non_null``."""
-    filled = [F.count(column).alias(column) for column in table.columns]
-    counts = table.agg(F.count("*").alias("row_count"), *filled)
-    return counts.unpivot("row_count", table.columns, "column_name", "non_null").select(
-        F.lit(table_name).alias("table_name"), "column_name", "row_count", "non_null"
-    )

@@ -11,6 +11,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from navledger.operators.frames import stack
+
 
 def first_replies(tasks: DataFrame, replies: DataFrame, patience: timedelta) -> DataFrame:
     """Add to each task the first reply for its path from ``sent_at`` to ``patience`` later.
@@ -44,9 +46,9 @@ def first_replies(tasks: DataFrame, replies: DataFrame, patience: timedelta) ->
 def _time_line(tasks: DataFrame, replies: DataFrame) -> DataFrame:
     """One row per path and instant ``at``: whether it ``has_task``, and its first ``reply``."""
     reply = F.struct("requested_at", "response_id").alias("reply")
-    events = tasks.select("url_path", F.col("sent_at").alias("at")).unionByName(
+    events = stack(
+        tasks.select("url_path", F.col("sent_at").alias("at")),
         replies.select("url_path", F.col("requested_at").alias("at"), reply),
-        allowMissingColumns=True,
     )
     hours = F.unix_date(F.col("at").cast("date")).cast("bigint") * 24 + F.hour("at")
     return (

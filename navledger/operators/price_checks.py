@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from navledger.functions.finance import return_percentage
 from navledger.functions.values import finite
+from navledger.operators.frames import stack
 from navledger.operators.prices import by_date, dated_rows, with_previous_price
 from navledger.session import materialize
 
@@ -12,16 +13,17 @@ from navledger.session import materialize
 def restated_days(nav_history: DataFrame) -> DataFrame:
     """The days on which a scheme has several different finite prices, with the first and last.
 
-    A light aggregate finds the few such days; only their rows are then looked at in detail.
+    A light aggregate finds the few such days; if they can be broadcast, Spark keeps only their
+    rows for the detailed one. Otherwise repeats are combined before the join.
     """
     day = ["scheme_code", "nav_date"]
     rows = dated_rows(nav_history).where(F.col("nav").isNotNull())
     differs = (F.min("nav") < F.max("nav")).alias("differs")
     disputed = rows.groupBy(*day).agg(differs).where("differs")
     versions = (
-        rows.join(materialize(disputed, "disputed-days"), day, "left_semi")
-        .groupBy(*day, "nav")
+        rows.groupBy(*day, "nav")
         .agg(F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
+        .join(materialize(disputed, "disputed-days"), day, "left_semi")
     )
     return (
         versions.groupBy(*day)
@@ -93,7 +95,7 @@ def history_differences(history_files: DataFrame, nav_history: DataFrame) -> Dat
         .select("scheme_code", "nav_date", finite(F.col("nav")).alias("stored_nav"))
     )
     days = (
-        new.unionByName(stored, allowMissingColumns=True)
+        stack(new, stored)
         .groupBy("scheme_code", "nav_date")
         .agg(
             F.max("file_id").alias("file_id"),

@@ -13,7 +13,7 @@ from navledger.functions.finance import (
     equal_payments_growth,
     return_percentage,
 )
-from navledger.operators.coverage import stack
+from navledger.operators.frames import stack
 from navledger.operators.prices import (
     daily_prices,
     dated_rows,

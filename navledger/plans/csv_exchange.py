@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from navledger.defaults import AS_OF, LOOKBACK_DAYS
 from navledger.functions.names import price_file_name
 from navledger.functions.values import finite, non_empty
-from navledger.operators.coverage import column_fill, stack
+from navledger.operators.frames import column_fill, stack
 from navledger.operators.prices import lookback_start
 from navledger.operators.returns import listed_returns
 from navledger.session import fresh_folder, spread

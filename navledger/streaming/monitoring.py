@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navledger.operators.frames import stack
 from navledger.operators.latency import first_replies
 from navledger.operators.ranks import first_per_group
 from navledger.operators.replies import hourly_health
@@ -82,10 +83,8 @@ def stream_task_latency(
         .where(F.col("http_status") == 200)
         .select("url_path", "requested_at", "response_id")
     )
-    both = stream_table(spark, data_dir, "crawl_messages", files_per_batch).unionByName(
-        successes, allowMissingColumns=True
-    )
-    drain(both, store.checkpoint_folder("task_latency"), match)
+    deliveries = stream_table(spark, data_dir, "crawl_messages", files_per_batch)
+    drain(stack(deliveries, successes), store.checkpoint_folder("task_latency"), match)
 
     wait = (F.col("requested_at") - F.col("sent_at")).cast("interval second").cast("bigint")
     return matches.read().withColumn("wait_seconds", wait).drop("sent_at", "requested_at")

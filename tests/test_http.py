@@ -5,19 +5,17 @@ import json
 import urllib.error
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 from itertools import pairwise
 from unittest import mock
 
 import pytest
 
-from navledger.plans.crawling import crawl_list_and_queue
-from navledger.plans.daily import refresh_store
+from navledger.plans import crawling, daily
 from navledger.plans.rankings import top_returns
 from navledger.sources import http_client
 from navledger.sources.http_client import HttpSettings, PacedClient, Reply, http_get
-from navledger.sources.service import HttpService
 from navledger.sources.store import Store
-from navledger.sources.tables import read_table
 from tests.support import rows_of
 
 URL = "https://prices.invalid"
@@ -115,7 +113,9 @@ def test_a_body_that_never_ends_times_out(clock):
 
 
 @pytest.fixture
-def service() -> HttpService:
+def made_up_service(monkeypatch):
+    """Lets the jobs that take a service address reach two schemes, of which one has no prices."""
+
     def prices(*points: tuple[str, int]) -> dict:
         return {"meta": {"scheme_code": 1}, "data": [{"date": d, "nav": nav} for d, nav in points]}
 
@@ -128,27 +128,29 @@ def service() -> HttpService:
     def get(url: str, timeout_seconds: float) -> Reply:
         return Reply(200, json.dumps(documents[url])) if url in documents else Reply(404)
 
-    return HttpService(HttpSettings(f"{URL}/", requests_per_second=1000, connections=2, get=get))
+    for module in (crawling, daily):
+        monkeypatch.setattr(module, "HttpSettings", partial(HttpSettings, get=get))
 
 
-def test_an_empty_store_is_filled_from_the_service_and_can_be_ranked(spark, store_dir, service):
-    store = Store(spark, store_dir)
-    first = rows_of(refresh_store(store, date(2025, 1, 6), service))
-    second = rows_of(refresh_store(store, date(2025, 1, 7), service))
+@pytest.mark.usefixtures("made_up_service")
+def test_an_empty_store_is_filled_from_the_service_and_can_be_ranked(spark, store_dir):
+    with mock.patch.object(daily, "today", side_effect=[date(2025, 1, 6), date(2025, 1, 7)]):
+        first = rows_of(daily.refresh_from_service(spark, store_dir, URL))
+        second = rows_of(daily.refresh_from_service(spark, store_dir, f"{URL}/"))
 
     never_served = (2, True, "failed", 0, None)
     assert first == Counter([(1, True, "loaded", 2, date(2025, 1, 3)), never_served])
     assert second == Counter([(1, False, "loaded", 3, date(2025, 1, 6)), never_served])
-    assert rows_of(store.rejects.read(), "reason") == {("http_404",): 2}
+    assert rows_of(Store(spark, store_dir).rejects.read(), "reason") == {("http_404",): 2}
     assert rows_of(top_returns(spark, store_dir)) == {(1, "Alder", 100.0): 1}
 
 
-def test_the_list_and_the_queue_are_fetched_from_the_service(spark, tables, store_dir, service):
+@pytest.mark.usefixtures("made_up_service")
+def test_the_list_and_the_queue_are_fetched_from_the_service(spark, tables, store_dir):
     queued = [(code, datetime(2025, 1, 6), f'{{"scheme_code": {code}}}') for code in (1, 2)]
-    messages = read_table(spark, tables(crawl_messages=queued), "crawl_messages")
-    store = Store(spark, store_dir)
-    outcomes = crawl_list_and_queue(store, messages, service)
+    outcomes = crawling.crawl_live_service(spark, tables(crawl_messages=queued), URL, store_dir)
 
+    store = Store(spark, store_dir)
     assert rows_of(outcomes, "scheme_code", "outcome") == Counter([(1, "landed"), (2, "failed")])
     assert rows_of(store.landing(), "file_name") == {("1_2025-01-06.live.json",): 1}
     assert rows_of(store.read("schemes")) == Counter([(1, "Alder"), (2, None)])
