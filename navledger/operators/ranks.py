@@ -49,12 +49,14 @@ def with_positions(
 def _positions_by_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
+    # Left to itself, Spark would merge ranges by compressed size, and repeats have almost none.
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Identical rows spread over several ranges by the partition they come from, which stays the
     # same if a task has to run again. Range bounds are sampled, so the numbering is written down
     # once before two branches read it.
     numbered = materialize(
         rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "origin")
+        .repartitionByRange(ranges, *keys, *order, "origin")
         .sortWithinPartitions(*keys, *order)
         .select(
             *rows.columns,

@@ -29,6 +29,9 @@ from navledger.session import materialize
 
 MIN_DAYS_TO_ANNUALISE = 360
 
+# Up to this many first or last days of schemes, at some fifty bytes each, are broadcast.
+MAX_BROADCAST_DAYS = 1_000_000
+
 
 def best_first() -> list[Column]:
     """The order of every ranking: highest return first, nulls last, then the lower code."""
@@ -85,25 +88,30 @@ def best_returns(returns: DataFrame, count: int) -> DataFrame:
 def endpoint_rows(rows: DataFrame, *endpoints: str) -> DataFrame:
     """Every row on a scheme's first day (``start``) or last day (``latest``), repeats included.
 
-    The ``endpoint`` column says which. Each input partition first keeps only its own candidates,
-    which Spark does before the shuffle, so the table itself is never shuffled. The candidates are
-    then joined with the true days, a join that Spark can broadcast or split by size.
+    The ``endpoint`` column says which. The table itself is never shuffled: either the days are
+    few enough to broadcast, or only the candidates of each input partition are joined with them.
     """
+    rows = rows.select("scheme_code", "nav_date", "nav")
+    bounds = rows.groupBy("scheme_code").agg(
+        F.min("nav_date").alias("start"), F.max("nav_date").alias("latest")
+    )
+    days = materialize(bounds.unpivot("scheme_code", endpoints, "endpoint", "nav_date"), "days")
+    if days.count() <= MAX_BROADCAST_DAYS:
+        return rows.join(F.broadcast(days), ["scheme_code", "nav_date"])
+    candidates = stack(*[_partition_candidates(rows, endpoint) for endpoint in endpoints])
+    return candidates.join(days, ["scheme_code", "nav_date", "endpoint"], "left_semi")
 
-    def candidates_for(endpoint: str) -> DataFrame:
-        distance = F.unix_date("nav_date") * {"start": 1, "latest": -1}[endpoint]
-        in_partition = Window.partitionBy("scheme_code", "partition").orderBy("distance")
-        return (
-            rows.select("scheme_code", "nav_date", "nav", distance.alias("distance"))
-            .withColumn("partition", F.spark_partition_id())
-            .withColumn("rank", F.rank().over(in_partition))
-            .where(F.col("rank") == 1)
-            .select("scheme_code", F.lit(endpoint).alias("endpoint"), "distance", "nav_date", "nav")
-        )
 
-    candidates = materialize(stack(*map(candidates_for, endpoints)), "candidates")
-    days = candidates.groupBy("scheme_code", "endpoint").agg(F.min("distance").alias("distance"))
-    return candidates.join(days, days.columns, "left_semi").drop("distance")
+def _partition_candidates(rows: DataFrame, endpoint: str) -> DataFrame:
+    """The endpoint rows of each input partition on its own. Spark picks them before it shuffles."""
+    order = F.asc("nav_date") if endpoint == "start" else F.desc("nav_date")
+    in_partition = Window.partitionBy("scheme_code", "partition").orderBy(order)
+    return (
+        rows.withColumn("partition", F.spark_partition_id())
+        .withColumn("rank", F.rank().over(in_partition))
+        .where(F.col("rank") == 1)
+        .select(*rows.columns, F.lit(endpoint).alias("endpoint"))
+    )
 
 
 def best_returns_with_repeats(

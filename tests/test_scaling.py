@@ -45,12 +45,15 @@ def final_plan(df) -> str:
         comparisons.quartile_persistence,
         charts.scheme_nav_series,
         lists.schemes_by_position,
+        rankings.nav_on_or_after,
+        rankings.top_returns_keep_ties,
     ],
 )
-def test_groups_split_over_tasks_give_the_same_result(spark, settings, awkward_dir, job):
+def test_plans_for_large_data_have_the_same_result(spark, settings, monkeypatch, awkward_dir, job):
     settings(NOTHING_IS_SMALL)
-    with mock.patch.object(peers, "MAX_BROADCAST_BENCHMARK_ROWS", 0):
-        result = job(spark, awkward_dir)
+    monkeypatch.setattr(peers, "MAX_BROADCAST_BENCHMARK_ROWS", 0)
+    monkeypatch.setattr("navledger.operators.returns.MAX_BROADCAST_DAYS", 0)
+    result = job(spark, awkward_dir)
     assert_matches_sql(result.toArrow(), statement_for(job), awkward_dir)
     assert "Broadcast" not in final_plan(result)
 
@@ -99,6 +102,7 @@ def test_the_ranking_scans_the_lookback_once_and_aggregates_before_it_shuffles(
 @pytest.mark.parametrize("job", [rankings.latest_nav, loading.replace_nav_history])
 def test_a_join_on_raw_prices_splits_a_hot_key(spark, settings, tables, monkeypatch, job):
     monkeypatch.setattr(price_table, "MAX_BROADCAST_REPLACEMENTS", 0)
+    monkeypatch.setattr("navledger.operators.returns.MAX_BROADCAST_DAYS", 0)
     content = awkward_tables()
     rng = random.Random(1)
     content["nav_history"] += [price(5, "2025-02-01", rng.random()) for _ in range(60_000)]
