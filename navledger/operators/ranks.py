@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navledger.session import materialize
-
-# The most rows of one group that a single task is asked to sort.
-MAX_GROUP_ROWS_SETTING = "spark.navledger.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
+from navledger.session import materialize, max_group_rows
 
 
 def first_per_group(
@@ -33,8 +29,7 @@ def with_positions(
     window sorts each group in one task. Otherwise groups are cut into ranges of the sort order
     that different tasks number, and each range is shifted by the size of those before it.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    if largest_group > limit:
+    if largest_group > max_group_rows(rows.sparkSession):
         return _positions_by_ranges(rows, keys, order)
     in_order = Window.partitionBy(*keys).orderBy(*order)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,6 +11,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_GROUP_ROWS_SETTING = "spark.navledger.maxGroupRows"
 
 # The least compressed input that Spark gives a scan task, and the least worth a parsing task.
 _SCAN_BYTES_PER_TASK = 4 << 20
@@ -60,6 +61,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """Spark's figure for the size of ``df``, which for a stored table is that of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task is asked to sort or join."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, "200000"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share out an input that Spark would read with too few tasks, before heavy work on text.
 
@@ -67,7 +78,7 @@ def spread(df: DataFrame) -> DataFrame:
     to parse. An input that is large enough to occupy every core is left as it is, unshuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = stored_bytes(df)
     tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
     scan_tasks = size // _SCAN_BYTES_PER_TASK + 1
     return df.repartition(tasks) if tasks >= 2 * scan_tasks else df

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from navledger.operators.category_model import predict_categories
 from navledger.operators.prices import daily_prices
 from navledger.operators.profiles import k_means, principal_factors
-from navledger.operators.ranks import MAX_GROUP_ROWS_SETTING
 from navledger.plans import models
+from navledger.session import MAX_GROUP_ROWS_SETTING
 from navledger.sources.tables import read_table
 from tests.sql_comparison import exact_profiles
 from tests.support import price, rows_of

@@ -8,7 +8,7 @@ import pytest
 from navledger import session
 from navledger.operators import fund_plans, peers, prices, siblings
 from navledger.operators.components import lowest_connected
-from navledger.operators.ranks import MAX_GROUP_ROWS_SETTING, with_positions
+from navledger.operators.ranks import with_positions
 from navledger.plans import (
     charts,
     comparisons,
@@ -18,6 +18,7 @@ from navledger.plans import (
     performance,
     rankings,
 )
+from navledger.session import MAX_GROUP_ROWS_SETTING
 from navledger.sources import price_table
 from navledger.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
