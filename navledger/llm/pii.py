@@ -25,6 +25,7 @@ MIN_CONFIDENCE = 0.5
 
 # A pattern's share of trusted instances is taken this many standard errors below what was seen.
 _CAUTION = 3.0
+_SETTLED = 0.01
 _MENTIONS = "array<struct<kind:string,start:int,end:int,value:string,patterns:array<string>>>"
 _MENTION = pa.struct(
     {
@@ -97,13 +98,13 @@ def bootstrap(
     """Each ``instance`` that is a seed or is discovered from them, with its ``trust``.
 
     ``mentions`` have an ``instance`` and its ``patterns``. An edge counts once however often its
-    text was copied. Scoring ends early when an iteration discovers nothing.
+    text was copied. Scoring ends early once an iteration adds next to no trust.
     """
     trusted = seeds = materialize(seeds.distinct().withColumn("trust", F.lit(1.0)), "seeds")
-    n_trusted, n_instances = seeds.count(), mentions.select("instance").distinct().count()
-    if n_trusted in (0, n_instances):
+    total_trust, n_instances = seeds.count(), mentions.select("instance").distinct().count()
+    if total_trust in (0, n_instances):
         return seeds
-    chance = n_trusted / n_instances
+    chance = total_trust / n_instances
 
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     edges = materialize(edges, "pattern-graph")
@@ -114,8 +115,8 @@ def bootstrap(
         reached = join_lookup(edges, materialize(confident, "patterns"), ["pattern"])
         votes = reached.select("instance", F.col("confidence").alias("trust")).union(seeds)
         trusted = materialize(votes.groupBy("instance").agg(F.max("trust").alias("trust")), "trust")
-        n_before, n_trusted = n_trusted, trusted.count()
-        if n_trusted == n_before:
+        trust_before, total_trust = total_trust, trusted.agg(F.sum("trust")).first()[0]
+        if total_trust - trust_before < _SETTLED:
             break
     return trusted
 
@@ -142,7 +143,7 @@ def redact_personal_data(docs: DataFrame, known: DataFrame | None = None) -> Dat
     ``n_chars``, if present, follows a changed text. Everything else stays as it is, nulls too.
     """
     spans, redacted = unused_name(), unused_name()
-    found = find_personal_data(docs, known).where(F.size("spans") > 0)
+    found = find_personal_data(docs, known).where(F.size("spans") > 0).distinct()
 
     @F.arrow_udf("string")
     def replace_spans(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
