@@ -40,10 +40,13 @@ class Network(NamedTuple):
         return np.exp(-np.logaddexp(0, -self.logits(features)))
 
 
-def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
+def fit_network(
+    features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0, seed: int = 0
+) -> Network:
     """Fit a calibrated network to labels of 0 and 1; the same input gives the same network.
 
-    With examples of one label only, it always answers that label, and with none it answers 1.
+    Each feature is scaled to a standard deviation of its ``emphasis``. With examples of one label
+    only, the network always answers that label, and with none it answers 1.
     """
     if labels.all() or not labels.any():
         certain = np.array(np.inf if labels.all() else -np.inf)
@@ -51,7 +54,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
 
     place_in_label = np.where(labels, np.cumsum(labels), np.cumsum(1 - labels))
     kept_back = place_in_label % CALIBRATION_EVERY == 0
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    centre, scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis
     network = _descend((features[~kept_back] - centre) / scale, labels[~kept_back], seed)
     weights = network.hidden_weights / scale[:, None]
     network = network._replace(

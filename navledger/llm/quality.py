@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from navledger.llm.arrays import from_lists, to_lists
 from navledger.llm.network import Network, fit_network
-from navledger.llm.random_indexing import N_FEATURES, context_vectors, pool, word_vectors
+from navledger.llm.random_indexing import EMPHASIS, N_FEATURES, context_vectors, pool, word_vectors
 from navledger.llm.texts import map_texts
 from navledger.session import materialize
 
@@ -70,7 +70,7 @@ def train_quality_model(
         .sort_by("doc_id")
     )
     matrix = from_lists(examples["features"])[0].to_numpy().reshape(-1, N_FEATURES)
-    return QualityModel(vectors, fit_network(matrix, examples["quality"].to_numpy()))
+    return QualityModel(vectors, fit_network(matrix, examples["quality"].to_numpy(), EMPHASIS))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

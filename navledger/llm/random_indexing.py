@@ -21,7 +21,10 @@ from navledger.llm.texts import byte_classes, split_words, text_slices
 WORD_ROWS = 1 << 15
 DIMENSIONS = 64
 NON_ZEROS = 4
-N_FEATURES = 2 * DIMENSIONS + 4
+# How much each feature of a pooled text should weigh at first. At equal weights the many
+# directions drown out the four sizes, unless labels are plentiful.
+EMPHASIS = np.repeat([0.25, 1.0], [2 * DIMENSIONS, 4])
+N_FEATURES = len(EMPHASIS)
 
 _TOKENS = byte_classes(rb"[A-Za-z0-9\x80-\xFF]", rb"\n", rb"[^\x20\x09-\x0D]")
 # The table is added up in this many stripes, each by a task of its own.
@@ -105,10 +108,10 @@ def word_vectors(contexts: np.ndarray) -> np.ndarray:
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """A row of features for each text: the mean of its word vectors, and four sizes.
+    """A row of features for each text: the directions of its mean vectors, and four sizes.
 
-    Two are the lengths of the mean's halves. Index vectors of different words nearly cancel out,
-    so a long mean shows repetition. The others are the numbers of all and of distinct vectors.
+    Two are the lengths of these means. Index vectors of different words nearly cancel out, so a
+    long mean shows repetition. The others are the number of words, and of words per distinct one.
     """
     rows, bounds = _word_rows(texts)
     means, n_distinct = np.zeros((len(texts), 2 * DIMENSIONS), np.float32), np.zeros(len(texts))
@@ -117,6 +120,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
         means[text] = counts.astype(np.float32) @ vectors[distinct] / max(stop - start, 1)
         n_distinct[text] = len(distinct)
     lengths = np.linalg.norm(means.reshape(len(texts), 2, DIMENSIONS), axis=2)
+    directions = means / np.repeat(np.where(lengths > 0, lengths, 1), DIMENSIONS, axis=1)
     log_words = np.log1p(np.diff(bounds))
-    sizes = np.column_stack([lengths, log_words, log_words - np.log1p(n_distinct)])
-    return np.hstack([means, sizes.astype(np.float32)])
+    features = [directions, lengths, log_words, log_words - np.log1p(n_distinct)]
+    return np.column_stack(features).astype(np.float32)
