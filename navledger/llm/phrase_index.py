@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from navledger.llm.arrays import bounds_of, from_lists, ranges, runs_within, to_lists
 from navledger.llm.documents import lower_ascii, row_key, whole_text
 from navledger.llm.texts import ALPHANUMERIC, split_words, text_slices
-from navledger.operators.joins import broadcast_if_small, join_lookup
+from navledger.operators.joins import join_lookup
 from navledger.session import materialize
 
 SHARD_BYTES = 8 << 20
@@ -108,7 +108,7 @@ def find_passages(
     uses = wanted.withColumn("term", F.explode("words")).where(F.col("term") != _DIRECTORY)
 
     terms = materialize(uses.select("term", "batch").distinct(), "phrase-terms")
-    lists = index.join(broadcast_if_small(terms), "term")
+    lists = join_lookup(index, terms, ["term"])
     totals = lists.groupBy("term", "batch").agg(F.sum("occurrences").alias("total"))
     rarity = F.struct(F.coalesce("total", F.lit(0)).alias("total"), "term")
     anchored = (
@@ -118,10 +118,9 @@ def find_passages(
         .where(F.col("rarest.total") > 0)
         .select("batch", "item_id", "words", "rarest.term")
     )
-    probes = (
-        index.select("shard", "term")
-        .join(broadcast_if_small(materialize(anchored, "anchored-phrases")), "term")
-        .select(F.col("shard").alias("to_shard"), "batch", "item_id", "words")
+    anchored = materialize(anchored, "anchored-phrases")
+    probes = join_lookup(index.select("shard", "term"), anchored, ["term"]).select(
+        F.col("shard").alias("to_shard"), "batch", "item_id", "words"
     )
     every_batch = F.explode(F.sequence(F.lit(0), F.lit(batches - 1)))
     directories = index.where(F.col("term") == _DIRECTORY).withColumn("batch", every_batch)
