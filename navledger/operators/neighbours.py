@@ -3,11 +3,14 @@
 Profiles are sorted along several randomly rotated Z-order curves, and each is compared only with
 the fixed-size block of the sorted order that it falls in. Work grows linearly, and because blocks
 are cut by count and not by region, no dense cluster can overload a task. An exact search for a
-small audit sample measures the recall, and curves are added until it is high enough.
+small audit sample measures the recall, and curves are added until it is high enough. Whenever a
+sweep of curves gains too little, the blocks double in size.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +25,10 @@ ship_with_tasks(__name__)
 BLOCK_SIZE = 1_024
 BLOCKS_PER_TASK = 16
 CURVES_PER_SWEEP = 8
-MAX_SWEEPS = 64
 AUDIT_SIZE = 512
 TARGET_RECALL = 0.96
+# A sweep has stalled if it finds less than this share of the neighbours that were still missing.
+LEAST_GAIN = 0.2
 
 # Scheme codes, and a matrix with the profile of each in a row.
 Vectors = tuple[np.ndarray, np.ndarray]
@@ -33,6 +37,7 @@ _MATCHES = "scheme_code BIGINT, neighbour_code BIGINT, distance DOUBLE"
 # Curves cover log returns within this distance of zero, at 48 bits a coordinate.
 _EXTENT = 8_192.0
 _SAME_DISTANCE = 5e-10
+_DISTANCES_AT_ONCE = 1 << 22
 
 
 def nearest_neighbours(
@@ -41,28 +46,36 @@ def nearest_neighbours(
     """The ``neighbours`` nearest other schemes found for each scheme, with true distances."""
     profiles = materialize(profiles, "profiles")
     total = profiles.count()
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_size):
-            yield _closest(block, block, neighbours)
-
-    if total <= block_size:
-        return _best(profiles.coalesce(1).mapInArrow(search, _MATCHES), neighbours)
-
+    wanted = total * min(neighbours, total - 1)
     audit = _audit_sample(profiles, neighbours, block_size)
-    tasks = math.ceil(total * CURVES_PER_SWEEP / (block_size * BLOCKS_PER_TASK))
-    best = None
-    for sweep in range(MAX_SWEEPS):
+    is_hit = F.col("distance") <= F.col("reach") + _SAME_DISTANCE
+    figures = F.count("*"), F.coalesce(F.avg(is_hit.cast("int")), F.lit(1.0))
+
+    best, recall = None, 0.0
+    for sweep in count():
         curves = range(sweep * CURVES_PER_SWEEP, (sweep + 1) * CURVES_PER_SWEEP)
+        tasks = CURVES_PER_SWEEP * max(1, math.ceil(total / (block_size * BLOCKS_PER_TASK)))
+        search = partial(_search_blocks, block_size, neighbours)
         found = _along_curves(profiles, curves, tasks).mapInArrow(search, _MATCHES)
         if best is not None:
             found = found.unionByName(best.drop("place"))
         best = materialize(_best(found, neighbours), "neighbours")
-        is_hit = F.col("distance") <= F.col("reach") + _SAME_DISTANCE
-        recall = best.join(audit, "scheme_code").agg(F.avg(is_hit.cast("int"))).first()[0]
-        if recall >= TARGET_RECALL:
+        missing = 1 - recall
+        rows, recall = best.join(F.broadcast(audit), "scheme_code", "left").agg(*figures).first()
+        if rows == wanted and recall >= TARGET_RECALL:
             return best
-    raise RuntimeError(f"recall is still {recall:.2f} after {MAX_SWEEPS} sweeps; use larger blocks")
+        if 1 - recall >= (1 - LEAST_GAIN) * missing:
+            block_size *= 2
+
+
+def _search_blocks(
+    block_size: int, neighbours: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for codes, points in _blocks(batches, block_size):
+        step = math.ceil(_DISTANCES_AT_ONCE / len(codes))
+        for at in range(0, len(codes), step):
+            queries = codes[at : at + step], points[at : at + step]
+            yield _closest(queries, (codes, points), neighbours)
 
 
 def _best(matches: DataFrame, neighbours: int) -> DataFrame:
@@ -115,7 +128,7 @@ def _curve_keys(points: np.ndarray, curve: int) -> pa.Array:
 
 def _vectors(profiles: pa.Table) -> Vectors:
     values = profiles["profile"].combine_chunks().flatten().to_numpy()
-    return profiles["scheme_code"].to_numpy(), values.reshape(len(profiles), -1)
+    return profiles["scheme_code"].to_numpy(), values.reshape(len(profiles), -1 if profiles else 0)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Vectors]:

@@ -91,7 +91,7 @@ def test_similar_schemes_are_the_nearest(spark, any_dir):
     assert_near_neighbours(result, *exact_profiles(any_dir))
 
 
-@pytest.mark.parametrize("size", [1, 2, 6, 33, 6000])
+@pytest.mark.parametrize("size", [0, 1, 2, 6, 33, 6000])
 def test_neighbours_are_found_when_a_block_sees_only_a_sliver_of_the_market(spark, size):
     # Pure noise is the hardest case. A third are one and the same profile, and a few are far out.
     points = np.random.default_rng(size).normal(0, 0.03, (size, 12))
@@ -101,3 +101,10 @@ def test_neighbours_are_found_when_a_block_sees_only_a_sliver_of_the_market(spar
     rows = list(zip(codes.tolist(), points.tolist(), strict=True))
     profiles = spark.createDataFrame(rows, "scheme_code BIGINT, profile ARRAY<DOUBLE>")
     assert_near_neighbours(nearest_neighbours(profiles, 5, block_size=32), codes, points)
+
+
+def test_blocks_that_are_too_small_grow_until_the_recall_is_reached(spark):
+    points, codes = np.random.default_rng(1).normal(0, 0.03, (300, 12)), np.arange(300)
+    rows = list(zip(codes.tolist(), points.tolist(), strict=True))
+    profiles = spark.createDataFrame(rows, "scheme_code BIGINT, profile ARRAY<DOUBLE>")
+    assert_near_neighbours(nearest_neighbours(profiles, 5, block_size=1), codes, points)
