@@ -26,6 +26,7 @@ _OPTION_HELP = {
     "output_dir": "where to write; default: a new folder in the scratch folder",
     "failures_dir": "where to report failures; default: a new folder in the scratch folder",
     "database": "default: a name derived from the location",
+    "recordings_dir": "folder of the recorded replies; default: the data folder",
     "service_url": "address of the price service, without the path",
 }
 

@@ -45,6 +45,11 @@ def price_file_name(scheme_code: Column, is_live: Column, day: Column) -> Column
     return F.concat(F.lit("nav_history_"), _file_stem(scheme_code, is_live, day), F.lit(".csv"))
 
 
+def metadata_file_name(scheme_code: Column) -> Column:
+    """``scheme_metadata_CODE.csv``, as in the text store."""
+    return F.concat(F.lit("scheme_metadata_"), scheme_code.cast("string"), F.lit(".csv"))
+
+
 def is_live_name(file_name: Column) -> Column:
     """Whether a landed file is named as holding the latest price."""
     return file_name.endswith(".live.json")

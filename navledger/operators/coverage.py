@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from navledger.functions.finance import weekdays_between
 from navledger.operators.frames import stack
-from navledger.operators.prices import in_period, usable_rows
+from navledger.operators.joins import join_lookup
+from navledger.operators.prices import in_period, is_usable_price, usable_rows
 
 
 def date_bounds(nav_history: DataFrame, cutoff: date) -> DataFrame:
@@ -104,6 +105,40 @@ def stored_row_counts(nav_history: DataFrame, metadata: DataFrame, status: DataF
     )
 
 
+def scheme_holdings(nav_history: DataFrame, metadata: DataFrame, status: DataFrame) -> DataFrame:
+    """Per code, null included: its row counts, last day, sum of prices above zero, and name."""
+    stacked = stack(
+        nav_history,
+        metadata.select("scheme_code", "scheme_name"),
+        status.select("scheme_code", F.lit(True).alias("is_status")),
+    )
+    return stacked.groupBy("scheme_code").agg(
+        F.count_if(~F.col("is_live")).alias("history_rows"),
+        F.count_if("is_live").alias("live_rows"),
+        F.count_if("is_status").alias("status_rows"),
+        F.max("nav_date").alias("last_date"),
+        F.sum(F.when(is_usable_price(), F.col("nav"))).alias("nav_sum"),
+        F.max("scheme_name").alias("scheme_name"),
+    )
+
+
+def priced_days_gained(before: DataFrame, after: DataFrame, codes: DataFrame) -> DataFrame:
+    """For a stored table of ``codes``, the priced days of each in two states of the price table."""
+    rows = stack(before.withColumn("old", F.lit(True)), after.withColumn("old", F.lit(False)))
+    dated = usable_rows(rows).select("scheme_code", "nav_date", "old")
+    return (
+        join_lookup(dated, codes.select("scheme_code"), ["scheme_code"], "semi")
+        .groupBy("scheme_code", "nav_date")
+        .agg(F.bool_or("old").alias("before"), F.bool_or(~F.col("old")).alias("after"))
+        .groupBy("scheme_code")
+        .agg(
+            F.count_if("before").alias("days_before"),
+            F.count_if("after").alias("days_after"),
+            F.count_if(~F.col("before")).alias("days_gained"),
+        )
+    )
+
+
 def presence_in_tables(
     schemes: DataFrame, metadata: DataFrame, status: DataFrame, nav_history: DataFrame
 ) -> DataFrame:

@@ -13,14 +13,26 @@ MAX_BROADCAST_SETTING = "spark.navledger.maxBroadcastBytes"
 _HOT_KEYS = 10_000
 
 
-def _is_small(stored: DataFrame) -> bool:
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are within the limit for a broadcast, 8 MiB by default."""
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(8 << 20)))
     return stored_bytes(stored) <= limit
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its files are within the limit, 8 MiB by default."""
-    return F.broadcast(stored) if _is_small(stored) else stored
+    """Mark a stored table for broadcast if it is small."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def stored_summary(summary: DataFrame, source: DataFrame, label: str) -> DataFrame:
+    """An aggregate of the stored table ``source``, made ready to join.
+
+    It is no larger than its source, so that of a small source is broadcast as it is. Any other is
+    written down first, which tells its size.
+    """
+    if is_small(source):
+        return F.broadcast(summary)
+    return broadcast_if_small(materialize(summary, label))
 
 
 def join_lookup(
@@ -33,7 +45,7 @@ def join_lookup(
     of a hot key are dealt into lanes by a hash of their content, which a retried task repeats,
     and the table's rows for that key are copied into each lane.
     """
-    if _is_small(stored):
+    if is_small(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
 
     key_hash = F.xxhash64(*keys)

@@ -1,14 +1,20 @@
 """Prices that contradict each other: restatements, jumps and reloads that differ from the store."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navledger.functions.finance import return_percentage
 from navledger.functions.values import finite
 from navledger.operators.frames import stack
+from navledger.operators.joins import join_lookup
 from navledger.operators.prices import by_date, dated_rows, with_previous_price
 from navledger.session import materialize
 
+# The greatest true move, as a factor either way, that may come with a shifted decimal point.
+SHIFT_TOLERANCE = 1.25
+
 
 def restated_days(nav_history: DataFrame) -> DataFrame:
     """The days on which a scheme has several different finite prices, with the first and last.
@@ -62,14 +68,16 @@ def price_jumps(prices: DataFrame, factor: float) -> DataFrame:
     )
 
 
-def returns_without_jumps(prices: DataFrame, factor: float) -> DataFrame:
+def returns_without_jumps(prices: DataFrame, tolerance: float = SHIFT_TOLERANCE) -> DataFrame:
     """Each scheme's return from first to last price, with shifted decimal points put back.
 
-    A jump of more than ``factor`` is divided by the nearest power of ten. That undoes a change of
-    unit and both halves of a slip, and keeps the true move of the day.
+    A move within the factor ``tolerance`` of a power of ten is divided by that power. That undoes
+    a change of unit and both halves of a slip, and keeps the true move of the day. Any other move,
+    such as a crash to a third, is taken as real.
     """
-    is_jump = _far_apart("nav", "previous_nav", factor)
-    places = F.when(is_jump, F.round(F.log10(F.col("nav") / F.col("previous_nav")))).otherwise(0.0)
+    digits = F.log10("nav") - F.log10("previous_nav")
+    is_shift = F.abs(digits - F.round(digits)) <= math.log10(tolerance)
+    places = F.when(is_shift, F.round(digits)).otherwise(0.0)
     start, end = F.min_by("nav", "nav_date"), F.max_by("nav", "nav_date")
     return (
         with_previous_price(prices)
@@ -85,15 +93,14 @@ def returns_without_jumps(prices: DataFrame, factor: float) -> DataFrame:
 def history_differences(history_files: DataFrame, nav_history: DataFrame) -> DataFrame:
     """Count the days that each scheme's new history file adds, removes, changes and keeps.
 
-    ``history_files`` holds one checked file per scheme. Both sides are stacked and reduced to
-    their greatest price per day in a single aggregate.
+    ``history_files`` is a stored table of one checked file per scheme. Both sides are stacked and
+    reduced to their greatest price per day in a single aggregate.
     """
     new = history_files.select("scheme_code", "file_id", F.inline("points"))
-    stored = (
-        nav_history.where(~F.col("is_live"))
-        .join(history_files.select("scheme_code"), "scheme_code", "left_semi")
-        .select("scheme_code", "nav_date", finite(F.col("nav")).alias("stored_nav"))
+    histories = nav_history.where(~F.col("is_live")).select(
+        "scheme_code", "nav_date", finite(F.col("nav")).alias("stored_nav")
     )
+    stored = join_lookup(histories, history_files.select("scheme_code"), ["scheme_code"], "semi")
     days = (
         stack(new, stored)
         .groupBy("scheme_code", "nav_date")

@@ -33,10 +33,15 @@ def dated_rows(nav_history: DataFrame) -> DataFrame:
     return nav_history.where(_has_key()).withColumn("nav", finite(F.col("nav")))
 
 
+def is_usable_price() -> Column:
+    """Whether ``nav`` is finite and above zero; null if it is null."""
+    # NaN sorts above infinity, and plain comparisons reach the Parquet reader.
+    return (F.col("nav") > 0) & (F.col("nav") < math.inf)
+
+
 def usable_rows(nav_history: DataFrame) -> DataFrame:
     """The rows with a code, a date and a finite price above zero."""
-    # NaN sorts above infinity, and plain comparisons reach the Parquet reader.
-    return nav_history.where(_has_key() & (F.col("nav") > 0) & (F.col("nav") < math.inf))
+    return nav_history.where(_has_key() & is_usable_price())
 
 
 def lookback_start(as_of: date, lookback_days: int) -> date:

@@ -38,14 +38,22 @@ def _with_documents(responses: DataFrame) -> DataFrame:
 
 
 def history_replies(responses: DataFrame) -> DataFrame:
-    """The attempts at a full history, with the ``scheme_code`` asked for and the ``document``."""
-    return _with_documents(responses.where(~asks_latest(F.col("url_path"))))
+    """The attempts at a full history, with the ``scheme_code`` asked for and the ``document``.
+
+    An attempt that brought no prices has a ``reason``.
+    """
+    data = F.col("document.data")
+    reason = F.when(data.isNull(), F.coalesce(attempt_failure(), F.lit("no_data"))).when(
+        F.size(data) == 0, "empty_data"
+    )
+    attempts = _with_documents(responses.where(~asks_latest(F.col("url_path"))))
+    return attempts.withColumn("reason", reason).drop("body")
 
 
 def failed_histories(replies: DataFrame) -> DataFrame:
-    """The :func:`history_replies` that brought no ``data`` array, with the ``reason``."""
-    reason = F.coalesce(attempt_failure(), F.lit("no_data"))
-    return replies.where(F.col("document.data").isNull()).withColumn("reason", reason)
+    """The :func:`history_replies` that brought no prices."""
+    failed = replies.where(F.col("reason").isNotNull())
+    return failed.select("response_id", "scheme_code", "http_status", "reason")
 
 
 def latest_histories(replies: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from navledger.functions.finance import (
     return_percentage,
 )
 from navledger.operators.frames import stack
+from navledger.operators.joins import is_small
 from navledger.operators.prices import (
     daily_prices,
     dated_rows,
@@ -29,9 +30,6 @@ from navledger.session import materialize
 
 MIN_DAYS_TO_ANNUALISE = 360
 
-# Up to this many first or last days of schemes, at some fifty bytes each, are broadcast.
-MAX_BROADCAST_DAYS = 1_000_000
-
 
 def best_first() -> list[Column]:
     """The order of every ranking: highest return first, nulls last, then the lower code."""
@@ -95,8 +93,8 @@ def endpoint_rows(rows: DataFrame, *endpoints: str) -> DataFrame:
     bounds = rows.groupBy("scheme_code").agg(
         F.min("nav_date").alias("start"), F.max("nav_date").alias("latest")
     )
-    days = materialize(bounds.unpivot("scheme_code", endpoints, "endpoint", "nav_date"), "days")
-    if days.count() <= MAX_BROADCAST_DAYS:
+    days = bounds.unpivot("scheme_code", endpoints, "endpoint", "nav_date")
+    if is_small(rows) or is_small(days := materialize(days, "days")):
         return rows.join(F.broadcast(days), ["scheme_code", "nav_date"])
     candidates = stack(*[_partition_candidates(rows, endpoint) for endpoint in endpoints])
     return candidates.join(days, ["scheme_code", "nav_date", "endpoint"], "left_semi")

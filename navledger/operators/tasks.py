@@ -1,11 +1,14 @@
 """Crawl tasks: planning them, carrying them as messages and routing them to the service."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navledger.functions.json_documents import decode_task, encode_task
 from navledger.functions.names import landed_file_name, url_path
 from navledger.operators.coverage import price_gaps
+from navledger.operators.prices import is_usable_price
 
 
 def plan_tasks(listed: DataFrame, status: DataFrame, *per: str) -> DataFrame:
@@ -55,6 +58,41 @@ def repair_tasks(tasks: DataFrame, nav_history: DataFrame, max_gap_days: int) ->
     )
 
 
+def damaged_histories(tasks: DataFrame, nav_history: DataFrame, max_gap_days: int) -> DataFrame:
+    """History tasks for the schemes that count as loaded, with the first ``reason`` that applies.
+
+    A history is ``missing``, has a ``gap``, or has a ``bad_row`` without a date or usable price.
+    """
+    is_sound = (F.col("nav_date").isNotNull() & is_usable_price()).eqNullSafe(True)
+    histories = nav_history.where(~F.col("is_live")).groupBy("scheme_code")
+    gaps = price_gaps(nav_history, max_gap_days).groupBy("scheme_code")
+    reason = (
+        F.when(F.col("is_sound").isNull(), "missing")
+        .when(F.col("gaps").isNotNull(), "gap")
+        .when(~F.col("is_sound"), "bad_row")
+        .alias("reason")
+    )
+    return (
+        tasks.where(~F.col("crawl_historical"))
+        .join(histories.agg(F.bool_and(is_sound).alias("is_sound")), "scheme_code", "left")
+        .join(gaps.agg(F.count("*").alias("gaps")), "scheme_code", "left")
+        .select("scheme_code", F.lit(True).alias("crawl_historical"), reason)
+        .dropna(subset="reason")
+    )
+
+
+def as_queue_messages(tasks: DataFrame, purpose: str) -> DataFrame:
+    """Tasks of a ``run_date`` in the layout of ``crawl_messages``, sent as that day begins.
+
+    A message's id follows from the purpose, day and scheme, so planning again repeats it.
+    """
+    return with_messages(tasks).select(
+        F.xxhash64(F.lit(purpose), "run_date", "scheme_code").alias("message_id"),
+        F.col("run_date").cast("timestamp_ntz").alias("sent_at"),
+        F.col("message").alias("body"),
+    )
+
+
 def with_messages(tasks: DataFrame) -> DataFrame:
     """Add each task's JSON ``message``."""
     return tasks.withColumn("message", encode_task(F.col("scheme_code"), F.col("crawl_historical")))
@@ -73,12 +111,16 @@ def with_requests(tasks: DataFrame, day: str) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """One routed task per distinct message; code, path and name are null if it is undecodable."""
+def decode_messages(messages: DataFrame, fetch_date: date | None = None) -> DataFrame:
+    """One routed task per distinct message; code, path and name are null if it is undecodable.
+
+    Tasks are fetched on ``fetch_date`` or, without one, each on the day that it was sent.
+    """
     tasks = messages.select(
         "message_id",
         "sent_at",
         F.col("body").alias("message"),
         F.inline(F.array(decode_task(F.col("body")))),
     )
-    return with_requests(tasks.distinct(), "sent_at")
+    day = F.lit(fetch_date) if fetch_date else F.col("sent_at")
+    return with_requests(tasks.distinct().withColumn("fetch_date", day), "fetch_date")

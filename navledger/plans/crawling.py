@@ -1,4 +1,4 @@
-"""Planning crawl tasks, fetching them and landing the replies."""
+"""Planning crawl tasks, handing them over through the store's queue, and fetching them."""
 
 from datetime import date
 
@@ -6,33 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.defaults import RUN_DATE
+from navledger.operators import scheme_lists
+from navledger.operators.coverage import priced_days_gained
+from navledger.operators.joins import join_lookup
 from navledger.operators.tasks import (
+    as_queue_messages,
+    damaged_histories,
     decode_messages,
     most_urgent,
     plan_tasks,
     repair_tasks,
     with_messages,
 )
-from navledger.operators.time_spans import TimeSpan, today, within_span_of
+from navledger.operators.time_spans import TimeSpan, within_span_of
 from navledger.plans.lists import apply_newest_list
+from navledger.plans.loading import load_replies
 from navledger.session import materialize, spread
 from navledger.sources.http_client import HttpSettings
-from navledger.sources.service import REQUEST_KEY, HttpService, PriceService, RecordedService
-from navledger.sources.store import Store
-from navledger.sources.tables import read_table
+from navledger.sources.service import (
+    REQUEST_KEY,
+    NewestRecordings,
+    PriceService,
+    RecordedService,
+    choose_service,
+)
+from navledger.sources.store import STORED_TABLES, Store
+from navledger.sources.tables import open_store, read_table
+
+# A scheme can have one queued task a day for each of these purposes.
+DAILY, REPAIR = "daily", "repair"
 
 
-def queue_tasks(store: Store, schemes: DataFrame, status: DataFrame, run_date: date) -> None:
-    """Write one task per listed scheme as the tasks of ``run_date``, leaving other dates alone."""
+def write_day_tasks(store: Store, schemes: DataFrame, status: DataFrame, run_date: date) -> DataFrame:
+    """Store and return one task per listed scheme for ``run_date``, leaving other dates alone."""
     tasks = with_messages(plan_tasks(schemes, status)).withColumn("run_date", F.lit(run_date))
     store.tasks.write(tasks, str(run_date))
+    return store.tasks.read_batch(str(run_date))
+
+
+def enqueue(store: Store, tasks: DataFrame, purpose: str) -> None:
+    """Append stored tasks to the store's queue as messages, but for those that it already holds."""
+    messages = as_queue_messages(tasks, purpose)
+    same_span = within_span_of(messages, "sent_at")
+    store.queue.append(store.queue.unseen(messages, ["message_id"], same_span))
 
 
 def _with_outcomes(tasks: DataFrame, answers: DataFrame) -> DataFrame:
     """Add each task's ``outcome``, and its ``response_id`` or else the ``reason`` for none."""
     bad_task, has_landed = F.when(F.col("url_path").isNull(), "bad_task"), F.col("failure").isNull()
     answers = answers.select(*REQUEST_KEY, "response_id", "failure")
-    return tasks.join(answers, REQUEST_KEY, "left").withColumns(
+    return join_lookup(tasks, answers, REQUEST_KEY, "left").withColumns(
         {
             "outcome": bad_task.when(has_landed, "landed").otherwise("failed"),
             "response_id": F.when(has_landed, F.col("response_id")),
@@ -49,8 +72,8 @@ def handle_messages(store: Store, messages: DataFrame, service: PriceService) ->
     """
     same_span = within_span_of(messages, "sent_at")
     new = store.handled.unseen(spread(messages), ["message_id"], same_span)
-    tasks = materialize(decode_messages(new), "tasks")
-    span = TimeSpan.of(tasks, "sent_at")
+    tasks = materialize(decode_messages(new, service.fetch_date()), "tasks")
+    span = TimeSpan.of(tasks.select(F.col("fetch_date").cast("timestamp_ntz")), "fetch_date")
     if span is None:
         return
 
@@ -69,21 +92,15 @@ def message_outcomes(store: Store) -> DataFrame:
     return store.handled.read().drop("sent_at", "fetch_date")
 
 
-def crawl_list_and_queue(store: Store, messages: DataFrame, service: PriceService) -> DataFrame:
-    """Refresh the scheme list from a service, work off the queue and return the outcomes."""
-    apply_newest_list(store, service.fetch_list(store.spark, today()))
-    handle_messages(store, messages, service)
-    return message_outcomes(store)
-
-
 def plan_crawl(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Queue a task for every listed scheme: its full history if new, else its latest price."""
     store = Store(spark, store_dir)
     status = read_table(spark, data_dir, "historical_data_status")
-    queue_tasks(store, read_table(spark, data_dir, "schemes"), status, run_date)
-    return store.tasks.read_batch(str(run_date))
+    tasks = write_day_tasks(store, read_table(spark, data_dir, "schemes"), status, run_date)
+    enqueue(store, tasks, DAILY)
+    return tasks
 
 
 def limit_crawl_tasks(spark: SparkSession, data_dir: str, budget: int = 50) -> DataFrame:
@@ -92,15 +109,29 @@ def limit_crawl_tasks(spark: SparkSession, data_dir: str, budget: int = 50) -> D
     return most_urgent(plan_tasks(read_table(spark, data_dir, "schemes"), status), budget)
 
 
-def plan_repair_crawl(spark: SparkSession, data_dir: str, max_gap_days: int = 14) -> DataFrame:
-    """Plan history fetches for loaded schemes whose history is missing or has holes.
+def plan_repair_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    max_gap_days: int = 14,
+) -> DataFrame:
+    """Queue history fetches for loaded schemes whose history is missing or has holes.
 
-    The daily plan never asks for these again. Each task comes as a message that can be queued.
+    The daily plan never asks for these again.
     """
     nav_history = read_table(spark, data_dir, "nav_history")
     status = read_table(spark, data_dir, "historical_data_status")
-    tasks = plan_tasks(read_table(spark, data_dir, "schemes"), status)
-    return with_messages(repair_tasks(tasks, nav_history, max_gap_days)).drop("crawl_historical")
+    listed = plan_tasks(read_table(spark, data_dir, "schemes"), status)
+    tasks = repair_tasks(listed, nav_history, max_gap_days)
+    queued = _enqueue_repairs(Store(spark, store_dir), tasks, run_date)
+    return with_messages(queued).drop("crawl_historical", "run_date")
+
+
+def _enqueue_repairs(store: Store, tasks: DataFrame, run_date: date) -> DataFrame:
+    tasks = materialize(tasks.withColumn("run_date", F.lit(run_date)), "repairs")
+    enqueue(store, tasks, REPAIR)
+    return tasks
 
 
 def decode_crawl_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,14 +153,103 @@ def crawl_and_land(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def crawl_live_service(
     spark: SparkSession,
     data_dir: str,
-    service_url: str,
+    service_url: str | None = None,
     store_dir: str | None = None,
     requests_per_second: float = HttpSettings.requests_per_second,
     connections: int = HttpSettings.connections,
 ) -> DataFrame:
-    """Fetch the scheme list and the queued tasks from the web service at ``service_url``."""
-    settings = HttpSettings(
-        service_url, requests_per_second=requests_per_second, connections=connections
+    """Fetch the scheme list and the queued tasks from the web service at ``service_url``.
+
+    However many days of tasks have piled up, each path is fetched once and dated today. Without an
+    address nothing is sent: the crawl is replayed from the replies recorded in ``data_dir``.
+    """
+    service = choose_service(
+        RecordedService(data_dir),
+        service_url,
+        requests_per_second=requests_per_second,
+        connections=connections,
+    )
+    store = Store(spark, store_dir)
+    apply_newest_list(store, service.fetch_list(spark, service.fetch_date() or RUN_DATE))
+    handle_messages(store, read_table(spark, data_dir, "crawl_messages"), service)
+    return message_outcomes(store)
+
+
+def _work_off_queue(store: Store, service: PriceService) -> None:
+    handle_messages(store, store.queue.read(), service)
+    load_replies(store)
+
+
+def crawl_queue(
+    spark: SparkSession,
+    data_dir: str,
+    service_url: str | None = None,
+    recordings_dir: str | None = None,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Fetch and load the pending tasks in the queue of the store at ``data_dir``.
+
+    Replies come from ``service_url`` today, or else from those recorded on ``run_date``. Each path
+    is fetched once. Returns what became of each path and file, with its number of tasks.
+    """
+    store = Store(spark, data_dir)
+    recorded = RecordedService(recordings_dir or data_dir, run_date)
+    _work_off_queue(store, choose_service(recorded, service_url))
+    asked, answered = ["url_path", "scheme_code"], ["file_name", "outcome", "response_id"]
+    first_planned = F.min("sent_at").cast("date")
+    return (
+        store.handled.read()
+        .groupBy(*asked, *answered)
+        .agg(F.count("*").alias("task_count"), first_planned.alias("first_planned"))
+        .select(*asked, "task_count", "first_planned", *answered)
+    )
+
+
+def crawl_planned_tasks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Queue the tasks of every good list up to ``run_date``, then work off that backlog at once."""
+    store = open_store(spark, data_dir, store_dir, "historical_data_status")
+    pages = read_table(spark, data_dir, "list_responses").where(F.col("fetch_date") <= run_date)
+    listed = scheme_lists.entries(scheme_lists.pages_of(pages, scheme_lists.good_list_dates(pages)))
+    tasks = plan_tasks(listed.withColumnRenamed("fetch_date", "run_date"), store.status(), "run_date")
+    enqueue(store, materialize(tasks, "planned-tasks"), DAILY)
+    return crawl_queue(spark, store.root, recordings_dir=data_dir, run_date=run_date)
+
+
+def repair_nav_history(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    service_url: str | None = None,
+    run_date: date = RUN_DATE,
+    max_gap_days: int = 14,
+) -> DataFrame:
+    """Fetch and load again each history that is missing or damaged, and count the days gained.
+
+    Replies come from ``service_url``, or else are the newest recorded in ``data_dir``. A scheme
+    whose fetch ``failed`` or whose reply was ``rejected`` keeps its prices.
+    """
+    store = open_store(spark, data_dir, store_dir, *STORED_TABLES)
+    service = choose_service(NewestRecordings(data_dir, run_date), service_url)
+    before, listed = store.prices.read(), plan_tasks(store.scheme_list.read(), store.status())
+    damaged = damaged_histories(listed, before, max_gap_days)
+    tasks = _enqueue_repairs(store, damaged, service.fetch_date())
+    _work_off_queue(store, service)
+
+    fetches = store.handled.read().join(as_queue_messages(tasks, REPAIR), "message_id", "semi")
+    loaded = store.archive.read().selectExpr("file_id AS response_id", "file_name", "points")
+    outcome = (
+        F.when(F.col("response_id").isNull(), "failed")
+        .when(F.col("points").isNull(), "rejected")
+        .otherwise("loaded")
+    )
+    outcomes = fetches.join(loaded, ["response_id", "file_name"], "left").select(
+        "scheme_code", outcome.alias("outcome")
+    )
+    return (
+        tasks.select("scheme_code", "reason")
+        .join(outcomes, "scheme_code")
+        .join(priced_days_gained(before, store.prices.read(), tasks), "scheme_code", "left")
+        .fillna(0)
     )
-    messages = read_table(spark, data_dir, "crawl_messages")
-    return crawl_list_and_queue(Store(spark, store_dir), messages, HttpService(settings))

@@ -1,6 +1,18 @@
 """The results of :mod:`navledger.plans.crawling` at their default options, in DuckDB SQL."""
 
-from navledger.plans.shared_sql import GOOD_REPLIES, LOADED_CODES, PRICES, QUEUED_TASKS
+from navledger.plans.shared_sql import (
+    DOCUMENT,
+    GOOD_REPLIES,
+    HAS_BAD_DATE,
+    LIST_ENTRIES,
+    LOADED_CODES,
+    POINT_COUNT,
+    POINT_DATE,
+    POINT_NAV,
+    PRICES,
+    QUEUED_TASKS,
+    STATED_CODE,
+)
 
 _TASKS = f"""{LOADED_CODES},
 tasks AS (
@@ -45,3 +57,54 @@ SELECT message_id, scheme_code, url_path, file_name,
        response_id
 FROM queued LEFT JOIN good_replies USING (url_path, fetch_date)
 """
+
+CRAWL_LIVE_SERVICE = CRAWL_AND_LAND
+
+CRAWL_PLANNED_TASKS = f"""
+WITH {LIST_ENTRIES}, {LOADED_CODES}, {GOOD_REPLIES}, paths AS (
+    SELECT scheme_code, count(DISTINCT fetch_date) AS task_count, min(fetch_date) AS first_planned,
+           scheme_code IN (FROM loaded_codes) AS is_live
+    FROM entries WHERE scheme_code IS NOT NULL AND fetch_date <= DATE '2025-01-06' GROUP BY 1
+)
+SELECT url_path, scheme_code, task_count, first_planned,
+       scheme_code || if(is_live, '_2025-01-06.live', '') || '.json' AS file_name,
+       if(response_id IS NULL, 'failed', 'landed') AS outcome, response_id
+FROM (SELECT *, '/mf/' || scheme_code || if(is_live, '/latest', '') AS url_path FROM paths)
+LEFT JOIN (FROM good_replies WHERE fetch_date = DATE '2025-01-06') USING (url_path)
+"""
+
+REPAIR_NAV_HISTORY = f"""
+WITH {_TASKS}, {PRICES}, reasons AS (
+    SELECT scheme_code, CASE
+        WHEN NOT EXISTS (FROM nav_history h WHERE h.scheme_code = t.scheme_code AND NOT is_live)
+            THEN 'missing'
+        WHEN scheme_code IN (SELECT scheme_code FROM steps WHERE gap_days > 14) THEN 'gap'
+        WHEN scheme_code IN (
+            SELECT scheme_code FROM (FROM nav_history EXCEPT FROM usable) WHERE NOT is_live)
+            THEN 'bad_row' END AS reason
+    FROM tasks t WHERE NOT crawl_historical
+), newest AS (
+    SELECT url_path, {DOCUMENT} AS doc FROM nav_responses
+    WHERE http_status = 200 AND json_valid(body) QUALIFY row_number() OVER (
+        PARTITION BY url_path ORDER BY requested_at DESC, response_id DESC) = 1
+), repairs AS MATERIALIZED (
+    SELECT scheme_code, reason, doc, CASE WHEN url_path IS NULL THEN 'failed'
+        WHEN {STATED_CODE} = scheme_code AND {POINT_COUNT} > 0 AND NOT {HAS_BAD_DATE} THEN 'loaded'
+        ELSE 'rejected' END AS outcome
+    FROM reasons LEFT JOIN newest ON url_path = '/mf/' || scheme_code WHERE reason IS NOT NULL
+), old_days AS (
+    SELECT DISTINCT scheme_code, nav_date FROM usable
+), new_days AS (
+    SELECT scheme_code, nav_date FROM usable JOIN repairs USING (scheme_code)
+    WHERE is_live OR outcome <> 'loaded'
+    UNION SELECT scheme_code, {POINT_DATE} AS nav_date
+    FROM (SELECT scheme_code, unnest(json_extract(doc, '$.data[*]')) AS point
+          FROM repairs WHERE outcome = 'loaded')
+    WHERE nav_date IS NOT NULL AND {POINT_NAV} > 0
+), gained AS (FROM new_days EXCEPT FROM old_days)
+SELECT scheme_code, reason, outcome,
+       (SELECT count(*) FROM old_days d WHERE d.scheme_code = r.scheme_code) AS days_before,
+       (SELECT count(*) FROM new_days d WHERE d.scheme_code = r.scheme_code) AS days_after,
+       (SELECT count(*) FROM gained d WHERE d.scheme_code = r.scheme_code) AS days_gained
+FROM repairs r
+"""

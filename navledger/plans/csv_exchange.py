@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.defaults import AS_OF, LOOKBACK_DAYS
-from navledger.functions.names import price_file_name
+from navledger.functions.names import metadata_file_name, price_file_name
 from navledger.functions.values import finite, non_empty
 from navledger.operators.frames import column_fill, stack
 from navledger.operators.prices import lookback_start
 from navledger.operators.returns import listed_returns
+from navledger.schemas import METADATA_FIELDS
 from navledger.session import fresh_folder, spread
 from navledger.sources import catalog, text_store
-from navledger.sources.batch_table import CSV, PARQUET, SPLITTABLE_CSV, publish
+from navledger.sources.batch_table import CSV, CSV_WITH_NULLS, PARQUET, SPLITTABLE_CSV
+from navledger.sources.exports import publish
 from navledger.sources.store import STORED_TABLES
 from navledger.sources.tables import read_table
 
 PRICES_PER_HOUSE = """
-SELECT fund_house, count(*) AS scheme_count, sum(price_rows) AS price_rows,
-       max(last_date) AS last_date
+SELECT nullif(fund_house, '') AS fund_house, count(scheme_code) AS scheme_count,
+       coalesce(sum(price_rows), 0) AS price_rows, max(last_date) AS last_date
 FROM (SELECT scheme_code, count(*) AS price_rows, max(nav_date) AS last_date
       FROM nav_history GROUP BY scheme_code)
-JOIN scheme_metadata USING (scheme_code)
-WHERE fund_house <> ''
-GROUP BY fund_house
+FULL JOIN scheme_metadata USING (scheme_code)
+FULL JOIN (SELECT DISTINCT scheme_code FROM schemes WHERE scheme_code IS NOT NULL)
+    USING (scheme_code)
+GROUP BY 1
 """
 
 
@@ -85,6 +88,22 @@ def export_nav_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish(rows, output_dir or fresh_folder(spark, "price-export"), SPLITTABLE_CSV)
 
 
+def export_metadata_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the metadata table as CSV, each row with the name of its scheme's text-store file.
+
+    Commas, quotes, line breaks and white space survive. Null and empty text are empty fields.
+    """
+    text = {name: non_empty(F.col(name)) for name in METADATA_FIELDS}
+    rows = (
+        read_table(spark, data_dir, "scheme_metadata")
+        .withColumns(text | {"source_name": metadata_file_name(F.col("scheme_code"))})
+        .select(*text_store.LAYOUTS["scheme_metadata"], "source_name")
+    )
+    return publish(rows, output_dir or fresh_folder(spark, "metadata-export"), CSV)
+
+
 def export_scheme_returns(
     spark: SparkSession,
     data_dir: str,
@@ -104,13 +123,21 @@ def export_scheme_returns(
 def export_query_result(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sql: str = PRICES_PER_HOUSE
 ) -> DataFrame:
-    """Run any Spark SQL query over the four stored tables, and write its result as CSV.
+    r"""Run any Spark SQL query over the four stored tables, and write its result as CSV.
 
-    The default query shows how many schemes and prices the store holds for each fund house.
+    A null is written as ``\N`` and empty text as ``""``. Text that itself is an N after
+    backslashes gets one backslash more. The default query counts the schemes and prices of each
+    fund house, and those without one under a null house.
     """
     tables = {name: read_table(spark, data_dir, name) for name in STORED_TABLES}
-    # The tables are named for this one statement, so no view of the session is touched.
-    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    result = spark.sql(f"WITH {names} ({query}\n)", **tables)
-    return publish(result, output_dir or fresh_folder(spark, "query-result"), CSV)
+    result = _replace_in_texts(catalog.query_tables(spark, sql, tables), r"\A\\+N\z", r"\\$0")
+    stored = publish(result, output_dir or fresh_folder(spark, "query-result"), CSV_WITH_NULLS)
+    return _replace_in_texts(stored, r"\A\\(\\+N)\z", "$1")
+
+
+def _replace_in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    # Columns go by position, since a query may give them any names.
+    plain = rows.toDF(*[f"column_{place}" for place in range(len(rows.columns))])
+    texts = [name for name, kind in plain.dtypes if kind == "string"]
+    replaced = {name: F.regexp_replace(name, pattern, replacement) for name in texts}
+    return plain.withColumns(replaced).toDF(*rows.columns)

@@ -59,10 +59,23 @@ SELECT scheme_code, nav_date, {FINITE_NAV} AS nav,
 FROM nav_history
 """
 
+EXPORT_METADATA_CSV = """
+SELECT nullif(fund_house, '') AS fund_house, nullif(scheme_type, '') AS scheme_type,
+       nullif(scheme_category, '') AS scheme_category, scheme_code,
+       nullif(scheme_name, '') AS scheme_name,
+       'scheme_metadata_' || scheme_code || '.csv' AS source_name
+FROM scheme_metadata
+"""
+
 EXPORT_QUERY_RESULT = """
-SELECT fund_house, count(DISTINCT scheme_code) AS scheme_count, count(*) AS price_rows,
-       max(nav_date) AS last_date
-FROM nav_history JOIN scheme_metadata USING (scheme_code) WHERE fund_house <> '' GROUP BY 1
+WITH mentions AS (
+    SELECT scheme_code, nav_date, true AS is_price FROM nav_history
+    UNION ALL BY NAME SELECT scheme_code FROM scheme_metadata
+    UNION ALL BY NAME SELECT scheme_code FROM schemes WHERE scheme_code IS NOT NULL
+)
+SELECT nullif(fund_house, '') AS fund_house, count(DISTINCT scheme_code) AS scheme_count,
+       count(is_price) AS price_rows, max(nav_date) AS last_date
+FROM mentions LEFT JOIN scheme_metadata USING (scheme_code) GROUP BY 1
 """
 
 EXPORT_SCHEME_RETURNS = f"""

@@ -33,6 +33,7 @@ def apply_newest_list(store: Store, pages: DataFrame) -> None:
         return
     rows = scheme_lists.snapshot_rows(scheme_lists.pages_of(pages, [newest]))
     store.scheme_list.replace(rows, str(newest))
+    store.refresh_views()
 
 
 def refresh_scheme_list(

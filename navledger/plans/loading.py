@@ -11,21 +11,39 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navledger.defaults import AS_OF, LOOKBACK_DAYS
 from navledger.operators import payloads
-from navledger.operators.coverage import stored_row_counts
-from navledger.operators.prices import dated_rows, one_per_day
+from navledger.operators.coverage import scheme_holdings, stored_row_counts
+from navledger.operators.prices import dated_rows, lookback_start, one_per_day
 from navledger.operators.replies import as_landed_files
 from navledger.operators.time_spans import TimeSpan, days_in, within_span_of
 from navledger.schemas import FILE_KEY
 from navledger.session import cached, concurrently, fresh_folder, materialize, spread
-from navledger.sources.batch_table import PARQUET, BatchTable, publish
-from navledger.sources.catalog import PartitionedStatus, database_for
-from navledger.sources.landing_folder import read_landing_folder
-from navledger.sources.store import Store
+from navledger.sources.batch_table import PARQUET, BatchTable
+from navledger.sources.catalog import PartitionedStatus, database_for, declared_table, query_tables
+from navledger.sources.exports import publish
+from navledger.sources.landing_folder import read_new_files
+from navledger.sources.store import STORED_TABLES, Store
 from navledger.sources.tables import open_store, read_table
 
 log = logging.getLogger(__name__)
 
+RETURNS_REPORT = f"""
+WITH lookback AS (
+    SELECT scheme_code, count(*) AS lookback_rows,
+           max(struct(-unix_date(nav_date), nav)).nav AS start_nav,
+           max(struct(nav_date, nav)).nav AS latest_nav
+    FROM nav_history WHERE nav_date >= DATE '{lookback_start(AS_OF, LOOKBACK_DAYS)}'
+    GROUP BY scheme_code
+), loads AS (
+    SELECT scheme_code, count(*) AS status_rows FROM historical_data_status GROUP BY scheme_code
+)
+SELECT scheme_code, fund_house, lookback_rows, coalesce(status_rows, 0) AS status_rows, start_nav,
+       latest_nav, try_divide(latest_nav - start_nav, start_nav) * 100 AS return_percentage
+FROM lookback JOIN (SELECT DISTINCT scheme_code FROM schemes) USING (scheme_code)
+LEFT JOIN scheme_metadata USING (scheme_code) LEFT JOIN loads USING (scheme_code)
+"""
+
 
 class Load:
     """Some checked files, which landed within ``span``, and the writes that take them in."""
@@ -69,56 +87,104 @@ class Load:
         table.append(table.unseen(rows, FILE_KEY, self._same_span))
 
 
+Steps = Sequence[Callable[[Load], None]]
 WHOLE_LOAD = (Load.write_data, Load.write_status, Load.write_archive)
 
 
-def load_files(
-    store: Store, files: DataFrame, steps: Sequence[Callable[[Load], None]] = WHOLE_LOAD
-) -> None:
-    """Run the steps of a load on those files that are neither archived nor quarantined yet.
-
-    The files are parsed once for all steps. If none is pending, nothing is written.
-    """
+def _pending(store: Store, files: DataFrame) -> DataFrame:
+    """The ``.json`` files that are neither archived nor quarantined yet."""
     files = payloads.json_files(files)
     pending, same_span = spread(files), within_span_of(files, "landed_at")
     for done in (store.archive, store.quarantine):
         pending = done.unseen(pending, FILE_KEY, same_span)
+    return pending
+
+
+def _load_pending(store: Store, pending: DataFrame, steps: Steps = WHOLE_LOAD) -> None:
     with cached(payloads.check_files(pending)) as checked:
         times = F.min("landed_at"), F.max("landed_at")
         summary = checked.groupBy("verdict").agg(F.count("*"), *times).collect()
-        if not summary:
-            return
-        verdicts, counts, firsts, lasts = zip(*summary, strict=True)
-        log.info("pending files by verdict: %s", dict(zip(verdicts, counts, strict=True)))
-        load = Load(store, checked, TimeSpan(min(firsts), max(lasts)))
-        for step in steps:
-            step(load)
+        if summary:
+            verdicts, counts, firsts, lasts = zip(*summary, strict=True)
+            log.info("pending files by verdict: %s", dict(zip(verdicts, counts, strict=True)))
+            load = Load(store, checked, TimeSpan(min(firsts), max(lasts)))
+            for step in steps:
+                step(load)
+    store.refresh_views()
+
+
+def load_files(store: Store, files: DataFrame, steps: Steps = WHOLE_LOAD) -> None:
+    """Run the steps of a load on those files that are neither archived nor quarantined yet.
+
+    The files are parsed once for all steps. If none is pending, nothing is written.
+    """
+    _load_pending(store, _pending(store, files), steps)
+
+
+def load_replies(store: Store) -> None:
+    """Load what crawls of the queue have landed. A reply that served two crawls loads once."""
+    pending = _pending(store, as_landed_files(store.replies.read()))
+    _load_pending(store, pending.dropDuplicates(list(FILE_KEY)))
 
 
 def ingest_payloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Flatten the landed files into the store's tables, and return its prices.
 
-    Bad files are quarantined and do not hold up the others. A rerun finds nothing pending.
+    The newest valid history of a scheme wins, and the newest live file of a scheme and day. Bad
+    files are quarantined and do not hold up the others. A rerun finds nothing pending.
     """
     store = Store(spark, store_dir)
     load_files(store, read_table(spark, data_dir, "landed_files"))
-    return store.prices.read_by_file()
+    run_date = F.when(F.col("is_live"), F.col("load_date"))
+    return store.prices.read().withColumn("run_date", run_date).drop("load_date")
 
 
 def ingest_folder(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the ``.json`` files that lie in ``data_dir`` itself, and return the store's prices."""
+    """Load the ``.json`` files delivered to the folder ``data_dir`` since the last run.
+
+    A file that was loaded is not opened again, unless its name is delivered anew. Returns the
+    store's prices, each with the file that it came from.
+    """
     store = Store(spark, store_dir)
-    load_files(store, read_landing_folder(spark, data_dir))
-    return store.prices.read_by_file()
+    done = store.archive.read().select(*FILE_KEY).union(store.quarantine.read().select(*FILE_KEY))
+    for files in read_new_files(spark, data_dir, done):
+        _load_pending(store, files)
+    return store.prices.read_with_files()
 
 
 def ingest_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what a crawl of the queue has landed in the store at ``data_dir``; return its prices."""
     store = Store(spark, data_dir)
-    load_files(store, as_landed_files(store.replies.read()))
+    load_replies(store)
     return store.prices.read_by_file()
 
 
+def register_store(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Declare the four tables of the store at ``data_dir`` in a database, and list them.
+
+    They are views over the store's own files, without replaced rows. Every later load that runs
+    with the same catalog brings them up to date.
+    """
+    database = database or database_for(data_dir)
+    Store(spark, data_dir).declare(database)
+    return spark.sql("SHOW TABLES IN IDENTIFIER(?)", [database]).where("NOT isTemporary")
+
+
+def query_loaded_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, sql: str = RETURNS_REPORT
+) -> DataFrame:
+    """Declare a store's tables, load the landed files into it, and query the tables by name.
+
+    The default query gives each listed scheme's five-year return, with the rows behind it.
+    """
+    store = open_store(spark, data_dir, store_dir, *STORED_TABLES)
+    database = database_for(store.root)
+    store.declare(database)
+    load_files(store, read_table(spark, data_dir, "landed_files"))
+    views = {name: declared_table(spark, database, name) for name in STORED_TABLES}
+    return query_tables(spark, sql, views)
+
+
 def resume_interrupted_ingest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -222,6 +288,20 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(folder,) for folder in unused], "folder STRING")
 
 
+def load_and_compact(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Work off a backlog of landed files, a batch for each day, and then compact the store.
+
+    Returns what the compacted tables hold of each scheme.
+    """
+    tables = ("nav_history", "scheme_metadata", "historical_data_status")
+    store = open_store(spark, data_dir, store_dir, *tables)
+    files = read_table(spark, data_dir, "landed_files")
+    for day in days_in(files, "landed_at"):
+        load_files(store, files.where(TimeSpan.of_day(day).holds("landed_at")))
+    store.compact()
+    return scheme_holdings(*map(store.read, tables))
+
+
 def compact_nav_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,11 +1,11 @@
 """The results of :mod:`navledger.plans.loading` at their default options, in DuckDB SQL."""
 
-from navledger.plans.shared_sql import DATED_PRICES, FINITE_NAV, LANDED_FILES, POINT_COUNT
+from navledger.plans.shared_sql import CUTOFF, DATED_PRICES, FINITE_NAV, LANDED_FILES, POINT_COUNT
 
 INGEST_PAYLOADS = f"""
 WITH {LANDED_FILES}
 SELECT scheme_code, nav_date, nav, is_live, run_date
-FROM newest_per_name JOIN file_points USING (file_id)
+FROM newest_per_slot JOIN file_points USING (file_id)
 """
 
 RESUME_INTERRUPTED_INGEST = f"""
@@ -72,3 +72,49 @@ FROM (FROM historical_data_status UNION ALL SELECT scheme_code, true FROM valid_
 WRITE_PARTITIONED_STATUS = "SELECT scheme_code, crawled_historical_data FROM historical_data_status"
 
 COMPACT_NAV_HISTORY = f"WITH {DATED_PRICES} SELECT * FROM winners"
+
+_LOADED_STORE = f"""{LANDED_FILES},
+stored_prices AS (
+    SELECT scheme_code, nav_date, {FINITE_NAV} AS nav, is_live FROM nav_history h
+    WHERE NOT EXISTS (
+        FROM newest_per_slot n WHERE n.scheme_code = h.scheme_code
+            AND n.run_date IS NOT DISTINCT FROM if(h.is_live, h.load_date, NULL))
+    UNION ALL
+    SELECT scheme_code, nav_date, nav, is_live FROM newest_per_slot JOIN file_points USING (file_id)
+), new_metadata AS (
+    SELECT scheme_code, doc ->> '$.meta.fund_house' AS fund_house,
+           doc ->> '$.meta.scheme_name' AS scheme_name
+    FROM newest_per_slot WHERE NOT is_live
+), stored_metadata AS (
+    FROM new_metadata UNION ALL SELECT scheme_code, fund_house, scheme_name
+    FROM scheme_metadata ANTI JOIN new_metadata USING (scheme_code)
+), stored_status AS (
+    SELECT scheme_code FROM historical_data_status UNION ALL SELECT scheme_code FROM valid_files
+)"""
+
+LOAD_AND_COMPACT = f"""
+WITH {_LOADED_STORE}
+SELECT scheme_code, count(*) FILTER (NOT is_live) AS history_rows,
+       count(*) FILTER (is_live) AS live_rows, count(is_status) AS status_rows,
+       max(nav_date) AS last_date, sum(nav) FILTER (nav > 0) AS nav_sum,
+       max(scheme_name) AS scheme_name
+FROM (FROM stored_prices UNION ALL BY NAME FROM stored_metadata
+      UNION ALL BY NAME SELECT scheme_code, true AS is_status FROM stored_status)
+GROUP BY 1
+"""
+
+QUERY_LOADED_STORE = f"""
+WITH {_LOADED_STORE}, days AS (
+    SELECT scheme_code, nav_date, max(nav) AS nav, count(*) AS copies FROM stored_prices
+    WHERE nav_date >= {CUTOFF} AND scheme_code IN (SELECT scheme_code FROM schemes) GROUP BY ALL
+), lookback AS (
+    SELECT scheme_code, sum(copies)::BIGINT AS lookback_rows,
+           first(nav ORDER BY nav_date) AS start_nav, last(nav ORDER BY nav_date) AS latest_nav
+    FROM days GROUP BY 1
+)
+SELECT scheme_code, fund_house, lookback_rows,
+       (SELECT count(*) FROM stored_status s WHERE s.scheme_code = l.scheme_code) AS status_rows,
+       start_nav, latest_nav,
+       (latest_nav - start_nav) / nullif(start_nav, 0) * 100 AS return_percentage
+FROM lookback l LEFT JOIN stored_metadata USING (scheme_code)
+"""

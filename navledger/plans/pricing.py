@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from navledger.operators import replies
 from navledger.operators.prices import in_period
-from navledger.session import fresh_folder, spread
-from navledger.sources.batch_table import PARQUET, publish
+from navledger.session import fresh_folder, materialize, spread
+from navledger.sources.batch_table import PARQUET
+from navledger.sources.exports import publish
 from navledger.sources.tables import read_table
 
 
@@ -19,15 +20,17 @@ def _history_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.history_replies(spread(read_table(spark, data_dir, "nav_responses")))
 
 
+def _wide_prices(history_replies: DataFrame) -> DataFrame:
+    return replies.wide_prices(replies.latest_histories(history_replies)).drop("point_index")
+
+
 def _pricing_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    histories = replies.latest_histories(_history_replies(spark, data_dir))
-    return replies.wide_prices(histories).drop("point_index")
+    return _wide_prices(_history_replies(spark, data_dir))
 
 
 def failed_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the attempts at a full history that brought no prices, with the reason."""
-    failed = replies.failed_histories(_history_replies(spark, data_dir))
-    return failed.select("response_id", "scheme_code", "http_status", "reason")
+    return replies.failed_histories(_history_replies(spark, data_dir))
 
 
 def build_pricing_frame(
@@ -35,11 +38,13 @@ def build_pricing_frame(
 ) -> DataFrame:
     """Turn each scheme's latest history reply into one wide table of prices and metadata.
 
-    The history requests that failed are reported in a table at ``failures_dir``.
+    The history requests that failed are reported in a table at ``failures_dir``. Each body is
+    parsed once for both.
     """
     failures_dir = failures_dir or fresh_folder(spark, "failed-histories")
-    publish(failed_history_requests(spark, data_dir), failures_dir, PARQUET)
-    return _pricing_frame(spark, data_dir)
+    parsed = materialize(_history_replies(spark, data_dir), "history-replies")
+    publish(replies.failed_histories(parsed), failures_dir, PARQUET)
+    return _wide_prices(parsed)
 
 
 def pricing_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:

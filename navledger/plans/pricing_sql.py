@@ -26,8 +26,9 @@ WITH {_FRAME}
 SELECT response_id, scheme_code, http_status,
        CASE WHEN http_status IS NULL THEN 'timeout'
             WHEN http_status <> 200 THEN 'http_' || http_status
-            WHEN doc IS NULL THEN 'bad_json' ELSE 'no_data' END AS reason
-FROM histories WHERE NOT is_usable
+            WHEN doc IS NULL THEN 'bad_json'
+            WHEN is_usable THEN 'empty_data' ELSE 'no_data' END AS reason
+FROM histories WHERE NOT is_usable OR json_array_length(doc, '$.data') = 0
 """
 
 BUILD_PRICING_FRAME = f"WITH {_FRAME} SELECT * EXCLUDE point_index FROM frame"

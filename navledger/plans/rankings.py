@@ -5,12 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navledger.defaults import AS_OF, JUMP_FACTOR, LOOKBACK_DAYS, TOP_COUNT
+from navledger.defaults import AS_OF, LOOKBACK_DAYS, TOP_COUNT
 from navledger.operators import returns
+from navledger.operators.backtest import hold_the_leaders
 from navledger.operators.price_checks import returns_without_jumps
 from navledger.operators.prices import daily_prices, dated_rows, in_period, lookback_start
 from navledger.operators.ranks import first_per_group
-from navledger.sources.tables import read_table
+from navledger.sources.tables import read_prices_since, read_table
+
+
+def _lookback(
+    spark: SparkSession, data_dir: str, as_of: date, lookback_days: int
+) -> tuple[DataFrame, DataFrame, date]:
+    """The prices from the start of a lookback on, the scheme list, and that first day."""
+    cutoff = lookback_start(as_of, lookback_days)
+    return read_prices_since(spark, data_dir, cutoff), read_table(spark, data_dir, "schemes"), cutoff
 
 
 def top_returns(
@@ -25,11 +34,7 @@ def top_returns(
     A return runs from a scheme's first price in the lookback to its very last price, and is not
     annualised. A young scheme is ranked from its first price. ``as_of`` only fixes the start.
     """
-    listed = returns.listed_returns(
-        read_table(spark, data_dir, "nav_history"),
-        read_table(spark, data_dir, "schemes"),
-        lookback_start(as_of, lookback_days),
-    )
+    listed = returns.listed_returns(*_lookback(spark, data_dir, as_of, lookback_days))
     return returns.best_returns(listed, count)
 
 
@@ -44,12 +49,8 @@ def top_returns_keep_ties(
 
     Nothing is deduplicated, so a scheme with repeated rows can take every place.
     """
-    return returns.best_returns_with_repeats(
-        read_table(spark, data_dir, "nav_history"),
-        read_table(spark, data_dir, "schemes"),
-        lookback_start(as_of, lookback_days),
-        count,
-    )
+    lookback = _lookback(spark, data_dir, as_of, lookback_days)
+    return returns.best_returns_with_repeats(*lookback, count)
 
 
 def top_returns_adjusted(
@@ -62,11 +63,11 @@ def top_returns_adjusted(
     """Rank listed schemes on prices up to ``as_of``, corrected for slips and changes of unit.
 
     One misplaced decimal point at either end would otherwise win the ranking with 900 percent.
+    Only a move of 0.8 to 1.25 times a power of ten is corrected.
     """
-    nav_history = read_table(spark, data_dir, "nav_history")
-    prices = daily_prices(in_period(nav_history, lookback_start(as_of, lookback_days), as_of))
-    names = returns.listed_names(read_table(spark, data_dir, "schemes"))
-    adjusted = names.join(returns_without_jumps(prices, JUMP_FACTOR), "scheme_code")
+    nav_history, schemes, _ = _lookback(spark, data_dir, as_of, lookback_days)
+    prices = daily_prices(in_period(nav_history, last=as_of))
+    adjusted = returns.listed_names(schemes).join(returns_without_jumps(prices), "scheme_code")
     return adjusted.orderBy(*returns.best_first()).limit(count)
 
 
@@ -78,11 +79,8 @@ def top_returns_by_category(
     count: int = TOP_COUNT,
 ) -> DataFrame:
     """Find the best listed schemes of each category; those without one form a null category."""
-    listed = returns.listed_returns(
-        read_table(spark, data_dir, "nav_history"),
-        read_table(spark, data_dir, "schemes"),
-        lookback_start(as_of, lookback_days),
-    ).where(F.col("return_percentage").isNotNull())
+    listed = returns.listed_returns(*_lookback(spark, data_dir, as_of, lookback_days))
+    listed = listed.where(F.col("return_percentage").isNotNull())
     metadata = read_table(spark, data_dir, "scheme_metadata")
     entrants = listed.join(metadata.select("scheme_code", "scheme_category"), "scheme_code", "left")
     return first_per_group(entrants, ["scheme_category"], returns.best_first(), count).select(
@@ -99,13 +97,26 @@ def top_returns_each_year(
     return leaders.select("nav_year", "place", "scheme_code", "return_percentage")
 
 
+def backtest_top_picks(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    lookback_days: int = LOOKBACK_DAYS,
+    count: int = TOP_COUNT,
+) -> DataFrame:
+    """Find what holding each month's leaders through the next month would have earned.
+
+    Their growth is compounded beside that of the median scheme, up to the month of ``as_of``.
+    """
+    return hold_the_leaders(read_table(spark, data_dir, "nav_history"), as_of, lookback_days, count)
+
+
 def nav_on_or_after(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Look up each scheme's rows at the start of the lookback, or on its next day with any."""
-    rows = dated_rows(read_table(spark, data_dir, "nav_history"))
-    recent = in_period(rows, lookback_start(as_of, lookback_days))
-    found = returns.endpoint_rows(recent, "start")
+    recent = read_prices_since(spark, data_dir, lookback_start(as_of, lookback_days))
+    found = returns.endpoint_rows(dated_rows(recent), "start")
     return found.select("scheme_code", "nav_date", F.col("nav").alias("start_nav"))
 
 

@@ -28,7 +28,8 @@ ORDER BY return_percentage DESC NULLS LAST, scheme_code, scheme_name NULLS LAST
 TOP_RETURNS_ADJUSTED = f"""
 WITH {PRICES}, moves AS (
     SELECT *, nav / lag(nav) OVER (PARTITION BY scheme_code ORDER BY nav_date) AS ratio,
-           if(ratio > 2 OR ratio < 0.5, round(log10(ratio)), 0) AS places
+           round(log10(ratio)) AS nearest,
+           if(ratio / pow(10, nearest) BETWEEN 0.8 AND 1.25, nearest, 0) AS places
     FROM prices WHERE nav_date BETWEEN {CUTOFF} AND DATE '2024-12-31'
 )
 SELECT scheme_code, scheme_name,
@@ -66,6 +67,31 @@ SELECT nav_year,
 FROM returns QUALIFY place <= 5
 """
 
+BACKTEST_TOP_PICKS = f"""
+WITH {PRICES}, closes AS (
+    SELECT scheme_code, last_day(nav_date) AS month_end, arg_max(nav, nav_date) AS close_nav,
+           month_end - 1825 AS cutoff
+    FROM prices GROUP BY 1, 2
+), ranked AS MATERIALIZED (
+    SELECT c.scheme_code, c.month_end + 1 AS month_start,
+           coalesce(n.close_nav / c.close_nav, 1) AS growth,
+           row_number() OVER (
+               PARTITION BY c.month_end ORDER BY c.close_nav / p.nav DESC, c.scheme_code) <= 5 AS held
+    FROM closes c ASOF JOIN prices p ON c.scheme_code = p.scheme_code AND c.cutoff <= p.nav_date
+    LEFT JOIN closes n ON n.scheme_code = c.scheme_code AND n.month_end = last_day(c.month_end + 1)
+    WHERE c.month_end < DATE '2024-12-01'
+), months AS (
+    SELECT r.month_start, count(*) FILTER (r.held AND b.held IS NOT TRUE)::INT AS new_holdings,
+           avg(r.growth) FILTER (r.held) AS portfolio_growth, median(r.growth) AS market_growth
+    FROM ranked r LEFT JOIN ranked b
+        ON b.scheme_code = r.scheme_code AND last_day(b.month_start) + 1 = r.month_start
+    GROUP BY 1
+)
+SELECT *, 100 * product(portfolio_growth) OVER (ORDER BY month_start) AS portfolio_level,
+       100 * product(market_growth) OVER (ORDER BY month_start) AS market_level
+FROM months
+"""
+
 NAV_ON_OR_AFTER = f"WITH {_ENDPOINT_ROWS} SELECT * FROM start_rows"
 
 LATEST_NAV = f"WITH {_ENDPOINT_ROWS} SELECT * FROM latest_rows"

@@ -43,6 +43,9 @@ PARQUET = FileFormat("parquet", {"compression": "snappy"})
 CSV = FileFormat("csv", {**_CSV_OPTIONS, "multiLine": "true"})
 # For one record per line, so that large files can be split between tasks.
 SPLITTABLE_CSV = FileFormat("csv", _CSV_OPTIONS)
+# For results in which a null must be told from empty text, and a lone null from a blank line.
+NULL_MARK = r"\N"
+CSV_WITH_NULLS = FileFormat("csv", {**CSV.options, "nullValue": NULL_MARK})
 
 
 def numbered_batch(number: int) -> str:
@@ -97,6 +100,11 @@ class BatchTable:
         """The number after the last finished batch, for tables whose batches are numbered."""
         return numbered_batch(int(self.last_batch() or FIRST_BATCH) + 1)
 
+    def whole_batch(self) -> str | None:
+        """The batch that last replaced the table whole, if any did."""
+        current = self.current().items()
+        return next((batch for batch, folder in current if folder.endswith(_WHOLE_TABLE)), None)
+
     def is_compact(self) -> bool:
         """Whether the table was replaced whole and nothing has been added since."""
         return [folder.endswith(_WHOLE_TABLE) for folder in self.current().values()] == [True]
@@ -172,10 +180,3 @@ class BatchTable:
             .save(folder)
         )
         log.info("wrote %s", folder)
-
-
-def publish(rows: DataFrame, path: str, file_format: FileFormat) -> DataFrame:
-    """Make ``rows`` the whole content of the table at ``path``, and return them as read back."""
-    table = BatchTable(rows.sparkSession, path, rows.schema.toNullable().toDDL(), file_format)
-    table.replace(rows)
-    return table.read()

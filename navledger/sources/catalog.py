@@ -1,13 +1,16 @@
 """Declaring tables in Spark's catalog, so that they can be queried in SQL by name."""
 
 import hashlib
+from collections.abc import Callable, Container
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from navledger import schemas
 from navledger.functions.values import CODE_PATTERN, DECIMAL_PATTERN, FLAG_PATTERN, ISO_DATE_PATTERN
-from navledger.sources.batch_table import FIRST_BATCH, BatchTable
+from navledger.sources.batch_table import FIRST_BATCH, BatchTable, FileFormat
+from navledger.sources.folders import escape_glob
 from navledger.sources.text_store import LAYOUTS, text_schema
 
 _SPELLINGS = {
@@ -76,6 +79,67 @@ def declared_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(_name(database, table))
 
 
+def _options(file_format: FileFormat) -> str:
+    return ", ".join(f"{_text(key)} = {_text(value)}" for key, value in file_format.options.items())
+
+
+def _require_external(spark: SparkSession, table: str) -> None:
+    # What is dropped of an external table goes from the catalog only, and every file stays.
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
+
+
+def point_table(
+    spark: SparkSession, database: str, name: str, files: BatchTable, folder: str
+) -> None:
+    """Make an external table show one ``folder`` of ``files``, whatever it showed before."""
+    table = _name(database, name)
+    if spark.catalog.tableExists(table):
+        _require_external(spark, table)
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(
+        f"CREATE TABLE {table} ({files.schema}) USING {files.file_format.name} "
+        f"OPTIONS ({_options(files.file_format)}) LOCATION {_text(folder)}"
+    )
+
+
+def select_from(table: BatchTable, only: Container[str] | None = None) -> str:
+    """SQL for the rows that :meth:`BatchTable.read` gives now."""
+    columns = StructType.fromDDL(table.schema)
+
+    def select(value: Callable[[str], str]) -> str:
+        typed = [f"CAST({value(c.name)} AS {c.dataType.simpleString()}) {c.name}" for c in columns]
+        return f"SELECT {', '.join(typed)}"
+
+    folders = [
+        folder.removeprefix(f"{table.path}/")
+        for batch, folder in table.current().items()
+        if only is None or batch in only
+    ]
+    # The first batch may be a compacted one, whose folders are laid out differently.
+    patterns = [
+        f"{escape_glob(table.path)}/{{{','.join(some)}}}" for some in (folders[:1], folders[1:]) if some
+    ]
+    options = _options(table.file_format)
+    reads = [
+        f"{select(_name)} FROM {_name(table.file_format.name, pattern)} WITH ({options})"
+        for pattern in patterns
+    ]
+    return " UNION ALL ".join(reads) or f"{select(lambda _: 'NULL')} WHERE false"
+
+
+def declare_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Create a view, or give it a new definition in one step."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_name(database, name)} AS {query}")
+
+
+def query_tables(spark: SparkSession, sql: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Run a query in which some tables have plain names, without touching the session's views."""
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {names} ({query}\n)", **tables)
+
+
 class PartitionedStatus:
     """The status table as Snappy Parquet, partitioned by a hash bucket of the scheme code.
 
@@ -124,9 +188,7 @@ class PartitionedStatus:
         return F.pmod(F.hash(scheme_code), F.lit(self.buckets))
 
     def _forget_partitions(self, table: str) -> None:
-        # For an external table this changes the catalog only, and every file stays.
-        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
+        _require_external(self.spark, table)
         known = self.spark.sql(f"SHOW PARTITIONS {table}").collect()
         if known:
             partitions = ", ".join(f"PARTITION ({row.partition})" for row in known)

@@ -1,23 +1,67 @@
-"""A folder of landed JSON files, read in the layout of the ``landed_files`` table."""
+"""A folder of landed JSON files, read in the layout of the ``landed_files`` table.
+
+A file lands when it is last modified, and an overwritten file gets a new id.
+"""
+
+from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navledger.operators.time_spans import within_span_of
+from navledger.schemas import FILE_KEY
+from navledger.session import materialize
+from navledger.sources.folders import escape_glob
+
+PATHS_PER_LOAD = 10_000
+
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
 
-def _as_landed_files(files: DataFrame) -> DataFrame:
+def _with_landing_columns(files: DataFrame) -> DataFrame:
     modified = F.expr("make_dt_interval(0, 0, 0, unix_millis(modificationTime) / 1000)")
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + modified).alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
+    return files.withColumns(
+        {
+            "file_id": F.xxhash64("path", "modificationTime"),
+            "file_name": F.substring_index("path", "/", -1),
+            "landed_at": F.lit("1970-01-01").cast("timestamp_ntz") + modified,
+            "body": F.col("content").cast("string"),
+        }
     )
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``.json`` file in or below ``folder``. An overwritten file gets a new id."""
+def _as_landed_files(files: DataFrame) -> DataFrame:
+    return _with_landing_columns(files).select(*FILE_KEY, "body")
+
+
+def read_new_files(spark: SparkSession, folder: str, done: DataFrame) -> Iterator[DataFrame]:
+    """The ``.json`` files in or below ``folder`` that are not among those ``done``, in batches.
+
+    No other file is opened. Usually the new files are the newest, and the reader picks them by
+    time. Those that were moved in with an older time are read by path, a bounded number at once.
+    """
     reader = spark.read.format("binaryFile").schema(_BINARY_FILE).options(**_OPTIONS)
-    return _as_landed_files(reader.load(folder))
+    files = reader.load(escape_glob(folder))
+    millis = F.unix_millis("modificationTime").alias("millis")
+    listed = materialize(_with_landing_columns(files).select(*FILE_KEY, "path", millis), "listing")
+    done = done.where(within_span_of(listed, "landed_at"))
+    newest_done = listed.join(done, list(FILE_KEY), "semi").agg(F.max("millis")).first()[0]
+    if newest_done is None:
+        yield _as_landed_files(files)
+        return
+
+    older = listed.where(F.col("millis") <= newest_done).join(done, list(FILE_KEY), "anti")
+    for rows in batched(older.select("path").toLocalIterator(), PATHS_PER_LOAD):
+        yield _as_landed_files(reader.load([escape_glob(row.path) for row in rows]))
+    is_newer = F.col("modificationTime") > F.timestamp_millis(F.lit(newest_done))
+    yield _as_landed_files(files.where(is_newer))
+
+
+def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The ``.json`` files in or below ``folder`` as a stream, which takes each path once."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_OPTIONS)
+    # By default, a file that is a week older than the newest one seen would be skipped.
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return _as_landed_files(reader.load(escape_glob(folder)))

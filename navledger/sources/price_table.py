@@ -3,8 +3,10 @@
 A history file replaces its scheme's history, and a live file the scheme's live rows of its day.
 Rewriting the table for that would cost as much as the table. Instead new rows are added beside the
 old, a narrow list says which files are in, and readers leave out the rows of replaced files.
+Compaction does rewrite it, into a folder per year, so that a lookback skips the years before it.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +14,12 @@ from pyspark.sql import functions as F
 
 from navledger import schemas
 from navledger.functions.values import finite
+from navledger.operators.joins import stored_summary
 from navledger.schemas import FILE_KEY
 from navledger.session import concurrently
 from navledger.sources.batch_table import BatchTable
 
-# Up to this many replacements, at some fifty bytes each, are broadcast to the readers.
-MAX_BROADCAST_REPLACEMENTS = 1_000_000
-
+_ROWS = f"{schemas.NAV_HISTORY}, {schemas.SOURCE_FILE}"
 _FILES = f"scheme_code BIGINT, live_day DATE, {schemas.SOURCE_FILE}"
 
 
@@ -31,8 +32,9 @@ def _version() -> Column:
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
-    # Unlike repartitioning, rebalancing splits the share of a very frequent scheme.
-    return rows.hint("rebalance", "scheme_code").sortWithinPartitions("scheme_code")
+    # Unlike repartitioning, rebalancing splits a large year, and the share of a frequent scheme.
+    by_year = rows.withColumn("nav_year", F.year("nav_date")).hint("rebalance", "nav_year")
+    return by_year.sortWithinPartitions("nav_year", "scheme_code", "nav_date")
 
 
 class PriceTable:
@@ -40,7 +42,8 @@ class PriceTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.rows = BatchTable(spark, path, f"{schemas.NAV_HISTORY}, {schemas.SOURCE_FILE}")
+        self.rows = BatchTable(spark, path, _ROWS)
+        self._by_year = BatchTable(spark, path, f"{_ROWS}, nav_year INT", partition_by=("nav_year",))
         self.files = BatchTable(spark, f"{path}_files", _FILES)
 
     def finished(self) -> set[str]:
@@ -71,9 +74,16 @@ class PriceTable:
         stand_ins = rows.withColumn("load_date", _live_day()).drop("nav_date", "nav").distinct()
         self.add(stand_ins, rows.withColumn("nav", finite(F.col("nav"))))
 
-    def read(self) -> DataFrame:
-        """The current history and live rows, in the layout of ``nav_history``."""
-        return self._newest_per("live_day").drop(*FILE_KEY)
+    def read(self, since: date | None = None) -> DataFrame:
+        """The current history and live rows, in the layout of ``nav_history``.
+
+        With ``since``, only those priced on that day or later.
+        """
+        return self._newest_per("live_day", since).drop(*FILE_KEY)
+
+    def read_with_files(self) -> DataFrame:
+        """The current rows, each with the id, name and landing time of the file it came from."""
+        return self._newest_per("live_day")
 
     def read_by_file(self) -> DataFrame:
         """The rows of the newest file of each name, with a live file's day as ``run_date``.
@@ -84,7 +94,7 @@ class PriceTable:
         return rows.withColumn("run_date", _live_day()).drop("load_date", *FILE_KEY)
 
     def compact(self) -> None:
-        """Rewrite the table as one batch, clustered by scheme and without replaced rows."""
+        """Rewrite the table as one batch without replaced rows, by year, scheme and date."""
         batches = self.finished()
         if not batches or self.files.is_compact():
             return
@@ -95,24 +105,31 @@ class PriceTable:
             .select("scheme_code", "live_day", "file.*")
         )
         # The rows go first: the old list of files is right for the new rows too.
-        self.rows.replace(_clustered(self._newest_per("live_day")), max(batches))
+        self._by_year.replace(_clustered(self._newest_per("live_day")), max(batches))
         self.files.replace(newest_files, max(batches))
 
-    def _newest_per(self, slot: str) -> DataFrame:
+    def _stored_rows(self, batches: set[str], since: date | None) -> DataFrame:
+        compacted = batches & {self.rows.whole_batch()}
+        rows = self.rows.read(batches - compacted)
+        if compacted:
+            years = self._by_year.read(compacted)
+            if since:
+                years = years.where(F.col("nav_year").isNull() | (F.col("nav_year") >= since.year))
+            rows = rows.unionByName(years.drop("nav_year"))
+        return rows.where(F.col("nav_date") >= since) if since else rows
+
+    def _newest_per(self, slot: str, since: date | None = None) -> DataFrame:
         """The rows of the newest file per scheme and value of ``slot``."""
         batches = self.finished()
-        rows = self.rows.read(batches)
+        rows, files = self._stored_rows(batches, since), self.files.read(batches)
+        if self.files.is_compact():
+            return rows
         contested = (
-            self.files.read(batches)
-            .groupBy(F.col("scheme_code").alias("code"), F.col(slot).alias("slot"))
+            files.groupBy(F.col("scheme_code").alias("code"), F.col(slot).alias("slot"))
             .agg(F.max(_version()).alias("newest"), F.count("*").alias("files"))
             .where(F.col("files") > 1)
         )
-        replacements = contested.count()
-        if replacements == 0:
-            return rows
-        if replacements <= MAX_BROADCAST_REPLACEMENTS:
-            contested = F.broadcast(contested)
+        contested = stored_summary(contested, files, "replacements")
         is_replaced = (
             (F.col("scheme_code") == F.col("code"))
             & F.col(slot).eqNullSafe(F.col("slot"))

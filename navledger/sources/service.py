@@ -5,13 +5,14 @@ from datetime import date
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.functions.names import LIST_PATH
+from navledger.operators.joins import join_lookup
 from navledger.operators.ranks import first_per_group
 from navledger.operators.replies import attempt_failure
-from navledger.operators.time_spans import TimeSpan
+from navledger.operators.time_spans import TimeSpan, today
 from navledger.session import materialize
 from navledger.sources.http_client import ATTEMPT_COLUMNS, HttpSettings, answer_requests
 from navledger.sources.tables import read_table
@@ -22,6 +23,9 @@ REQUEST_KEY = ["url_path", "fetch_date"]
 class PriceService(Protocol):
     """Where scheme lists and price documents come from."""
 
+    def fetch_date(self) -> date | None:
+        """The day on which requests go out now; None if each is replayed on a day of its own."""
+
     def fetch_list(self, spark: SparkSession, day: date) -> DataFrame:
         """The pages of the day's scheme list, in the layout of ``list_responses``."""
 
@@ -39,23 +43,24 @@ class RecordedService:
     """Answers from the ``list_responses`` and ``nav_responses`` tables of a data folder.
 
     A request gets the successful attempt with the lowest id among those recorded for its path
-    on its day.
+    on its day. That is ``day`` if one is given, and otherwise the day on which its task was sent.
     """
 
     data_dir: str
+    day: date | None = None
+
+    def fetch_date(self) -> date | None:
+        return self.day
 
     def fetch_list(self, spark: SparkSession, day: date) -> DataFrame:
         return read_table(spark, self.data_dir, "list_responses").where(F.col("fetch_date") == day)
 
     def fetch(self, requests: DataFrame, days: TimeSpan) -> DataFrame:
-        attempts = (
-            read_table(requests.sparkSession, self.data_dir, "nav_responses")
-            .where(days.holds("requested_at"))
-            .withColumn("fetch_date", F.col("requested_at").cast("date"))
-            .withColumn("failure", attempt_failure())
-        )
+        recorded = read_table(requests.sparkSession, self.data_dir, "nav_responses")
+        asked = join_lookup(self._recorded(recorded, days), requests, REQUEST_KEY, "semi")
         failure = F.col("failure")
-        chosen = first_per_group(attempts, REQUEST_KEY, [failure.isNotNull(), "response_id"], 1)
+        attempts = asked.withColumn("failure", attempt_failure())
+        chosen = first_per_group(attempts, REQUEST_KEY, [failure.isNotNull(), *self._order()], 1)
         # Bodies are far larger than their files suggest, so they must not be broadcast.
         return requests.join(chosen.hint("merge"), REQUEST_KEY, "left").select(
             *requests.columns,
@@ -65,6 +70,24 @@ class RecordedService:
             F.when(failure.isNull(), F.col("body")).alias("body"),
         )
 
+    def _recorded(self, attempts: DataFrame, days: TimeSpan) -> DataFrame:
+        """The attempts that can answer, with the ``fetch_date`` that they answer for."""
+        in_span = attempts.where(days.holds("requested_at"))
+        return in_span.withColumn("fetch_date", F.col("requested_at").cast("date"))
+
+    def _order(self) -> list[Column]:
+        return [F.asc("response_id")]
+
+
+class NewestRecordings(RecordedService):
+    """Answers on ``day`` with the last successful attempt at a path, whenever it was recorded."""
+
+    def _recorded(self, attempts: DataFrame, days: TimeSpan) -> DataFrame:
+        return attempts.withColumn("fetch_date", F.lit(self.day))
+
+    def _order(self) -> list[Column]:
+        return [F.desc("requested_at"), F.desc("response_id")]
+
 
 @dataclass(frozen=True)
 class HttpService:
@@ -72,6 +95,9 @@ class HttpService:
 
     settings: HttpSettings
 
+    def fetch_date(self) -> date:
+        return today()
+
     def fetch_list(self, spark: SparkSession, day: date) -> DataFrame:
         request = spark.range(1).select(F.lit(LIST_PATH).alias("url_path"))
         page = self._send(request).select(
@@ -93,6 +119,6 @@ class HttpService:
         )
 
 
-def choose_service(data_dir: str, service_url: str | None) -> PriceService:
-    """The web service at ``service_url`` or, without one, the recordings in ``data_dir``."""
-    return HttpService(HttpSettings(service_url)) if service_url else RecordedService(data_dir)
+def choose_service(recorded: RecordedService, service_url: str | None, **settings) -> PriceService:
+    """The web service at ``service_url`` or, without one, the ``recorded`` one."""
+    return HttpService(HttpSettings(service_url, **settings)) if service_url else recorded

@@ -1,5 +1,6 @@
 """The crawler's store: its four tables, and the records that make every step safe to repeat."""
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from navledger import schemas
 from navledger.schemas import FILE_KEY, SOURCE_FILE
 from navledger.session import concurrently, fresh_folder
+from navledger.sources import catalog
 from navledger.sources.batch_table import CSV, BatchTable
+from navledger.sources.catalog import select_from
 from navledger.sources.price_table import PriceTable
 
 STORED_TABLES = ("schemes", "nav_history", "scheme_metadata", "historical_data_status")
+QUEUE = "crawl_messages"
 
 _REQUEST = "scheme_code BIGINT, fetch_date DATE, url_path STRING, file_name STRING"
 _TASKS = "scheme_code BIGINT, run_date DATE, crawl_historical BOOLEAN, message STRING"
@@ -25,6 +29,22 @@ _HANDLED = (
 _METADATA = f"{schemas.SCHEME_METADATA}, {SOURCE_FILE}"
 _STATUS = f"{schemas.STATUS}, {SOURCE_FILE}"
 
+# The views of a store, which say in SQL what its readers below do.
+_CURRENT_PRICES = """
+SELECT scheme_code, nav_date, nav, is_live, load_date FROM ({rows}) LEFT ANTI JOIN (
+    SELECT scheme_code AS code, live_day, max(struct(landed_at, file_id)) AS newest
+    FROM ({files}) GROUP BY scheme_code, live_day HAVING count(*) > 1
+) ON scheme_code = code AND if(is_live, load_date, NULL) <=> live_day
+    AND struct(landed_at, file_id) < newest
+"""
+_CURRENT_METADATA = """
+SELECT scheme_code, newest.* FROM (
+    SELECT scheme_code, max_by(struct(fund_house, scheme_type, scheme_category, scheme_name),
+                               struct(landed_at, file_id)) AS newest
+    FROM ({rows}) GROUP BY scheme_code)
+"""
+_ALL_STATUS = "SELECT scheme_code, crawled_historical_data FROM ({rows})"
+
 
 class Store:
     """The store in folder ``root``, or a new one in the shared scratch folder."""
@@ -45,11 +65,14 @@ class Store:
         }
 
         self.tasks = self.table("tasks", _TASKS)
+        self.queue = self.table(QUEUE, schemas.CRAWL_MESSAGES)
         self.replies = self.table("replies", _REPLIES)
         self.rejects = self.table("rejects", _REJECTS)
         self.handled = self.table("handled_messages", _HANDLED)
         self.quarantine = self.table("quarantine", f"{schemas.LANDED_FILES}, reason STRING")
         self.archive = self.table("archive", f"{schemas.LANDED_FILES}, points BIGINT")
+        # Each database that shows the store has a batch of its name here.
+        self._databases = self.table("declared_databases", "id BIGINT")
 
     def table(self, name: str, schema: str, **layout) -> BatchTable:
         """The table called ``name`` in this store."""
@@ -60,8 +83,8 @@ class Store:
         return f"{self.root}/checkpoints/{stream_name}"
 
     def exists(self) -> bool:
-        """Whether any of the four stored tables has been written."""
-        return any(table.finished() for table in self._stored_tables.values())
+        """Whether the queue or any of the four stored tables has been written."""
+        return any(table.finished() for table in (*self._stored_tables.values(), self.queue))
 
     def initialize(self, **contents: DataFrame) -> None:
         """Give stored tables their opening content. Tables already written are left alone."""
@@ -77,10 +100,12 @@ class Store:
                 table.append(contents[name].withColumns(no_source_file))
 
         concurrently(self.spark, *[partial(copy_in, name) for name in contents])
+        self.refresh_views()
 
     def read(self, name: str) -> DataFrame:
-        """The current content of one of the four stored tables."""
+        """The current content of the queue or of one of the four stored tables."""
         readers = {
+            QUEUE: self.queue.read,
             "schemes": self.scheme_list.read,
             "nav_history": self.prices.read,
             "scheme_metadata": self.metadata,
@@ -119,6 +144,7 @@ class Store:
         ):
             if len(table.current()) > 1:
                 table.replace(rows.hint("rebalance"), table.last_batch())
+        self.refresh_views()
         return [
             *self.scheme_list.superseded_folders(),
             *self.prices.rows.superseded_folders(),
@@ -127,6 +153,33 @@ class Store:
             *self.status_rows.superseded_folders(),
         ]
 
+    def declare(self, database: str) -> None:
+        """Show the four stored tables as views in a database, now and after every later write."""
+        if not re.fullmatch(r"\w+", database, re.ASCII):
+            raise ValueError(f"not a plain database name: {database!r}")
+        catalog.declare_database(self.spark, database, f"{self.root}/databases/{database}")
+        self._databases.write_once(self.spark.range(0), database)
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Point the store's views in this session's catalog at the batches that count now."""
+        databases = list(filter(self.spark.catalog.databaseExists, self._databases.finished()))
+        if not databases:
+            return
+        batches = self.prices.finished()
+        queries = {
+            "schemes": select_from(self.scheme_list),
+            "nav_history": _CURRENT_PRICES.format(
+                rows=select_from(self.prices.rows, batches),
+                files=select_from(self.prices.files, batches),
+            ),
+            "scheme_metadata": _CURRENT_METADATA.format(rows=select_from(self.metadata_rows)),
+            "historical_data_status": _ALL_STATUS.format(rows=select_from(self.status_rows)),
+        }
+        for database in databases:
+            for name, query in queries.items():
+                catalog.declare_view(self.spark, database, name, query)
+
     def _newest_metadata(self) -> DataFrame:
         row = F.struct(*schemas.METADATA_FIELDS, *FILE_KEY)
         return (

@@ -1,33 +1,53 @@
 """Reading the input tables from a data folder, in batch or as streams.
 
 A data folder holds each table as ``NAME.parquet``, be that one file or a folder of files. The
-root of a store serves as a data folder too, so reports run directly on what the crawler loaded.
+root of a store serves as a data folder too, so reports run directly on what the crawler loaded,
+and the crawler on what the planner queued.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from navledger.operators.prices import in_period
 from navledger.schemas import TABLES
 from navledger.sources.folders import escape_glob, find_paths
-from navledger.sources.store import STORED_TABLES, Store
+from navledger.sources.store import QUEUE, STORED_TABLES, Store
 
 FILES_PER_BATCH = 512
 
 
+def _store_holding(spark: SparkSession, data_dir: str, name: str) -> Store | None:
+    """The store at ``data_dir``, if that is where the named table is to be found."""
+    if name not in (*STORED_TABLES, QUEUE) or find_paths(spark, data_dir, f"{name}.parquet"):
+        return None
+    store = Store(spark, data_dir)
+    return store if store.exists() else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
-    if name in STORED_TABLES and not find_paths(spark, data_dir, f"{name}.parquet"):
-        store = Store(spark, data_dir)
-        if store.exists():
-            return store.read(name)
+    if store := _store_holding(spark, data_dir, name):
+        return store.read(name)
     return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
 
 
+def read_prices_since(spark: SparkSession, data_dir: str, first: date) -> DataFrame:
+    """The rows of ``nav_history`` priced on ``first`` or later. A store skips earlier years."""
+    if store := _store_holding(spark, data_dir, "nav_history"):
+        return store.prices.read(since=first)
+    return in_period(read_table(spark, data_dir, "nav_history"), first)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One table of a data folder as a stream, at most ``files_per_batch`` files at a time."""
     # A file stream refuses the plain path of a single file; a glob suits files and folders.
     pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
+    if name == QUEUE and (store := _store_holding(spark, data_dir, name)):
+        # A message keeps its id, so one of a half-written batch is just delivered early.
+        pattern = f"{escape_glob(store.queue.path)}/write_batch=*/write_version=*"
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default, a file that is a week older than the newest one seen would be skipped.
     return reader.option("maxFileAge", "36500d").parquet(pattern)

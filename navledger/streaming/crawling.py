@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from navledger.operators.scheme_lists import entries, is_good_page
 from navledger.operators.tasks import plan_tasks
 from navledger.operators.time_spans import within_span_of
-from navledger.plans.crawling import handle_messages
+from navledger.plans.crawling import DAILY, enqueue, handle_messages
 from navledger.sources.batch_table import numbered_batch
-from navledger.sources.service import choose_service
+from navledger.sources.service import RecordedService, choose_service
 from navledger.sources.store import Store
 from navledger.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from navledger.streaming.sinks import drain
@@ -22,14 +22,15 @@ def stream_crawl_tasks(
     store_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     service_url: str | None = None,
+    recordings_dir: str | None = None,
 ) -> DataFrame:
     """Work off the task queue as it fills, and return what has landed under each file name.
 
-    Replies come from ``service_url`` or, without one, from the recordings in ``data_dir``. A
-    redelivered message is recognised however late it comes.
+    ``data_dir`` may be the root of a store, whose queue the planners fill. Replies come from
+    ``service_url`` or else from recordings. A redelivered message is recognised however late.
     """
     store = Store(spark, store_dir)
-    service = choose_service(data_dir, service_url)
+    service = choose_service(RecordedService(recordings_dir or data_dir), service_url)
     drain(
         stream_table(spark, data_dir, "crawl_messages", files_per_batch),
         store.checkpoint_folder("crawl"),
@@ -53,7 +54,8 @@ def stream_plan_on_new_list(
     """Plan a crawl for every scheme list as its pages arrive, and return the tasks by run date.
 
     No page says that it is the last, so tasks are written page by page. A bad page, whenever it
-    comes, marks its list as spoiled, and that withdraws all tasks of the day.
+    comes, marks its list as spoiled, and that withdraws all tasks of the day. Those already in
+    the queue stay there; they ask for schemes that a good page listed.
     """
     store = Store(spark, store_dir)
     tasks = store.table("list_tasks", LIST_TASKS, partition_by=("run_date",))
@@ -72,6 +74,7 @@ def stream_plan_on_new_list(
         planned = unspoiled(plan_tasks(listed, status, "run_date"))
         new = tasks.unseen(planned, ["run_date", "scheme_code"], within_span_of(dated, "run_date"))
         tasks.write_once(new, batch)
+        enqueue(store, tasks.read_batch(batch), DAILY)
 
     pages = stream_table(spark, data_dir, "list_responses", files_per_batch)
     drain(pages, store.checkpoint_folder("list_tasks"), plan)

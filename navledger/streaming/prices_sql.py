@@ -1,8 +1,8 @@
 """The final results of :mod:`navledger.streaming.prices`, in DuckDB SQL."""
 
-from navledger.plans.loading_sql import INGEST_PAYLOADS
 from navledger.plans.shared_sql import (
     DOCUMENT,
+    LANDED_FILES,
     POINT_DATE,
     POINT_NAV,
     SCHEME_RETURNS,
@@ -12,7 +12,11 @@ from navledger.plans.shared_sql import (
 
 _PATH_CODE = code("regexp_extract(url_path, '^/mf/([0-9]+)(/latest)?$', 1)")
 
-STREAM_INGEST_AND_ARCHIVE = INGEST_PAYLOADS
+STREAM_INGEST_AND_ARCHIVE = f"""
+WITH {LANDED_FILES}
+SELECT scheme_code, nav_date, nav, is_live, run_date
+FROM newest_per_name JOIN file_points USING (file_id)
+"""
 
 STREAM_UPSERT_PRICES = f"""
 WITH replies AS (

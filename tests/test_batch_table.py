@@ -5,7 +5,8 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from navledger.sources.batch_table import CSV, BatchTable, publish
+from navledger.sources.batch_table import CSV, BatchTable
+from navledger.sources.exports import publish
 from tests.support import files_under, rows_of
 
 

@@ -28,7 +28,7 @@ def test_a_list_option_is_read_and_the_result_is_printed(awkward_dir, capsys):
 
 def test_a_required_option_cannot_be_left_out(capsys):
     with pytest.raises(SystemExit):
-        cli.main(["crawl_live_service", "anywhere"])
+        cli.main(["refresh_from_service", "anywhere"])
     assert "--service-url" in capsys.readouterr().err
 
 

@@ -8,7 +8,9 @@ import pytest
 from navledger.plans import crawling, daily, lists, loading
 from navledger.plans.lists_sql import SCHEME_NAME_HISTORY
 from navledger.sources.service import RecordedService
-from navledger.sources.store import Store
+from navledger.sources.store import STORED_TABLES, Store
+from navledger.sources.tables import open_store
+from navledger.streaming.crawling import stream_crawl_tasks, stream_plan_on_new_list
 from tests.awkward_tables import awkward_tables
 from tests.sql_comparison import assert_matches_sql
 from tests.support import csv_lines, document, files_under, price, rows_of, stopping_at
@@ -119,6 +121,80 @@ def test_what_the_queue_landed_can_be_loaded(spark, tables, store_dir):
     assert rows_of(loading.ingest_replies(spark, store_dir)) == {(1, MONDAY, 99, False, None): 1}
 
 
+def test_planned_tasks_are_fetched_and_loaded_from_the_stored_queue(spark, tables, store_dir):
+    data_dir, store = tables(**CRAWL_TABLES), Store(spark, store_dir)
+    for day in (date(2025, 1, 5), MONDAY, MONDAY):
+        crawling.plan_crawl(spark, data_dir, store_dir, day)
+    decoded = crawling.decode_crawl_tasks(spark, store_dir)
+    assert rows_of(decoded, "url_path") == {("/mf/1",): 2, ("/mf/2",): 2, ("/mf/3/latest",): 2}
+
+    expected = Counter(
+        [
+            ("/mf/1", 1, 2, date(2025, 1, 5), "1.json", "landed", 2),
+            ("/mf/2", 2, 2, date(2025, 1, 5), "2.json", "failed", None),
+            ("/mf/3/latest", 3, 2, date(2025, 1, 5), "3_2025-01-06.live.json", "landed", 4),
+        ]
+    )
+    assert rows_of(crawling.crawl_queue(spark, store_dir, recordings_dir=data_dir)) == expected
+    assert rows_of(store.prices.read(), "scheme_code", "nav") == {(1, 9): 1, (1, 10): 1}
+    assert rows_of(store.status()) == {(1, True): 1}
+    assert rows_of(store.rejects.read(), "reason") == {("timeout",): 2}
+
+    written = files_under(store_dir)
+    assert rows_of(crawling.crawl_queue(spark, store_dir, recordings_dir=data_dir)) == expected
+    assert files_under(store_dir) == written
+
+
+def test_the_planning_stream_feeds_the_crawling_stream(spark, tables, store_dir):
+    data_dir = tables(**CRAWL_TABLES)
+    for number, (day, code) in enumerate([(MONDAY, 1), (TUESDAY, 2)]):
+        stream_plan_on_new_list(spark, tables(list_responses=[(number, day, 200, page(code))]), store_dir)
+        landed = stream_crawl_tasks(spark, store_dir, store_dir, recordings_dir=data_dir)
+    assert rows_of(landed) == {("1.json", 1, MONDAY, 2, 1): 1, ("2.json", 2, TUESDAY, 7, 1): 1}
+
+
+def test_a_queued_repair_fills_a_hole(spark, tables, store_dir):
+    whole = [("2-1-2024", 1), ("12-1-2024", 2), ("22-1-2024", 3)]
+    data_dir = tables(
+        schemes=[(1, "a")],
+        historical_data_status=[(1, True)],
+        nav_history=[price(1, "2024-01-02", 1.0), price(1, "2024-01-22", 3.0)],
+        nav_responses=[(1, noon(MONDAY), "/mf/1", 200, 5, document(1, *whole))],
+    )
+    store = open_store(spark, data_dir, store_dir, *STORED_TABLES)
+    assert rows_of(crawling.plan_repair_crawl(spark, store_dir, store_dir), "reason") == {("holes",): 1}
+    crawling.crawl_queue(spark, store_dir, recordings_dir=data_dir)
+    assert rows_of(store.prices.read(), "nav") == {(1,): 1, (2,): 1, (3,): 1}
+    assert crawling.plan_repair_crawl(spark, store_dir, store_dir).isEmpty()
+
+
+def test_only_a_valid_reply_replaces_a_damaged_history(spark, tables, store_dir):
+    data_dir = tables(
+        schemes=[(code, "a") for code in range(1, 6)],
+        historical_data_status=[(code, True) for code in range(1, 5)] + [(5, None)],
+        nav_history=[
+            price(1, "2024-01-02", 1.0, live=True),
+            *(price(2, day, 1.0) for day in ("2024-01-01", "2024-01-16", None)),
+            *(price(3, "2024-01-02", nav) for nav in (1.0, 0.0)),
+            *(price(4, day, 1.0) for day in ("2024-01-01", "2024-01-15")),
+        ],
+        nav_responses=[
+            (9, noon(MONDAY), "/mf/1", 200, 5, document(1, ("1-1-2020", 1))),
+            (2, noon(TUESDAY), "/mf/1", 200, 5, document(1, ("2-1-2024", 1), ("3-1-2024", 1))),
+            (3, noon(TUESDAY), "/mf/1", 500, 5, ""),
+            (4, noon(MONDAY), "/mf/2", 200, 5, document(2)),
+        ],
+    )
+    assert sorted(crawling.repair_nav_history(spark, data_dir, store_dir).collect()) == [
+        (1, "missing", "loaded", 1, 2, 1),
+        (2, "gap", "rejected", 2, 2, 0),
+        (3, "bad_row", "failed", 1, 1, 0),
+    ]
+    store = Store(spark, store_dir)
+    assert rows_of(store.rejects.read(), "scheme_code", "reason") == {(3, "no_reply"): 1}
+    assert rows_of(store.quarantine.read(), "file_name", "reason") == {("2.json", "no_data"): 1}
+
+
 def test_a_whole_day_updates_every_table_and_a_rerun_touches_no_file(spark, tables, store_dir):
     data_dir = tables(
         **CRAWL_TABLES,

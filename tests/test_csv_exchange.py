@@ -1,3 +1,4 @@
+import csv
 from collections import Counter
 from datetime import date
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from navledger.plans import csv_exchange
 from navledger.sources import catalog, text_store
+from navledger.sources.exports import published_name
 from navledger.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
 from tests.support import csv_lines, files_under, price, rows_of
@@ -52,6 +54,41 @@ def test_an_export_has_headers_and_empty_fields_and_a_rerun_replaces_it(spark, t
         "7,2024-01-02,1.5,nav_history_7.csv",
         "7,2024-01-03,,nav_history_7_2024-01-04.live.csv",
     ]
+    assert rows_of(spark.table(published_name(store_dir))) == rows_of(export)
+    plain_read = spark.read.schema(export.schema).csv(store_dir, recursiveFileLookup=True)
+    assert plain_read.isEmpty()
+
+
+def test_exported_metadata_keeps_every_character_and_a_rerun_replaces_it(spark, tables, store_dir):
+    name = ' A, "B"\r\nC\\ निधि '
+    data_dir = tables(scheme_metadata=[(7, "", None, "Debt ", name)])
+    for _ in range(2):
+        export = csv_exchange.export_metadata_csv(spark, data_dir, store_dir)
+    expected = {(None, None, "Debt ", 7, name, "scheme_metadata_7.csv"): 1}
+    assert rows_of(export) == rows_of(spark.table(published_name(store_dir))) == expected
+    with open(export.inputFiles()[0].removeprefix("file://"), newline="") as file:
+        assert list(csv.reader(file)) == [
+            export.columns,
+            ["", "", "Debt ", "7", name, "scheme_metadata_7.csv"],
+        ]
+
+
+def test_the_returns_report_starts_on_the_cutoff_and_keeps_unusable_prices(spark, tables):
+    data_dir = tables(
+        schemes=[(1, "Alder"), (1, "Birch, Inc"), (2, ""), (3, "Too old")],
+        nav_history=[
+            *(price(1, day, 8.0) for day in ("2020-01-01", "2020-01-02")),
+            price(1, "2020-01-02", 4.0, loaded="2024-12-03"),
+            price(1, "2025-01-31", 5.0),
+            price(2, "2024-01-02", 0.0),
+            *(price(code, day, 1.0) for code, day in ((3, "2020-01-01"), (4, "2024-01-02"))),
+        ],
+    )
+    assert csv_lines(csv_exchange.export_scheme_returns(spark, data_dir)) == [
+        "scheme_code,scheme_name,start_date,start_nav,latest_date,latest_nav,return_percentage",
+        '1,"Birch, Inc",2020-01-02,4.0,2025-01-31,5.0,25.0',
+        "2,,2024-01-02,0.0,2024-01-02,0.0,",
+    ]
 
 
 def test_an_import_does_not_write_a_file_per_source_file(spark, sample_dir):
@@ -79,3 +116,30 @@ def test_any_query_can_be_exported(spark, tables, sql, expected):
     data_dir = tables(nav_history=prices, schemes=[(7, "Alder")])
     assert rows_of(csv_exchange.export_query_result(spark, data_dir, sql=sql)) == Counter(expected)
     assert not spark.catalog.tableExists("nav_history")
+
+
+def test_a_result_of_one_column_keeps_its_nulls(spark, sample_dir):
+    export = csv_exchange.export_query_result(spark, sample_dir, sql="SELECT nav FROM nav_history")
+    prices = read_table(spark, sample_dir, "nav_history").select("nav")
+    assert export.count() == prices.count() > prices.dropna().count()
+    assert prices.exceptAll(export).isEmpty()
+
+
+def test_null_empty_text_and_the_null_mark_stay_apart(spark, tables, store_dir):
+    names = [None, "", " ", "\\N", "\\\\N", "N", '""', "#", "\n"]
+    data_dir = tables(schemes=[(1, name) for name in names])
+    for columns in ("*", "scheme_name"):
+        sql = f"SELECT {columns} FROM schemes"
+        export = csv_exchange.export_query_result(spark, data_dir, store_dir, sql)
+        assert rows_of(export, "scheme_name") == {(name,): 1 for name in names}
+
+
+def test_the_default_report_accounts_for_every_scheme_and_price(spark, tables):
+    data_dir = tables(
+        schemes=[(1, "a"), (1, "b"), (6, "listed only"), (None, "no code")],
+        scheme_metadata=[(code, house, "", "", "") for code, house in enumerate(["A", "A", "", None], 1)],
+        nav_history=[price(code, "2024-01-02", 1.0) for code in (1, 1, 3, 4, 5, None)],
+    )
+    day = date(2024, 1, 2)
+    report = csv_exchange.export_query_result(spark, data_dir)
+    assert rows_of(report) == {("A", 2, 2, day): 1, (None, 4, 4, day): 1}

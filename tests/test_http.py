@@ -13,7 +13,7 @@ import pytest
 
 from navledger.plans import crawling, daily
 from navledger.plans.rankings import top_returns
-from navledger.sources import http_client
+from navledger.sources import http_client, service
 from navledger.sources.http_client import HttpSettings, PacedClient, Reply, http_get
 from navledger.sources.store import Store
 from tests.support import rows_of
@@ -113,8 +113,12 @@ def test_a_body_that_never_ends_times_out(clock):
 
 
 @pytest.fixture
-def made_up_service(monkeypatch):
-    """Lets the jobs that take a service address reach two schemes, of which one has no prices."""
+def made_up_service(monkeypatch, tmp_path):
+    """Lets the jobs that take a service address reach two schemes, of which one has no prices.
+
+    Returns the file in which every GET is noted.
+    """
+    log = tmp_path / "requests.log"
 
     def prices(*points: tuple[str, int]) -> dict:
         return {"meta": {"scheme_code": 1}, "data": [{"date": d, "nav": nav} for d, nav in points]}
@@ -126,10 +130,13 @@ def made_up_service(monkeypatch):
     }
 
     def get(url: str, timeout_seconds: float) -> Reply:
+        with log.open("a") as requests:
+            requests.write(f"{url}\n")
         return Reply(200, json.dumps(documents[url])) if url in documents else Reply(404)
 
-    for module in (crawling, daily):
+    for module in (service, daily):
         monkeypatch.setattr(module, "HttpSettings", partial(HttpSettings, get=get))
+    return log
 
 
 @pytest.mark.usefixtures("made_up_service")
@@ -145,12 +152,16 @@ def test_an_empty_store_is_filled_from_the_service_and_can_be_ranked(spark, stor
     assert rows_of(top_returns(spark, store_dir)) == {(1, "Alder", 100.0): 1}
 
 
-@pytest.mark.usefixtures("made_up_service")
-def test_the_list_and_the_queue_are_fetched_from_the_service(spark, tables, store_dir):
-    queued = [(code, datetime(2025, 1, 6), f'{{"scheme_code": {code}}}') for code in (1, 2)]
-    outcomes = crawling.crawl_live_service(spark, tables(crawl_messages=queued), URL, store_dir)
+def test_a_backlog_of_three_days_is_fetched_once_and_dated_today(
+    spark, tables, store_dir, made_up_service
+):
+    sent = [(code, datetime(2025, 1, day)) for code in (1, 2) for day in (6, 7, 8)]
+    queued = [(n, at, f'{{"scheme_code": {code}}}') for n, (code, at) in enumerate(sent)]
+    with mock.patch.object(service, "today", return_value=date(2025, 1, 9)):
+        outcomes = crawling.crawl_live_service(spark, tables(crawl_messages=queued), URL, store_dir)
 
-    store = Store(spark, store_dir)
-    assert rows_of(outcomes, "scheme_code", "outcome") == Counter([(1, "landed"), (2, "failed")])
-    assert rows_of(store.landing(), "file_name") == {("1_2025-01-06.live.json",): 1}
+    store, gets = Store(spark, store_dir), sorted(made_up_service.read_text().split())
+    assert gets == [f"{URL}/mf", f"{URL}/mf/1/latest", f"{URL}/mf/2/latest"]
+    assert rows_of(outcomes, "scheme_code", "outcome") == {(1, "landed"): 3, (2, "failed"): 3}
+    assert rows_of(store.landing(), "file_name") == {("1_2025-01-09.live.json",): 1}
     assert rows_of(store.read("schemes")) == Counter([(1, "Alder"), (2, None)])

@@ -1,3 +1,4 @@
+import os
 import shutil
 from collections import Counter
 from datetime import date, datetime
@@ -6,10 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from navledger.plans import loading
-from navledger.plans.rankings import latest_nav
+from navledger.plans import lists, loading
+from navledger.plans.rankings import latest_nav, top_returns
 from navledger.sources.catalog import PartitionedStatus, database_for
-from navledger.sources.store import Store
+from navledger.sources.folders import escape_glob
+from navledger.sources.store import STORED_TABLES, Store
+from navledger.sources.tables import open_store
 from tests.support import document, files_under, price, rows_of, stopping_at
 
 MONDAY, TUESDAY = datetime(2025, 1, 6, 9), datetime(2025, 1, 7, 9)
@@ -156,6 +159,87 @@ def test_files_in_a_real_folder_are_loaded_and_left_in_place(spark, tmp_path, st
     assert rows_of(Store(spark, store_dir).status()) == {(1, True): 3}
 
 
+def test_a_second_folder_run_opens_no_file_that_is_loaded(spark, tmp_path, store_dir):
+    def deliver(code: int, second: int) -> Path:
+        path = tmp_path / "in [box]" / f"{code}.json"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(document(code, ("2-1-2020", code)))
+        os.utime(path, (second, second))
+        return path
+
+    loaded = deliver(1, 2000)
+    loading.ingest_folder(spark, str(loaded.parent), store_dir)
+    # A deliberately wrong checksum beside the file makes any read of it fail.
+    loaded.with_name(".1.json.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    with pytest.raises(Exception, match="Checksum"):
+        spark.read.text(escape_glob(loaded)).collect()
+
+    for code, second in ((2, 1000), (3, 2000), (4, 3000)):
+        deliver(code, second)
+    prices = loading.ingest_folder(spark, str(loaded.parent), store_dir)
+    assert rows_of(prices, "nav") == {(1,): 1, (2,): 1, (3,): 1, (4,): 1}
+
+
+def test_names_that_spell_one_code_replace_each_other(spark, tables):
+    files = [
+        (1, "7.json", MONDAY, document(7, ("2-1-2020", 1))),
+        (2, "007.json", TUESDAY, document(7, ("2-1-2020", 2))),
+    ]
+    assert rows_of(loading.ingest_payloads(spark, tables(landed_files=files)), "nav") == {(2,): 1}
+
+
+def test_tables_declared_over_a_store_follow_every_write(spark, awkward_dir, tmp_path):
+    store_dir = str(tmp_path / "it's [a] store")
+
+    def assert_views_show_the_store() -> None:
+        for name in STORED_TABLES:
+            view, stored = spark.sql(f"SELECT * FROM funds.{name}"), Store(spark, store_dir).read(name)
+            assert (view.dtypes, rows_of(view)) == (stored.dtypes, rows_of(stored))
+
+    declared = loading.register_store(spark, store_dir, "funds")
+    assert {row.tableName for row in declared.collect()} == set(STORED_TABLES)
+    assert_views_show_the_store()
+    open_store(spark, awkward_dir, store_dir, *STORED_TABLES)
+    assert_views_show_the_store()
+    for row in loading.compact_store(spark, store_dir).collect():
+        shutil.rmtree(row.folder)
+    loading.ingest_payloads(spark, awkward_dir, store_dir)
+    lists.refresh_scheme_list(spark, awkward_dir, store_dir)
+    assert_views_show_the_store()
+
+    written = files_under(store_dir)
+    loading.register_store(spark, store_dir, "funds")
+    assert files_under(store_dir) == written
+
+
+@pytest.mark.parametrize("table", ["nav_history", "nav_history_files", "historical_data_status"])
+def test_a_compaction_that_stops_leaves_the_store_whole(spark, tables, store_dir, table):
+    for files in (FILES[:1], FILES[1:]):
+        loading.ingest_payloads(spark, tables(landed_files=files), store_dir)
+    with stopping_at(table):
+        loading.compact_store(spark, store_dir)
+    assert_all_loaded(Store(spark, store_dir))
+
+    loading.compact_store(spark, store_dir)
+    written = files_under(store_dir)
+    holdings = loading.load_and_compact(spark, tables(), store_dir)
+    assert rows_of(holdings) == {(1, 1, 1, 3, date(2025, 1, 3), 12.0, "Alder"): 1}
+    assert files_under(store_dir) == written
+
+
+def test_a_lookback_over_a_compacted_store_skips_earlier_years(spark, tables, store_dir):
+    days = {"2010-01-04": 1.0, "2019-12-31": 2.0, "2020-01-02": 4.0, "2024-12-31": 6.0}
+    data_dir = tables(nav_history=[price(1, *day) for day in days.items()], schemes=[(1, "Alder")])
+    open_store(spark, data_dir, store_dir, *STORED_TABLES).compact()
+    earlier = list(Path(store_dir).rglob("nav_year=201?/*.parquet"))
+    for path in earlier:
+        path.write_text("deliberately corrupted, so that opening it would fail")
+
+    ranking = top_returns(spark, store_dir)
+    assert len(earlier) == 2 and rows_of(ranking) == {(1, "Alder", 50.0): 1}
+    assert "PartitionFilters: [(isnull(nav_year" in ranking._jdf.queryExecution().toString()
+
+
 def test_reports_run_directly_on_a_store(spark, tables, store_dir):
     loading.ingest_payloads(spark, tables(landed_files=FILES), store_dir)
     assert rows_of(latest_nav(spark, store_dir)) == {(1, date(2025, 1, 3), 12.0): 1}

@@ -95,6 +95,18 @@ def test_a_slip_or_a_change_of_unit_does_not_win_the_adjusted_ranking(spark, tab
     assert [row.return_percentage for row in result] == pytest.approx([50, 40, 30])
 
 
+def test_a_crash_or_a_long_rise_is_not_taken_for_a_change_of_unit(spark, tables):
+    days = ["2020-01-02", "2024-12-30", "2024-12-31"]
+    navs = {1: [10.0, 10.0, 3.0], 2: [10.0, 40.0, 40.0], 3: [10.0, 10.0, 1010.0]}
+    data_dir = tables(
+        nav_history=[price(code, days[n], navs[code][n]) for code in navs for n in range(3)],
+        schemes=[(code, "Fund") for code in navs],
+    )
+    result = rankings.top_returns_adjusted(spark, data_dir).collect()
+    assert [(row.scheme_code, row.corrections) for row in result] == [(2, 0), (3, 1), (1, 0)]
+    assert [row.return_percentage for row in result] == pytest.approx([300, 1, -70])
+
+
 def monthly_plan(days: list[date], navs: list[float]) -> tuple:
     purchases = {}
     for day, nav in zip(days, navs, strict=True):
