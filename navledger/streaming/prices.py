@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from navledger.defaults import AS_OF, LOOKBACK_DAYS
 from navledger.operators.prices import dated_rows, lookback_start
@@ -10,6 +11,7 @@ from navledger.operators.replies import latest_quotes, quotes
 from navledger.operators.returns import endpoint_returns
 from navledger.plans.loading import load_files
 from navledger.session import spread
+from navledger.sources.landing_folder import PATHS_PER_LOAD, stream_landing_folder
 from navledger.sources.store import Store
 from navledger.sources.tables import FILES_PER_BATCH, stream_table
 from navledger.streaming.sinks import UpsertTable, drain, keep_current
@@ -35,6 +37,22 @@ def stream_ingest_and_archive(
     return store.prices.read_by_file()
 
 
+def stream_ingest_folder(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    files_per_batch: int = PATHS_PER_LOAD,
+) -> DataFrame:
+    """Load and archive the ``.json`` files of the folder ``data_dir`` as they arrive.
+
+    A stream takes each path once, so a name that comes again belongs in a new subfolder.
+    """
+    store = Store(spark, store_dir)
+    files = stream_landing_folder(spark, data_dir, files_per_batch)
+    drain(files, store.checkpoint_folder("folder"), lambda batch, _: load_files(store, batch))
+    return store.prices.read_with_files()
+
+
 def stream_upsert_prices(
     spark: SparkSession,
     data_dir: str,
@@ -46,7 +64,8 @@ def stream_upsert_prices(
     The table itself is the state; a state store would have to hold every price a second time.
     """
     store = Store(spark, store_dir)
-    table = UpsertTable(store.table("quoted_prices", QUOTES), latest_quotes)
+    key, year = ["scheme_code", "nav_date"], F.year("nav_date")
+    table = UpsertTable(store.table("quoted_prices", QUOTES), key, latest_quotes, year)
     drain(
         stream_table(spark, data_dir, "nav_responses", files_per_batch),
         store.checkpoint_folder("quoted_prices"),

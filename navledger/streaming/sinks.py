@@ -1,15 +1,19 @@
 """Running a stream up to the present, and keeping a keyed table current from its batches."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navledger.operators.joins import join_lookup
 from navledger.operators.ranks import first_per_group
 from navledger.sources.batch_table import BatchTable, numbered_batch
+from navledger.sources.folders import find_paths
 from navledger.sources.store import Store
 
+FOLD_EVERY = 32
+AGGREGATE_PARTS = 16
+
 
 def drain(
     stream: DataFrame,
@@ -35,17 +39,26 @@ def drain(
         query.stop()
 
 
-@dataclass(frozen=True)
 class UpsertTable:
-    """A keyed table that takes a batch of upserts at the cost of that batch alone.
+    """A keyed table that takes a batch of upserts at the cost of what it touches.
 
-    ``merge`` reduces any rows to one per key. Batches are stored as they come and merged when
-    the table is read; every ``fold_every`` batches they are folded into one.
+    ``merge`` reduces any rows to one per ``key``. ``part`` is an integer, such as a year, that is
+    the same for all rows of a key. Batches are stored as they come. Every ``FOLD_EVERY`` batches
+    they are folded into a second table, of which only the parts that they touch are written anew.
+    A read merges only the keys of the batches since the last fold.
     """
 
-    table: BatchTable
-    merge: Callable[[DataFrame], DataFrame]
-    fold_every: int = 32
+    def __init__(
+        self,
+        table: BatchTable,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        part: Column,
+    ):
+        self.batches, self.key, self.merge, self.part = table, key, merge, part
+        self.folds = BatchTable(
+            table.spark, f"{table.path}_folded", f"{table.schema}, part INT", partition_by=("part",)
+        )
 
     def upsert(self, rows: DataFrame, batch_number: int) -> None:
         """Store a stream's batch, which has one row per key.
@@ -54,16 +67,44 @@ class UpsertTable:
         only when the batch is read.
         """
         batch = numbered_batch(batch_number)
-        if (batch_number + 1) % self.fold_every:
-            self.table.write(rows, batch)
-        else:
-            self.table.replace(self.merge(rows.unionByName(self.table.read())), batch)
+        self.batches.write(rows, batch)
+        parts, newer = self._folders()
+        if len(newer) >= FOLD_EVERY:
+            merged, _ = self._merged(parts, newer)
+            self.folds.write(merged.withColumn("part", self.part), batch)
 
     def read(self) -> DataFrame:
         """One row per key."""
-        folders = list(self.table.current().values())
-        rows = self.table.read_folders(folders)
-        return self.merge(rows).select(*rows.columns) if len(folders) > 1 else rows
+        merged, untouched = self._merged(*self._folders())
+        return merged.unionByName(self._read_parts(untouched))
+
+    def _folders(self) -> tuple[dict[int, str], list[str]]:
+        """The newest folder of each folded part, and the folders of the batches since."""
+        folds = self.folds.finished()
+        found = find_paths(self.folds.spark, self.folds.path, "write_batch=*/write_version=*/part=*")
+        parts = {}
+        for batch, version, part in (path.split("/")[-3:] for path in found):
+            folder = f"{self.folds.path}/{batch}/{version}"
+            if folder in folds.values():
+                parts[int(part.removeprefix("part="))] = f"{folder}/{part}"
+        last_fold = max(folds, default="")
+        return parts, [path for batch, path in self.batches.current().items() if batch > last_fold]
+
+    def _read_parts(self, folders: list[str]) -> DataFrame:
+        return self.folds.read_folders(folders).drop("part")
+
+    def _merged(self, parts: dict[int, str], newer: list[str]) -> tuple[DataFrame, list[str]]:
+        """The present rows of the parts that newer batches touch, and the folders of the others."""
+        changes = self.batches.read_folders(newer)
+        if not parts:
+            return self.merge(changes).select(*changes.columns) if newer[1:] else changes, []
+        touched = {part for (part,) in changes.select(self.part).distinct().collect()}
+        old = self._read_parts([folder for part, folder in parts.items() if part in touched])
+        keys = changes.select(*self.key)
+        same, contested = (join_lookup(old, keys, self.key, how) for how in ("anti", "semi"))
+        merged = same.unionByName(self.merge(changes.unionByName(contested)))
+        untouched = [folder for part, folder in parts.items() if part not in touched]
+        return merged.select(*changes.columns), untouched
 
 
 def keep_current(aggregate: DataFrame, key: Sequence[str], store: Store, name: str) -> DataFrame:
@@ -76,7 +117,8 @@ def keep_current(aggregate: DataFrame, key: Sequence[str], store: Store, name: s
         return first_per_group(rows, key, [F.desc("batch_number")], 1).drop("place")
 
     schema = f"{aggregate.schema.toNullable().toDDL()}, batch_number BIGINT"
-    table = UpsertTable(store.table(name, schema), newest)
+    part = F.pmod(F.hash(key[0]), F.lit(AGGREGATE_PARTS))
+    table = UpsertTable(store.table(name, schema), key, newest, part)
 
     def write(changed: DataFrame, number: int) -> None:
         table.upsert(changed.withColumn("batch_number", F.lit(number).cast("bigint")), number)

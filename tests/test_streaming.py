@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from navledger.sources.batch_table import BatchTable
 from navledger.sources.store import Store
+from navledger.streaming import sinks
 from navledger.streaming.crawling import stream_crawl_tasks, stream_plan_on_new_list
 from navledger.streaming.monitoring import stream_fetch_health, stream_task_latency
 from navledger.streaming.prices import (
     stream_ingest_and_archive,
+    stream_ingest_folder,
     stream_scheme_returns,
     stream_upsert_prices,
 )
-from navledger.streaming.sinks import UpsertTable
 from tests.awkward_tables import awkward_tables
 from tests.sql_comparison import assert_matches_sql, statement_for
-from tests.support import price, rows_of, stopping_at
+from tests.support import document, price, rows_of, stopping_at
 
 # For each job: the tables that arrive as streams, and the last table that a batch writes.
 STREAMS = {
@@ -42,7 +43,8 @@ def forget_last_commit(store_dir: str) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_batches_order_stops_and_replays_do_not_matter(spark, tables, store_dir, job):
+def test_batches_order_stops_and_replays_do_not_matter(spark, tables, store_dir, monkeypatch, job):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
     streamed, last_table = STREAMS[job]
     content = awkward_tables()
     for name in streamed:
@@ -102,12 +104,33 @@ def test_a_match_from_an_earlier_batch_yields_only_to_an_earlier_reply(spark, ta
     assert wait_after(4, -86_000) == (3, 3_600)
 
 
-def test_upserts_are_folded_without_changing_the_table(spark, store_dir):
+def test_a_fold_writes_only_the_parts_that_its_batches_touch(spark, store_dir, monkeypatch):
     def merge(rows):
         return rows.groupBy("id").agg(F.max("value").alias("value"))
 
-    table = UpsertTable(BatchTable(spark, store_dir, "id BIGINT, value INT"), merge, fold_every=3)
-    for number in (0, 1, 2, 2, 3):
-        table.upsert(spark.range(number, number + 2).withColumn("value", F.lit(number)), number)
-    assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
-    assert len(table.table.current()) == 2
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
+    batches = BatchTable(spark, store_dir, "id BIGINT, value INT")
+    table, expected = sinks.UpsertTable(batches, ["id"], merge, F.expr("int(id div 10)")), {}
+    spans = [(0, 30), (5, 8), (21, 23), (22, 32), (1, 3)]
+    for number in (0, 1, 1, 2, 3, 4, 4):
+        table.upsert(spark.range(*spans[number]).withColumn("value", F.lit(number)), number)
+        expected |= dict.fromkeys(range(*spans[number]), number)
+        assert sorted(table.read().collect()) == sorted(expected.items())
+
+    written = [{p.name for p in Path(fold).glob("part=*")} for fold in table.folds.finished().values()]
+    assert written == [{"part=0", "part=1", "part=2"}, {"part=2", "part=3"}]
+
+
+def test_a_real_folder_is_streamed_without_opening_a_file_twice(spark, tmp_path, store_dir):
+    inbox = tmp_path / "inbox"
+    (inbox / "tuesday").mkdir(parents=True)
+    (inbox / "1.json").write_text(document(1, ("2-1-2020", 10)))
+    (inbox / "2.json").write_text(document(2, ("2-1-2020", 20)))
+    (inbox / "notes.txt").write_text("not a price document")
+    assert stream_ingest_folder(spark, str(inbox), store_dir).count() == 2
+
+    (inbox / "2.json").write_text("deliberately corrupted")
+    (inbox / "tuesday" / "1.json").write_text(document(1, ("2-1-2020", 11)))
+    prices = stream_ingest_folder(spark, str(inbox), store_dir)
+    assert rows_of(prices, "scheme_code", "nav") == {(1, 11): 1, (2, 20): 1}
+    assert Store(spark, store_dir).quarantine.read().isEmpty()
