@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from navledger.defaults import JUMP_FACTOR
 from navledger.functions.names import name_words
+from navledger.operators.joins import join_lookup
 from navledger.operators.prices import with_previous_price
 from navledger.session import materialize
 
@@ -92,19 +93,20 @@ def _most_likely_labels(schemes: DataFrame, counts: DataFrame) -> DataFrame:
     )
     # Decimals add up to the same total in any order.
     gains = counts.withColumn("gain", F.log(1 + F.col("count") / SMOOTHING).cast("decimal(8, 6)"))
+    gains = materialize(join_lookup(gains, materialize(labels, "labels"), ["label"]), "gains")
     score = F.col("prior") + F.col("feature_count") * F.col("unseen") + F.col("gain")
-    return (
-        schemes.select(
-            "scheme_code",
-            F.size("features").alias("feature_count"),
-            F.explode("features").alias("feature"),
-        )
-        .join(gains, "feature")
-        .groupBy("scheme_code", "feature_count", "label")
+    features = schemes.select(
+        "scheme_code",
+        F.size("features").alias("feature_count"),
+        F.explode("features").alias("feature"),
+    )
+    candidates = (
+        join_lookup(features, gains, ["feature"])
+        .groupBy("scheme_code", "feature_count", "label", "prior", "unseen")
         .agg(F.sum("gain").alias("gain"))
-        .join(materialize(labels, "labels"), "label")
-        .groupBy("scheme_code")
-        .agg(F.max(F.struct(score, "label"))["label"].alias("predicted_category"))
+    )
+    return candidates.groupBy("scheme_code").agg(
+        F.max(F.struct(score, "label"))["label"].alias("predicted_category")
     )
 
 

@@ -7,12 +7,15 @@ overlap long enough, and one task settles a tile with a few matrix products. A t
 fixed by the block size and the calendar, however large the family.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from navledger.operators.components import lowest_connected
+from navledger.operators.joins import join_lookup
 from navledger.operators.ranks import with_positions
 from navledger.session import materialize, ship_with_tasks
 
@@ -20,6 +23,14 @@ ship_with_tasks(__name__)
 
 FAMILY = ["fund_house", "scheme_category"]
 BLOCK_SIZE = 256
+ORDERINGS = 8
+
+_TILE = [*FAMILY, "earlier", "later"]
+_PAIRS = "code_a BIGINT, code_b BIGINT, common_days BIGINT, correlation DOUBLE"
+# Correlations that agree in this many digits tie, so that rounding errors do not order them.
+_DIGITS = 9
+# The random hyperplanes repeat after this many days, about 45 years.
+_PLANE_DAYS = 1 << 14
 
 # Below this ratio of variance to raw squares, sums have cancelled and a pair is redone directly.
 _CANCELLATION = 1e-5
@@ -29,10 +40,10 @@ def family_correlations(
     returns: DataFrame, metadata: DataFrame, min_days: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The Pearson correlation of siblings that have at least ``min_days`` returns in common."""
-    return _tiles(returns, metadata, min_days, block_size).applyInArrow(
-        lambda tile: _correlate(tile, min_days),
-        "code_a BIGINT, code_b BIGINT, common_days BIGINT, correlation DOUBLE",
-    )
+    series = _series(returns, min_days)
+    blocks = _blocks(_members(series, metadata), block_size)
+    tiles = _filled(_overlapping_blocks(blocks, min_days), blocks, series)
+    return tiles.applyInArrow(lambda tile: _correlate(tile, min_days), _PAIRS)
 
 
 def correlated_groups(
@@ -44,55 +55,117 @@ def correlated_groups(
 ) -> DataFrame:
     """Every scheme's group of siblings connected by chains of high correlation.
 
-    Pairs never leave their task: a tile reports at most one link per series.
+    Pairs never leave their task: a tile reports at most one link per series. Three exact steps
+    spare tiles. Flat series link nothing and are left out. Identical series are compared once.
+    Neighbouring blocks go first, and two blocks that then lie in one group need no tile.
     """
-    links = _tiles(returns, metadata, min_days, block_size).applyInArrow(
-        lambda tile: _spanning_links(_correlate(tile, min_days), min_correlation),
-        "node BIGINT, lower BIGINT",
+    series = _series(returns, min_days)
+    members = _members(series.where(~F.col("is_flat")), metadata)
+    twins = [*FAMILY, "digest"]
+    firsts = materialize(members.groupBy(*twins).agg(F.min("scheme_code").alias("lower")), "twins")
+    members, is_first = join_lookup(members, firsts, twins), F.col("scheme_code") == F.col("lower")
+    blocks = _blocks(members.where(is_first).drop("lower"), block_size)
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        return _filled(tiles, blocks, series).applyInArrow(
+            lambda tile: _spanning_links(_correlate(tile, min_days), min_correlation),
+            "node BIGINT, lower BIGINT",
+        )
+
+    copies = members.where(~is_first).select(F.col("scheme_code").alias("node"), "lower")
+    links = lowest_connected(copies.union(links_in(_overlapping_blocks(blocks, min_days, reach=1))))
+    if not blocks.where(F.col("block") > 1).isEmpty():
+        open_tiles = _undecided(_overlapping_blocks(blocks, min_days), blocks, links)
+        links = lowest_connected(links.union(links_in(open_tiles)))
+
+    grouped = links.toDF("scheme_code", "group_code")
+    sizes = grouped.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
+    groups = metadata.join(grouped, "scheme_code", "left").select(
+        "scheme_code", F.coalesce("group_code", "scheme_code").alias("group_code")
     )
-    members = lowest_connected(links).toDF("scheme_code", "group_code")
-    sizes = members.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        metadata.join(members, "scheme_code", "left")
-        .select("scheme_code", F.coalesce("group_code", "scheme_code").alias("group_code"))
-        .join(materialize(sizes, "group-sizes"), "group_code", "left")
-        .select("scheme_code", "group_code", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    return join_lookup(groups, materialize(sizes, "group-sizes"), ["group_code"], "left").select(
+        "scheme_code", "group_code", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
 
-def _tiles(returns: DataFrame, metadata: DataFrame, min_days: int, block_size: int) -> GroupedData:
-    """The series of each block, and of each two blocks that can share enough days, as groups.
+def closest_siblings(
+    returns: DataFrame, metadata: DataFrame, min_days: int, count: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The ``count`` most correlated siblings found for each scheme, with exact correlations.
 
-    Tiles are laid out on narrow rows, and the series join them by scheme, which spreads evenly.
+    A family is put in several orders: by first day, and by the signs of random projections of its
+    returns, which series that move together mostly share. Only the blocks of each order are
+    compared, so the work is linear. A family within one block is searched exactly.
     """
-    day = F.unix_date("nav_date")
-    series = materialize(
-        returns.groupBy("scheme_code")
-        .agg(
-            F.collect_list(F.struct(day.alias("day"), "day_return")).alias("series"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
-        .where(F.size("series") >= min_days)
-        .select("scheme_code", "series.day", "series.day_return", "first_day", "last_day"),
-        "return-series",
-    )
-    blocks = _blocks(series.select("scheme_code", "first_day", "last_day"), metadata, block_size)
-    return (
-        blocks.join(_overlapping_blocks(blocks, min_days), [*FAMILY, "block"])
-        .select("scheme_code", *FAMILY, "earlier", "later", "block")
+    series = _series(returns, min_days)
+    signatures = F.array("first_day", *[_signature(seed) for seed in range(1, ORDERINGS)])
+    ordered = series.select("*", F.posexplode(signatures).alias("ordering", "signature"))
+    keys = [*FAMILY, "ordering"]
+    blocks = _blocks(_members(ordered, metadata), block_size, keys, "signature")
+    pairs = (
+        # Where a family is one block, all its orders give the same one.
+        blocks.where((F.col("last_block") > 0) | (F.col("ordering") == 0))
+        .select("scheme_code", *keys, "block")
         .join(series.select("scheme_code", "day", "day_return").hint("merge"), "scheme_code")
-        .groupBy(*FAMILY, "earlier", "later")
+        .groupBy(*keys, "block")
+        .applyInArrow(lambda block: _strongest(_correlate(block, min_days), count), _PAIRS)
+        .groupBy(F.col("code_a").alias("scheme_code"), F.col("code_b").alias("sibling_code"))
+        .agg(F.max("common_days").alias("common_days"), F.max("correlation").alias("correlation"))
+    )
+    strongest_first = [F.round("correlation", _DIGITS).desc(), "sibling_code"]
+    return first_per_group(pairs, ["scheme_code"], strongest_first, count).select(
+        "scheme_code", "place", "sibling_code", "common_days", "correlation"
     )
 
 
-def _blocks(lives: DataFrame, metadata: DataFrame, block_size: int) -> DataFrame:
-    """Each scheme that has siblings, with its family, its ``block`` and the ``last_block``."""
-    members = metadata.select("scheme_code", *FAMILY).dropna()
-    largest_family = members.groupBy(*FAMILY).count().agg(F.max("count")).first()[0] or 0
-    numbered = with_positions(
-        lives.join(members, "scheme_code"), FAMILY, ["first_day", "scheme_code"], largest_family
+def _series(returns: DataFrame, min_days: int) -> DataFrame:
+    """A stored table of each long enough series as arrays, with its span and a digest."""
+    point = F.struct(F.unix_date("nav_date").alias("day"), "day_return")
+    series = (
+        returns.groupBy("scheme_code")
+        .agg(F.sort_array(F.collect_list(point)).alias("series"))
+        .where(F.size("series") >= min_days)
+        .select(
+            "scheme_code",
+            "series.day",
+            "series.day_return",
+            F.array_min("series.day").alias("first_day"),
+            F.array_max("series.day").alias("last_day"),
+            (F.array_min("series.day_return") == F.array_max("series.day_return")).alias("is_flat"),
+            F.struct(F.xxhash64("series"), F.hash("series")).alias("digest"),
+        )
     )
+    return materialize(series, "return-series")
+
+
+def _signature(seed: int) -> Column:
+    """The sides of 32 random hyperplanes, the same for all schemes, that a series lies on."""
+
+    @F.arrow_udf("bigint")
+    def sides(days: pa.Array, returns: pa.Array) -> pa.Array:
+        planes = np.random.default_rng(seed).choice([-1.0, 1.0], (_PLANE_DAYS, 32))
+        signatures = []
+        for own_days, own_returns in zip(days, returns, strict=True):
+            moves = own_returns.values.to_numpy()
+            projections = (moves - moves.mean()) @ planes[own_days.values.to_numpy() % _PLANE_DAYS]
+            signatures.append(int.from_bytes(np.packbits(projections > 0).tobytes()))
+        return pa.array(signatures, pa.int64())
+
+    return sides("day", "day_return")
+
+
+def _members(series: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The series that have a family, without their returns. Tiles are laid out on these rows."""
+    families = metadata.select("scheme_code", *FAMILY).dropna()
+    return materialize(series.drop("day", "day_return").join(families, "scheme_code"), "siblings")
+
+
+def _blocks(
+    members: DataFrame, block_size: int, keys: Sequence[str] = FAMILY, order: str = "first_day"
+) -> DataFrame:
+    """Each member that has siblings, with its ``block`` and its family's ``last_block``."""
+    largest_family = members.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    numbered = with_positions(members, keys, [order, "scheme_code"], largest_family)
     blocks = numbered.where(F.col("group_size") > 1).withColumns(
         {
             "block": F.floor(F.col("position") / block_size),
@@ -102,22 +175,51 @@ def _blocks(lives: DataFrame, metadata: DataFrame, block_size: int) -> DataFrame
     return materialize(blocks, "sibling-blocks")
 
 
-def _overlapping_blocks(blocks: DataFrame, min_days: int) -> DataFrame:
-    """One row per tile, named by its ``earlier`` and ``later`` block, and ``block`` in it."""
+def _overlapping_blocks(blocks: DataFrame, min_days: int, reach: int | None = None) -> DataFrame:
+    """The tiles: an ``earlier`` and a ``later`` block that can share enough days.
+
+    They may be one and the same block, and are at most ``reach`` apart if that is given.
+    """
     lives = blocks.groupBy(*FAMILY, "block", "last_block").agg(
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
+    farthest = F.least("last_block", F.col("block") + F.lit(reach))
     earlier = lives.select(
         *FAMILY,
         F.col("block").alias("earlier"),
         "last_day",
-        F.explode(F.sequence("block", "last_block")).alias("later"),
+        F.explode(F.sequence("block", farthest)).alias("later"),
     )
     return (
         earlier.join(lives.selectExpr(*FAMILY, "block AS later", "first_day"), [*FAMILY, "later"])
         .where(F.col("last_day") - F.col("first_day") + 1 >= min_days)
-        .withColumn("block", F.explode(F.array_distinct(F.array("earlier", "later"))))
-        .select(*FAMILY, "earlier", "later", "block")
+        .select(*_TILE)
+    )
+
+
+def _undecided(tiles: DataFrame, blocks: DataFrame, links: DataFrame) -> DataFrame:
+    """The tiles of blocks that are no neighbours and do not lie wholly in one group already."""
+    group = F.coalesce("lower", "scheme_code")
+    united = (
+        blocks.join(links, F.col("scheme_code") == F.col("node"), "left")
+        .groupBy(*FAMILY, "block")
+        .agg(F.when(F.min(group) == F.max(group), F.min(group)).alias("only_group"))
+    )
+    united = materialize(united, "block-groups")
+    tiles = tiles.where(F.col("later") > F.col("earlier") + 1)
+    for side in ("earlier", "later"):
+        tiles = tiles.join(united.toDF(*FAMILY, side, f"{side}_group"), [*FAMILY, side])
+    is_decided = (F.col("earlier_group") == F.col("later_group")).eqNullSafe(True)
+    return tiles.where(~is_decided).select(*_TILE)
+
+
+def _filled(tiles: DataFrame, blocks: DataFrame, series: DataFrame) -> GroupedData:
+    """The series of each tile as a group. They join the tiles by scheme, which spreads evenly."""
+    return (
+        tiles.withColumn("block", F.explode(F.array_distinct(F.array("earlier", "later"))))
+        .join(blocks.select("scheme_code", *FAMILY, "block"), [*FAMILY, "block"])
+        .join(series.select("scheme_code", "day", "day_return").hint("merge"), "scheme_code")
+        .groupBy(*_TILE)
     )
 
 
@@ -170,7 +272,10 @@ def _correlate(tile: pa.Table, min_days: int) -> pa.Table:
     in_left, in_right = np.nonzero(wanted)
     a, b = left[in_left], right[in_right]
     reliable = (spread_x > _CANCELLATION * squares_x) & (spread_y > _CANCELLATION * squares_y)
-    for pair in np.flatnonzero(~reliable):
+    highest = matrix.max(axis=1, where=present, initial=-np.inf)
+    is_flat = highest == matrix.min(axis=1, where=present, initial=np.inf)
+    correlation[is_flat[a] | is_flat[b]] = np.nan
+    for pair in np.flatnonzero(~(reliable | is_flat[a] | is_flat[b])):
         correlation[pair] = _direct_correlation(matrix[a[pair]], matrix[b[pair]])
     return pa.table(
         {
@@ -182,6 +287,17 @@ def _correlate(tile: pa.Table, min_days: int) -> pa.Table:
     )
 
 
+def _strongest(pairs: pa.Table, count: int) -> pa.Table:
+    """For each scheme as ``code_a``, its ``count`` pairs of highest correlation."""
+    pairs = pairs.drop_null()
+    mirrored = pairs.rename_columns({"code_a": "code_b", "code_b": "code_a"})
+    pairs = pa.concat_tables([pairs, mirrored.select(pairs.column_names)])
+    codes, others, _, correlation = (column.to_numpy() for column in pairs.columns)
+    order = np.lexsort((others, -correlation.round(_DIGITS), codes))
+    place = np.arange(len(order)) - np.searchsorted(codes[order], codes[order])
+    return pairs.take(order[place < count])
+
+
 def _spanning_links(pairs: pa.Table, min_correlation: float) -> pa.Table:
     """Link each scheme to the lowest code it reaches through a tile's highly correlated pairs."""
     linked = pairs["correlation"].to_numpy() >= min_correlation

@@ -61,6 +61,17 @@ def sibling_correlations(spark: SparkSession, data_dir: str, min_days: int = 100
     return siblings.family_correlations(one_day_returns(nav_history), metadata, min_days)
 
 
+def best_siblings(
+    spark: SparkSession, data_dir: str, min_days: int = 100, count: int = 3
+) -> DataFrame:
+    """Find for each scheme the few of its house and category that move most like it.
+
+    Unlike ``sibling_correlations``, work and result grow only in proportion to a family's size.
+    """
+    nav_history, metadata = _prices_and_metadata(spark, data_dir)
+    return siblings.closest_siblings(one_day_returns(nav_history), metadata, min_days, count)
+
+
 def sibling_scheme_groups(
     spark: SparkSession, data_dir: str, min_days: int = 100, min_correlation: float = 0.95
 ) -> DataFrame:

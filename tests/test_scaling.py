@@ -1,34 +1,43 @@
 """The paths that only large or skewed data takes, forced on small data, and the shape of plans."""
 
 import random
+from datetime import date, datetime, timedelta
 from unittest import mock
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from navledger import session
 from navledger.operators import fund_plans, peers, prices, siblings
 from navledger.operators.components import lowest_connected
+from navledger.operators.joins import MAX_BROADCAST_SETTING, join_lookup
 from navledger.operators.ranks import with_positions
 from navledger.plans import (
+    audits,
     charts,
     comparisons,
     comparisons_sql,
+    crawling,
     lists,
     loading,
+    models,
     performance,
     rankings,
 )
 from navledger.session import MAX_GROUP_ROWS_SETTING
-from navledger.sources import price_table
 from navledger.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
 from tests.sql_comparison import assert_matches_sql, statement_for
-from tests.support import price
+from tests.support import document, price, rows_of
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     MAX_GROUP_ROWS_SETTING: 1,
+    MAX_BROADCAST_SETTING: -1,
 }
 
 
@@ -46,6 +55,7 @@ def final_plan(df) -> str:
         comparisons.quartile_persistence,
         charts.scheme_nav_series,
         lists.schemes_by_position,
+        rankings.backtest_top_picks,
         rankings.nav_on_or_after,
         rankings.top_returns_keep_ties,
     ],
@@ -53,7 +63,6 @@ def final_plan(df) -> str:
 def test_plans_for_large_data_have_the_same_result(spark, settings, monkeypatch, awkward_dir, job):
     settings(NOTHING_IS_SMALL)
     monkeypatch.setattr(peers, "MAX_BROADCAST_BENCHMARK_ROWS", 0)
-    monkeypatch.setattr("navledger.operators.returns.MAX_BROADCAST_DAYS", 0)
     result = job(spark, awkward_dir)
     assert_matches_sql(result.toArrow(), statement_for(job), awkward_dir)
     assert "Broadcast" not in final_plan(result)
@@ -101,9 +110,7 @@ def test_the_ranking_scans_the_lookback_once_and_aggregates_before_it_shuffles(
 
 
 @pytest.mark.parametrize("job", [rankings.latest_nav, loading.replace_nav_history])
-def test_a_join_on_raw_prices_splits_a_hot_key(spark, settings, tables, monkeypatch, job):
-    monkeypatch.setattr(price_table, "MAX_BROADCAST_REPLACEMENTS", 0)
-    monkeypatch.setattr("navledger.operators.returns.MAX_BROADCAST_DAYS", 0)
+def test_a_join_on_raw_prices_splits_a_hot_key(spark, settings, tables, job):
     content = awkward_tables()
     rng = random.Random(1)
     content["nav_history"] += [price(5, "2025-02-01", rng.random()) for _ in range(60_000)]
@@ -121,6 +128,89 @@ def test_a_join_on_raw_prices_splits_a_hot_key(spark, settings, tables, monkeypa
     assert_matches_sql(result.toArrow(), statement_for(job), data_dir)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_that_is_not_broadcast_deals_a_hot_key_over_tasks(spark, settings, how):
+    rows = spark.range(6000).selectExpr("if(id % 3 > 0, 7, nullif(id % 100, 0)) AS key", "id")
+    table = spark.range(50).selectExpr("id div 2 AS key", "id AS value")
+    expected = rows_of(rows.join(table, "key", how))
+    settings({**NOTHING_IS_SMALL, MAX_GROUP_ROWS_SETTING: 100})
+    joined = join_lookup(rows, table, ["key"], how)
+    assert rows_of(joined) == expected
+    per_task = rows_of(joined.select(F.spark_partition_id()))
+    assert max(per_task.values()) < 0.3 * per_task.total()
+
+
+def lanes_of_hottest_key(folder) -> int:
+    files = folder.glob("navledger/hot-keys-*/*.parquet")
+    return max(n for file in files for n in pq.read_table(file)["hot_lanes"].to_pylist())
+
+
+@pytest.mark.parametrize(
+    "job", [crawling.crawl_and_land, audits.history_reload_diff, models.predict_scheme_category]
+)
+def test_hot_paths_schemes_and_features_are_split(spark, settings, tables, tmp_path, job):
+    noon, bodies = datetime(2025, 1, 6, 12), ['{"scheme_code": 5}', "not a task"]
+    data_dir = tables(
+        crawl_messages=[(n, noon, bodies[n % 2]) for n in range(4000)],
+        nav_responses=[(1, noon, "/mf/5/latest", 200, 1, "{}")],
+        nav_history=[price(5, "2024-01-02", 1.0 + n) for n in range(2000)],
+        landed_files=[(1, "5.json", noon, document(5, ("2-1-2024", 1)))],
+        scheme_metadata=[(n, "A", "Open", f"kind {n % 3}", f"x{n % 3}") for n in range(2000)],
+    )
+    expected = rows_of(job(spark, data_dir))
+    settings({**NOTHING_IS_SMALL, MAX_GROUP_ROWS_SETTING: 100})
+    with mock.patch.object(session, "shared_folder", return_value=str(tmp_path)):
+        assert rows_of(job(spark, data_dir)) == expected
+    assert lanes_of_hottest_key(tmp_path) == 20
+
+
+def one_family(spark, series: np.ndarray):
+    """Returns and metadata of a family with a row of daily returns for each scheme."""
+    codes, days = np.indices(series.shape).reshape(2, -1)
+    dates = [date(2020, 1, 1) + timedelta(day) for day in days.tolist()]
+    returns = pa.table({"scheme_code": codes, "nav_date": dates, "day_return": series.ravel()})
+    family = ["id AS scheme_code", "'A' AS fund_house", "'Debt' AS scheme_category"]
+    return spark.createDataFrame(returns), spark.range(len(series)).selectExpr(*family)
+
+
+def test_a_hot_family_is_grouped_from_few_tiles(spark):
+    rng = np.random.default_rng(1)
+    alike = rng.normal(size=120) + rng.normal(0, 0.05, (80, 120))
+    copies, loners = np.tile(rng.normal(size=120), (100, 1)), rng.normal(size=(2, 120))
+    series = np.vstack([alike, copies, loners, np.zeros((50, 120))])
+    with mock.patch.object(siblings, "_filled", wraps=siblings._filled) as filled:
+        groups = siblings.correlated_groups(*one_family(spark, series), 100, 0.95, block_size=4)
+    assert [row[1:] for row in sorted(groups.collect())] == (
+        [(0, 80)] * 80 + [(80, 100)] * 100 + [(code, 1) for code in range(180, 232)]
+    )
+    # All 58 blocks would make 1,711 tiles. Of the 21 that are left, only the last is mixed.
+    assert [call.args[0].count() for call in filled.call_args_list] == [21 + 20, 19]
+
+
+def test_the_best_siblings_in_a_family_of_many_blocks_are_nearly_all_found(spark):
+    rng = np.random.default_rng(2)
+    funds = rng.normal(size=150) + rng.normal(size=(250, 150))
+    series = np.tile(funds, (4, 1)) + rng.normal(0, 0.3, (1000, 150))
+    found = siblings.closest_siblings(*one_family(spark, series), 100, 3, block_size=32).collect()
+
+    exact = np.corrcoef(series) - 2 * np.eye(len(series))
+    third_best = np.sort(exact, axis=1)[:, -3]
+    assert len(found) == 3 * len(series)
+    assert np.allclose([r.correlation for r in found], [exact[r[0], r.sibling_code] for r in found])
+    assert np.mean([row.correlation >= third_best[row.scheme_code] - 1e-9 for row in found]) >= 0.95
+
+
+def test_the_best_siblings_in_small_families_are_exact(spark, any_dir):
+    sql = f"""
+    SELECT scheme_code, row_number() OVER (
+        PARTITION BY scheme_code ORDER BY round(correlation, 9) DESC, sibling_code)::INT AS place,
+        sibling_code, common_days, correlation
+    FROM (SELECT *, unnest([code_a, code_b]) AS scheme_code, unnest([code_b, code_a]) AS sibling_code
+          FROM ({comparisons_sql.SIBLING_CORRELATIONS}) WHERE correlation IS NOT NULL)
+    QUALIFY place <= 3"""
+    assert_matches_sql(comparisons.best_siblings(spark, any_dir).toArrow(), sql, any_dir)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_families_cut_into_tiles_give_the_same_pairs_and_groups(spark, settings, request, data):
     settings({MAX_GROUP_ROWS_SETTING: 1})
