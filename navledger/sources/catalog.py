@@ -1,7 +1,7 @@
 """Declaring tables in Spark's catalog, so that they can be queried in SQL by name."""
 
 import hashlib
-from collections.abc import Callable, Container
+from collections.abc import Container
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from navledger import schemas
 from navledger.functions.values import CODE_PATTERN, DECIMAL_PATTERN, FLAG_PATTERN, ISO_DATE_PATTERN
-from navledger.sources.batch_table import FIRST_BATCH, BatchTable, FileFormat
+from navledger.sources.batch_table import FIRST_BATCH, BatchTable
 from navledger.sources.folders import escape_glob
 from navledger.sources.text_store import LAYOUTS, text_schema
 
@@ -79,53 +79,42 @@ def declared_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(_name(database, table))
 
 
-def _options(file_format: FileFormat) -> str:
-    return ", ".join(f"{_text(key)} = {_text(value)}" for key, value in file_format.options.items())
-
-
 def _require_external(spark: SparkSession, table: str) -> None:
     # What is dropped of an external table goes from the catalog only, and every file stays.
     if spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} exists and is not an external table")
 
 
-def point_table(
-    spark: SparkSession, database: str, name: str, files: BatchTable, folder: str
-) -> None:
-    """Make an external table show one ``folder`` of ``files``, whatever it showed before."""
-    table = _name(database, name)
+def point_table(database: str, name: str, files: BatchTable) -> None:
+    """Make an external table show a table that is always replaced whole, as it stands now."""
+    spark, table = files.spark, _name(database, name)
     if spark.catalog.tableExists(table):
         _require_external(spark, table)
         spark.sql(f"DROP TABLE {table}")
+    (folder,) = files.current().values() or [f"{files.path}/unwritten"]
+    options = ", ".join(f"{key} {_text(value)}" for key, value in files.file_format.options.items())
     spark.sql(
         f"CREATE TABLE {table} ({files.schema}) USING {files.file_format.name} "
-        f"OPTIONS ({_options(files.file_format)}) LOCATION {_text(folder)}"
+        f"OPTIONS ({options}, __globPaths__ 'false') LOCATION {_text(folder)}"
     )
 
 
 def select_from(table: BatchTable, only: Container[str] | None = None) -> str:
-    """SQL for the rows that :meth:`BatchTable.read` gives now."""
+    """SQL for the rows that :meth:`BatchTable.read` gives now, of a Parquet table."""
     columns = StructType.fromDDL(table.schema)
-
-    def select(value: Callable[[str], str]) -> str:
-        typed = [f"CAST({value(c.name)} AS {c.dataType.simpleString()}) {c.name}" for c in columns]
-        return f"SELECT {', '.join(typed)}"
-
     folders = [
         folder.removeprefix(f"{table.path}/")
         for batch, folder in table.current().items()
         if only is None or batch in only
     ]
+    if not folders:
+        nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns]
+        return f"SELECT {', '.join(nulls)} WHERE false"
     # The first batch may be a compacted one, whose folders are laid out differently.
-    patterns = [
-        f"{escape_glob(table.path)}/{{{','.join(some)}}}" for some in (folders[:1], folders[1:]) if some
-    ]
-    options = _options(table.file_format)
-    reads = [
-        f"{select(_name)} FROM {_name(table.file_format.name, pattern)} WITH ({options})"
-        for pattern in patterns
-    ]
-    return " UNION ALL ".join(reads) or f"{select(lambda _: 'NULL')} WHERE false"
+    groups = filter(None, [folders[:1], folders[1:]])
+    patterns = [f"{escape_glob(table.path)}/{{{','.join(group)}}}" for group in groups]
+    names = ", ".join(columns.names)
+    return " UNION ALL ".join(f"SELECT {names} FROM {_name('parquet', path)}" for path in patterns)
 
 
 def declare_view(spark: SparkSession, database: str, name: str, query: str) -> None:

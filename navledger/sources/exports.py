@@ -27,8 +27,7 @@ def publish(rows: DataFrame, path: str, file_format: FileFormat) -> DataFrame:
     spark, database = rows.sparkSession, catalog.database_for(path)
     versions = BatchTable(spark, f"{path}/_versions", rows.schema.toNullable().toDDL(), file_format)
     versions.replace(rows)
-    folder = versions.current()[FIRST_BATCH]
     catalog.declare_database(spark, database, path)
-    catalog.point_table(spark, database, _TABLE, versions, folder)
-    log.info("published %s as the table %s", folder, published_name(path))
+    catalog.point_table(database, _TABLE, versions)
+    log.info("published %s as the table %s", versions.current()[FIRST_BATCH], published_name(path))
     return versions.read()

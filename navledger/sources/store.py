@@ -154,7 +154,7 @@ class Store:
         ]
 
     def declare(self, database: str) -> None:
-        """Show the four stored tables as views in a database, now and after every later write."""
+        """Show the four stored tables in a database, now and after every later write."""
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"not a plain database name: {database!r}")
         catalog.declare_database(self.spark, database, f"{self.root}/databases/{database}")
@@ -168,7 +168,6 @@ class Store:
             return
         batches = self.prices.finished()
         queries = {
-            "schemes": select_from(self.scheme_list),
             "nav_history": _CURRENT_PRICES.format(
                 rows=select_from(self.prices.rows, batches),
                 files=select_from(self.prices.files, batches),
@@ -177,6 +176,7 @@ class Store:
             "historical_data_status": _ALL_STATUS.format(rows=select_from(self.status_rows)),
         }
         for database in databases:
+            catalog.point_table(database, "schemes", self.scheme_list)
             for name, query in queries.items():
                 catalog.declare_view(self.spark, database, name, query)
 
