@@ -8,6 +8,7 @@ joins, so no component ever has to fit in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navledger.operators.joins import join_lookup
 from navledger.session import materialize
 
 
@@ -32,20 +33,21 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where(F.col("points_down") & (F.col("degree") > 1)).isEmpty()
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    # Spark splits the skewed partition of a hub only in a join of two plain tables.
+def _with_lowest_neighbour(links: DataFrame, end: str, how: str) -> DataFrame:
+    """Add the ``lowest`` node that one end of each link points at. A hub's links are split."""
     lowest = links.groupBy(F.col("node").alias("centre")).agg(F.min("lower").alias("lowest"))
-    return materialize(lowest, "lowest-neighbours")
+    stored = materialize(lowest.toDF(end, "lowest"), "lowest-neighbours")
+    return join_lookup(links, stored, [end], how)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at the lowest node of its neighbourhood."""
-    joined = links.join(_lowest_neighbours(links), F.col("lower") == F.col("centre"), "left")
+    joined = _with_lowest_neighbour(links, "lower", "left")
     return joined.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
-    joined = links.join(_lowest_neighbours(links), F.col("node") == F.col("centre"))
+    joined = _with_lowest_neighbour(links, "node", "inner")
     moved = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
     return joined.select(moved.alias("node"), F.col("lowest").alias("lower")).distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from navledger.defaults import AS_OF, LOOKBACK_DAYS
 from navledger.operators import payloads
 from navledger.operators.coverage import scheme_holdings, stored_row_counts
+from navledger.operators.joins import broadcast_if_small
 from navledger.operators.prices import dated_rows, lookback_start, one_per_day
 from navledger.operators.replies import as_landed_files
 from navledger.operators.time_spans import TimeSpan, days_in, within_span_of
@@ -55,10 +56,12 @@ class Load:
         self._same_span = span.holds("landed_at")
 
     def write_prices(self) -> None:
-        """Store the points of the newest valid file of each name."""
-        newest = payloads.newest_files(self.valid, "file_name")
-        files = self.store.prices.unseen(newest, self._same_span)
-        self.store.prices.add(files, payloads.price_rows(files))
+        """Store the points of the newest valid file of each name, picked once on narrow rows."""
+        names = self.valid.select("scheme_code", "is_live", "load_date", *FILE_KEY)
+        newest = payloads.newest_files(names, "file_name")
+        winners = materialize(self.store.prices.unseen(newest, self._same_span), "winners")
+        files = self.valid.join(broadcast_if_small(winners), list(FILE_KEY), "semi")
+        self.store.prices.add(winners, payloads.price_rows(files))
 
     def write_metadata(self) -> None:
         """Store each scheme's metadata from its newest valid history file."""
@@ -162,7 +165,7 @@ def ingest_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_store(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Declare the four tables of the store at ``data_dir`` in a database, and list them.
 
-    They are views over the store's own files, without replaced rows. Every later load that runs
+    They read the store's own files, without replaced rows. Every later load that runs
     with the same catalog brings them up to date.
     """
     database = database or database_for(data_dir)
