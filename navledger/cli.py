@@ -10,6 +10,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -31,15 +32,21 @@ _OPTION_HELP = {
 }
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of ``(spark, data_dir, ...)`` that a module defines, by name."""
+    return {
+        name: value
+        for name, value in inspect.getmembers(module, inspect.isfunction)
+        if value.__module__ == module.__name__ and name[0] != "_" and _takes_data_dir(value)
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """The public functions of ``(spark, data_dir, ...)`` in the job packages, by name."""
+    """The jobs of all modules in the job packages, by name."""
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(entry.name)).items():
-                is_own = inspect.isfunction(value) and value.__module__ == entry.name
-                if is_own and not name.startswith("_") and _takes_data_dir(value):
-                    jobs[name] = value
+            jobs |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(jobs.items()))
 
 
@@ -63,15 +70,15 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         nargs="+" if get_origin(parameter.annotation) is tuple else None,
         required=is_required,
         default=argparse.SUPPRESS,
-        help=f"default: {parameter.default}" if has_value else _OPTION_HELP[parameter.name],
+        help=f"default: {parameter.default}" if has_value else _OPTION_HELP.get(parameter.name),
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="navledger", description="Fund price jobs on Spark.")
+def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    """The parser for some jobs."""
+    parser = argparse.ArgumentParser(prog="navledger", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         doc = inspect.getdoc(job)
         command = commands.add_parser(name, help=doc.split("\n")[0], description=doc)
         command.set_defaults(job=job)
@@ -83,9 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or print its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of some jobs, the fund price jobs by default, and save or print its result."""
+    options = vars(build_parser(jobs or find_jobs()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("navledger").setLevel(logging.INFO)
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
