@@ -64,9 +64,10 @@ def hold_the_leaders(
         .groupBy("month")
         .agg(F.count_if("is_new").alias("new"), F.avg("growth").alias("mean"))
     )
+    market = exact_medians(ranked, ["month"], "growth", largest_month)
     # One row per calendar month is all that the last window sees.
     so_far = Window.orderBy("month")
-    return portfolio.join(exact_medians(ranked, ["month"], "growth", largest_month), "month").select(
+    return portfolio.join(market, "month").select(
         F.add_months("month", 1).alias("month_start"),
         F.col("new").cast("int").alias("new_holdings"),
         F.col("mean").alias("portfolio_growth"),

@@ -14,7 +14,7 @@ _HOT_KEYS = 10_000
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether the files of a stored table are within the limit for a broadcast, 8 MiB by default."""
+    """Whether a stored table's files are within the limit for a broadcast, 8 MiB by default."""
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(8 << 20)))
     return stored_bytes(stored) <= limit
 

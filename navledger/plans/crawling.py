@@ -37,7 +37,9 @@ from navledger.sources.tables import open_store, read_table
 DAILY, REPAIR = "daily", "repair"
 
 
-def write_day_tasks(store: Store, schemes: DataFrame, status: DataFrame, run_date: date) -> DataFrame:
+def write_day_tasks(
+    store: Store, schemes: DataFrame, status: DataFrame, run_date: date
+) -> DataFrame:
     """Store and return one task per listed scheme for ``run_date``, leaving other dates alone."""
     tasks = with_messages(plan_tasks(schemes, status)).withColumn("run_date", F.lit(run_date))
     store.tasks.write(tasks, str(run_date))
@@ -212,7 +214,8 @@ def crawl_planned_tasks(
     store = open_store(spark, data_dir, store_dir, "historical_data_status")
     pages = read_table(spark, data_dir, "list_responses").where(F.col("fetch_date") <= run_date)
     listed = scheme_lists.entries(scheme_lists.pages_of(pages, scheme_lists.good_list_dates(pages)))
-    tasks = plan_tasks(listed.withColumnRenamed("fetch_date", "run_date"), store.status(), "run_date")
+    listed = listed.withColumnRenamed("fetch_date", "run_date")
+    tasks = plan_tasks(listed, store.status(), "run_date")
     enqueue(store, materialize(tasks, "planned-tasks"), DAILY)
     return crawl_queue(spark, store.root, recordings_dir=data_dir, run_date=run_date)
 

@@ -18,8 +18,8 @@ def _lookback(
     spark: SparkSession, data_dir: str, as_of: date, lookback_days: int
 ) -> tuple[DataFrame, DataFrame, date]:
     """The prices from the start of a lookback on, the scheme list, and that first day."""
-    cutoff = lookback_start(as_of, lookback_days)
-    return read_prices_since(spark, data_dir, cutoff), read_table(spark, data_dir, "schemes"), cutoff
+    cutoff, schemes = lookback_start(as_of, lookback_days), read_table(spark, data_dir, "schemes")
+    return read_prices_since(spark, data_dir, cutoff), schemes, cutoff
 
 
 def top_returns(

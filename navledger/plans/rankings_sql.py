@@ -75,8 +75,8 @@ WITH {PRICES}, closes AS (
 ), ranked AS MATERIALIZED (
     SELECT c.scheme_code, c.month_end + 1 AS month_start,
            coalesce(n.close_nav / c.close_nav, 1) AS growth,
-           row_number() OVER (
-               PARTITION BY c.month_end ORDER BY c.close_nav / p.nav DESC, c.scheme_code) <= 5 AS held
+           row_number() OVER (PARTITION BY c.month_end
+                              ORDER BY c.close_nav / p.nav DESC, c.scheme_code) <= 5 AS held
     FROM closes c ASOF JOIN prices p ON c.scheme_code = p.scheme_code AND c.cutoff <= p.nav_date
     LEFT JOIN closes n ON n.scheme_code = c.scheme_code AND n.month_end = last_day(c.month_end + 1)
     WHERE c.month_end < DATE '2024-12-01'

@@ -43,7 +43,9 @@ class PriceTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.rows = BatchTable(spark, path, _ROWS)
-        self._by_year = BatchTable(spark, path, f"{_ROWS}, nav_year INT", partition_by=("nav_year",))
+        self._by_year = BatchTable(
+            spark, path, f"{_ROWS}, nav_year INT", partition_by=("nav_year",)
+        )
         self.files = BatchTable(spark, f"{path}_files", _FILES)
 
     def finished(self) -> set[str]:

@@ -59,8 +59,8 @@ def stream_task_latency(
     """
     store = Store(spark, store_dir)
     queued, served = store.table("queued_tasks", QUEUED), store.table("served_paths", SERVED)
-    day = F.unix_date(F.col("sent_at").cast("date"))
-    matches = UpsertTable(store.table("task_latency", MATCHES), ["message_id"], _earliest_match, day)
+    key, day = ["message_id"], F.unix_date(F.col("sent_at").cast("date"))
+    matches = UpsertTable(store.table("task_latency", MATCHES), key, _earliest_match, day)
 
     def match(events: DataFrame, number: int) -> None:
         span = TimeSpan.of(events.select(F.coalesce("sent_at", "requested_at").alias("at")), "at")

@@ -80,9 +80,8 @@ class UpsertTable:
 
     def _folders(self) -> tuple[dict[int, str], list[str]]:
         """The newest folder of each folded part, and the folders of the batches since."""
-        folds = self.folds.finished()
-        found = find_paths(self.folds.spark, self.folds.path, "write_batch=*/write_version=*/part=*")
-        parts = {}
+        folds, parts = self.folds.finished(), {}
+        found = find_paths(self.folds.spark, self.folds.path, "*/*/part=*")
         for batch, version, part in (path.split("/")[-3:] for path in found):
             folder = f"{self.folds.path}/{batch}/{version}"
             if folder in folds.values():

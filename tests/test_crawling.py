@@ -148,7 +148,8 @@ def test_planned_tasks_are_fetched_and_loaded_from_the_stored_queue(spark, table
 def test_the_planning_stream_feeds_the_crawling_stream(spark, tables, store_dir):
     data_dir = tables(**CRAWL_TABLES)
     for number, (day, code) in enumerate([(MONDAY, 1), (TUESDAY, 2)]):
-        stream_plan_on_new_list(spark, tables(list_responses=[(number, day, 200, page(code))]), store_dir)
+        tables(list_responses=[(number, day, 200, page(code))])
+        stream_plan_on_new_list(spark, data_dir, store_dir)
         landed = stream_crawl_tasks(spark, store_dir, store_dir, recordings_dir=data_dir)
     assert rows_of(landed) == {("1.json", 1, MONDAY, 2, 1): 1, ("2.json", 2, TUESDAY, 7, 1): 1}
 
@@ -162,7 +163,8 @@ def test_a_queued_repair_fills_a_hole(spark, tables, store_dir):
         nav_responses=[(1, noon(MONDAY), "/mf/1", 200, 5, document(1, *whole))],
     )
     store = open_store(spark, data_dir, store_dir, *STORED_TABLES)
-    assert rows_of(crawling.plan_repair_crawl(spark, store_dir, store_dir), "reason") == {("holes",): 1}
+    planned = crawling.plan_repair_crawl(spark, store_dir, store_dir)
+    assert rows_of(planned, "reason") == {("holes",): 1}
     crawling.crawl_queue(spark, store_dir, recordings_dir=data_dir)
     assert rows_of(store.prices.read(), "nav") == {(1,): 1, (2,): 1, (3,): 1}
     assert crawling.plan_repair_crawl(spark, store_dir, store_dir).isEmpty()

@@ -137,7 +137,7 @@ def test_null_empty_text_and_the_null_mark_stay_apart(spark, tables, store_dir):
 def test_the_default_report_accounts_for_every_scheme_and_price(spark, tables):
     data_dir = tables(
         schemes=[(1, "a"), (1, "b"), (6, "listed only"), (None, "no code")],
-        scheme_metadata=[(code, house, "", "", "") for code, house in enumerate(["A", "A", "", None], 1)],
+        scheme_metadata=[(*row, "", "", "") for row in enumerate(["A", "A", "", None], 1)],
         nav_history=[price(code, "2024-01-02", 1.0) for code in (1, 1, 3, 4, 5, None)],
     )
     day = date(2024, 1, 2)

@@ -193,7 +193,8 @@ def test_tables_declared_over_a_store_follow_every_write(spark, awkward_dir, tmp
 
     def assert_views_show_the_store() -> None:
         for name in STORED_TABLES:
-            view, stored = spark.sql(f"SELECT * FROM funds.{name}"), Store(spark, store_dir).read(name)
+            view = spark.sql(f"SELECT * FROM funds.{name}")
+            stored = Store(spark, store_dir).read(name)
             assert (view.dtypes, rows_of(view)) == (stored.dtypes, rows_of(stored))
 
     declared = loading.register_store(spark, store_dir, "funds")

@@ -205,7 +205,8 @@ def test_the_best_siblings_in_small_families_are_exact(spark, any_dir):
     SELECT scheme_code, row_number() OVER (
         PARTITION BY scheme_code ORDER BY round(correlation, 9) DESC, sibling_code)::INT AS place,
         sibling_code, common_days, correlation
-    FROM (SELECT *, unnest([code_a, code_b]) AS scheme_code, unnest([code_b, code_a]) AS sibling_code
+    FROM (SELECT *, unnest([code_a, code_b]) AS scheme_code,
+                 unnest([code_b, code_a]) AS sibling_code
           FROM ({comparisons_sql.SIBLING_CORRELATIONS}) WHERE correlation IS NOT NULL)
     QUALIFY place <= 3"""
     assert_matches_sql(comparisons.best_siblings(spark, any_dir).toArrow(), sql, any_dir)

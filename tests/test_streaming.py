@@ -117,7 +117,8 @@ def test_a_fold_writes_only_the_parts_that_its_batches_touch(spark, store_dir, m
         expected |= dict.fromkeys(range(*spans[number]), number)
         assert sorted(table.read().collect()) == sorted(expected.items())
 
-    written = [{p.name for p in Path(fold).glob("part=*")} for fold in table.folds.finished().values()]
+    folds = map(Path, table.folds.finished().values())
+    written = [{part.name for part in fold.glob("part=*")} for fold in folds]
     assert written == [{"part=0", "part=1", "part=2"}, {"part=2", "part=3"}]
 
 
