@@ -44,7 +44,7 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
 def probe_levels(
     bits: bytes, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray
 ) -> np.ndarray:
-    """The level of each key, 0 if absent. Its shard is ``sizes`` bytes of ``bits`` at ``starts``."""
+    """Each key's level, 0 if absent. Its shard is ``sizes`` bytes of ``bits`` at ``starts``."""
     table, levels = np.frombuffer(bits, np.uint8), np.zeros(len(keys), np.int8)
     present, n_bits, level = np.arange(len(keys)), (8 * sizes).astype(np.uint64), 0
     while len(present) and level < 64:

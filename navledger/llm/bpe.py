@@ -86,7 +86,8 @@ class _Encoder:
         ids = array("i")
         for piece in self.split(word.decode()):
             piece = piece.encode().decode("latin-1")
-            ids.extend(map(self.ranks.get, (piece,) if piece in self.ranks else self._tokens(piece)))
+            tokens = (piece,) if piece in self.ranks else self._tokens(piece)
+            ids.extend(map(self.ranks.get, tokens))
         return ids.tobytes()
 
     def _tokens(self, piece: str) -> list[str]:

@@ -100,7 +100,8 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
         is_stored = entries.field("is_stored").to_numpy(zero_copy_only=False)
         roots = prints.copy()
         for start, stop in pairwise(bounds.tolist()):
-            bucket, stored = prints[start:stop].view(np.uint64), np.flatnonzero(is_stored[start:stop])
+            bucket = prints[start:stop].view(np.uint64)
+            stored = np.flatnonzero(is_stored[start:stop])
             near, other = np.nonzero(
                 np.bitwise_count(bucket[:, None] ^ bucket[stored]) <= max_distance
             )

@@ -16,7 +16,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # A candidate is a token with a digit or an at sign, and any groups of digits that continue it.
-_CANDIDATE = re.compile(r"(?<![\w@.+/-])[A-Za-z_.+/-]*+[0-9@][\w@.+/-]*+(?:(?<=[0-9]) [0-9][0-9-]*+\b)*+")
+_CANDIDATE = re.compile(
+    r"(?<![\w@.+/-])[A-Za-z_.+/-]*+[0-9@][\w@.+/-]*+(?:(?<=[0-9]) [0-9][0-9-]*+\b)*+"
+)
 MIN_CANDIDATE_LENGTH = 6
 
 _CONTEXT_CHARACTERS = 48

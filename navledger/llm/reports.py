@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.llm.bpe import BytePairCodec, read_ranks
+from navledger.llm.chat import MAX_TURNS, format_conversations
 from navledger.llm.decontamination import contamination
 from navledger.llm.documents import in_fold
 from navledger.llm.language_model import score_documents, train_model
@@ -47,6 +48,11 @@ def _digest(values: Column) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)
 
 
+def chat_examples(spark: SparkSession, data_dir: str, max_turns: int = MAX_TURNS) -> DataFrame:
+    """Each conversation as a formatted training example, with its loss mask."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), max_turns)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of a benchmark item.
 
@@ -104,9 +110,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id that it reaches by steps of 3 bits."""
-    return near_duplicates(read_documents(spark, data_dir)).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return near_duplicates(read_documents(spark, data_dir)).select("doc_id", in_hex, "component_id")
 
 
 def nearest_embeddings(
@@ -144,7 +149,7 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes."""
     codec = BytePairCodec(spark, read_ranks(tokenizer_file(BPE_FILE, tokenizer_dir)))
-    coded = read_documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("coded"))
+    coded = read_documents(spark, data_dir).withColumn("coded", codec.round_trip("text"))
     return coded.select(
         "doc_id",
         F.size("coded.ids").cast("bigint").alias("n_tokens"),
@@ -166,4 +171,5 @@ def unigram_token_counts(
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by the site rules or else by its URL's words."""
     judged = judge_pages(read_table(spark, data_dir, "pages"), URL_RULES)
-    return judged.withColumns({name: F.array_join(name, " ") for name in ("host_words", "path_words")})
+    spelled = {name: F.array_join(name, " ") for name in ("host_words", "path_words")}
+    return judged.withColumns(spelled)

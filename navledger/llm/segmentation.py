@@ -77,7 +77,8 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.sort_array(F.collect_set(entry)).alias("known"))
     )
-    return materialize(lattices.select("name", best_splits("name", "known").alias("words")), "splits")
+    words = best_splits("name", "known").alias("words")
+    return materialize(lattices.select("name", words), "splits")
 
 
 def best_split(name: str, counts: dict[str, int], total: int) -> list[str]:

@@ -87,8 +87,9 @@ def near_duplicates(
         *classes.columns, F.coalesce("lower", "fingerprint").alias("root")
     )
     rooted = materialize(rooted, "fingerprint-roots")
-    groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("size"))
-    groups = materialize(groups.where(F.col("size") > 1).drop("size"), "duplicate-groups")
+    has_copies = (F.sum("copies") > 1).alias("has_copies")
+    groups = rooted.groupBy("root").agg(F.min("first").alias("first"), has_copies)
+    groups = materialize(groups.where("has_copies").drop("has_copies"), "duplicate-groups")
     members = join_lookup(rooted.select("fingerprint", "root"), groups, ["root"]).drop("root")
     members = materialize(members, "duplicate-members")
 

@@ -67,13 +67,12 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     def precedence(rule: Rule) -> tuple:
         return len(rule.host + rule.path), len(rule.host), rule.verdict == "block"
 
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=precedence, reverse=True)
-    ]
+    def if_it_fits(rule: Rule) -> Column:
+        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        return F.when(fits, F.struct(name.alias("rule"), verdict.alias("verdict")))
+
+    fitting = map(if_it_fits, sorted(rules, key=precedence, reverse=True))
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 

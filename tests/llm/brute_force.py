@@ -134,7 +134,7 @@ def tiktoken_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 def unigram_counts(model_path: str, texts: list) -> list[int]:
-    """The lengths of what the tokenizers library makes of texts with a model's pieces and scores."""
+    """How many tokens the tokenizers library makes of texts with a model's pieces and scores."""
     processor = SentencePieceProcessor(model_file=model_path)
     ordinary = [
         (processor.id_to_piece(number), processor.get_score(number))

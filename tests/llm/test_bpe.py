@@ -83,7 +83,8 @@ def test_a_vocabulary_that_lacks_a_byte_is_refused(spark):
 
 
 def test_the_report_on_the_sample_equals_tiktoken(spark, sample_dir, ranks):
-    docs, encode = stored_rows(sample_dir, "documents", "doc_id, text"), tiktoken_encoding(ranks).encode_ordinary
+    docs = stored_rows(sample_dir, "documents", "doc_id, text")
+    encode = tiktoken_encoding(ranks).encode_ordinary
     assert sorted(reports.byte_pair_round_trip(spark, sample_dir).collect()) == [
         (doc_id, len(encode(text)), sha256(",".join(map(str, encode(text)))), sha256(text))
         for doc_id, text in docs

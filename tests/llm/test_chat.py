@@ -6,9 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from navledger.llm import chat
+from navledger.llm import chat, reports
 from navledger.llm.chat_audit import conversation_digests
-from navledger.llm.tables import TABLES, read_table
+from navledger.llm.tables import TABLES
 from tests.llm.brute_force import sha256
 from tests.llm.support import NOTHING_IS_SMALL, ODD_TEXTS, stored_rows, table
 from tests.support import rows_of
@@ -63,12 +63,13 @@ def test_any_mixture_of_control_strings_reads_back_exactly(spark):
     assert rows_of(digests.drop("formatted_chars")) == digests_of_input(turns)
 
     escaped = table(spark, turns, TABLES["conversations"]).select(chat.escape(F.col("text")))
-    assert not any(marker in text for (text,) in escaped.collect() for marker in chat.CONTROL_STRINGS)
+    for (text,) in escaped.collect():
+        assert not any(marker in text for marker in chat.CONTROL_STRINGS)
 
 
 def test_nulls_ties_repeats_and_long_texts_have_their_stated_result(spark):
     turns = [(1, n, "assistant", text) for n, text in enumerate(ODD_TEXTS)]
-    turns += [(2, None, "user", "last"), (2, 7, "user", "b"), (2, 7, "user", "a"), (2, 7, None, "c")]
+    turns += [(2, None, "user", "0"), (2, 7, "user", "b"), (2, 7, "user", "a"), (2, 7, None, "c")]
     turns += [(None, 0, "user", "x")] * 2 + [(3, 0, "assistant", "<" + "\\" * 1_000_000 + "s>")]
     digests = conversation_digests(formatted(spark, turns))
     assert rows_of(digests.drop("formatted_chars")) == digests_of_input(turns)
@@ -91,7 +92,7 @@ def test_no_turns_give_no_examples(spark):
 
 
 def test_the_sample_is_formatted_in_one_shuffle_without_python(spark, sample_dir):
-    examples = chat.format_conversations(read_table(spark, sample_dir, "conversations"))
+    examples = reports.chat_examples(spark, sample_dir)
     plan = examples._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
     assert "Python" not in plan and "Arrow" not in plan

@@ -30,7 +30,8 @@ def test_exact_and_nearby_phrases_are_found_with_their_positions(spark, batch_si
     phrases = [("fox", ["quick", "brown", "fox"]), ("none", []), ("absent", ["quick", "hare"])]
     phrases = table(spark, phrases, "item_id STRING, words ARRAY<STRING>")
     found = find_passages(build_index(documents(spark, docs)), phrases, 2, batch_size)
-    assert rows_of(found.drop("text_hash")) == {(1, "fox", 1, 4, True): 1, (1, "fox", 5, 9, False): 1}
+    expected = [(1, "fox", 1, 4, True), (1, "fox", 5, 9, False)]
+    assert sorted(found.drop("text_hash").collect()) == expected
 
 
 @pytest.mark.parametrize("plan", [{}, NOTHING_IS_SMALL], ids=["small", "large"])
@@ -64,11 +65,13 @@ def test_only_the_rows_that_quote_an_item_are_dropped(spark):
 
 
 def test_the_report_on_the_sample_equals_brute_force(spark, sample_dir):
-    expected = brute_force.contamination(
-        stored_rows(sample_dir, "documents", "doc_id, text"), stored_rows(sample_dir, "benchmark", "*")
-    )
+    def digest(item_ids: tuple) -> str:
+        return brute_force.sha256(",".join(sorted(map(str, item_ids))))
+
+    docs = stored_rows(sample_dir, "documents", "doc_id, text")
+    expected = brute_force.contamination(docs, stored_rows(sample_dir, "benchmark", "*"))
     assert sorted(reports.benchmark_contamination(spark, sample_dir).collect()) == [
-        (doc_id, words, hit, len(ids), brute_force.sha256(",".join(sorted(map(str, ids)))), hit > 0, near)
+        (doc_id, words, hit, len(ids), digest(ids), hit > 0, near)
         for doc_id, words, hit, near, ids in expected
     ]
     assert any(hit for _, _, hit, _, _ in expected)

@@ -81,9 +81,8 @@ def test_odd_rows_have_exact_base_scores_whether_or_not_the_model_is_broadcast(s
 
 
 def test_the_model_grows_with_its_corpus(spark):
-    small, large = (
-        train_model(documents(spark, [(n, prose(n, 100)) for n in range(size)])) for size in (50, 500)
-    )
+    docs = [(n, prose(n, 100)) for n in range(500)]
+    small, large = (train_model(documents(spark, docs[:size])) for size in (50, 500))
     assert large.size > 2 * small.size
 
 

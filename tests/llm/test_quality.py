@@ -39,7 +39,7 @@ def test_the_network_learns_what_no_line_separates_and_is_calibrated():
     predicted = fit_network(points[:8000], labels[:8000]).probabilities(points[8000:])
     assert ((predicted > 0.5) == (chance[8000:] > 0.5)).mean() > 0.93
     for confident in (predicted > 0.7, predicted < 0.3):
-        assert predicted[confident].mean() == pytest.approx(labels[8000:][confident].mean(), abs=0.04)
+        assert abs(predicted[confident].mean() - labels[8000:][confident].mean()) <= 0.04
 
 
 def test_the_temperature_undoes_overconfidence():
@@ -67,7 +67,8 @@ def test_junk_is_dropped_and_odd_rows_get_a_score(spark):
     model = train_quality_model(docs, labels_of(spark, labels), max_examples=400)
 
     kept = keep_good(documents(spark, [*map(graded, range(1000, 1090))]), model)
-    assert rows_of(kept) == rows_of(documents(spark, [graded(n) for n in range(1000, 1090) if n % 3]))
+    good = [graded(n) for n in range(1000, 1090) if n % 3]
+    assert rows_of(kept) == rows_of(documents(spark, good))
     scores = documents(spark, odd_documents()).select("text", model.score("text")).collect()
     assert all(0 <= score <= 1 for _, score in scores)
     assert len({(text or "", score) for text, score in scores}) == len({t or "" for t, _ in scores})
@@ -80,7 +81,8 @@ def test_junk_is_dropped_and_odd_rows_get_a_score(spark):
 )
 def test_without_both_labels_every_text_scores_alike(spark, docs, labels, score):
     model = train_quality_model(documents(spark, docs), labels_of(spark, labels))
-    assert rows_of(documents(spark, [(1, "b"), (2, None)]).select(model.score("text"))) == {(score,): 2}
+    scores = documents(spark, [(1, "b"), (2, None)]).select(model.score("text"))
+    assert rows_of(scores) == {(score,): 2}
 
 
 def test_held_out_labels_and_other_columns_do_not_reach_a_score(spark, tmp_path_factory):

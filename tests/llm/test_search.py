@@ -55,7 +55,8 @@ def test_shards_and_batches_give_the_result_of_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {n - 50: rng.integers(-2, 3, n % 5).tolist() if n % 3 else [1, 1] for n in range(400)}
     queries = {key: vector for key, vector in vectors.items() if key % 7 == 0}
-    found = search(spark, [*vectors.items()], [*queries.items()], 9, shard_rows=60, batch_queries=20)
+    sizes = {"shard_rows": 60, "batch_queries": 20}
+    found = search(spark, [*vectors.items()], [*queries.items()], 9, **sizes)
     assert found == [
         (key, rank, *match)
         for key, query in queries.items()

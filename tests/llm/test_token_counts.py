@@ -15,9 +15,9 @@ def counted(spark, texts: list, column) -> list[int]:
 
 
 def test_of_two_equal_paths_the_one_with_the_longer_last_piece_wins(spark):
-    letters = dict.fromkeys("abcd", -1.0)
+    scores = dict.fromkeys("abcd", -1.0) | {"abc": -2.0, "cd": -1.0}
     # "a b cd" ties with "abc d" and wins, although it has more pieces.
-    assert counted(spark, ["abcd"], count_pieces(spark, "text", letters | {"abc": -2, "cd": -1})) == [3]
+    assert counted(spark, ["abcd"], count_pieces(spark, "text", scores)) == [3]
 
 
 @pytest.mark.parametrize("alphabet", ["ab", "ab▁"], ids=["within words", "across words"])

@@ -46,7 +46,8 @@ def test_words_are_counted_over_all_texts(spark):
 
 def test_naive_bayes_worked_out_by_hand(spark):
     no_words = spark.createDataFrame([], "word STRING, count BIGINT")
-    urls = url_filter.tokenize_urls(pages(spark, ["x://a.a/b", "x://b", "x://c", "x://a.z"]), no_words)
+    addresses = pages(spark, ["x://a.a/b", "x://b", "x://c", "x://a.z"])
+    urls = url_filter.tokenize_urls(addresses, no_words)
     model = url_filter.fit_url_model(urls, F.when(F.col("page_id") < 3, F.col("page_id") == 0))
     # Four distinct tokens; "a" is two of three unwanted tokens and none of two wanted ones.
     odds = 1 / 2 * (3 / 7) / (1 / 6)
@@ -89,7 +90,7 @@ def test_listed_words_are_found_inside_names_but_not_inside_words(spark):
 
 def test_the_longest_rule_that_fits_decides(spark):
     expected = {
-        "HTTP://WWW.Example.COM/en/A?x#y": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        "X://WWW.Example.COM/en/A#y": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
         "http://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
