@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.llm.arrays import runs_within
@@ -48,6 +48,40 @@ class Words(NamedTuple):
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct()), np.uint64)[self.numbers]
 
 
+class Memo(dict):
+    """The results of a function, by arguments whose lengths add up to ``capacity`` at most.
+
+    When it is full it starts afresh, which costs less than keeping track of what was used last:
+    frequent words are soon back.
+    """
+
+    def __init__(self, function: Callable, capacity: float):
+        self.function, self.capacity, self.used = function, capacity, 0
+
+    def __missing__(self, argument):
+        self.used += len(argument)
+        if self.used > self.capacity:
+            self.clear()
+            self.used = len(argument)
+        result = self[argument] = self.function(argument)
+        return result
+
+
+def once_per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
+    """Broadcast ``arguments``, and return a function that gives what ``build`` makes of them.
+
+    A worker keeps a broadcast value from task to task, and so it builds only once.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built():
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some texts, end to end, and the bounds of each text in them."""
     texts = texts.cast(pa.large_binary())

@@ -10,7 +10,6 @@ counts once. Scores add up in double precision.
 """
 
 from collections.abc import Callable
-from functools import lru_cache
 from math import inf
 from pathlib import Path
 
@@ -21,16 +20,16 @@ from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from navledger.llm.arrays import bounds_of
-from navledger.llm.texts import cut_words, map_texts, utf8_bytes
+from navledger.llm.texts import Memo, cut_words, map_texts, once_per_worker, utf8_bytes
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_BYTES = 7 << 20
 
 
 class _PieceCounter:
-    """Counts the pieces of normalised texts within one task."""
+    """Counts the pieces of normalised texts on one worker."""
 
     def __init__(self, scores: dict[str, float], byte_fallback: bool):
         self.byte_fallback = byte_fallback
@@ -43,7 +42,7 @@ class _PieceCounter:
         for piece, score in scores.items():
             self.automaton.add_word(piece, (len(piece), score, 1))
         self.automaton.make_automaton()
-        self.count = lru_cache(_REMEMBERED_WORDS if self.words_stand_alone else 0)(self._count)
+        self.count = Memo(self._count, _REMEMBERED_BYTES)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, bounds = utf8_bytes(texts)
@@ -51,7 +50,7 @@ class _PieceCounter:
         is_space = (padded[:-3] == mark[0]) & (padded[1:-2] == mark[1]) & (padded[2:-1] == mark[2])
         # Where no piece reaches into a run of spaces, every path passes its start.
         words = cut_words(data, bounds, is_space[3:] & ~is_space[:-3] & self.words_stand_alone)
-        counts = np.fromiter(map(self.count, words.distinct()), np.int64)
+        counts = np.fromiter(map(self.count.__getitem__, words.distinct()), np.int64)
         return pa.array(np.diff(bounds_of(counts[words.numbers])[words.bounds]))
 
     def _count(self, encoded: bytes) -> int:
@@ -85,8 +84,7 @@ def count_pieces(
     spark: SparkSession, text: Column | str, scores: dict[str, float], byte_fallback: bool = False
 ) -> Column:
     """The number of pieces in the best split of a normalised text, by each piece's log score."""
-    shared = spark.sparkContext.broadcast(scores)
-    return map_texts(text, "bigint", lambda: _PieceCounter(shared.value, byte_fallback))
+    return map_texts(text, "bigint", once_per_worker(spark, _PieceCounter, scores, byte_fallback))
 
 
 def count_tokens(spark: SparkSession, text: Column | str, model_path: str) -> Column:
@@ -95,17 +93,15 @@ def count_tokens(spark: SparkSession, text: Column | str, model_path: str) -> Co
     The file is read as a unigram vocabulary whichever way it was trained, and is broadcast. Null
     and empty texts have no tokens, and control pieces never match.
     """
-    model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
-
-    def prepare() -> Callable[[pa.Array], pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.value)
-        ids = range(processor.get_piece_size())
-        special = processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
-        ordinary = [number for number in ids if not any(test(number) for test in special)]
-        scores = {processor.id_to_piece(number): processor.get_score(number) for number in ordinary}
-        count = _PieceCounter(scores, byte_fallback=any(map(processor.is_byte, ids)))
-        return lambda texts: count(
-            pa.array(map(processor.normalize, texts.to_pylist()), pa.large_string())
-        )
-
-    return map_texts(text, "bigint", prepare)
+    counter = once_per_worker(spark, _token_counter, Path(model_path).read_bytes())
+    return map_texts(text, "bigint", counter)
+
+
+def _token_counter(model: bytes) -> Callable[[pa.Array], pa.Array]:
+    processor = SentencePieceProcessor(model_proto=model)
+    ids = range(processor.get_piece_size())
+    special = processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
+    ordinary = [number for number in ids if not any(test(number) for test in special)]
+    scores = {processor.id_to_piece(number): processor.get_score(number) for number in ordinary}
+    count = _PieceCounter(scores, byte_fallback=any(map(processor.is_byte, ids)))
+    return lambda texts: count(pa.array(map(processor.normalize, texts.to_pylist()), texts.type))
