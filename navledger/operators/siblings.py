@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from navledger.operators.components import lowest_connected
 from navledger.operators.joins import join_lookup
-from navledger.operators.ranks import with_positions
+from navledger.operators.ranks import first_per_group, with_positions
 from navledger.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
