@@ -12,7 +12,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import cache
 from pathlib import Path
 
 import ahocorasick
@@ -23,15 +23,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.llm.arrays import from_lists, to_lists
-from navledger.llm.texts import cut_words, map_texts, utf8_bytes
+from navledger.llm.texts import Memo, cut_words, map_texts, once_per_worker, utf8_bytes
 
 # The pieces that are encoded separately; L, N and S stand for letters, numbers and white space.
 SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_BYTES = 5 << 20
+_REMEMBERED_PAIRS = 340_000
 _NO_RANK = sys.maxsize
 
 
@@ -58,76 +58,79 @@ def _split_pattern() -> str:
 
 
 class _Encoder:
-    """Encodes within one task. Bytes are held as Latin-1 text, which the automaton can search."""
+    """Encodes on one worker. Bytes are held as Latin-1 text, which the automaton can search."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
+        self.ranks = {sys.intern(token.decode("latin-1")): rank for token, rank in ranks.items()}
         self.split = re.compile(pattern).findall
-        self.automaton = ahocorasick.Automaton()
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.ranks:
-            self.automaton.add_word(token, token)
+            self.automaton.add_word(token)
         self.automaton.make_automaton()
-        self.compatible = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
-        self.word_ids = lru_cache(_REMEMBERED_WORDS)(self._word_ids)
+        self.max_length = max(map(len, self.ranks))
+        self.first_token = Memo(self._first_token, _REMEMBERED_BYTES)
+        self.compatible = Memo(self._compatible, 2 * _REMEMBERED_PAIRS)
+        self.word_ids = Memo(self._word_ids, _REMEMBERED_BYTES)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        # No piece runs into a space that has a visible character on either side. Cutting there
-        # gives words that repeat, each of which is encoded once.
+        # No piece runs into a space that has a visible character on either side, nor from a letter
+        # into punctuation. Cutting there gives words that repeat, each of which is encoded once.
         data, bounds = utf8_bytes(texts)
         visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+        letter = np.pad((data | 0x20) - ord("a") < 26, 1)
         follows = visible[1:].copy()
         follows[bounds] = False
-        words = cut_words(data, bounds, (data == 0x20) & (visible[:-2] | follows[1:]))
-        packed = pa.array(map(self.word_ids, words.distinct()), pa.large_binary())
+        at_space = (data == 0x20) & (visible[:-2] | follows[1:])
+        words = cut_words(data, bounds, at_space | letter[:-2] & (visible & ~letter)[1:-1])
+        packed = pa.array([*map(self.word_ids.__getitem__, words.distinct())], pa.large_binary())
         ids, ends = utf8_bytes(packed.take(words.numbers))
         return to_lists(ids.view(np.int32), ends[words.bounds] // 4)
 
     def _word_ids(self, word: bytes) -> bytes:
-        ids = array("i")
+        tokens = []
         for piece in self.split(word.decode()):
             piece = piece.encode().decode("latin-1")
-            tokens = (piece,) if piece in self.ranks else self._tokens(piece)
-            ids.extend(map(self.ranks.get, tokens))
-        return ids.tobytes()
+            tokens += (piece,) if piece in self.ranks else self._tokens(piece)
+        return array("i", [self.ranks[token] for token in tokens]).tobytes()
 
     def _tokens(self, piece: str) -> list[str]:
-        longest = [""] * (len(piece) + 1)
-        for last, token in self.automaton.iter(piece):
-            longest[last + 1 - len(token)] = token
-
-        tokens, dead_ends, at, token = [""], set(), 0, longest[0]
-        while token:
-            end = at + len(token)
-            if end not in dead_ends and self.compatible(tokens[-1], token):
-                tokens.append(token)
-                at, token = end, longest[end]
-            elif len(token) > 1:
-                token = token[:-1]
-                while token not in self.ranks:
-                    token = token[:-1]
-            else:
-                dead_ends.add(at)
-                token = tokens.pop()
-                at -= len(token)
+        matched, first_token = self.automaton.longest_prefix, self.first_token
+        tokens, dead_ends, at = [""], set(), 0
+        while ahead := piece[at : at + self.max_length]:
+            token = first_token[ahead[: matched(ahead)]]
+            while at + len(token) in dead_ends or not self.compatible[tokens[-1], token]:
+                while len(token) == 1:
+                    dead_ends.add(at)
+                    token = tokens.pop()
+                    at -= len(token)
+                token = first_token[token[:-1]]
+            tokens.append(token)
+            at += len(token)
         return tokens[1:]
 
-    def _compatible(self, left: str, right: str) -> bool:
+    def _first_token(self, prefix: str) -> str:
+        """The longest token that some bytes begin with."""
+        while prefix not in self.ranks:
+            prefix = prefix[:-1]
+        return sys.intern(prefix)
+
+    def _compatible(self, pair: tuple[str, str]) -> bool:
         """Whether merging by rank turns the bytes of two tokens into just these two.
 
-        At the start of a piece, ``left`` is empty.
+        At the start of a piece, the first of the two is empty.
         """
-        parts = list(left + right)
+        parts = list("".join(pair))
         while len(parts) > 1:
             ranks = [self.ranks.get(a + b, _NO_RANK) for a, b in zip(parts, parts[1:])]
             if min(ranks) == _NO_RANK:
                 break
             at = ranks.index(min(ranks))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+        return parts == [*filter(None, pair)]
 
 
 class _Decoder:
-    """Decodes within one task."""
+    """Decodes on one worker."""
 
     def __init__(self, ranks: dict[bytes, int]):
         by_id = {rank: token for token, rank in ranks.items()}
@@ -150,34 +153,29 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = spark.sparkContext.broadcast(ranks)
+        self._encoder = once_per_worker(spark, _Encoder, ranks, _split_pattern())
+        self._decoder = once_per_worker(spark, _Decoder, ranks)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text. Null and empty texts have none."""
-        ranks, pattern = self._ranks, _split_pattern()
-        return map_texts(text, "array<int>", lambda: _Encoder(ranks.value, pattern))
+        return map_texts(text, "array<int>", self._encoder)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for; null if the list or an id is null or unknown."""
-        ranks = self._ranks
+        decoder = self._decoder
 
         @F.arrow_udf("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(_Decoder(ranks.value), batches)
+            yield from map(decoder(), batches)
 
         return decode_ids(ids)
 
     def round_trip(self, text: Column | str) -> Column:
         """The ``ids`` of a text and the bytes ``decoded`` from them, in one visit to Python."""
-        ranks, pattern = self._ranks, _split_pattern()
-
-        def prepare():
-            encode, decode = _Encoder(ranks.value, pattern), _Decoder(ranks.value)
-
-            def both(texts: pa.Array) -> pa.Array:
-                ids = encode(texts)
-                return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+        encoder, decoder = self._encoder, self._decoder
 
-            return both
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encoder()(texts)
+            return pa.StructArray.from_arrays([ids, decoder()(ids)], ["ids", "decoded"])
 
-        return map_texts(text, "ids array<int>, decoded binary", prepare)
+        return map_texts(text, "ids array<int>, decoded binary", lambda: both)
