@@ -1,6 +1,7 @@
 """The text tables of a data folder, each stored as ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from navledger.session import spread
 from navledger.sources.folders import escape_glob
@@ -10,14 +11,16 @@ TABLES = {
     "benchmark": "item_id BIGINT, text STRING",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<DOUBLE>",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with its declared schema. Narrower stored types are widened."""
-    return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    """The columns of a table that are listed above, in the types that they are stored in."""
+    stored = spark.read.parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    listed = StructType.fromDDL(TABLES[name]).names
+    return stored.select(*[column for column in listed if column in stored.columns])
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
