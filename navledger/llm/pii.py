@@ -12,9 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from navledger.llm.documents import ROW_KEY, join_findings, row_key, unused_name, whole_text
-from navledger.llm.pii_mentions import candidate_spans, context_patterns, redact, seed_spans
+from navledger.llm.pii_mentions import (
+    candidate_spans,
+    context_patterns,
+    is_seed,
+    redact,
+    seed_spans,
+)
 from navledger.llm.texts import map_texts
 from navledger.operators.joins import broadcast_if_small, join_lookup
 from navledger.session import materialize
@@ -26,13 +33,13 @@ MIN_CONFIDENCE = 0.5
 # A pattern's share of trusted instances is taken this many standard errors below what was seen.
 _CAUTION = 3.0
 _SETTLED = 0.01
-_MENTIONS = "array<struct<kind:string,start:int,end:int,value:string,patterns:array<string>>>"
 _MENTION = pa.struct(
     {
         "kind": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
         "value": pa.string(),
+        "is_seed": pa.bool_(),
         "patterns": pa.list_(pa.string()),
     }
 )
@@ -43,10 +50,9 @@ def _mentions(texts: pa.Array) -> pa.Array:
     for row in np.flatnonzero(pc.match_substring_regex(texts, "[0-9@]")):
         text = texts[row].as_py()
         seeds = seed_spans(text)
-        found[row] = [
-            (kind, start, end, text[start:end], context_patterns(text, start, end))
-            for kind, start, end in (*seeds, *candidate_spans(text, seeds))
-        ]
+        for kind, start, end in (*seeds, *candidate_spans(text, seeds)):
+            value, patterns = text[start:end], context_patterns(text, start, end)
+            found[row].append((kind, start, end, value, bool(kind) or is_seed(value), patterns))
     return pa.array(found, pa.list_(_MENTION))
 
 
@@ -65,12 +71,12 @@ def find_personal_data(
     The texts are read once. Values are written to the scratch folder only as hashes.
     """
     hashed = F.transform(
-        map_texts("text", _MENTIONS, lambda: _mentions),
+        map_texts("text", from_arrow_type(pa.list_(_MENTION)).simpleString(), lambda: _mentions),
         lambda found: found.withField("instance", F.xxhash64(found.value)).dropFields("value"),
     )
     scanned = materialize(docs.select(*row_key(), hashed.alias("mentions")), "mentions")
     mentions = scanned.select(F.struct(*ROW_KEY).alias("row"), F.inline("mentions"))
-    seeds = mentions.where(F.col("kind").isNotNull()).select("instance")
+    seeds = mentions.where("is_seed").select("instance")
     if known is not None:
         listed = known.select(F.xxhash64("value").alias("instance"))
         seeds = seeds.union(mentions.select("instance").distinct().join(listed, "instance", "semi"))
@@ -85,7 +91,7 @@ def find_personal_data(
     discovered = broadcast_if_small(materialize(discovered, "discovered-spans"))
     by_rule = F.transform(
         F.filter("mentions", lambda mention: mention.kind.isNotNull()),
-        lambda mention: mention.dropFields("instance", "patterns"),
+        lambda mention: mention.dropFields("instance", "is_seed", "patterns"),
     )
     return scanned.join(discovered, F.struct(*ROW_KEY) == F.col("row"), "left").select(
         *ROW_KEY, F.concat(by_rule, F.coalesce("discovered", F.array())).alias("spans")

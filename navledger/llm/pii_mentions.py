@@ -15,9 +15,10 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# A candidate is a token with a digit or an at sign, and any groups of digits that continue it.
+# A candidate is a token with a digit or an at sign, and any short groups of digits that follow it.
+_GROUP = r"\([0-9]{1,5}\)|[0-9]{1,5}(?:-[0-9]{1,5})*+(?!\w|\.[0-9])"
 _CANDIDATE = re.compile(
-    r"(?<![\w@.+/-])[A-Za-z_.+/-]*+[0-9@][\w@.+/-]*+(?:(?<=[0-9]) [0-9][0-9-]*+\b)*+"
+    rf"(?<![\w@.+/-])[A-Za-z_.+/-]*+[0-9@][\w@.+/-]*+(?:(?<=[0-9)]) (?:{_GROUP}))*"
 )
 MIN_CANDIDATE_LENGTH = 6
 
@@ -78,6 +79,14 @@ def seed_spans(text: str) -> list[Span]:
     ]
 
 
+def is_seed(value: str) -> bool:
+    """Whether a value is a seed when it stands alone.
+
+    In a text it is none if a neighbouring number runs into it and spoils the match.
+    """
+    return any(end - start == len(value) for _, start, end in seed_spans(value))
+
+
 def candidate_spans(text: str, seeds: list[Span]) -> Iterator[Span]:
     """Spans without a kind for whatever else looks like an identifier and overlaps no seed."""
     in_order = sorted((start, end) for _, start, end in seeds)

@@ -78,6 +78,13 @@ def test_patterns_discover_unseen_identifiers_and_these_teach_further_patterns(
     assert discovered_values(spark, taught_corpus()) == {**local_numbers, "777-0001": 2}
 
 
+def test_numbers_that_spoil_each_others_match_are_still_found(spark):
+    phone, card = "+1 (202) 555-0100", CARD.replace(" ", "")
+    text = f"see {phone} {card} 1234567890123456 here"
+    assert seed_spans(text) == []
+    assert discovered_values(spark, [text]) == {phone: 1, card: 1}
+
+
 def test_copies_of_one_text_do_not_make_a_pattern(spark):
     texts = ["write to a@mail.example now"] * 500 + ["write to room-101 now"]
     assert not discovered_values(spark, texts + [f"item X{n:06d}" for n in range(50)])
