@@ -84,6 +84,12 @@ def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
     assert reports.nearest_embeddings(spark, data_dir).collect() == [(0, 1, 1, 32 * 64 - 64)]
 
 
+def test_a_score_beyond_the_range_of_its_type_stops_at_the_limit(spark, tmp_path):
+    data_dir = write_text_tables(tmp_path, embeddings=[(0, [1.0]), (1, [3e38]), (2, [-3e38])])
+    found = sorted(reports.nearest_embeddings(spark, data_dir).collect())
+    assert found == [(0, 1, 1, 2**63 - 1), (0, 2, 2, -(2**63))]
+
+
 def test_the_report_on_the_sample_matches_its_sql(spark, large_sample_dir):
     found = reports.nearest_embeddings(spark, large_sample_dir).toArrow()
     assert_same_table(found, run_sql(NEAREST_EMBEDDINGS, large_sample_dir))

@@ -1,7 +1,10 @@
 import random
+import struct
 from itertools import product
+from pathlib import Path
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from navledger.llm import reports
@@ -39,6 +42,20 @@ def test_odd_and_long_texts_count_as_the_tokenizers_library_does(spark):
     assert counted(spark, [], count_tokens(spark, "text", path)) == []
 
 
+def test_a_unigram_model_file_counts_as_sentencepiece_does(spark, sample_dir, tmp_path):
+    # The file is made a unigram model, and its placeholder scores for spaces are replaced, since
+    # SentencePiece's single precision loses all other scores beside them.
+    is_unigram, placeholder = b"\x12\x02\x18\x01", struct.pack("<f", -1e9)
+    model = Path(reports.tokenizer_file(reports.PIECES_FILE)).read_bytes()
+    path = tmp_path / "unigram.model"
+    path.write_bytes(model.replace(placeholder, struct.pack("<f", -30)) + is_unigram)
+
+    docs = odd_documents() + stored_rows(sample_dir, "documents", "doc_id, text")
+    texts = [text or "" for _, text in docs]
+    expected = list(map(len, SentencePieceProcessor(model_file=str(path)).encode(texts)))
+    assert counted(spark, texts, count_tokens(spark, "text", str(path))) == expected
+
+
 def test_the_report_on_the_sample_equals_the_tokenizers_library(spark, sample_dir):
     ids, texts = zip(*stored_rows(sample_dir, "documents", "doc_id, text"), strict=True)
     expected = unigram_counts(reports.tokenizer_file(reports.PIECES_FILE), texts)
