@@ -1,13 +1,14 @@
-"""A log-frequency Bloom filter, in shards.
+"""A log-frequency Bloom filter.
 
 The structure is that of Talbot and Osborne, "Smoothed Bloom Filter Language Models" (2007). A key
 that was counted ``c`` times is entered at the levels 1 to ``1 + floor(log2(c))``. Its count is
 read by probing level after level until one is missing. Errors go one way: a level may be too
 high, with a chance that falls geometrically, but is never too low.
 
-Keys are unsigned 64-bit hashes. Each shard takes one range of them and is sized for what it holds.
+Keys are unsigned 64-bit numbers. A filter is made of shards, each sized for the keys that it holds.
 """
 
+from collections.abc import Iterator
 from math import ceil, log
 
 import numpy as np
@@ -18,26 +19,27 @@ from navledger.llm.arrays import scramble
 HASHES = 6
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
+# Probes go in runs whose working arrays fit the processor's cache.
+_PROBES_AT_ONCE = 1 << 15
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each key. Keys in order are also in the order of their shards."""
-    return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-
-
-def _bit_numbers(keys: np.ndarray, level: int, hash_number: int, n_bits) -> np.ndarray:
-    salt = np.uint64((level * HASHES + hash_number) * _GOLDEN_RATIO % 2**64)
-    return ((scramble(keys + salt) >> 32) * n_bits >> 32).view(np.int64)
+def _bit_numbers(keys: np.ndarray, level: int, n_bits) -> Iterator[np.ndarray]:
+    """Where each hash function puts the entries of a level, by double hashing."""
+    point = scramble(keys + np.uint64(level * _GOLDEN_RATIO % 2**64))
+    step = point << 32
+    for _ in range(HASHES):
+        yield ((point >> 32) * n_bits >> 32).view(np.int64)
+        point += step
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits of a shard that holds distinct ``keys`` with their positive ``counts``."""
     levels = np.frexp(counts)[1]
-    bits = np.zeros(64 * ceil((1 + levels.sum()) * HASHES / log(2) / 64), bool)
+    bits = np.zeros(512 * ceil((1 + levels.sum()) * HASHES / log(2) / 512), bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for hash_number in range(HASHES):
-            bits[_bit_numbers(keys, level, hash_number, np.uint64(len(bits)))] = True
+        for bit in _bit_numbers(keys, level, np.uint64(len(bits))):
+            bits[bit] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -45,15 +47,19 @@ def probe_levels(
     bits: bytes, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray
 ) -> np.ndarray:
     """Each key's level, 0 if absent. Its shard is ``sizes`` bytes of ``bits`` at ``starts``."""
-    table, levels = np.frombuffer(bits, np.uint8), np.zeros(len(keys), np.int8)
-    present, n_bits, level = np.arange(len(keys)), (8 * sizes).astype(np.uint64), 0
+    table, n_bits = np.frombuffer(bits, np.uint8), (8 * sizes).astype(np.uint64)
+
+    def holding(level: int, some: np.ndarray) -> np.ndarray:
+        start, all_set = starts[some], np.ones(len(some), np.uint8)
+        for bit in _bit_numbers(keys[some], level, n_bits[some]):
+            all_set &= table[start + (bit >> 3)] >> (bit.astype(np.uint8) & 7)
+        return some[all_set.view(bool)]
+
+    levels, present, level = np.zeros(len(keys), np.int8), np.arange(len(keys)), 0
     while len(present) and level < 64:
         level += 1
-        for hash_number in range(HASHES):
-            bit = _bit_numbers(keys, level, hash_number, n_bits)
-            is_set = np.flatnonzero(table[starts + (bit >> 3)] >> (bit & 7).astype(np.uint8) & 1)
-            present, keys = present[is_set], keys[is_set]
-            starts, n_bits = starts[is_set], n_bits[is_set]
+        runs = np.array_split(present, ceil(len(present) / _PROBES_AT_ONCE))
+        present = np.concatenate([holding(level, run) for run in runs])
         levels[present] = level
     return levels
 

@@ -1,9 +1,7 @@
 """Scoring texts with an n-gram model whose counts live in a log-frequency Bloom filter.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. Every
-n-gram of the training texts is counted, none is pruned, and the filter grows to hold them. Beside
-it the model keeps the exact count of each single token, for a unigram baseline. Tokens and n-grams
-are known by 63-bit hashes.
+Every n-gram of the training texts is counted, none is pruned, and the filter grows to hold them.
+Beside it the model keeps the exact count of each single token, for a unigram baseline.
 
 A model within the size limit is broadcast, and scoring needs no shuffle. A larger one stays in
 its shards, and the probes travel to them instead. Both ways read the same bits.
@@ -19,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navledger.llm.arrays import bounds_of, from_lists, scramble, to_lists
-from navledger.llm.bloom import build_shard, probe_levels, shard_of, typical_count
+from navledger.llm.arrays import bounds_of, from_lists, to_lists
+from navledger.llm.bloom import build_shard, probe_levels, typical_count
 from navledger.llm.documents import whole_text
-from navledger.llm.texts import NON_SPACE, SLICE_BYTES, split_words, text_slices
+from navledger.llm.ngrams import Ngrams, ngram_keys
+from navledger.llm.texts import SLICE_BYTES, text_slices
 from navledger.session import materialize
 
 ORDER = 2
@@ -34,9 +33,10 @@ MAX_BROADCAST_BYTES = 256 << 20
 MAX_WEIGHT = 0.5
 HALF_WEIGHT_COUNT = 50
 
-# The keys of single tokens are odd and those of longer n-grams even.
-_END, _START = np.uint64(1), np.uint64(2)
 _KEYS_AT_ONCE = 1 << 21
+_KEYS = "shard BIGINT, words ARRAY<BIGINT>, longer ARRAY<INT>"
+_COUNTED = f"{_KEYS}, word_counts ARRAY<INT>, longer_counts ARRAY<INT>"
+_FOUND = "exact ARRAY<BIGINT>, word_levels ARRAY<TINYINT>, longer_levels ARRAY<TINYINT>"
 _SHARDS = "shard BIGINT, bits BINARY, words BINARY, counts BINARY, tokens BIGINT"
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
@@ -60,39 +60,6 @@ class NgramModel:
     totals: Totals
 
 
-class _Ngrams:
-    """The n-grams of some texts: their distinct ``keys`` in order, and for each length the
-    ``slots`` in these of the n-gram that ends at each token."""
-
-    def __init__(self, texts: pa.Array, order: int):
-        self.bounds, keys = _ngram_keys(texts, order)
-        self.keys, slots = np.unique(keys, return_inverse=True)
-        self.slots = slots.reshape(order, -1)
-
-
-def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(texts, NON_SPACE)
-    bounds = words.bounds + np.arange(len(words.bounds))
-    keys = [np.insert(words.hashes() | 1, words.bounds[1:], _END)]
-    for _ in range(1, order):
-        contexts = _before(keys[-1], bounds, _START)
-        keys.append(scramble(scramble(contexts) + keys[0]) << 1)
-    return bounds, np.concatenate(keys)
-
-
-def _before(values: np.ndarray, bounds: np.ndarray, at_start) -> np.ndarray:
-    """The value of the token before each token of its text."""
-    earlier = np.roll(values, 1)
-    earlier[bounds[:-1]] = at_start
-    return earlier
-
-
-def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that sorted keys fall in, and the bounds of each one's keys."""
-    shards, sizes = np.unique(shard_of(keys, n_shards), return_counts=True)
-    return shards, bounds_of(sizes)
-
-
 def _texts_and_bytes(texts: DataFrame) -> tuple[int, int]:
     return texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(1))).first()
 
@@ -111,14 +78,11 @@ def train_model(
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            keys, counts = np.unique(_ngram_keys(rows["text"], order)[1], return_counts=True)
-            shards, bounds = _by_shard(keys, n_shards)
-            lists = to_lists(keys.view(np.int64), bounds), to_lists(counts.astype(np.int32), bounds)
-            yield pa.record_batch([shards, *lists], ["shard", "keys", "counts"])
+            yield Ngrams(rows["text"], order, n_shards).rows_by_shard()
 
     every_shard = docs.sparkSession.range(n_shards).withColumnRenamed("id", "shard")
     shards = (
-        texts.mapInArrow(count_slices, "shard BIGINT, keys ARRAY<BIGINT>, counts ARRAY<INT>")
+        texts.mapInArrow(count_slices, _COUNTED)
         .unionByName(every_shard, allowMissingColumns=True)
         .groupBy("shard")
         .applyInArrow(_fill_shard, _SHARDS)
@@ -133,26 +97,31 @@ def train_model(
 def _fill_shard(
     group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts, pending = [(np.empty(0, np.uint64), np.empty(0, np.int64))], 0
+    shard, nothing = group[0].as_py(), (np.empty(0, np.uint64), np.empty(0, np.int64))
+    words, longer, pending = [nothing], [nothing], 0
     for batch in batches:
-        keys, counts = (batch[name].flatten().to_numpy() for name in ("keys", "counts"))
-        parts.append((keys.view(np.uint64), counts))
-        pending += len(keys)
+        words.append((_flat(batch["words"]).view(np.uint64), _flat(batch["word_counts"])))
+        longer.append((ngram_keys(shard, _flat(batch["longer"])), _flat(batch["longer_counts"])))
+        pending += len(words[-1][0]) + len(longer[-1][0])
         if pending > _KEYS_AT_ONCE:
-            parts, pending = [_add_up(parts)], 0
-    keys, counts = _add_up(parts)
-    is_word = keys & 1 == 1
+            words, longer, pending = [_add_up(words)], [_add_up(longer)], 0
+    (word_keys, word_counts), (longer_keys, longer_counts) = _add_up(words), _add_up(longer)
+    bits = build_shard(np.append(word_keys, longer_keys), np.append(word_counts, longer_counts))
     yield pa.record_batch(
         {
-            "shard": [group[0].as_py()],
-            "bits": [build_shard(keys, counts)],
-            "words": [keys[is_word].tobytes()],
-            "counts": [counts[is_word].tobytes()],
-            "tokens": [int(counts[is_word].sum())],
+            "shard": [shard],
+            "bits": [bits],
+            "words": [word_keys.tobytes()],
+            "counts": [word_counts.tobytes()],
+            "tokens": [int(word_counts.sum())],
         }
     )
 
 
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return from_lists(lists)[0].to_numpy()
+
+
 def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = map(np.concatenate, zip(*parts, strict=True))
     keys, slots = np.unique(keys, return_inverse=True)
@@ -169,33 +138,39 @@ def _pack(shards: Iterable) -> dict:
     return packed | {"bounds": bounds_of(sizes)}
 
 
-def _look_up(packed: dict, shard: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The filter's level for each key, and the exact count for each key of a single token."""
-    bounds, wanted = packed["bounds"], keys[keys & 1 == 1]
-    levels = probe_levels(packed["bits"], bounds[shard], np.diff(bounds)[shard], keys)
+def _levels(packed: dict, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bounds = packed["bounds"]
+    return probe_levels(packed["bits"], bounds[shards], np.diff(bounds)[shards], keys)
+
+
+def _exact_counts(packed: dict, wanted: np.ndarray) -> np.ndarray:
     words, exact = np.frombuffer(packed["words"], np.uint64), np.zeros(len(wanted), np.int64)
     slots = np.searchsorted(words, wanted)
     is_known = np.searchsorted(words, wanted, "right") > slots
     exact[is_known] = np.frombuffer(packed["counts"], np.int64)[slots[is_known]]
-    return levels, exact
+    return exact
 
 
 def _scores(
-    doc_ids: pa.Array, ngrams: _Ngrams, levels: np.ndarray, exact: np.ndarray, totals: Totals
+    doc_ids: pa.Array,
+    ngrams: Ngrams,
+    totals: Totals,
+    exact: np.ndarray,
+    word_levels: np.ndarray,
+    longer_levels: np.ndarray,
 ) -> pa.RecordBatch:
+    word_slots, longer_slots = ngrams.slots()
     outcomes = totals.tokens + totals.vocabulary + 1
-    stored = typical_count(levels)
-    shorter = np.minimum(stored[ngrams.slots[0]], totals.tokens)
+    shorter = np.minimum(typical_count(word_levels), totals.tokens)[word_slots]
     probability = (shorter + 1) / outcomes
-    for slots in ngrams.slots[1:]:
-        context = _before(shorter, ngrams.bounds, totals.texts)
+    for stored in typical_count(longer_levels)[longer_slots]:
+        context = ngrams.before(shorter, totals.texts)
         # An n-gram is no more frequent than its parts, which corrects many false positives.
-        shorter = np.minimum(stored[slots], np.minimum(context, shorter))
+        shorter = np.minimum(stored, np.minimum(context, shorter))
         per_count = MAX_WEIGHT / (context + HALF_WEIGHT_COUNT)
         probability = per_count * shorter + (1 - per_count * context) * probability
 
-    counts = exact[np.cumsum(ngrams.keys & 1 == 1)[ngrams.slots[0]] - 1]
-    starts = ngrams.bounds[:-1]
+    counts, starts = exact[word_slots], ngrams.bounds[:-1]
     return pa.record_batch(
         {
             "doc_id": doc_ids,
@@ -225,50 +200,60 @@ def score_documents(
 
     def score_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            ngrams = _Ngrams(rows["text"], totals.order)
-            found = _look_up(shared.value, shard_of(ngrams.keys, n_shards), ngrams.keys)
-            yield _scores(rows["doc_id"], ngrams, *found, totals)
+            ngrams = Ngrams(rows["text"], totals.order, n_shards)
+            kinds = ngrams.words, ngrams.longer
+            levels = [_levels(shared.value, keys.shards, keys.values) for keys in kinds]
+            exact = _exact_counts(shared.value, ngrams.words.values)
+            yield _scores(rows["doc_id"], ngrams, totals, exact, *levels)
 
     return texts.mapInArrow(score_slices, _SCORES)
 
 
 def _score_at_shards(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Deal the texts into blocks, each of which asks the shards for its distinct n-grams."""
+    """Deal the texts into blocks, each of which asks the shards for its distinct n-grams.
+
+    Rows are dealt by id and text, so copies of a text spread out as long as their ids differ.
+    """
     n_shards, totals = model.n_shards, model.totals
     n_blocks = ceil(_texts_and_bytes(texts)[1] / SLICE_BYTES)
     # Where far more text is scored than was learned from, copies of a shard share its probes.
     n_copies = ceil(n_blocks * SLICE_BYTES / (2 * n_shards * TEXT_BYTES_PER_SHARD))
 
+    def ngrams_of(block: pa.Table) -> Ngrams:
+        return Ngrams(block["text"].combine_chunks(), totals.order, n_shards)
+
     def ask(block: pa.Table) -> pa.Table:
-        keys = _Ngrams(block["text"].combine_chunks(), totals.order).keys
-        shards, bounds = _by_shard(keys, n_shards)
-        asker = np.full(len(shards), block["block"][0].as_py())
-        columns = [shards, asker % n_copies, asker, to_lists(keys.view(np.int64), bounds)]
-        return pa.table(columns, ["shard", "copy", "block", "keys"])
+        rows = pa.table(ngrams_of(block).rows_by_shard()).select(["shard", "words", "longer"])
+        return rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
 
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, bounds = from_lists(requests["keys"])
-        keys = keys.to_numpy().view(np.uint64)
-        levels, exact = _look_up(_pack(shard.to_pylist()), np.zeros(len(keys), np.int64), keys)
-        answers = requests.select(["block", "shard"])
-        answers = answers.append_column("levels", to_lists(levels, bounds))
-        return answers.append_column("exact", to_lists(exact, bounds_of(keys & 1 == 1)[bounds]))
+        packed = _pack(shard.to_pylist())
+        (words, word_bounds), (longer, bounds) = map(from_lists, requests.columns[1:3])
+        words = words.to_numpy().view(np.uint64)
+        longer = ngram_keys(shard["shard"][0].as_py(), longer.to_numpy())
+        levels = [_levels(packed, np.zeros(len(keys), np.int64), keys) for keys in (words, longer)]
+        return pa.table(
+            {
+                "block": requests["block"],
+                "shard": requests["shard"],
+                "exact": to_lists(_exact_counts(packed, words), word_bounds),
+                "word_levels": to_lists(levels[0], word_bounds),
+                "longer_levels": to_lists(levels[1], bounds),
+            }
+        )
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ngrams = _Ngrams(block["text"].combine_chunks(), totals.order)
-        answers = answers.sort_by("shard")
-        found = [from_lists(answers[name])[0].to_numpy() for name in ("levels", "exact")]
-        return pa.table(_scores(block["doc_id"].combine_chunks(), ngrams, *found, totals))
+        found = map(_flat, answers.sort_by("shard").drop_columns(["block", "shard"]).columns)
+        return pa.table(_scores(block["doc_id"].combine_chunks(), ngrams_of(block), totals, *found))
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
     blocks = texts.withColumn("block", block).groupBy("block")
     every_copy = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_copies - 1)))
     answers = (
-        blocks.applyInArrow(ask, "shard BIGINT, copy BIGINT, block BIGINT, keys ARRAY<BIGINT>")
+        blocks.applyInArrow(ask, f"{_KEYS}, block BIGINT")
+        .withColumn("copy", F.col("block") % n_copies)
         .groupBy("shard", "copy")
         .cogroup(model.shards.withColumn("copy", every_copy).groupBy("shard", "copy"))
-        .applyInArrow(
-            answer, "block BIGINT, shard BIGINT, levels ARRAY<TINYINT>, exact ARRAY<BIGINT>"
-        )
+        .applyInArrow(answer, f"block BIGINT, shard BIGINT, {_FOUND}")
     )
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
