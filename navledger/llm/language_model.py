@@ -25,7 +25,7 @@ from navledger.llm.texts import SLICE_BYTES, text_slices
 from navledger.session import materialize
 
 ORDER = 2
-TEXT_BYTES_PER_SHARD = 8 << 20
+TEXT_BYTES_PER_SHARD = 4 << 20
 MAX_BROADCAST_BYTES = 256 << 20
 
 # A context that was seen c times gets the weight MAX_WEIGHT * c / (c + HALF_WEIGHT_COUNT), and the
@@ -33,7 +33,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 MAX_WEIGHT = 0.5
 HALF_WEIGHT_COUNT = 50
 
-_KEYS_AT_ONCE = 1 << 21
+_KEYS_AT_ONCE = 1 << 20
 _KEYS = "shard BIGINT, words ARRAY<BIGINT>, longer ARRAY<INT>"
 _COUNTED = f"{_KEYS}, word_counts ARRAY<INT>, longer_counts ARRAY<INT>"
 _FOUND = "exact ARRAY<BIGINT>, word_levels ARRAY<TINYINT>, longer_levels ARRAY<TINYINT>"

@@ -15,6 +15,9 @@ TABLES = {
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The columns of a table that are listed above, in the types that they are stored in."""
@@ -24,5 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, shared out over the cores if their files are too small to occupy them."""
+    """The documents, shared out over the cores if their files are too small to occupy them.
+
+    Unless the session has a limit of its own for Arrow batches, this gives it one that suits long
+    texts. A task holds several copies of a batch outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spread(read_table(spark, data_dir, "documents"))
