@@ -28,7 +28,9 @@ def test_a_context_vector_sums_the_turned_index_vectors_of_all_neighbours(spark)
     vectors = random_indexing.word_vectors(found)
     pooled = random_indexing.pool(pa.array(["de fi de", ""]), vectors)
     mean = (2 * vectors[row("de")] + vectors[row("fi")]) / 3
-    assert np.allclose(pooled[0, : len(mean)], mean, atol=1e-6) and not pooled[1].any()
+    directions, lengths, _ = np.split(pooled[0], [len(mean), len(mean) + 2])
+    assert np.allclose(directions * lengths.repeat(random_indexing.DIMENSIONS), mean, atol=1e-6)
+    assert not pooled[1].any()
 
 
 def test_the_network_learns_what_no_line_separates_and_is_calibrated():
