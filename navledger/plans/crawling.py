@@ -1,6 +1,7 @@
 """Planning crawl tasks, handing them over through the store's queue, and fetching them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from navledger.operators.tasks import (
 from navledger.operators.time_spans import TimeSpan, within_span_of
 from navledger.plans.lists import apply_newest_list
 from navledger.plans.loading import load_replies
-from navledger.session import materialize, spread
+from navledger.session import concurrently, materialize, spread
 from navledger.sources.http_client import HttpSettings
 from navledger.sources.service import (
     REQUEST_KEY,
@@ -37,17 +38,13 @@ from navledger.sources.tables import open_store, read_table
 DAILY, REPAIR = "daily", "repair"
 
 
-def write_day_tasks(
-    store: Store, schemes: DataFrame, status: DataFrame, run_date: date
-) -> DataFrame:
-    """Store and return one task per listed scheme for ``run_date``, leaving other dates alone."""
-    tasks = with_messages(plan_tasks(schemes, status)).withColumn("run_date", F.lit(run_date))
-    store.tasks.write(tasks, str(run_date))
-    return store.tasks.read_batch(str(run_date))
+def day_tasks(schemes: DataFrame, status: DataFrame, run_date: date) -> DataFrame:
+    """One task per listed scheme for ``run_date``, in the layout of the store's task table."""
+    return with_messages(plan_tasks(schemes, status)).withColumn("run_date", F.lit(run_date))
 
 
 def enqueue(store: Store, tasks: DataFrame, purpose: str) -> None:
-    """Append stored tasks to the store's queue as messages, but for those that it already holds."""
+    """Append tasks to the store's queue as messages, but for those that it already holds."""
     messages = as_queue_messages(tasks, purpose)
     same_span = within_span_of(messages, "sent_at")
     store.queue.append(store.queue.unseen(messages, ["message_id"], same_span))
@@ -100,9 +97,13 @@ def plan_crawl(
     """Queue a task for every listed scheme: its full history if new, else its latest price."""
     store = Store(spark, store_dir)
     status = read_table(spark, data_dir, "historical_data_status")
-    tasks = write_day_tasks(store, read_table(spark, data_dir, "schemes"), status, run_date)
-    enqueue(store, tasks, DAILY)
-    return tasks
+    tasks = day_tasks(read_table(spark, data_dir, "schemes"), status, run_date)
+    concurrently(
+        spark,
+        partial(store.tasks.write, tasks, str(run_date)),
+        partial(enqueue, store, tasks, DAILY),
+    )
+    return store.tasks.read_batch(str(run_date))
 
 
 def limit_crawl_tasks(spark: SparkSession, data_dir: str, budget: int = 50) -> DataFrame:

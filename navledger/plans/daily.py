@@ -16,7 +16,7 @@ from navledger.functions.names import asks_latest
 from navledger.operators.replies import as_landed_files
 from navledger.operators.tasks import with_requests
 from navledger.operators.time_spans import TimeSpan, days_in, today, within_span_of
-from navledger.plans.crawling import write_day_tasks
+from navledger.plans.crawling import day_tasks
 from navledger.plans.lists import apply_newest_list
 from navledger.plans.loading import load_files
 from navledger.session import concurrently
@@ -33,8 +33,8 @@ def _fetched_days(store: Store) -> list[date]:
 
 def _fetch_day(store: Store, run_date: date, service: PriceService) -> None:
     """Plan a day from the present status, and land the service's replies to its tasks."""
-    tasks = write_day_tasks(store, store.scheme_list.read(), store.status(), run_date)
-    requests = with_requests(tasks, "run_date")
+    store.tasks.write(day_tasks(store.scheme_list.read(), store.status(), run_date), str(run_date))
+    requests = with_requests(store.tasks.read_batch(str(run_date)), "run_date")
     store.replies.write(service.fetch(requests, TimeSpan.of_day(run_date)), str(run_date))
 
 

@@ -6,6 +6,7 @@ running it again, and a status row never exists without its prices.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from navledger.defaults import AS_OF, LOOKBACK_DAYS
 from navledger.operators import payloads
 from navledger.operators.coverage import scheme_holdings, stored_row_counts
-from navledger.operators.joins import broadcast_if_small
 from navledger.operators.prices import dated_rows, lookback_start, one_per_day
 from navledger.operators.replies import as_landed_files
 from navledger.operators.time_spans import TimeSpan, days_in, within_span_of
@@ -29,6 +29,9 @@ from navledger.sources.tables import open_store, read_table
 
 log = logging.getLogger(__name__)
 
+# The keys of up to this many valid files, at some hundred bytes each, are broadcast.
+MAX_BROADCAST_FILES = 250_000
+
 RETURNS_REPORT = f"""
 WITH lookback AS (
     SELECT scheme_code, count(*) AS lookback_rows,
@@ -47,20 +50,25 @@ LEFT JOIN scheme_metadata USING (scheme_code) LEFT JOIN loads USING (scheme_code
 
 
 class Load:
-    """Some checked files, which landed within ``span``, and the writes that take them in."""
+    """Up to ``size`` checked files, landed within ``span``, and the writes that take them in."""
 
-    def __init__(self, store: Store, checked: DataFrame, span: TimeSpan):
+    def __init__(self, store: Store, checked: DataFrame, span: TimeSpan, size: float = math.inf):
+        self.size = size
         self.store = store
         self.checked = checked
         self.valid = payloads.valid_files(checked)
         self._same_span = span.holds("landed_at")
 
     def write_prices(self) -> None:
-        """Store the points of the newest valid file of each name, picked once on narrow rows."""
+        """Store the points of the newest valid file of each name, picked on narrow rows."""
         names = self.valid.select("scheme_code", "is_live", "load_date", *FILE_KEY)
         newest = payloads.newest_files(names, "file_name")
-        winners = materialize(self.store.prices.unseen(newest, self._same_span), "winners")
-        files = self.valid.join(broadcast_if_small(winners), list(FILE_KEY), "semi")
+        winners = self.store.prices.unseen(newest, self._same_span)
+        if self.size <= MAX_BROADCAST_FILES:
+            keys = F.broadcast(winners)
+        else:
+            keys = winners = materialize(winners, "winners")
+        files = self.valid.join(keys, list(FILE_KEY), "semi")
         self.store.prices.add(winners, payloads.price_rows(files))
 
     def write_metadata(self) -> None:
@@ -110,7 +118,7 @@ def _load_pending(store: Store, pending: DataFrame, steps: Steps = WHOLE_LOAD) -
         if summary:
             verdicts, counts, firsts, lasts = zip(*summary, strict=True)
             log.info("pending files by verdict: %s", dict(zip(verdicts, counts, strict=True)))
-            load = Load(store, checked, TimeSpan(min(firsts), max(lasts)))
+            load = Load(store, checked, TimeSpan(min(firsts), max(lasts)), sum(counts))
             for step in steps:
                 step(load)
     store.refresh_views()
