@@ -84,10 +84,8 @@ def tokenize_urls(pages: DataFrame, word_counts: DataFrame) -> DataFrame:
     in_host, in_path = (
         F.regexp_extract_all(lower_ascii(F.col(part)), F.lit(_NAME), 0) for part in ("host", "path")
     )
-    names = urls.select(
-        "row_id",
-        F.size(in_host).alias("n_in_host"),
-        F.posexplode(F.concat(in_host, in_path)).alias("place", "name"),
+    names = urls.withColumn("n_in_host", F.size(in_host)).select(
+        "row_id", "n_in_host", F.posexplode(F.concat(in_host, in_path)).alias("place", "name")
     )
 
     def words_where(condition: Column) -> Column:
