@@ -12,7 +12,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import ahocorasick
@@ -23,7 +23,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from navledger.llm.arrays import from_lists, to_lists
-from navledger.llm.texts import Memo, cut_words, map_texts, once_per_worker, utf8_bytes
+from navledger.llm.texts import Memo, cut_words, map_texts, utf8_bytes
 
 # The pieces that are encoded separately; L, N and S stand for letters, numbers and white space.
 SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -58,7 +58,7 @@ def _split_pattern() -> str:
 
 
 class _Encoder:
-    """Encodes on one worker. Bytes are held as Latin-1 text, which the automaton can search."""
+    """Encodes within one task. Bytes are held as Latin-1 text, which the automaton can search."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.ranks = {sys.intern(token.decode("latin-1")): rank for token, rank in ranks.items()}
@@ -130,7 +130,7 @@ class _Encoder:
 
 
 class _Decoder:
-    """Decodes on one worker."""
+    """Decodes within one task."""
 
     def __init__(self, ranks: dict[bytes, int]):
         by_id = {rank: token for token, rank in ranks.items()}
@@ -153,8 +153,9 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._encoder = once_per_worker(spark, _Encoder, ranks, _split_pattern())
-        self._decoder = once_per_worker(spark, _Decoder, ranks)
+        shared, pattern = spark.sparkContext.broadcast(ranks), _split_pattern()
+        self._encoder = lambda: _Encoder(shared.value, pattern)
+        self._decoder = lambda: _Decoder(shared.value)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text. Null and empty texts have none."""
@@ -174,8 +175,9 @@ class BytePairCodec:
         """The ``ids`` of a text and the bytes ``decoded`` from them, in one visit to Python."""
         encoder, decoder = self._encoder, self._decoder
 
-        def both(texts: pa.Array) -> pa.Array:
-            ids = encoder()(texts)
-            return pa.StructArray.from_arrays([ids, decoder()(ids)], ["ids", "decoded"])
+        def both(encode: _Encoder, decode: _Decoder, texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
 
-        return map_texts(text, "ids array<int>, decoded binary", lambda: both)
+        result_type = "ids array<int>, decoded binary"
+        return map_texts(text, result_type, lambda: partial(both, encoder(), decoder()))

@@ -30,6 +30,8 @@ QUALITY_HELD_OUT = (2, 4)
 BPE_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 URL_RULES = (
     Rule("allow", "com"),
     Rule("block", "example.com", "/en/"),
@@ -94,7 +96,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a bigram model of the six sevenths not held out."""
+    """Each document's log10 probability under a bigram model of the six sevenths not held out.
+
+    To leave workers room for the model, this limits Arrow batches to 8 MB unless the session has
+    a limit of its own.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8_000_000)
     docs, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_HELD_OUT)
     model = train_model(docs.where(~held_out))
     return score_documents(docs, model).select(

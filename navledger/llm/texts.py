@@ -1,5 +1,6 @@
 """Cutting batches of texts into words inside a task, without a Python object per word."""
 
+import gc
 import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -147,5 +148,8 @@ def map_texts(
         for texts in batches:
             for rows in runs_within(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield compute(texts[rows])
+        # A cache and its owner refer to each other, and would linger in a worker that is reused.
+        del compute
+        gc.collect()
 
     return map_slices(whole_text(text))
