@@ -5,12 +5,17 @@ and instances form a graph, which is scored in turns as in Snowball (Agichtein a
 a pattern is as good as the instances that it takes, and a candidate as good as its best pattern.
 So ``call me at +44 20 7946 0000`` teaches ``me at _``, which finds a local number, whose other
 mentions teach further patterns.
+
+Seeds come in families, such as phone numbers or credentials. A pattern is scored for each family
+and for all together, so that one family's pattern stands out even where others are everywhere.
 """
 
+from itertools import starmap
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -18,8 +23,8 @@ from navledger.llm.documents import ROW_KEY, join_findings, row_key, unused_name
 from navledger.llm.pii_mentions import (
     candidate_spans,
     context_patterns,
-    is_seed,
     redact,
+    seed_family,
     seed_spans,
 )
 from navledger.llm.texts import map_texts
@@ -33,13 +38,14 @@ MIN_CONFIDENCE = 0.5
 # A pattern's share of trusted instances is taken this many standard errors below what was seen.
 _CAUTION = 3.0
 _SETTLED = 0.01
+_ALL_FAMILIES = "all"
 _MENTION = pa.struct(
     {
         "kind": pa.string(),
         "start": pa.int32(),
         "end": pa.int32(),
         "value": pa.string(),
-        "is_seed": pa.bool_(),
+        "family": pa.string(),
         "patterns": pa.list_(pa.string()),
     }
 )
@@ -51,8 +57,9 @@ def _mentions(texts: pa.Array) -> pa.Array:
         text = texts[row].as_py()
         seeds = seed_spans(text)
         for kind, start, end in (*seeds, *candidate_spans(text, seeds)):
-            value, patterns = text[start:end], context_patterns(text, start, end)
-            found[row].append((kind, start, end, value, bool(kind) or is_seed(value), patterns))
+            family = kind or seed_family(text, start, end)
+            patterns = context_patterns(text, start, end)
+            found[row].append((kind, start, end, text[start:end], family, patterns))
     return pa.array(found, pa.list_(_MENTION))
 
 
@@ -66,7 +73,8 @@ def find_personal_data(
 
     A span is a ``kind``, ``start`` and ``end``, in code points with the end excluded. The seeds
     come first, by kind and start. Then follows every mention of a discovered value, of the kind
-    ``identifier``. ``known`` may list more such values to start from, in a column ``value``.
+    ``identifier``. A value that any text assigns to a credential is one of these from the start,
+    and ``known`` may list more, in a column ``value``.
 
     The texts are read once. Values are written to the scratch folder only as hashes.
     """
@@ -76,10 +84,11 @@ def find_personal_data(
     )
     scanned = materialize(docs.select(*row_key(), hashed.alias("mentions")), "mentions")
     mentions = scanned.select(F.struct(*ROW_KEY).alias("row"), F.inline("mentions"))
-    seeds = mentions.where("is_seed").select("instance")
+    seeds = mentions.select("instance", "family").dropna()
     if known is not None:
         listed = known.select(F.xxhash64("value").alias("instance"))
-        seeds = seeds.union(mentions.select("instance").distinct().join(listed, "instance", "semi"))
+        mentioned = mentions.select("instance").distinct().join(listed, "instance", "semi")
+        seeds = seeds.union(mentioned.withColumn("family", F.lit("known")))
 
     trusted = bootstrap(mentions, seeds, iterations, min_confidence)
     span = F.struct(F.lit(DISCOVERED_KIND).alias("kind"), "start", "end")
@@ -91,7 +100,7 @@ def find_personal_data(
     discovered = broadcast_if_small(materialize(discovered, "discovered-spans"))
     by_rule = F.transform(
         F.filter("mentions", lambda mention: mention.kind.isNotNull()),
-        lambda mention: mention.dropFields("instance", "is_seed", "patterns"),
+        lambda mention: mention.dropFields("instance", "family", "patterns"),
     )
     return scanned.join(discovered, F.struct(*ROW_KEY) == F.col("row"), "left").select(
         *ROW_KEY, F.concat(by_rule, F.coalesce("discovered", F.array())).alias("spans")
@@ -101,45 +110,64 @@ def find_personal_data(
 def bootstrap(
     mentions: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float
 ) -> DataFrame:
-    """Each ``instance`` that is a seed or is discovered from them, with its ``trust``.
+    """Each ``instance`` that is a seed or is discovered from them, with ``trust`` and ``family``.
 
-    ``mentions`` have an ``instance`` and its ``patterns``. An edge counts once however often its
-    text was copied. Scoring ends early once an iteration adds next to no trust.
+    ``mentions`` have an ``instance`` and its ``patterns``, and ``seeds`` an ``instance`` and one
+    of a few values of ``family``. An edge counts once however often its text was copied. Scoring
+    ends early once an iteration adds next to no trust.
     """
-    trusted = seeds = materialize(seeds.distinct().withColumn("trust", F.lit(1.0)), "seeds")
-    total_trust, n_instances = seeds.count(), mentions.select("instance").distinct().count()
+    trusted = seeds = materialize(_best_votes(seeds.withColumn("trust", F.lit(1.0))), "seeds")
+    sizes = dict(seeds.groupBy("family").count().collect())
+    total_trust = sizes[_ALL_FAMILIES] = sum(sizes.values())
+    n_instances = mentions.select("instance").distinct().count()
     if total_trust in (0, n_instances):
         return seeds
-    chance = total_trust / n_instances
+    chances = {family: size / n_instances for family, size in sizes.items()}
 
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     edges = materialize(edges, "pattern-graph")
     for _ in range(iterations):
-        confident = pattern_confidence(edges, trusted, chance).where(
+        confident = pattern_confidence(edges, trusted, chances).where(
             F.col("confidence") >= min_confidence
         )
         reached = join_lookup(edges, materialize(confident, "patterns"), ["pattern"])
-        votes = reached.select("instance", F.col("confidence").alias("trust")).union(seeds)
-        trusted = materialize(votes.groupBy("instance").agg(F.max("trust").alias("trust")), "trust")
+        votes = reached.select("instance", F.col("confidence").alias("trust"), "family")
+        trusted = materialize(_best_votes(votes.unionByName(seeds)), "trust")
         trust_before, total_trust = total_trust, trusted.agg(F.sum("trust")).first()[0]
         if total_trust - trust_before < _SETTLED:
             break
     return trusted
 
 
-def pattern_confidence(edges: DataFrame, trusted: DataFrame, chance: float) -> DataFrame:
-    """Each pattern's ``confidence``: 1 if it is certain to take trusted instances only, and 0 if
-    it takes no more of them than any context would by ``chance``.
+def _best_votes(votes: DataFrame) -> DataFrame:
+    best = F.max(F.struct("trust", "family")).alias("best")
+    return votes.groupBy("instance").agg(best).select("instance", "best.*")
 
-    The share is Wilson's lower bound, so that a few lucky instances do not make a pattern.
+
+def pattern_confidence(
+    edges: DataFrame, trusted: DataFrame, chances: dict[str, float]
+) -> DataFrame:
+    """The ``family`` that each pattern tells best, and its ``confidence`` in that one.
+
+    That is 1 if it is certain to take only trusted instances of the family, and 0 if it takes no
+    more of them than their share of all instances, which ``chances`` gives. The pattern's own
+    share is Wilson's lower bound, so that a few lucky instances do not make a pattern.
     """
-    n, share, spread = F.count("*"), F.avg(F.coalesce("trust", F.lit(0.0))), _CAUTION**2
-    margin = _CAUTION * F.sqrt(n * share * (1 - share) + spread / 4)
-    lower_bound = (n * share + spread / 2 - margin) / (n + spread)
+
+    def scored_for(family: str, chance: float) -> Column:
+        belongs = F.lit(True) if family == _ALL_FAMILIES else F.col("family") == family
+        share = F.avg(F.coalesce(F.when(belongs, F.col("trust")), F.lit(0.0)))
+        n, spread = F.count("*"), _CAUTION**2
+        margin = _CAUTION * F.sqrt(n * share * (1 - share) + spread / 4)
+        lower_bound = (n * share + spread / 2 - margin) / (n + spread)
+        confidence = F.round((lower_bound - chance) / (1 - chance), 9)
+        return F.struct(confidence.alias("confidence"), F.lit(family).alias("family"))
+
     return (
         join_lookup(edges, trusted, ["instance"], "left")
         .groupBy("pattern")
-        .agg(F.round((lower_bound - chance) / (1 - chance), 9).alias("confidence"))
+        .agg(F.array_max(F.array(*starmap(scored_for, chances.items()))).alias("best"))
+        .select("pattern", "best.*")
     )
 
 

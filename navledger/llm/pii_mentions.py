@@ -22,6 +22,12 @@ _CANDIDATE = re.compile(
 )
 MIN_CANDIDATE_LENGTH = 6
 
+# How the names of settings that hold a credential end.
+_CREDENTIAL_NAMES = "token|secret|password|passwd|(?:api|access|secret|private)[_-]?key"
+_CREDENTIAL_LEAD = re.compile(rf"(?:{_CREDENTIAL_NAMES})[\"']? *+[=:] *+[\"']?\Z", re.IGNORECASE)
+# A seed is redacted wherever it occurs, and shorter values, such as 123456, occur by chance.
+MIN_CREDENTIAL_LENGTH = 16
+
 _CONTEXT_CHARACTERS = 48
 _WORD_AND_TRAIL = re.compile(r"[^\W\d]+[\W\d]*")
 _LEAD_AND_WORD = re.compile(r"[\W\d]*+[^\W\d]+")
@@ -79,12 +85,16 @@ def seed_spans(text: str) -> list[Span]:
     ]
 
 
-def is_seed(value: str) -> bool:
-    """Whether a value is a seed when it stands alone.
+def seed_family(text: str, start: int, end: int) -> str | None:
+    """The family of a candidate that is sure to be personal data, and None for any other.
 
-    In a text it is none if a neighbouring number runs into it and spoils the match.
+    The long value of a setting such as ``api_key = "..."`` is a ``credential``. A value that a
+    rule would match, were it not for a neighbouring number that runs into it, has the rule's kind.
     """
-    return any(end - start == len(value) for _, start, end in seed_spans(value))
+    value, lead = text[start:end], text[max(0, start - _CONTEXT_CHARACTERS) : start]
+    if len(value) >= MIN_CREDENTIAL_LENGTH and _CREDENTIAL_LEAD.search(lead):
+        return "credential"
+    return next((kind for kind, *span in seed_spans(value) if span == [0, len(value)]), None)
 
 
 def candidate_spans(text: str, seeds: list[Span]) -> Iterator[Span]:

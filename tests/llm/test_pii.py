@@ -16,6 +16,7 @@ from navledger.llm.pii_mentions import (
     candidate_spans,
     context_patterns,
     redact,
+    seed_family,
     seed_spans,
 )
 from tests.llm import brute_force
@@ -23,6 +24,7 @@ from tests.llm.support import NOTHING_IS_SMALL, documents, odd_documents, prose,
 from tests.support import rows_of
 
 CARD = "4111 1111 1111 1111"
+KEY = "0123456789abcdef"
 FRAGMENTS = [*"a@.-+_ ()1é\n", "255", "256", "1.2.", "b.c", "0007", "٣", CARD, "+44 20 7946 0000"]
 
 
@@ -78,6 +80,20 @@ def test_patterns_discover_unseen_identifiers_and_these_teach_further_patterns(
     assert discovered_values(spark, taught_corpus()) == {**local_numbers, "777-0001": 2}
 
 
+def test_a_pattern_stands_out_where_nearly_all_instances_are_seeds_of_another_family(spark):
+    texts = [f"call me at +1 202 555 {n:04d}" for n in range(100)] + ["call me at 555-0199"]
+    texts += [f"{prose(n, 3)} user{n}@mail.example {prose(-n, 3)}" for n in range(3000)]
+    texts += [f"{prose(n, 3)} X{n:06d} {prose(-n, 3)}" for n in range(3000, 3030)]
+    assert discovered_values(spark, texts) == {"555-0199": 1}
+
+
+def test_a_pattern_may_take_several_families(spark):
+    seeds = [(f"user{n}@mail.example", f"10.0.0.{n}", f"+1 202 555 {n:04d}") for n in range(40)]
+    texts = [f"reach me on {seed}" for three in seeds for seed in three] + ["reach me on 555-0199"]
+    texts += [f"item X{n:06d}" for n in range(900)]
+    assert discovered_values(spark, texts) == {"555-0199": 1}
+
+
 def test_numbers_that_spoil_each_others_match_are_still_found(spark):
     phone, card = "+1 (202) 555-0100", CARD.replace(" ", "")
     text = f"see {phone} {card} 1234567890123456 here"
@@ -85,6 +101,31 @@ def test_numbers_that_spoil_each_others_match_are_still_found(spark):
     assert discovered_values(spark, [text]) == {phone: 1, card: 1}
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (f'token = "{KEY}"', True),
+        (f"export SERVICE_API_KEY={KEY}", True),
+        (f"{{'Password': '{KEY}'}}", True),
+        ('password = "123456"', False),
+        (f'checksum = "{KEY}"', False),
+        (f"the token of commit {KEY}", False),
+    ],
+)
+def test_a_credential_is_a_long_value_assigned_to_a_telling_name(text, expected):
+    ((_, start, end),) = candidate_spans(text, [])
+    assert seed_family(text, start, end) == ("credential" if expected else None)
+
+
+def test_credentials_are_found_wherever_they_recur_and_teach_their_other_contexts(spark):
+    keys = [f"{KEY}{n:03d}" for n in range(61)]
+    assigned = [f'token = "{key}"' for key in keys[:-1]]
+    sent = [f"Authorization: Bearer {key}" for key in keys]
+    harmless = [f"see commit {n:03d}{KEY}" for n in range(900)]
+    found = discovered_values(spark, assigned + sent + harmless)
+    assert found == {**dict.fromkeys(keys, 2), keys[-1]: 1}
+
+
 def test_copies_of_one_text_do_not_make_a_pattern(spark):
     texts = ["write to a@mail.example now"] * 500 + ["write to room-101 now"]
     assert not discovered_values(spark, texts + [f"item X{n:06d}" for n in range(50)])
