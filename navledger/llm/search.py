@@ -23,10 +23,12 @@ from navledger.session import materialize
 
 BLOCK_ROWS = 16
 SHARD_ROWS = 16_384
-BATCH_QUERIES = 1_024
+BATCH_QUERIES = 16_384
 
 # Shards are dealt whole ranges of this many ids, which keeps neighbours in one block.
 _RANGE_IDS = 256
+_CELLS_PER_CORE = 4
+_QUERIES_AT_ONCE = 1_024
 _COMPONENTS_AT_ONCE = 1 << 22
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _BIGINT = np.iinfo(np.int64)
@@ -57,8 +59,9 @@ def top_k(
     A task searches one shard of the vectors for one batch of the queries.
     """
     vectors, queries = _one_per_id(vectors, "vec_id"), _one_per_id(queries, "query_id")
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(1, ceil(vectors.count() / shard_rows))
-    batches = max(1, ceil(queries.count() / batch_queries))
+    batches = batch_count(queries.count(), shards, cores, batch_queries)
     id_range = F.floor(F.col("vec_id") / min(_RANGE_IDS, shard_rows))
 
     def each_of(count: int) -> Column:
@@ -66,7 +69,6 @@ def top_k(
 
     def in_cells(rows: DataFrame, shard: Column, batch: Column):
         # Cells are small to read and long to compute, so Spark must not merge them by size.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
         placed = rows.select("*", shard.alias("shard"), batch.alias("batch"))
         tasks = min(shards * batches, 64 * cores)
         return placed.repartition(tasks, "shard", "batch").groupBy("shard", "batch")
@@ -83,6 +85,16 @@ def top_k(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def batch_count(queries: int, shards: int, cores: int, batch_queries: int = BATCH_QUERIES) -> int:
+    """Into how many batches to deal the queries.
+
+    Each batch costs a shuffled copy of all vectors, so batches are as large as ``batch_queries``
+    allows, unless that would leave cores without work.
+    """
+    to_fill_cores = min(ceil(_CELLS_PER_CORE * cores / shards), ceil(queries / _QUERIES_AT_ONCE))
+    return max(1, ceil(queries / batch_queries), to_fill_cores)
+
+
 def _one_per_id(rows: DataFrame, name: str) -> DataFrame:
     usable = rows.select(F.col(name).cast("bigint"), F.col("vector").cast("array<bigint>")).where(
         F.col(name).isNotNull() & F.forall("vector", lambda x: x.isNotNull())
@@ -95,7 +107,9 @@ def _search_cell(shard: pa.Table, batch: pa.Table, k: int, exclude_own: bool) ->
         return _RESULT.empty_table()
     shard = shard.sort_by("vec_id")
     vectors, queries = _matrices(shard["vector"], batch["vector"])
-    rows, scores, _ = search_blocks(vectors, queries, k + exclude_own)
+    runs = np.array_split(queries, ceil(len(queries) / _QUERIES_AT_ONCE))
+    found = [search_blocks(vectors, run, k + exclude_own)[:2] for run in runs]
+    rows, scores = map(np.vstack, zip(*found, strict=True))
     vec_ids = shard["vec_id"].to_numpy()[rows]
     query_ids = np.broadcast_to(batch["query_id"].to_numpy()[:, None], rows.shape)
     keep = (vec_ids != query_ids) | (not exclude_own)

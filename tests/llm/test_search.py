@@ -5,7 +5,7 @@ import pytest
 
 from navledger.llm import reports
 from navledger.llm.reports_sql import NEAREST_EMBEDDINGS
-from navledger.llm.search import BLOCK_ROWS, search_blocks, top_k
+from navledger.llm.search import BATCH_QUERIES, BLOCK_ROWS, batch_count, search_blocks, top_k
 from tests.llm.support import run_sql, table, write_text_tables
 from tests.sql_comparison import assert_same_table
 
@@ -66,6 +66,25 @@ def test_shards_and_batches_give_the_result_of_brute_force(spark):
     ]
 
 
+def test_batches_are_full_unless_cores_would_be_idle():
+    assert batch_count(100 * BATCH_QUERIES, shards=2000, cores=1000) == 100
+    assert batch_count(BATCH_QUERIES, shards=2, cores=4) == 8
+    assert batch_count(0, shards=1, cores=1000) == 1
+
+
+def test_a_batch_that_is_searched_in_several_runs_gives_the_result_of_brute_force(spark):
+    rng = np.random.default_rng(3)
+    n_shards = 4 * spark.sparkContext.defaultParallelism
+    vectors, queries = (
+        dict(enumerate(rng.integers(-9, 10, (n, 3)).tolist())) for n in (2 * n_shards, 2500)
+    )
+    options = {"exclude_own": False, "shard_rows": 2}
+    found = search(spark, [*vectors.items()], [*queries.items()], 1, **options)
+    assert found == [
+        (key, 1, *best_by_brute_force(vectors, query, 1)[0]) for key, query in queries.items()
+    ]
+
+
 def test_null_and_repeated_rows_have_their_stated_result(spark):
     vectors = [(1, [1]), (2, [2]), (2, [2]), (2, [3]), (3, None), (4, [9, None]), (None, [9])]
     queries = [(1, [1]), (1, [1]), (None, [1]), (5, None)]
