@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from navledger.llm.documents import ROW_KEY, join_findings, row_key, unused_name, whole_text
 from navledger.llm.pii_mentions import (
+    WORTH_SCANNING,
     candidate_spans,
     context_patterns,
     redact,
@@ -53,7 +54,7 @@ _MENTION = pa.struct(
 
 def _mentions(texts: pa.Array) -> pa.Array:
     found = [[] for _ in range(len(texts))]
-    for row in np.flatnonzero(pc.match_substring_regex(texts, "[0-9@]")):
+    for row in np.flatnonzero(pc.match_substring_regex(texts, WORTH_SCANNING)):
         text = texts[row].as_py()
         seeds = seed_spans(text)
         for kind, start, end in (*seeds, *candidate_spans(text, seeds)):
@@ -73,8 +74,8 @@ def find_personal_data(
 
     A span is a ``kind``, ``start`` and ``end``, in code points with the end excluded. The seeds
     come first, by kind and start. Then follows every mention of a discovered value, of the kind
-    ``identifier``. A value that any text assigns to a credential is one of these from the start,
-    and ``known`` may list more, in a column ``value``.
+    ``identifier``. Credentials are among these from the start, and ``known`` may list more, in a
+    column ``value``.
 
     The texts are read once. Values are written to the scratch folder only as hashes.
     """

@@ -15,10 +15,17 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# A candidate is a token with a digit or an at sign, and any short groups of digits that follow it.
+# The published formats of AWS access key ids, GitHub tokens and Stripe secret keys.
+_ISSUED_KEY = "A[KS]IA[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36}|[rs]k_live_[A-Za-z0-9]{24,}"
+# A text without a match of this holds neither seeds nor candidates.
+WORTH_SCANNING = f"[0-9@]|{_ISSUED_KEY}"
+
+# A candidate is such a key, or a token with a digit or an at sign and any short groups of digits
+# that follow it.
 _GROUP = r"\([0-9]{1,5}\)|[0-9]{1,5}(?:-[0-9]{1,5})*+(?!\w|\.[0-9])"
 _CANDIDATE = re.compile(
     rf"(?<![\w@.+/-])[A-Za-z_.+/-]*+[0-9@][\w@.+/-]*+(?:(?<=[0-9)]) (?:{_GROUP}))*"
+    rf"|\b(?:{_ISSUED_KEY})\b"
 )
 MIN_CANDIDATE_LENGTH = 6
 
@@ -88,11 +95,13 @@ def seed_spans(text: str) -> list[Span]:
 def seed_family(text: str, start: int, end: int) -> str | None:
     """The family of a candidate that is sure to be personal data, and None for any other.
 
-    The long value of a setting such as ``api_key = "..."`` is a ``credential``. A value that a
-    rule would match, were it not for a neighbouring number that runs into it, has the rule's kind.
+    A key of a published format, or the long value of a setting such as ``api_key = "..."``, is a
+    ``credential``. A value that a rule would match, were it not for a neighbouring number that
+    runs into it, has the rule's kind.
     """
     value, lead = text[start:end], text[max(0, start - _CONTEXT_CHARACTERS) : start]
-    if len(value) >= MIN_CREDENTIAL_LENGTH and _CREDENTIAL_LEAD.search(lead):
+    is_assigned = len(value) >= MIN_CREDENTIAL_LENGTH and _CREDENTIAL_LEAD.search(lead)
+    if is_assigned or re.fullmatch(_ISSUED_KEY, value):
         return "credential"
     return next((kind for kind, *span in seed_spans(value) if span == [0, len(value)]), None)
 

@@ -117,6 +117,12 @@ def test_a_credential_is_a_long_value_assigned_to_a_telling_name(text, expected)
     assert seed_family(text, start, end) == ("credential" if expected else None)
 
 
+def test_keys_of_published_formats_need_neither_context_nor_digits(spark):
+    keys = ["AKIA" + "X" * 16, "ASIA" + "X2" * 8, "ghp_" + "x" * 36]
+    texts = [f"see {word}." for word in (*keys, "ASIA", "AKIA" + "X" * 17)]
+    assert discovered_values(spark, texts) == dict.fromkeys(keys, 1)
+
+
 def test_credentials_are_found_wherever_they_recur_and_teach_their_other_contexts(spark):
     keys = [f"{KEY}{n:03d}" for n in range(61)]
     assigned = [f'token = "{key}"' for key in keys[:-1]]
