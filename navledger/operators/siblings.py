@@ -7,11 +7,9 @@ overlap long enough, and one task settles a tile with a few matrix products. A t
 fixed by the block size and the calendar, however large the family.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from navledger.operators.components import lowest_connected
@@ -23,14 +21,11 @@ ship_with_tasks(__name__)
 
 FAMILY = ["fund_house", "scheme_category"]
 BLOCK_SIZE = 256
-ORDERINGS = 8
 
 _TILE = [*FAMILY, "earlier", "later"]
 _PAIRS = "code_a BIGINT, code_b BIGINT, common_days BIGINT, correlation DOUBLE"
 # Correlations that agree in this many digits tie, so that rounding errors do not order them.
 _DIGITS = 9
-# The random hyperplanes repeat after this many days, about 45 years.
-_PLANE_DAYS = 1 << 14
 
 # Below this ratio of variance to raw squares, sums have cancelled and a pair is redone directly.
 _CANCELLATION = 1e-5
@@ -91,26 +86,18 @@ def correlated_groups(
 def closest_siblings(
     returns: DataFrame, metadata: DataFrame, min_days: int, count: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """The ``count`` most correlated siblings found for each scheme, with exact correlations.
+    """The ``count`` most correlated siblings of each scheme; of equal ones, the lowest codes.
 
-    A family is put in several orders: by first day, and by the signs of random projections of its
-    returns, which series that move together mostly share. Only the blocks of each order are
-    compared, so the work is linear. A family within one block is searched exactly.
+    Every pair with enough common days lies in exactly one tile, so the search is exact and its
+    work is quadratic in the siblings that were alive together. A tile reports only the ``count``
+    best pairs of each of its series. Flat series have no correlation and are left out.
     """
     series = _series(returns, min_days)
-    signatures = F.array("first_day", *[_signature(seed) for seed in range(1, ORDERINGS)])
-    ordered = series.select("*", F.posexplode(signatures).alias("ordering", "signature"))
-    keys = [*FAMILY, "ordering"]
-    blocks = _blocks(_members(ordered, metadata), block_size, keys, "signature")
+    blocks = _blocks(_members(series.where(~F.col("is_flat")), metadata), block_size)
     pairs = (
-        # Where a family is one block, all its orders give the same one.
-        blocks.where((F.col("last_block") > 0) | (F.col("ordering") == 0))
-        .select("scheme_code", *keys, "block")
-        .join(series.select("scheme_code", "day", "day_return").hint("merge"), "scheme_code")
-        .groupBy(*keys, "block")
-        .applyInArrow(lambda block: _strongest(_correlate(block, min_days), count), _PAIRS)
-        .groupBy(F.col("code_a").alias("scheme_code"), F.col("code_b").alias("sibling_code"))
-        .agg(F.max("common_days").alias("common_days"), F.max("correlation").alias("correlation"))
+        _filled(_overlapping_blocks(blocks, min_days), blocks, series)
+        .applyInArrow(lambda tile: _strongest(_correlate(tile, min_days), count), _PAIRS)
+        .withColumnsRenamed({"code_a": "scheme_code", "code_b": "sibling_code"})
     )
     strongest_first = [F.round("correlation", _DIGITS).desc(), "sibling_code"]
     return first_per_group(pairs, ["scheme_code"], strongest_first, count).select(
@@ -138,34 +125,16 @@ def _series(returns: DataFrame, min_days: int) -> DataFrame:
     return materialize(series, "return-series")
 
 
-def _signature(seed: int) -> Column:
-    """The sides of 32 random hyperplanes, the same for all schemes, that a series lies on."""
-
-    @F.arrow_udf("bigint")
-    def sides(days: pa.Array, returns: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(seed).choice([-1.0, 1.0], (_PLANE_DAYS, 32))
-        signatures = []
-        for own_days, own_returns in zip(days, returns, strict=True):
-            moves = own_returns.values.to_numpy()
-            projections = (moves - moves.mean()) @ planes[own_days.values.to_numpy() % _PLANE_DAYS]
-            signatures.append(int.from_bytes(np.packbits(projections > 0).tobytes()))
-        return pa.array(signatures, pa.int64())
-
-    return sides("day", "day_return")
-
-
 def _members(series: DataFrame, metadata: DataFrame) -> DataFrame:
     """The series that have a family, without their returns. Tiles are laid out on these rows."""
     families = metadata.select("scheme_code", *FAMILY).dropna()
     return materialize(series.drop("day", "day_return").join(families, "scheme_code"), "siblings")
 
 
-def _blocks(
-    members: DataFrame, block_size: int, keys: Sequence[str] = FAMILY, order: str = "first_day"
-) -> DataFrame:
+def _blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Each member that has siblings, with its ``block`` and its family's ``last_block``."""
-    largest_family = members.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    numbered = with_positions(members, keys, [order, "scheme_code"], largest_family)
+    largest_family = members.groupBy(*FAMILY).count().agg(F.max("count")).first()[0] or 0
+    numbered = with_positions(members, FAMILY, ["first_day", "scheme_code"], largest_family)
     blocks = numbered.where(F.col("group_size") > 1).withColumns(
         {
             "block": F.floor(F.col("position") / block_size),

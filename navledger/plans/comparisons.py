@@ -66,7 +66,8 @@ def best_siblings(
 ) -> DataFrame:
     """Find for each scheme the few of its house and category that move most like it.
 
-    Unlike ``sibling_correlations``, work and result grow only in proportion to a family's size.
+    The search is exact. It compares the same pairs as ``sibling_correlations``, but its result
+    grows only in proportion to a family's size.
     """
     nav_history, metadata = _prices_and_metadata(spark, data_dir)
     return siblings.closest_siblings(one_day_returns(nav_history), metadata, min_days, count)

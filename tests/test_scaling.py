@@ -200,6 +200,32 @@ def test_the_best_siblings_in_a_family_of_many_blocks_are_nearly_all_found(spark
     assert np.mean([row.correlation >= third_best[row.scheme_code] - 1e-9 for row in found]) >= 0.95
 
 
+def test_the_best_siblings_of_schemes_with_different_lives_are_exact_across_blocks(spark):
+    rng = np.random.default_rng(3)
+    series = np.tile(rng.normal(size=(40, 600)), (4, 1)) + rng.normal(0, 0.7, (160, 600))
+    first = rng.integers(0, 450, len(series))
+    end = first + rng.integers(100, 400, len(series))
+    series[:20], first[:20], end[:20], series[20:23] = series[0], 0, 600, 0.0
+    returns, metadata = one_family(spark, series)
+    day, code = F.datediff("nav_date", F.lit(date(2020, 1, 1))), F.col("scheme_code").cast("int")
+    alive = returns.where((day >= F.lit(first.tolist())[code]) & (day < F.lit(end.tolist())[code]))
+    found = sorted(siblings.closest_siblings(alive, metadata, 100, 3, block_size=8).collect())
+
+    moving, expected = np.flatnonzero(series.any(axis=1)), []
+    for one in moving:
+        pairs = []
+        for other in moving[moving != one]:
+            common = series[[one, other], max(first[[one, other]]) : min(end[[one, other]])]
+            if common.shape[1] >= 100:
+                pairs.append((other, common.shape[1], np.corrcoef(common)[0, 1]))
+        pairs.sort(key=lambda pair: (-round(pair[2], 9), pair[0]))
+        expected += [(one, place, *pair) for place, pair in enumerate(pairs[:3], 1)]
+    missed = {(row[0], row[2]) for row in expected} - {(row[0], row[2]) for row in found}
+    assert not missed, f"{len(missed)} of {len(expected)} best siblings are missing"
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    assert np.allclose([row[4] for row in found], [row[4] for row in expected])
+
+
 def test_the_best_siblings_in_small_families_are_exact(spark, any_dir):
     sql = f"""
     SELECT scheme_code, row_number() OVER (
