@@ -29,8 +29,11 @@ UNWANTED_WORDS = (
 # A name is a run of letters. One that is longer than a host label can be is read as several.
 _NAME = r"[^\x00-\x60\x7B-\x7F]{1,63}"
 _TAG = r"<[^<>]*+>"
-# What a listed word counts as at least, so that it is split off even if no page uses it.
-_LISTED_WORD_COUNT = 100
+# Counts are scaled to this total, so that a split depends on the mix of words, not their number.
+_WORD_TOTAL = 1e6
+# A listed word's least share of that total. It is enough to split four letters off an unknown
+# word, as in "luckybets", but not three, which end many a harmless word, as in "nomads".
+_LISTED_WORD_SHARE = 2e-4
 
 
 class Rule(NamedTuple):
@@ -168,6 +171,10 @@ def judge_pages(
     """
     texts = spread(pages.select("html")).select(F.regexp_replace("html", _TAG, " ").alias("text"))
     listed = F.lit(list(unwanted_words)).cast("array<string>")
-    listed_counts = pages.sparkSession.range(1).select(F.explode(listed), F.lit(_LISTED_WORD_COUNT))
-    urls = tokenize_urls(pages, count_words(texts).union(listed_counts))
+    counts = materialize(count_words(texts), "page-words")
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    scaled = counts.withColumn("count", F.col("count") / total * _WORD_TOTAL)
+    floor = F.lit(_LISTED_WORD_SHARE * _WORD_TOTAL)
+    listed_counts = pages.sparkSession.range(1).select(F.explode(listed), floor)
+    urls = tokenize_urls(pages, scaled.union(listed_counts))
     return judge_urls(urls, fit_url_model(urls, F.arrays_overlap("host_words", listed)), rules)

@@ -88,6 +88,17 @@ def test_listed_words_are_found_inside_names_but_not_inside_words(spark):
     }
 
 
+@pytest.mark.parametrize("copies", [1, 1_000_000])
+def test_a_host_splits_alike_however_much_text_the_pages_hold(spark, copies):
+    urls = [f"http://{name}.example/" for name in ("luckypoker", "luckybets", "nomads")]
+    judged = judge_pages(pages(spark, urls).withColumn("html", F.repeat(F.lit("q w z j "), copies)))
+    assert [row.host_words[:-1] for row in sorted(judged.collect())] == [
+        ["lucky", "poker"],
+        ["lucky", "bets"],
+        ["nomads"],
+    ]
+
+
 def test_the_longest_rule_that_fits_decides(spark):
     expected = {
         "X://WWW.Example.COM/en/A#y": ("www.example.com", "/en/A", "www.example.com/en/", "allow"),
