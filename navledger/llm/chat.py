@@ -61,7 +61,9 @@ def format_conversations(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFr
     Returns ``conv_id``, ``segment``, ``n_segments``, the ``formatted`` text and its ``loss_mask``:
     the ``start`` and ``end`` of each assistant text, in code points with the end excluded.
     A conversation is one example, segment 0, unless it has over ``max_turns`` turns. Then it is
-    cut into segments of that many, so that no task has to hold it whole.
+    cut into segments of that many, so that no task has to hold it whole. Joined in order, they
+    are the text of the undivided conversation; each mask counts from the start of its segment.
+    Where a cut falls within a block, the later segment has that block's role as ``open_role``.
 
     Turns are ordered by number, null last, then by role and text. A null role or text is empty,
     a repeated row is a turn of its own, and the rows without an id form one conversation.
@@ -74,33 +76,62 @@ def format_conversations(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFr
     )
     # Wrapped in a struct, a null id joins like any other.
     rows = turns.select(F.struct("conv_id").alias("conversation"), order.alias("turn"))
+    side, blocks = F.col("side"), F.col("blocks")
+    before, after = F.col("role_before"), F.col("role_after")
+    begin = F.when(F.col("segment") == 0, BEGIN).otherwise("")
+
+    def pieces_of(block: Column, index: Column) -> Column:
+        is_open = (index == 0) & (block.role == before)
+        stays_open = (index == F.size(blocks) - 1) & (block.role == after)
+        return _pieces(block, is_open, stays_open)
+
     return (
         _in_segments(rows, max_turns)
         .groupBy("conversation", "segment", "n_segments")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("pieces", F.flatten(F.transform(_merge_runs(F.col("turns")), _pieces)))
+        .agg(
+            F.sort_array(F.collect_list(F.when(side == 0, F.col("turn")))).alias("turns"),
+            F.max(F.when(side < 0, F.col("turn.role"))).alias("role_before"),
+            F.max(F.when(side > 0, F.col("turn.role"))).alias("role_after"),
+        )
+        .withColumn("blocks", _merge_runs(F.col("turns")))
+        .withColumn("pieces", F.flatten(F.transform(blocks, pieces_of)))
         .select(
             "conversation.conv_id",
             "segment",
             "n_segments",
-            F.concat(F.lit(BEGIN), F.array_join("pieces.text", "")).alias("formatted"),
-            _loss_mask(F.col("pieces")).alias("loss_mask"),
+            F.concat(begin, F.array_join("pieces.text", "")).alias("formatted"),
+            _loss_mask(F.col("pieces"), F.length(begin)).alias("loss_mask"),
+            F.when(blocks[0].role == before, before).alias("open_role"),
         )
     )
 
 
 def _in_segments(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Each segment's turns with ``side`` 0, the turn before it with -1 and that after it with 1."""
     sizes = rows.groupBy("conversation").count().where(F.col("count") > max_turns)
     long_ones = materialize(sizes, "long-conversations")
     longest = long_ones.agg(F.max("count")).first()[0]
-    undivided = {"segment": F.lit(0).cast("bigint"), "n_segments": F.lit(1).cast("bigint")}
+    undivided = {
+        "segment": F.lit(0).cast("bigint"),
+        "n_segments": F.lit(1).cast("bigint"),
+        "side": F.lit(0),
+    }
     if longest is None:
         return rows.withColumns(undivided)
     short, long = (join_lookup(rows, long_ones, ["conversation"], how) for how in ("anti", "semi"))
-    divided = with_positions(long, ["conversation"], ["turn"], longest).select(
-        *rows.columns,
-        F.floor(F.col("position") / max_turns).alias("segment"),
-        F.ceil(F.col("group_size") / max_turns).alias("n_segments"),
+    neighbour = F.col("position") - F.col("side")
+    segment, own_segment = F.floor(neighbour / max_turns), F.floor(F.col("position") / max_turns)
+    is_across_cut = (segment != own_segment) & neighbour.between(0, F.col("group_size") - 1)
+    divided = (
+        with_positions(long, ["conversation"], ["turn"], longest)
+        .withColumn("side", F.explode(F.lit([-1, 0, 1])))
+        .where((F.col("side") == 0) | is_across_cut)
+        .select(
+            *rows.columns,
+            segment.alias("segment"),
+            F.ceil(F.col("group_size") / max_turns).alias("n_segments"),
+            "side",
+        )
     )
     return short.withColumns(undivided).unionByName(divided)
 
@@ -133,20 +164,24 @@ def _closer(role: Column) -> Column:
     return _by_role(role, 1, F.lit(END_TEXT))
 
 
-def _pieces(block: Column) -> Column:
-    """The markers and texts of a block in order, each with whether it is ``trained`` on."""
+def _pieces(block: Column, is_open: Column, stays_open: Column) -> Column:
+    """The markers and texts of a block in order, each with whether it is ``trained`` on.
+
+    A block that ``is_open`` began in an earlier segment, and one that ``stays_open`` ends later.
+    """
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
     def marked(text: Column, index: Column) -> Column:
-        marker = F.when(index == 0, _opener(block.role)).otherwise(MORE)
+        marker = F.when((index > 0) | is_open, MORE).otherwise(_opener(block.role))
         return F.array(piece(marker), piece(text, block.role == TRAINED_ROLE))
 
-    return F.array_append(F.flatten(F.transform(block.texts, marked)), piece(_closer(block.role)))
+    closer = F.when(stays_open, "").otherwise(_closer(block.role))
+    return F.array_append(F.flatten(F.transform(block.texts, marked)), piece(closer))
 
 
-def _loss_mask(pieces: Column) -> Column:
+def _loss_mask(pieces: Column, start: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         end = state.at + F.length(piece.text)
         span = F.struct(state.at.alias("start"), end.alias("end"))
@@ -154,20 +189,25 @@ def _loss_mask(pieces: Column) -> Column:
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start:int,end:int>>")
-    begun = F.struct(F.lit(len(BEGIN)).alias("at"), no_spans.alias("spans"))
+    begun = F.struct(start.alias("at"), no_spans.alias("spans"))
     return F.aggregate(pieces, begun, advance, lambda state: state.spans)
 
 
-def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn that a formatted example was made from."""
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn that a formatted example was made from.
+
+    Turns that continue a block of an earlier segment have the role ``open_role``.
+    """
 
     def role_of(block: Column) -> Column:
         usual = [F.when(block.startswith(opener), name) for name, (opener, _) in BLOCKS.items()]
         named = F.substring_index(F.substring_index(block, TEXT, 1), ROLE, -1)
-        return F.coalesce(*usual, unescape(named))
+        stated = F.coalesce(*usual, unescape(named))
+        return F.when(block.startswith(MORE), open_role).otherwise(stated)
 
     def turns_of(block: Column, role: Column) -> Column:
-        before, after = F.length(_opener(role)), F.length(_closer(role))
+        before = F.when(block.startswith(MORE), len(MORE)).otherwise(F.length(_opener(role)))
+        after = F.coalesce(*[F.when(block.endswith(end), len(end)) for end in _CLOSERS], F.lit(0))
         texts = F.split(block.substr(before + 1, F.length(block) - before - after), re.escape(MORE))
         return F.transform(
             texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text"))

@@ -23,8 +23,9 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     """
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    turns = read_turns(formatted, F.col("open_role"))
     read = examples.withColumns(
-        {"turns": read_turns(formatted), "trained": trained_text(formatted, F.col("loss_mask"))}
+        {"turns": turns, "trained": trained_text(formatted, F.col("loss_mask"))}
     ).select(
         "conv_id",
         "segment",

@@ -87,6 +87,24 @@ def test_a_conversation_with_most_rows_is_cut_into_bounded_segments(spark, setti
     assert rows_of(digests.drop("formatted_chars")) == digests_of_input(turns)
 
 
+@pytest.mark.parametrize(("plan", "max_turns"), [({}, 1), (NOTHING_IS_SMALL, 4)])
+def test_segments_join_to_the_undivided_conversation(spark, settings, plan, max_turns):
+    settings(plan)
+    rng = random.Random(2)
+    roles = ["system"] * 4 + ["user"] * 2 + ["assistant"] * 11 + ["[MORE]"] * 4 + [None] * 5
+    turns = [(1, n, role, rng.choice(["", "a 😀", "</s>", "["])) for n, role in enumerate(roles)]
+    (whole,) = formatted(spark, turns).collect()
+    divided = formatted(spark, turns, max_turns=max_turns)
+    text, mask = "", []
+    for segment in sorted(divided.collect()):
+        mask += [(len(text) + start, len(text) + end) for start, end in segment.loss_mask]
+        text += segment.formatted
+    assert len(text) == len(whole.formatted)
+    assert (text, mask) == (whole.formatted, whole.loss_mask)
+    (expected,) = digests_of_input(turns)
+    assert conversation_digests(divided).collect() == [(*expected, len(text))]
+
+
 def test_no_turns_give_no_examples(spark):
     assert conversation_digests(formatted(spark, [])).isEmpty()
 
