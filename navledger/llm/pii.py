@@ -8,9 +8,17 @@ mentions teach further patterns.
 
 Seeds come in families, such as phone numbers or credentials. A pattern is scored for each family
 and for all together, so that one family's pattern stands out even where others are everywhere.
+
+Candidates look like identifiers: six or more characters with a digit or an at sign. Any other
+token, such as a user name or a short number, is taken where it fills the slot of a confident
+pattern. It may be an ordinary word elsewhere, so its other mentions stay and teach nothing.
 """
 
+import zlib
+from collections.abc import Callable
+from functools import partial
 from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +32,15 @@ from navledger.llm.pii_mentions import (
     WORTH_SCANNING,
     candidate_spans,
     context_patterns,
+    listed_spans,
+    pattern_anchors,
     redact,
     seed_family,
     seed_spans,
+    slot_sides,
+    slot_tokens,
 )
-from navledger.llm.texts import map_texts
+from navledger.llm.texts import Memo, map_texts
 from navledger.operators.joins import broadcast_if_small, join_lookup
 from navledger.session import materialize
 
@@ -40,6 +52,10 @@ MIN_CONFIDENCE = 0.5
 _CAUTION = 3.0
 _SETTLED = 0.01
 _ALL_FAMILIES = "all"
+_KNOWN = "known"
+_PLACE = ("row", "start", "end")
+_SIEVE_BITS = 1 << 23
+_CACHED_CHARACTERS = 1 << 20
 _MENTION = pa.struct(
     {
         "kind": pa.string(),
@@ -52,7 +68,42 @@ _MENTION = pa.struct(
 )
 
 
-def _mentions(texts: pa.Array) -> pa.Array:
+class Graph(NamedTuple):
+    """The ``edges`` between instances and patterns, the ``trusted`` instances, and the
+    ``chances`` of an instance to be a seed of each family."""
+
+    edges: DataFrame
+    trusted: DataFrame
+    chances: dict[str, float]
+
+
+def _sieve(values: DataFrame) -> Callable[[str], bool]:
+    """A test of bounded size that every ``value`` passes. A join must weed out chance passes."""
+    bits = values.select((F.crc32("value") % _SIEVE_BITS).alias("bit"))
+    words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+    words = dict(words.collect())
+
+    def passes(value: str) -> bool:
+        word, bit = divmod(zlib.crc32(value.encode()) % _SIEVE_BITS, 64)
+        return bool(words.get(word, 0) >> bit & 1)
+
+    return passes
+
+
+def _scan(docs: DataFrame, prepare: Callable) -> DataFrame:
+    """A stored table of each document's ``mentions``, with a hash as ``instance`` for the value."""
+    hashed = F.transform(
+        map_texts("text", from_arrow_type(pa.list_(_MENTION)).simpleString(), prepare),
+        lambda found: found.withField("instance", F.xxhash64(found.value)).dropFields("value"),
+    )
+    return materialize(docs.select(*row_key(), hashed.alias("mentions")), "mentions")
+
+
+def _each_mention(scanned: DataFrame) -> DataFrame:
+    return scanned.select(F.struct(*ROW_KEY).alias("row"), F.inline("mentions"))
+
+
+def _mentions(known_spans: Callable | None, texts: pa.Array) -> pa.Array:
     found = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(pc.match_substring_regex(texts, WORTH_SCANNING)):
         text = texts[row].as_py()
@@ -61,9 +112,24 @@ def _mentions(texts: pa.Array) -> pa.Array:
             family = kind or seed_family(text, start, end)
             patterns = context_patterns(text, start, end)
             found[row].append((kind, start, end, text[start:end], family, patterns))
+    if known_spans:
+        for text, own in zip(texts.to_pylist(), found, strict=True):
+            for start, end in sorted(known_spans(text) - {mention[1:3] for mention in own}):
+                patterns = context_patterns(text, start, end)
+                own.append((None, start, end, text[start:end], _KNOWN, patterns))
     return pa.array(found, pa.list_(_MENTION))
 
 
+def _slot_finder(is_wanted: Callable[[str], bool]) -> Callable[[pa.Array], pa.Array]:
+    sides = Memo(partial(slot_sides, is_wanted), _CACHED_CHARACTERS)
+
+    def in_text(text: str) -> list[tuple]:
+        tokens = slot_tokens(text, sides.__getitem__, is_wanted)
+        return [(None, start, end, text[start:end], None, own) for start, end, own in tokens]
+
+    return lambda texts: pa.array([*map(in_text, texts.to_pylist())], pa.list_(_MENTION))
+
+
 def find_personal_data(
     docs: DataFrame,
     known: DataFrame | None = None,
@@ -74,30 +140,38 @@ def find_personal_data(
 
     A span is a ``kind``, ``start`` and ``end``, in code points with the end excluded. The seeds
     come first, by kind and start. Then follows every mention of a discovered value, of the kind
-    ``identifier``. Credentials are among these from the start, and ``known`` may list more, in a
-    column ``value``.
+    ``identifier``, and every other token in the slot of a confident pattern. Credentials are among
+    the values from the start. ``known`` may list more, of any shape, in a column ``value``; they
+    are found wherever they cut no word in two.
 
-    The texts are read once. Values are written to the scratch folder only as hashes.
+    The texts are read once, and again if any pattern is confident. Values are written to the
+    scratch folder only as hashes.
     """
-    hashed = F.transform(
-        map_texts("text", from_arrow_type(pa.list_(_MENTION)).simpleString(), lambda: _mentions),
-        lambda found: found.withField("instance", F.xxhash64(found.value)).dropFields("value"),
-    )
-    scanned = materialize(docs.select(*row_key(), hashed.alias("mentions")), "mentions")
-    mentions = scanned.select(F.struct(*ROW_KEY).alias("row"), F.inline("mentions"))
-    seeds = mentions.select("instance", "family").dropna()
+    known_spans = None
     if known is not None:
-        listed = known.select(F.xxhash64("value").alias("instance"))
-        mentioned = mentions.select("instance").distinct().join(listed, "instance", "semi")
-        seeds = seeds.union(mentioned.withColumn("family", F.lit("known")))
+        known = known.select(whole_text(F.col("value").cast("string")).alias("value"))
+        known = known.where(F.col("value") != "")
+        lengths = [length for (length,) in known.select(F.length("value")).distinct().collect()]
+        known_spans = partial(listed_spans, lengths, _sieve(known))
+    scanned = _scan(docs, lambda: partial(_mentions, known_spans))
+    mentions = _each_mention(scanned)
+    is_unconfirmed = F.col("family").eqNullSafe(_KNOWN)
+    seeds = mentions.where(~is_unconfirmed).select("instance", "family").dropna()
+    if known is not None:
+        listed = known.select(F.xxhash64("value").alias("instance")).distinct()
+        mentioned = join_lookup(mentions, materialize(listed, "known"), ["instance"], "semi")
+        seeds = seeds.union(mentioned.select("instance", F.lit(_KNOWN)))
+        mentions = mentions.where(~is_unconfirmed).unionByName(mentioned.where(is_unconfirmed))
 
-    trusted = bootstrap(mentions, seeds, iterations, min_confidence)
+    graph = bootstrap(mentions, seeds, iterations, min_confidence)
     span = F.struct(F.lit(DISCOVERED_KIND).alias("kind"), "start", "end")
-    discovered = (
-        join_lookup(mentions.where(F.col("kind").isNull()), trusted, ["instance"], "semi")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set(span)).alias("discovered"))
-    )
+    taken = join_lookup(mentions.where(F.col("kind").isNull()), graph.trusted, ["instance"], "semi")
+    taken = taken.select(*_PLACE)
+    if iterations and graph.chances:
+        confident = _confident_patterns(graph, min_confidence)
+        if not confident.isEmpty():
+            taken = taken.union(_tokens_in_slots(docs, graph, confident, min_confidence))
+    discovered = taken.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("discovered"))
     discovered = broadcast_if_small(materialize(discovered, "discovered-spans"))
     by_rule = F.transform(
         F.filter("mentions", lambda mention: mention.kind.isNotNull()),
@@ -108,10 +182,34 @@ def find_personal_data(
     )
 
 
+def _tokens_in_slots(
+    docs: DataFrame, graph: Graph, confident: DataFrame, min_confidence: float
+) -> DataFrame:
+    """The places of tokens that are no candidates but fill the slot of a confident pattern.
+
+    Each pattern is scored again with all these tokens among its instances. So ``at _`` may tell
+    a phone number from a part number, and yet not take every word that follows ``at``.
+    """
+
+    @F.arrow_udf("array<string>")
+    def with_anchors(patterns: pa.Array) -> pa.Array:
+        both = [[pattern, *pattern_anchors(pattern)] for pattern in patterns.to_pylist()]
+        return pa.array(both, pa.list_(pa.string()))
+
+    is_wanted = _sieve(confident.select(F.explode(with_anchors("pattern")).alias("value")))
+    tokens = _each_mention(_scan(docs, partial(_slot_finder, is_wanted))).select(
+        *_PLACE, "instance", F.explode("patterns").alias("pattern")
+    )
+    edges = graph.edges.unionByName(tokens.select("instance", "pattern"))
+    edges = join_lookup(edges, confident, ["pattern"], "semi").distinct()
+    still_confident = _confident_patterns(graph._replace(edges=edges), min_confidence)
+    return join_lookup(tokens, still_confident, ["pattern"], "semi").select(*_PLACE)
+
+
 def bootstrap(
     mentions: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float
-) -> DataFrame:
-    """Each ``instance`` that is a seed or is discovered from them, with ``trust`` and ``family``.
+) -> Graph:
+    """The graph that trusts each seed and discovered ``instance``, with ``trust`` and ``family``.
 
     ``mentions`` have an ``instance`` and its ``patterns``, and ``seeds`` an ``instance`` and one
     of a few values of ``family``. An edge counts once however often its text was copied. Scoring
@@ -121,23 +219,29 @@ def bootstrap(
     sizes = dict(seeds.groupBy("family").count().collect())
     total_trust = sizes[_ALL_FAMILIES] = sum(sizes.values())
     n_instances = mentions.select("instance").distinct().count()
-    if total_trust in (0, n_instances):
-        return seeds
-    chances = {family: size / n_instances for family, size in sizes.items()}
-
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
+    if not total_trust:
+        return Graph(edges, seeds, {})
     edges = materialize(edges, "pattern-graph")
+    chances = {family: size / n_instances for family, size in sizes.items() if size < n_instances}
+    if total_trust == n_instances:
+        # Seeds that are all of one family have only plain tokens to stand out from.
+        return Graph(edges, seeds, chances or {_ALL_FAMILIES: 0.0})
+
     for _ in range(iterations):
-        confident = pattern_confidence(edges, trusted, chances).where(
-            F.col("confidence") >= min_confidence
-        )
-        reached = join_lookup(edges, materialize(confident, "patterns"), ["pattern"])
+        confident = _confident_patterns(Graph(edges, trusted, chances), min_confidence)
+        reached = join_lookup(edges, confident, ["pattern"])
         votes = reached.select("instance", F.col("confidence").alias("trust"), "family")
         trusted = materialize(_best_votes(votes.unionByName(seeds)), "trust")
         trust_before, total_trust = total_trust, trusted.agg(F.sum("trust")).first()[0]
         if total_trust - trust_before < _SETTLED:
             break
-    return trusted
+    return Graph(edges, trusted, chances)
+
+
+def _confident_patterns(graph: Graph, min_confidence: float) -> DataFrame:
+    confident = pattern_confidence(*graph).where(F.col("confidence") >= min_confidence)
+    return materialize(confident, "patterns")
 
 
 def _best_votes(votes: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ All scans take time linear in the text, whatever it holds.
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from itertools import accumulate, compress
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -40,6 +40,11 @@ _WORD_AND_TRAIL = re.compile(r"[^\W\d]+[\W\d]*")
 _LEAD_AND_WORD = re.compile(r"[\W\d]*+[^\W\d]+")
 _NOT_LEXICAL = str.maketrans("", "", string.digits + string.whitespace)
 
+_WORD = re.compile(r"[^\W\d]+")
+_TOKEN = re.compile(r"\w++(?:[@.+/-]\w++)*+")
+_OUTSIDE_WORD = re.compile(r"(?<!\w)|(?!\w)")
+_SLOT_AFTER, _SLOT_BEFORE = 1, 2
+
 Span = tuple[str | None, int, int]
 
 
@@ -106,17 +111,35 @@ def seed_family(text: str, start: int, end: int) -> str | None:
     return next((kind for kind, *span in seed_spans(value) if span == [0, len(value)]), None)
 
 
+def _clear_of(spans: list[Span]) -> Callable[[int, int], bool]:
+    in_order = sorted((start, end) for _, start, end in spans)
+    reach = [0, *accumulate((end for _, end in in_order), max)]
+    return lambda start, end: reach[bisect_left(in_order, (end,))] <= start
+
+
 def candidate_spans(text: str, seeds: list[Span]) -> Iterator[Span]:
     """Spans without a kind for whatever else looks like an identifier and overlaps no seed."""
-    in_order = sorted((start, end) for _, start, end in seeds)
-    reach = [0, *accumulate((end for _, end in in_order), max)]
+    is_clear = _clear_of(seeds)
     for match in _CANDIDATE.finditer(text):
         start = match.end() - len(match[0].lstrip("./-"))
         end = match.start() + len(match[0].rstrip(".+/-"))
-        if end - start >= MIN_CANDIDATE_LENGTH and reach[bisect_left(in_order, (end,))] <= start:
+        if end - start >= MIN_CANDIDATE_LENGTH and is_clear(start, end):
             yield None, start, end
 
 
+def listed_spans(
+    lengths: list[int], is_listed: Callable[[str], bool], text: str
+) -> set[tuple[int, int]]:
+    """Start and end of each listed value, of one of ``lengths``, that cuts no word in two."""
+    bounds = {match.start() for match in _OUTSIDE_WORD.finditer(text)}
+    return {
+        (start, start + length)
+        for length in lengths
+        for start in bounds
+        if start + length in bounds and is_listed(text[start : start + length])
+    }
+
+
 def context_patterns(text: str, start: int, end: int) -> list[str]:
     """The lexical patterns around a span, such as ``me at _``, ``at _`` and ``at _ after``."""
     left = _WORD_AND_TRAIL.findall(text[max(0, start - _CONTEXT_CHARACTERS) : start])
@@ -128,6 +151,52 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
     return patterns and [*patterns, f"{near_left} _ {near_right}"]
 
 
+def _anchor(unit: str) -> str:
+    word = _WORD.search(unit.lower())
+    return word[0] if word else ""
+
+
+def pattern_anchors(pattern: str) -> list[str]:
+    """A pattern cut down to the bare word next to its slot, such as ``at _`` or ``_ after``."""
+    units = pattern.split(" ")
+    return [
+        f"{_anchor(units[place - 1])} _" if place else f"_ {_anchor(units[1])}"
+        for place, unit in enumerate(units)
+        if unit == "_"
+    ]
+
+
+def slot_sides(is_anchor: Callable[[str], bool], token: str) -> int:
+    """Flags for the sides of a token on which an anchor of a pattern puts a slot."""
+    words = _WORD.findall(token)
+    if not words:
+        return 0
+    after, before = is_anchor(f"{_anchor(words[-1])} _"), is_anchor(f"_ {_anchor(words[0])}")
+    return _SLOT_AFTER * after | _SLOT_BEFORE * before
+
+
+def slot_tokens(
+    text: str, sides_of: Callable[[str], int], is_wanted: Callable[[str], bool]
+) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and wanted patterns of tokens of any shape, outside seeds and candidates."""
+    sides = bytes(map(sides_of, _TOKEN.findall(text)))
+    if not any(sides):
+        return
+    seeds = seed_spans(text)
+    is_clear = _clear_of([*seeds, *candidate_spans(text, seeds)])
+    spans = [match.span() for match in _TOKEN.finditer(text)]
+    for place in compress(range(len(sides)), sides):
+        for side, slot in ((_SLOT_AFTER, place + 1), (_SLOT_BEFORE, place - 1)):
+            if sides[place] & side and 0 <= slot < len(spans) and is_clear(*spans[slot]):
+                patterns = [
+                    pattern
+                    for pattern in context_patterns(text, *spans[slot])
+                    if pattern.startswith("_ ") == (side == _SLOT_BEFORE) and is_wanted(pattern)
+                ]
+                if patterns:
+                    yield *spans[slot], patterns
+
+
 def redact(text: str, spans: list[Span]) -> str:
     """Replace each span by its kind, as in ``[EMAIL]``; overlapping spans go as one.
 

@@ -77,7 +77,7 @@ def test_patterns_discover_unseen_identifiers_and_these_teach_further_patterns(
     settings(plan)
     local_numbers = {f"555-{n:04d}": 2 for n in range(60)}
     assert discovered_values(spark, taught_corpus(), iterations=1) == local_numbers
-    assert discovered_values(spark, taught_corpus()) == {**local_numbers, "777-0001": 2}
+    assert discovered_values(spark, taught_corpus()) == {**local_numbers, "777-0001": 2, "12": 1}
 
 
 def test_a_pattern_stands_out_where_nearly_all_instances_are_seeds_of_another_family(spark):
@@ -143,6 +143,23 @@ def test_known_values_serve_as_seeds(spark):
     assert set(discovered_values(spark, texts, known=known)) == {f"P{n:06d}" for n in range(50)}
 
 
+def test_a_confident_pattern_takes_any_token_in_its_slot_and_leaves_ordinary_words(spark):
+    texts = [f"call me at +1 202 555 {n:04d}" for n in range(100)]
+    texts += ["call me at 4711 today", "😀 Call me at jane.doe.", "call me at jo", "page 4711"]
+    texts += [f"look at {prose(n, 1)}" for n in range(600)]
+    assert discovered_values(spark, texts) == {"4711": 1, "jane.doe": 1, "jo": 1}
+
+
+def test_known_values_of_any_shape_are_found_and_teach_patterns(spark):
+    names = [f"user{a}{b}" for a in "abcdefg" for b in "abcdefg"]
+    texts = [f"signed in as {name}" for name in (*names, "newcomer")]
+    texts += ["😀 Zoë Doe has 4711, not 47110 or useraaa", "ticket 4711-open"]
+    texts += [f"item X{n:06d}" for n in range(900)]
+    known = spark.createDataFrame([(v,) for v in (*names, "Zoë Doe", "4711", "")], "value STRING")
+    expected = {**dict.fromkeys(names, 1), "newcomer": 1, "Zoë Doe": 1, "4711": 2}
+    assert discovered_values(spark, texts, known=known) == expected
+
+
 def test_every_odd_row_has_its_own_spans(spark):
     docs = odd_documents() + [(121, f"😀 {CARD}"), (None, "é a@b.example")] * 2
     found = find_personal_data(documents(spark, docs)).collect()
