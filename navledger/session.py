@@ -1,5 +1,6 @@
 """Sessions, the cluster's shared scratch folder, and running actions side by side."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -12,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_GROUP_ROWS_SETTING = "spark.navledger.maxGroupRows"
+MAX_TASK_TEXT_SETTING = "spark.navledger.maxTaskTextBytes"
 
 # The least compressed input that Spark gives a scan task, and the least worth a parsing task.
 _SCAN_BYTES_PER_TASK = 4 << 20
 _TEXT_BYTES_PER_TASK = 128 << 10
+# The least uncompressed text worth a task, and what a file costs besides its text.
+_FILE_BYTES_PER_TASK = 1 << 20
+_BYTES_PER_FILE = 512
 
 
 def build_session(app_name: str = "navledger") -> SparkSession:
@@ -84,6 +89,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(tasks) if tasks >= 2 * scan_tasks else df
 
 
+def tasks_for_files(spark: SparkSession, files: int, text_bytes: int = 0) -> int:
+    """How many tasks should share some files that hold ``text_bytes`` in all, uncompressed.
+
+    Enough for 16 MiB each by default, and one for every core if there is work for that many.
+    """
+    size = text_bytes + files * _BYTES_PER_FILE
+    limit = int(spark.conf.get(MAX_TASK_TEXT_SETTING, str(16 << 20)))
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _FILE_BYTES_PER_TASK)
+    return max(1, busy_cores, math.ceil(size / limit))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a ``with`` block. Lost blocks are recomputed."""

@@ -10,6 +10,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", str(path))
 
 
+def full_folder_path(spark: SparkSession, folder: str) -> str | None:
+    """``folder`` as Spark spells it, absolute and with a scheme; None unless it is a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(path).toString() if file_system.isDirectory(path) else None
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, sorted; the folder need not exist."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(folder)}/{pattern}")

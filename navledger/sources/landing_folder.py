@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from navledger.operators.time_spans import within_span_of
 from navledger.schemas import FILE_KEY
-from navledger.session import materialize
-from navledger.sources.folders import escape_glob
+from navledger.session import materialize, tasks_for_files
+from navledger.sources import mounted_folder
+from navledger.sources.folders import escape_glob, full_folder_path
 
 PATHS_PER_LOAD = 10_000
 
@@ -20,43 +21,69 @@ _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 _OPTIONS = {"pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
 
 
-def _with_landing_columns(files: DataFrame) -> DataFrame:
+def _with_file_key(files: DataFrame) -> DataFrame:
     modified = F.expr("make_dt_interval(0, 0, 0, unix_millis(modificationTime) / 1000)")
     return files.withColumns(
         {
             "file_id": F.xxhash64("path", "modificationTime"),
             "file_name": F.substring_index("path", "/", -1),
             "landed_at": F.lit("1970-01-01").cast("timestamp_ntz") + modified,
-            "body": F.col("content").cast("string"),
         }
     )
 
 
 def _as_landed_files(files: DataFrame) -> DataFrame:
-    return _with_landing_columns(files).select(*FILE_KEY, "body")
+    return _with_file_key(files).select(*FILE_KEY, F.col("content").cast("string").alias("body"))
 
 
-def read_new_files(spark: SparkSession, folder: str, done: DataFrame) -> Iterator[DataFrame]:
-    """The ``.json`` files in or below ``folder`` that are not among those ``done``, in batches.
+def _listing(files: DataFrame) -> DataFrame:
+    millis = F.unix_millis("modificationTime").alias("millis")
+    return materialize(_with_file_key(files).select(*FILE_KEY, "path", "length", millis), "listing")
+
+
+def _packed(files: DataFrame, count: int, size: int) -> DataFrame:
+    # Spark reckons 4 MiB for opening a file, which leaves a task only a few dozen small ones.
+    # Each core keeps a task, as opening remote files is mostly waiting.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, tasks_for_files(files.sparkSession, count, size)))
+
+
+def _read_new_remote_files(
+    spark: SparkSession, folder: str, done: DataFrame
+) -> Iterator[DataFrame]:
+    """The new files of a folder that only Spark's reader can reach, which lists it on the driver.
 
-    No other file is opened. Usually the new files are the newest, and the reader picks them by
-    time. Those that were moved in with an older time are read by path, a bounded number at once.
+    Usually the new files are the newest, and the reader picks them by time. Those that were moved
+    in with an older time are read by path, a bounded number at once.
     """
     reader = spark.read.format("binaryFile").schema(_BINARY_FILE).options(**_OPTIONS)
     files = reader.load(escape_glob(folder))
-    millis = F.unix_millis("modificationTime").alias("millis")
-    listed = materialize(_with_landing_columns(files).select(*FILE_KEY, "path", millis), "listing")
+    listed = _listing(files.coalesce(spark.sparkContext.defaultParallelism))
     done = done.where(within_span_of(listed, "landed_at"))
     newest_done = listed.join(done, list(FILE_KEY), "semi").agg(F.max("millis")).first()[0]
-    if newest_done is None:
-        yield _as_landed_files(files)
-        return
-
-    older = listed.where(F.col("millis") <= newest_done).join(done, list(FILE_KEY), "anti")
-    for rows in batched(older.select("path").toLocalIterator(), PATHS_PER_LOAD):
-        yield _as_landed_files(reader.load([escape_glob(row.path) for row in rows]))
-    is_newer = F.col("modificationTime") > F.timestamp_millis(F.lit(newest_done))
-    yield _as_landed_files(files.where(is_newer))
+    if newest_done is not None:
+        older = listed.where(F.col("millis") <= newest_done).join(done, list(FILE_KEY), "anti")
+        for rows in batched(older.select("path", "length").toLocalIterator(), PATHS_PER_LOAD):
+            by_path = reader.load([escape_glob(row.path) for row in rows])
+            yield _packed(by_path, len(rows), sum(row.length for row in rows))
+        files = files.where(F.col("modificationTime") > F.timestamp_millis(F.lit(newest_done)))
+        listed = listed.where(F.col("millis") > newest_done)
+    count, size = listed.agg(F.count("*"), F.sum("length")).first()
+    yield _packed(files, count, size or 0)
+
+
+def read_new_files(spark: SparkSession, folder: str, done: DataFrame) -> Iterator[DataFrame]:
+    """The ``.json`` files in or below ``folder`` that are not among those ``done``, in batches.
+
+    No other file is opened. A mounted folder is listed and read by the executors, as one batch.
+    """
+    root = full_folder_path(spark, folder)
+    if root and root.startswith(mounted_folder.SCHEME):
+        listed = _listing(mounted_folder.list_files(spark, root, ".json"))
+        new = listed.join(done.where(within_span_of(listed, "landed_at")), list(FILE_KEY), "anti")
+        yield _as_landed_files(mounted_folder.read_files(new))
+    else:
+        yield from map(_as_landed_files, _read_new_remote_files(spark, folder, done))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
