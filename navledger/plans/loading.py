@@ -19,7 +19,14 @@ from navledger.operators.prices import dated_rows, lookback_start, one_per_day
 from navledger.operators.replies import as_landed_files
 from navledger.operators.time_spans import TimeSpan, days_in, within_span_of
 from navledger.schemas import FILE_KEY
-from navledger.session import cached, concurrently, fresh_folder, materialize, spread
+from navledger.session import (
+    cached,
+    concurrently,
+    fresh_folder,
+    materialize,
+    spread,
+    tasks_for_files,
+)
 from navledger.sources.batch_table import PARQUET, BatchTable
 from navledger.sources.catalog import PartitionedStatus, database_for, declared_table, query_tables
 from navledger.sources.exports import publish
@@ -103,12 +110,18 @@ WHOLE_LOAD = (Load.write_data, Load.write_status, Load.write_archive)
 
 
 def _pending(store: Store, files: DataFrame) -> DataFrame:
-    """The ``.json`` files that are neither archived nor quarantined yet."""
-    files = payloads.json_files(files)
-    pending, same_span = spread(files), within_span_of(files, "landed_at")
+    """The ``.json`` files that are neither archived nor quarantined yet, in bounded shares.
+
+    Spark sizes a scan's tasks by compressed bytes, which say little about the text that a task
+    has to parse, cache and read back. So the pending text is measured, and dealt out evenly.
+    """
+    pending = payloads.json_files(files)
+    same_span = within_span_of(pending, "landed_at")
+    sizes = pending.groupBy(*FILE_KEY).agg(F.sum(F.octet_length("body")).alias("size"))
     for done in (store.archive, store.quarantine):
-        pending = done.unseen(pending, FILE_KEY, same_span)
-    return pending
+        pending, sizes = (done.unseen(rows, FILE_KEY, same_span) for rows in (pending, sizes))
+    count, size = sizes.agg(F.count("*"), F.sum("size")).first()
+    return pending.repartition(tasks_for_files(store.spark, count, size or 0), *FILE_KEY)
 
 
 def _load_pending(store: Store, pending: DataFrame, steps: Steps = WHOLE_LOAD) -> None:

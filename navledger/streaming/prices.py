@@ -10,7 +10,7 @@ from navledger.operators.prices import dated_rows, lookback_start
 from navledger.operators.replies import latest_quotes, quotes
 from navledger.operators.returns import endpoint_returns
 from navledger.plans.loading import load_files
-from navledger.session import spread
+from navledger.session import cached, spread
 from navledger.sources.landing_folder import PATHS_PER_LOAD, stream_landing_folder
 from navledger.sources.store import Store
 from navledger.sources.tables import FILES_PER_BATCH, stream_table
@@ -48,8 +48,14 @@ def stream_ingest_folder(
     A stream takes each path once, so a name that comes again belongs in a new subfolder.
     """
     store = Store(spark, store_dir)
+
+    def load(batch: DataFrame, _: int) -> None:
+        # A load measures its files before it parses them, and each pass would open them anew.
+        with cached(batch):
+            load_files(store, batch)
+
     files = stream_landing_folder(spark, data_dir, files_per_batch)
-    drain(files, store.checkpoint_folder("folder"), lambda batch, _: load_files(store, batch))
+    drain(files, store.checkpoint_folder("folder"), load)
     return store.prices.read_with_files()
 
 
