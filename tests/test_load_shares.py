@@ -39,3 +39,9 @@ def test_daily_loads_and_their_restart_are_shared_out(spark, settings, tables, s
     counts = loading.resume_interrupted_ingest(spark, tables(landed_files=FILES))
     assert rows_of(counts) == {(code, POINTS, 0, 1, 1): 1 for code in CODES}
     assert max(shares) < 2 * TASK_TEXT
+
+
+def test_a_load_of_status_alone_is_shared_out(spark, tables, shares):
+    counts = loading.append_crawl_status(spark, tables(landed_files=FILES))
+    assert rows_of(counts) == {(code, True, 1): 1 for code in CODES}
+    assert max(shares) < 2 * TASK_TEXT
