@@ -45,3 +45,13 @@ def test_a_load_of_status_alone_is_shared_out(spark, tables, shares):
     counts = loading.append_crawl_status(spark, tables(landed_files=FILES))
     assert rows_of(counts) == {(code, True, 1): 1 for code in CODES}
     assert max(shares) < 2 * TASK_TEXT
+
+
+def test_a_load_takes_as_many_tasks_as_its_pending_text_needs(spark, tables, store_dir, shares):
+    loading.ingest_payloads(spark, tables(landed_files=FILES[5:]), store_dir)
+    assert max(shares) < 2 * TASK_TEXT
+
+    shares.clear()
+    prices = loading.ingest_payloads(spark, tables(landed_files=FILES[:5]), store_dir)
+    assert rows_of(prices, "scheme_code") == {(code,): POINTS for code in CODES}
+    assert shares == [sum(len(body) for *_, body in FILES[:5])]
