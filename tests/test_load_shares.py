@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from navledger.operators import payloads
 from navledger.plans import loading
 from navledger.session import MAX_TASK_TEXT_SETTING
+from navledger.streaming.prices import stream_ingest_and_archive
 from tests.support import document, rows_of
 
 CODES, POINTS, TASK_TEXT = range(120), 100, 50_000
@@ -55,3 +56,9 @@ def test_a_load_takes_as_many_tasks_as_its_pending_text_needs(spark, tables, sto
     prices = loading.ingest_payloads(spark, tables(landed_files=FILES[:5]), store_dir)
     assert rows_of(prices, "scheme_code") == {(code,): POINTS for code in CODES}
     assert shares == [sum(len(body) for *_, body in FILES[:5])]
+
+
+def test_a_batch_of_a_stream_is_shared_out(spark, tables, shares):
+    prices = stream_ingest_and_archive(spark, tables(landed_files=FILES))
+    assert rows_of(prices, "scheme_code") == {(code,): POINTS for code in CODES}
+    assert max(shares) < 2 * TASK_TEXT
