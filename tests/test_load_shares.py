@@ -58,6 +58,13 @@ def test_a_load_takes_as_many_tasks_as_its_pending_text_needs(spark, tables, sto
     assert shares == [sum(len(body) for *_, body in FILES[:5])]
 
 
+def test_a_load_under_declared_tables_is_shared_out(spark, tables, shares):
+    data_dir = tables(landed_files=FILES, schemes=[(code, "Alder") for code in CODES])
+    report = loading.query_loaded_store(spark, data_dir)
+    assert rows_of(report) == {(code, None, POINTS, 1, 10, 10, 0): 1 for code in CODES}
+    assert max(shares) < 2 * TASK_TEXT
+
+
 def test_a_batch_of_a_stream_is_shared_out(spark, tables, shares):
     prices = stream_ingest_and_archive(spark, tables(landed_files=FILES))
     assert rows_of(prices, "scheme_code") == {(code,): POINTS for code in CODES}
