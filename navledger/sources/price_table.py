@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from navledger import schemas
 from navledger.functions.values import finite
-from navledger.operators.joins import stored_summary
+from navledger.operators.joins import is_small, stored_summary
 from navledger.schemas import FILE_KEY
-from navledger.session import concurrently
+from navledger.session import concurrently, materialize
 from navledger.sources.batch_table import BatchTable
 
 _ROWS = f"{schemas.NAV_HISTORY}, {schemas.SOURCE_FILE}"
@@ -31,6 +31,15 @@ def _version() -> Column:
     return F.struct("landed_at", "file_id")
 
 
+def _contested(files: DataFrame, slot: str) -> DataFrame:
+    """The newest version for each scheme and value of ``slot`` that has several files."""
+    return (
+        files.groupBy(F.col("scheme_code").alias("code"), F.col(slot).alias("slot"))
+        .agg(F.max(_version()).alias("newest"), F.count("*").alias("files"))
+        .where(F.col("files") > 1)
+    )
+
+
 def _clustered(rows: DataFrame) -> DataFrame:
     # Unlike repartitioning, rebalancing splits a large year, and the share of a frequent scheme.
     by_year = rows.withColumn("nav_year", F.year("nav_date")).hint("rebalance", "nav_year")
@@ -95,6 +104,13 @@ class PriceTable:
         rows = self._newest_per("file_name").where(F.col("file_name").isNotNull())
         return rows.withColumn("run_date", _live_day()).drop("load_date", *FILE_KEY)
 
+    def has_few_replacements(self, batches: set[str]) -> bool:
+        """Whether the list of what is replaced within ``batches`` is small enough to broadcast."""
+        files = self.files.read(batches)
+        if is_small(files):
+            return True
+        return is_small(materialize(_contested(files, "live_day"), "replacements"))
+
     def compact(self) -> None:
         """Rewrite the table as one batch without replaced rows, by year, scheme and date."""
         batches = self.finished()
@@ -126,12 +142,7 @@ class PriceTable:
         rows, files = self._stored_rows(batches, since), self.files.read(batches)
         if self.files.is_compact():
             return rows
-        contested = (
-            files.groupBy(F.col("scheme_code").alias("code"), F.col(slot).alias("slot"))
-            .agg(F.max(_version()).alias("newest"), F.count("*").alias("files"))
-            .where(F.col("files") > 1)
-        )
-        contested = stored_summary(contested, files, "replacements")
+        contested = stored_summary(_contested(files, slot), files, "replacements")
         is_replaced = (
             (F.col("scheme_code") == F.col("code"))
             & F.col(slot).eqNullSafe(F.col("slot"))

@@ -29,12 +29,17 @@ _HANDLED = (
 _METADATA = f"{schemas.SCHEME_METADATA}, {SOURCE_FILE}"
 _STATUS = f"{schemas.STATUS}, {SOURCE_FILE}"
 
+# One history may hold any share of the prices, so a shuffle deals each into this many lanes.
+_HISTORY_LANES = 64
+
 # The views of a store, which say in SQL what its readers below do.
 _CURRENT_PRICES = """
-SELECT scheme_code, nav_date, nav, is_live, load_date FROM ({rows}) LEFT ANTI JOIN (
-    SELECT scheme_code AS code, live_day, max(struct(landed_at, file_id)) AS newest
-    FROM ({files}) GROUP BY scheme_code, live_day HAVING count(*) > 1
-) ON scheme_code = code AND if(is_live, load_date, NULL) <=> live_day
+SELECT {hint} scheme_code, nav_date, nav, is_live, load_date FROM ({rows}) LEFT ANTI JOIN (
+    SELECT *, explode(sequence(0, if(live_day IS NULL, {lanes} - 1, 0))) AS lane FROM (
+        SELECT scheme_code AS code, live_day, max(struct(landed_at, file_id)) AS newest
+        FROM ({files}) GROUP BY scheme_code, live_day HAVING count(*) > 1)
+) AS contested ON scheme_code = code AND if(is_live, load_date, NULL) <=> live_day
+    AND if(is_live, 0, pmod(hash(nav_date, load_date, file_id), {lanes})) = lane
     AND struct(landed_at, file_id) < newest
 """
 _CURRENT_METADATA = """
@@ -166,12 +171,8 @@ class Store:
         databases = list(filter(self.spark.catalog.databaseExists, self._databases.finished()))
         if not databases:
             return
-        batches = self.prices.finished()
         queries = {
-            "nav_history": _CURRENT_PRICES.format(
-                rows=select_from(self.prices.rows, batches),
-                files=select_from(self.prices.files, batches),
-            ),
+            "nav_history": self._prices_query(),
             "scheme_metadata": _CURRENT_METADATA.format(rows=select_from(self.metadata_rows)),
             "historical_data_status": _ALL_STATUS.format(rows=select_from(self.status_rows)),
         }
@@ -180,6 +181,21 @@ class Store:
             for name, query in queries.items():
                 catalog.declare_view(self.spark, database, name, query)
 
+    def _prices_query(self) -> str:
+        """SQL for the current prices, which shuffles them only if very many files are replaced.
+
+        Spark takes the replacements to be as many as the files, so their size is measured here.
+        It stays true, because the query names the batches that it reads.
+        """
+        batches = self.prices.finished()
+        few = self.prices.has_few_replacements(batches)
+        return _CURRENT_PRICES.format(
+            rows=select_from(self.prices.rows, batches),
+            files=select_from(self.prices.files, batches),
+            hint="/*+ BROADCAST(contested) */" if few else "",
+            lanes=1 if few else _HISTORY_LANES,
+        )
+
     def _newest_metadata(self) -> DataFrame:
         row = F.struct(*schemas.METADATA_FIELDS, *FILE_KEY)
         return (
